@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER
-from tillhouse.functions.dates import year_of
+from tillhouse.functions.dates import PRIOR_YEAR_DAYS, year_of
 from tillhouse.functions.money import revenue_cents, to_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.warehouse.gold import CALENDAR_END, CALENDAR_START, StarSchema
 
 # What each attribute adds to ``rolled_up`` when it is summed over.
 CUBE_BITS = {"year": 8, "country": 4, "category": 2, "store_type": 1}
-# Fifty-two whole weeks, so that a day is compared with the same weekday.
-PRIOR_YEAR_DAYS = 364
 
 
 def sales_wide(star: StarSchema) -> DataFrame:

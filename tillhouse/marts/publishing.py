@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts import customers, growth, products, retention, rfm, sales
-from tillhouse.operators.frames import literal_frame, union_all
+from tillhouse.operators.frames import literal_frame, materialize, union_all
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.catalog import parquet_relation, publish_views
 from tillhouse.warehouse.folders import NumberedFolders
@@ -58,7 +58,9 @@ def publish_marts(star: StarSchema, location: str, database: str = MART_DATABASE
     All are written into a new edition before any view is pointed at it. A failed run leaves
     the earlier edition in place, and a successful one replaces it.
     """
-    spark, tables = star.orders.sparkSession, dict(vars(star))
+    spark = star.orders.sparkSession
+    # Resolved once here, the star is plain Parquet to the many marts that read it.
+    tables = dict(zip(vars(star), in_parallel(spark, materialize, vars(star).values())))
     editions = NumberedFolders(spark, location)
     edition = editions.count()
     with editions.writing(edition) as (staged, _):

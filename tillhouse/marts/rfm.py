@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.money import rounded_percent, to_amount, to_cents
 from tillhouse.operators.frames import materialize
-from tillhouse.operators.ordering import grand_total, running_totals, tile_of
+from tillhouse.operators.ordering import grand_total, number_rows, tile_of
 from tillhouse.warehouse.gold import CALENDAR_END
 
 QUINTILES = 5
@@ -62,12 +62,9 @@ def _score(measures: DataFrame, populations: Sequence[str] = ()) -> DataFrame:
     stacked = measures.select(
         *populations, "customer_id", F.posexplode(merits).alias("measure", "merit")
     )
-    placed = running_totals(
-        stacked,
-        order_by=["merit", F.asc_nulls_last("customer_id")],
-        weights={"customers": F.lit(1)},
-        partition_by=[*populations, "measure"],
-    ).withColumn("score", tile_of(F.col("running_customers"), F.col("total_customers"), QUINTILES))
+    placed = number_rows(
+        stacked, ["merit", F.asc_nulls_last("customer_id")], [*populations, "measure"]
+    ).withColumn("score", tile_of(F.col("position"), F.col("row_count"), QUINTILES))
     unstacked = []
     for index, (score, (measure, sign)) in enumerate(_SCORES.items()):
         own = F.col("measure") == index

@@ -1,50 +1,108 @@
 """Exact frequent item sets, where support counts distinct owners and not baskets.
 
-MLlib's FP-growth counts baskets and has no size limit, so this is a level-wise search
-(Agrawal and Srikant, VLDB 1994): only sets already known to be frequent are extended.
+MLlib's FP-growth counts baskets and cannot stop at pairs, so this is a level-wise search
+(Agrawal and Srikant, VLDB 1994): only sets already known to be frequent are extended, and only
+by frequent items.
 
 One shared account can hold nearly every item, and its combinations alone would outnumber all
-others. The few owners with the largest baskets therefore propose no sets. Each adds at most one
-to a set's support, so the others must bring a frequent set close to the threshold by
-themselves, and only those candidates are looked up in the large baskets. Nothing is lost.
+others. Such bulk owners therefore propose no sets. Each adds at most one to a set's support, so
+the others must bring a frequent set close to the threshold by themselves, and only those
+candidates are looked up in the bulk baskets. No owner and no set is lost.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize, materialize_counted, union_all
+from tillhouse.operators.frames import materialize, materialize_counted
 from tillhouse.operators.joins import join_groups, lookup
 
-_BASKET = ["owner", "basket"]
+# An owner whose baskets hold more pairs than this is cheaper to look up than to expand.
+BULK_PAIRS = 250_000
+_MAX_BULK_OWNERS = 64
+
+
+def frequent_items(contents: DataFrame, min_support: int) -> DataFrame:
+    """Each ``item`` that at least ``min_support`` owners have, with its ``support``."""
+    supports = contents.groupBy("item").agg(F.count_distinct("owner").alias("support"))
+    return materialize(supports.where(F.col("support") >= min_support))
 
 
 def frequent_itemsets(
-    contents: DataFrame, min_support: int, max_size: int | None = None, large_basket: int = 32
-) -> DataFrame:
-    """Every sorted set of ``items`` that at least ``min_support`` owners had in one basket.
+    contents: DataFrame, items: DataFrame, min_support: int, bulk_pairs: int = BULK_PAIRS
+) -> Iterator[DataFrame]:
+    """Yield the frequent pairs, then the triples, and so on while larger sets can exist.
 
-    ``contents`` has distinct rows of ``owner``, ``basket`` and ``item`` and should be stored,
-    as it is read several times. Single items are part of the result. ``large_basket`` affects
-    only the speed.
+    ``contents`` has ``owner``, ``basket`` and ``item``, and ``items`` is its
+    :func:`frequent_items`. A result has the ascending ``item_1``, ``item_2``, ... and their
+    ``support``: how many owners had them all in one basket. ``bulk_pairs`` affects only speed.
     """
-    singles = materialize(
-        contents.groupBy("item")
-        .agg(F.count_distinct("owner").alias("support"))
-        .where(F.col("support") >= min_support)
-    )
-    # A basket now holds frequent items only, at most one per ``min_support`` rows of input.
+    # At most one item per ``min_support`` input rows is frequent, which bounds every basket.
     baskets = materialize(
-        lookup(contents, singles, "item", "left_semi")
-        .groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        lookup(contents, items, "item", "left_semi")
+        .groupBy("owner", "basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
         .where(F.size("rest") > 1)
     )
-    bulk_owners, bulk_count = materialize_counted(
-        baskets.where(F.size("rest") > large_basket)
-        .groupBy("owner")
-        .agg(F.sum(F.pow(F.size("rest"), 2)).alias("combinations"))
-        .orderBy(F.desc("combinations"), "owner")
-        .limit(min(min_support // 2, _MAX_BULK_OWNERS))
-        .select("owner")
+    bulk_owners = _bulk_owners(baskets, bulk_pairs, min(min_support // 2, _MAX_BULK_OWNERS))
+    is_bulk = F.col("owner").isin(bulk_owners)
+
+    members = ["item_1"]
+    occurrences = _extend(baskets.where(~is_bulk).drop("basket"), members[-1])
+    while True:
+        members.append(f"item_{len(members) + 1}")
+        occurrences = _extend(occurrences, members[-1])
+        sets = (
+            occurrences.groupBy(*members)
+            .agg(F.count_distinct("owner").alias("support"))
+            .where(F.col("support") >= min_support - len(bulk_owners))
+        )
+        if bulk_owners:
+            sets = _add_bulk_support(sets, members, baskets.where(is_bulk))
+        sets, count = materialize_counted(sets.where(F.col("support") >= min_support))
+        yield sets
+        # A set of the next size needs that many frequent subsets of this size.
+        if count <= len(members):
+            return
+        extensible = occurrences.where(F.size("rest") > 0)
+        occurrences = materialize(join_groups(extensible, sets, members, "left_semi"))
+
+
+def _bulk_owners(baskets: DataFrame, bulk_pairs: int, at_most: int) -> list:
+    size = F.size("rest").cast("double")
+    largest = (
+        baskets.groupBy("owner")
+        .agg(F.sum(size * (size - 1) / 2).alias("pairs"))
+        .where(F.col("pairs") > bulk_pairs)
+        .orderBy(F.desc("pairs"), "owner")
+    )
+    return [row.owner for row in largest.take(at_most)]
+
+
+def _extend(occurrences: DataFrame, member: str) -> DataFrame:
+    """Move each item of ``rest`` into the set in turn, leaving the greater ones in ``rest``."""
+    return (
+        occurrences.select("*", F.posexplode("rest").alias("_index", member))
+        .withColumn("rest", F.slice("rest", F.col("_index") + 2, F.size("rest")))
+        .drop("_index")
+    )
+
+
+def _add_bulk_support(sets: DataFrame, members: list[str], bulk_baskets: DataFrame) -> DataFrame:
+    """Count a bulk owner for a set if the lists of baskets that hold its items intersect."""
+    holdings = (
+        bulk_baskets.select("owner", "basket", F.explode("rest").alias("item"))
+        .groupBy("owner", "item")
+        .agg(F.collect_list("basket").alias("baskets"))
+    )
+    lists = F.col("lists")
+    shared = F.aggregate(lists, F.get(lists, 0), F.array_intersect)
+    has_set = (F.size(lists) == len(members)) & (F.size(shared) > 0)
+    return (
+        lookup(sets.withColumn("item", F.explode(F.array(*members))), holdings, "item", "left")
+        .groupBy(*members, "support", "owner")
+        .agg(F.collect_list("baskets").alias("lists"))
+        .groupBy(*members)
+        .agg((F.max("support") + F.count_if(has_set)).alias("support"))
     )
-    return union_all([singles, baskets, bulk_owners, bulk_count, join_groups])

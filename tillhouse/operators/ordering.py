@@ -17,6 +17,40 @@ from tillhouse.operators.joins import join_groups
 _RANGE = "_range"
 
 
+def number_rows(
+    rows: DataFrame, order_by: Sequence[Column | str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``position`` from 1 and the ``row_count`` of its partition.
+
+    ``order_by`` must break every tie within a partition.
+    """
+    keys = [*partition_by, *order_by]
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    pieces = ranged.withColumn(_RANGE, F.spark_partition_id())
+    return number_pieces(pieces, _RANGE, partition_by).drop(_RANGE)
+
+
+def number_pieces(rows: DataFrame, piece: str, partition_by: Sequence[str]) -> DataFrame:
+    """Like :func:`number_rows`, for partitions that are already cut into ordered pieces.
+
+    A task reads a piece's rows in order and gives them consecutive ids. A row's position is its
+    place in the piece plus the row count of the pieces with a lower ``piece`` value.
+    """
+    rows = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    keys, whole = [*partition_by, piece], Window.partitionBy(*partition_by)
+    shifts = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+        .select(
+            *keys,
+            (F.sum("_rows").over(whole.orderBy(piece)) - F.col("_last_id")).alias("_shift"),
+            F.sum("_rows").over(whole).alias("row_count"),
+        )
+    )
+    shifted = join_groups(rows, shifts, keys)
+    return shifted.withColumn("position", F.col("_id") + F.col("_shift")).drop("_id", "_shift")
+
+
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[Column | str],

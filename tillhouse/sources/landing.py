@@ -7,13 +7,13 @@ give records in the shapes that :mod:`tillhouse.sources.records` decodes.
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.entities import ORDER, Entity, ddl
-from tillhouse.operators.frames import empty_frame, materialize
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.ordering import number_pieces
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.streaming.feed import consume
 
@@ -21,7 +21,7 @@ from tillhouse.streaming.feed import consume
 LANDED_ORDER_FIELDS = ORDER.fields | dict.fromkeys(
     ("quantity", "total_amount", "transaction_date"), "string"
 )
-_LANDED_FIELDS = {
+LANDED_FIELDS = {
     "csv": {"file_name": "string", "line_number": "bigint", "line_text": "string"},
     "json": {"file_name": "string", "content": "binary"},
     "parquet": {"file_name": "string", "record_number": "bigint"} | LANDED_ORDER_FIELDS,
@@ -55,7 +55,7 @@ class LandingTables:
         self.data_dir = data_dir
 
     def read(self, entity: Entity) -> DataFrame:
-        reader = self.spark.read.schema(ddl(_LANDED_FIELDS[entity.file_format]))
+        reader = self.spark.read.schema(ddl(LANDED_FIELDS[entity.file_format]))
         return reader.parquet(f"{self.data_dir}/landing_{entity.name}.parquet")
 
     def deliver(self, entity: Entity, checkpoint: str, load: Callable[[DataFrame], None]) -> None:
@@ -84,7 +84,7 @@ class LandingFolder:
 
     def read(self, entity: Entity) -> DataFrame:
         if not self._files.exists(self._folder(entity)):
-            return empty_frame(self.spark, _LANDED_FIELDS[entity.file_format])
+            return empty_frame(self.spark, LANDED_FIELDS[entity.file_format])
         # Half-written and stray files are among those inspected, and need not be Parquet at all.
         reader = self.spark.read.option("ignoreCorruptFiles", True)
         return self._number(self._scan(reader, entity), entity)
@@ -124,23 +124,8 @@ class LandingFolder:
 
     @staticmethod
     def _number(scanned: DataFrame, entity: Entity) -> DataFrame:
-        return number_lines(scanned) if entity.file_format == "csv" else scanned
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number freshly scanned text lines within their files, without sorting any file.
-
-    A task reads a split's lines in order and gives them consecutive ids. A line's number is
-    its place in the split plus the line count of the file's earlier splits.
-    """
-    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
-    split = ["file_name", "split_start"]
-    up_to_here = Window.partitionBy("file_name").orderBy("split_start")
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select(*split, (F.sum("lines").over(up_to_here) - F.col("last_id")).alias("shift"))
-    )
-    return join_groups(lines, shifts, split).select(
-        "file_name", (F.col("line_id") + F.col("shift")).alias("line_number"), "line_text"
-    )
+        """Text has no row index, so lines are counted split by split. No file is sorted."""
+        if entity.file_format != "csv":
+            return scanned
+        lines = number_pieces(scanned, "split_start", ["file_name"])
+        return lines.select("file_name", F.col("position").alias("line_number"), "line_text")

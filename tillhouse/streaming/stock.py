@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import LINEAGE_FIELDS, LOAD_ORDER
 from tillhouse.functions.cleansing import floor_count
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import running_totals
+from tillhouse.operators.ordering import number_rows, running_totals
 from tillhouse.streaming.live import LiveTable
 from tillhouse.warehouse.tables import KeyedTable
 
@@ -39,8 +39,8 @@ def stock_out_episodes(updates: DataFrame) -> DataFrame:
         )
         .where(F.col("updates") > 0)
     )
-    numbered = running_totals(runs, ["run"], {"episodes": F.lit(1)}, ["product_id"])
-    return numbered.withColumnRenamed("running_episodes", "episode_number").select(*_EPISODE_FIELDS)
+    numbered = number_rows(runs, ["run"], ["product_id"])
+    return numbered.withColumnRenamed("position", "episode_number").select(*_EPISODE_FIELDS)
 
 
 class StockOuts(LiveTable):

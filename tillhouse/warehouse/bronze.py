@@ -1,5 +1,6 @@
 """Bronze: every record as it was received, typed but uncleaned, with its lineage."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,13 @@ class BronzeTable:
             summary.update(write_measured(rows.select(*fields), path, loaded=F.count("*")))
             self._write_file_names(self._read([path], fields), staged)
 
-    def load(self, landed: DataFrame, run_time: datetime) -> None:
-        """Append the good records of files not loaded before, and quarantine the bad ones."""
+    def load(
+        self, landed: DataFrame, run_time: datetime, after_write: Callable[[], None] = lambda: None
+    ) -> None:
+        """Append the good records of files not loaded before, and quarantine the bad ones.
+
+        ``after_write`` is called once the rows are written and before the load is recorded.
+        """
         number = self.load_count()
         landed = landed.where(is_loadable(self.entity))
         names = landed.select("file_name").distinct()
@@ -61,7 +67,8 @@ class BronzeTable:
         if not files:
             return
         rejected = F.col("reason").isNotNull()
-        records = decode(lookup(landed, pending, "file_name", "left_semi"), self.entity).withColumns(
+        unloaded = lookup(landed, pending, "file_name", "left_semi")
+        records = decode(unloaded, self.entity).withColumns(
             {
                 "ingestion_timestamp": timestamp_literal(run_time),
                 "outcome": F.when(rejected, "rejected").otherwise("loaded"),
@@ -70,6 +77,7 @@ class BronzeTable:
         with self._loads.writing(number) as (staged, summary):
             counts = {"loaded": F.count_if(~rejected), "rejected": F.count_if(rejected)}
             summary.update(write_measured(records, f"{staged}/records", ["outcome"], **counts))
+            after_write()
             pending.write.parquet(f"{staged}/{_FILES}")
 
     def load_count(self) -> int:

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import LAST_UPDATED, Entity
 
 # The reporting calendar: the four years 2020 to 2023.
+CALENDAR_NAME = "dim_date"
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_DAYS = 1461
 CALENDAR_END = CALENDAR_START + timedelta(CALENDAR_DAYS - 1)
@@ -38,7 +39,19 @@ def dim_date(
 ) -> DataFrame:
     """One row per day, with three-letter month names and ISO week numbers."""
     day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return spark.range(0, days, numPartitions=1).select(
+    return spark.range(0, days, numPartitions=1).select(*_calendar_columns(day))
+
+
+def calendar_of(orders: DataFrame) -> DataFrame:
+    """The rows of :func:`dim_date` for the years in which there were orders."""
+    years = orders.select(F.trunc("transaction_date", "year").alias("first")).distinct()
+    last_offset = F.datediff(F.add_months("first", 12), "first") - 1
+    days = years.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset)))
+    return days.select(*_calendar_columns(F.date_add("first", "offset")))
+
+
+def _calendar_columns(day: Column) -> list[Column]:
+    return [
         day.alias("date_day"),
         F.year(day).cast("bigint").alias("year"),
         F.quarter(day).cast("bigint").alias("quarter"),
@@ -46,4 +59,4 @@ def dim_date(
         F.monthname(day).alias("month_name"),
         F.weekofyear(day).cast("bigint").alias("week_num"),
         F.dayofmonth(day).cast("bigint").alias("day_num"),
-    )
+    ]

@@ -1,14 +1,16 @@
 """Finding the recent orders without resolving the whole bronze history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER
 from tillhouse.functions.dates import timestamp_literal
-from tillhouse.operators.frames import materialize_measured
+from tillhouse.operators.frames import materialize, materialize_measured
 from tillhouse.warehouse.silver import current_rows
 
 _COLUMNS = ("customer_id", "product_id", "quantity", "total_amount", "transaction_date")
+# How much earlier than bronze suggests the latest order may be without costing a second pass.
+_MARGIN_DAYS = 7
 
 
 def recent_orders(bronze_orders: DataFrame, days: int) -> DataFrame:
@@ -16,28 +18,23 @@ def recent_orders(bronze_orders: DataFrame, days: int) -> DataFrame:
 
     A row can only be replaced by one loaded no earlier. So it is enough to resolve the loads
     from the first that holds a recent date, and Parquet statistics skip the older ones. The
-    latest date is guessed from bronze; if it turns out to belong to an invalid or corrected
-    row, the search is repeated from the latest date that is known to stand.
+    latest date is guessed from bronze. If it turns out to belong to invalid or corrected rows
+    alone, the whole history is resolved after all.
     """
-    day = F.unix_date("transaction_date")
-    first_loads = bronze_orders.groupBy(day.alias("day")).agg(
-        F.min("ingestion_timestamp").alias("loaded")
+    day, reach = F.unix_date("transaction_date"), days + _MARGIN_DAYS
+    newest_days = (
+        bronze_orders.where(day.isNotNull())
+        .groupBy(day.alias("day"))
+        .agg(F.min("ingestion_timestamp").alias("first_loaded"))
+        .orderBy(F.desc("day"))
+        .take(reach + 1)
     )
-
-    def first_load(latest_day: Column):
-        in_reach = first_loads.withColumn("age", latest_day - F.col("day"))
-        return in_reach.where(F.col("age") <= days).agg(F.min("loaded")).first()[0]
-
-    def resolve(since) -> tuple[DataFrame, int | None]:
-        loads = bronze_orders
-        if since is not None:
-            loads = loads.where(F.col("ingestion_timestamp") >= timestamp_literal(since))
-        orders, measured = materialize_measured(
-            current_rows(loads, ORDER).select(*_COLUMNS), latest_day=F.max(day)
-        )
-        return orders, measured["latest_day"]
-
-    guessed = first_load(F.max("day").over(Window.partitionBy()))
-    orders, latest_day = resolve(guessed)
-    needed = first_load(F.lit(latest_day))
-    return orders if needed == guessed else resolve(needed)[0]
+    if newest_days:
+        first_day = newest_days[0].day - reach
+        since = min(row.first_loaded for row in newest_days if row.day >= first_day)
+        loads = bronze_orders.where(F.col("ingestion_timestamp") >= timestamp_literal(since))
+        recent = current_rows(loads, ORDER).where(day >= first_day).select(*_COLUMNS)
+        orders, found = materialize_measured(recent, complete=F.max(day) >= first_day + days)
+        if found["complete"]:
+            return orders
+    return materialize(current_rows(bronze_orders, ORDER).select(*_COLUMNS))

@@ -15,7 +15,7 @@ from tillhouse.sources.landing import Landing
 from tillhouse.streaming.feed import consume
 from tillhouse.warehouse.bronze import BronzeTable
 from tillhouse.warehouse.catalog import publish_views
-from tillhouse.warehouse.gold import StarSchema, dim_date, gold_columns, gold_table
+from tillhouse.warehouse.gold import CALENDAR_NAME, StarSchema, dim_date, gold_columns, gold_table
 from tillhouse.warehouse.silver import merge_source, message_template
 from tillhouse.warehouse.tables import KeyedTable, SnapshotTable
 
@@ -46,8 +46,8 @@ class Warehouse:
     """Bronze, silver and gold under one location, together with the progress of each feed.
 
     Tables are created by their first write. Every step can be stopped at any point and run
-    again. ``after_write`` is called with the layer and entity once a write is stored and
-    before its feed's position is recorded, for monitoring and for recovery drills.
+    again. ``after_write`` is called with the layer and entity once rows are written and
+    before that progress is recorded, for monitoring and for recovery drills.
     """
 
     def __init__(
@@ -75,14 +75,19 @@ class Warehouse:
         orders, customers, products = map(self.gold, (ORDER, CUSTOMER, PRODUCT))
         return StarSchema(orders, customers, products, self._calendar().read())
 
+    def adopt(self, history: str, entity: Entity, run_time: datetime | None = None) -> None:
+        """Start from the bronze table at ``history``, which is read in place, and merge it."""
+        self.bronze(entity).adopt(history)
+        if self.bronze(entity).load_count() == 1:
+            self.merge(entity, run_time)
+
     def load(self, landing: Landing, entity: Entity, run_time: datetime | None = None) -> int:
         """Append the newly landed files to bronze and return how many rows that added."""
         bronze, run_time = self.bronze(entity), run_time or utc_now()
         first_load = bronze.load_count()
 
         def load_files(landed: DataFrame) -> None:
-            bronze.load(landed, run_time)
-            self._after_write("bronze", entity)
+            bronze.load(landed, run_time, lambda: self._after_write("bronze", entity))
 
         landing.deliver(entity, self._checkpoint("bronze", entity), load_files)
         loaded = bronze.rows_loaded(first_load)
@@ -109,7 +114,7 @@ class Warehouse:
         """Point the gold views in the catalog at the newest silver, for SQL readers."""
         views = {e.gold_name: self.silver(e).as_sql(gold_columns(e)) for e in entities}
         if ORDER in entities:
-            views["dim_date"] = self._calendar().as_sql()
+            views[CALENDAR_NAME] = self._calendar().as_sql()
         publish_views(self.spark, database, f"{self.location}/catalog", views)
 
     def refresh(
@@ -136,7 +141,7 @@ class Warehouse:
         return literal_frame(self.spark, report, _REPORT_FIELDS)
 
     def _calendar(self) -> SnapshotTable:
-        calendar = SnapshotTable(self.spark, f"{self.location}/gold/dim_date")
+        calendar = SnapshotTable(self.spark, f"{self.location}/gold/{CALENDAR_NAME}")
         if not calendar.exists():
             calendar.replace(dim_date(self.spark))
         return calendar
@@ -147,3 +152,9 @@ class Warehouse:
     def _checkpoint(self, layer: str, entity: Entity) -> str:
         # A position means nothing without its table, so they are moved or reset together.
         return f"{self._path(layer, entity)}/checkpoint"
+
+
+def published_star(spark: SparkSession, database: str = GOLD_DATABASE) -> StarSchema:
+    """The star schema as SQL readers find it in the catalog."""
+    names = (ORDER.gold_name, CUSTOMER.gold_name, PRODUCT.gold_name, CALENDAR_NAME)
+    return StarSchema(*(spark.table(f"{database}.{name}") for name in names))
