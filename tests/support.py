@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
 from tillhouse.plans.catalogue import expected_sql
-from tillhouse.sources.landing import LANDED_FIELDS
+from tillhouse.sources.landing import LANDED_FIELDS, LANDED_ORDER_FIELDS
 
 TABLE_FIELDS = {f"raw_{entity.name}": entity.bronze_fields for entity in ENTITIES} | {
     f"landing_{entity.name}": LANDED_FIELDS[entity.file_format] for entity in ENTITIES
@@ -80,6 +81,23 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def land_files(root: Path, tables: dict[str, list[dict]]) -> str:
+    """Write the files that the landing tables describe."""
+    for entity in ENTITIES:
+        files = defaultdict(list)
+        for record in tables.get(f"landing_{entity.name}", []):
+            files[root / record["file_name"]].append(record)
+        for path, records in files.items():
+            path.parent.mkdir(parents=True, exist_ok=True)
+            if entity is CUSTOMER:
+                path.write_text("".join(f"{r['line_text']}\n" for r in records), encoding="utf-8")
+            elif entity is PRODUCT:
+                path.write_bytes(records[0]["content"])
+            else:
+                pq.write_table(arrow_table(records, LANDED_ORDER_FIELDS), path, row_group_size=10)
+    return str(root)
+
+
 def values(result: DataFrame, *columns: str) -> list:
     """The sorted rows of those columns, or of all; plain values if there is just one column."""
     selected = result.select(*columns or "*")

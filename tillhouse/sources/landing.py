@@ -66,7 +66,8 @@ class LandingFolder:
     """Landed files under ``Customer/``, ``Product/`` and ``Order/`` on any Hadoop file system.
 
     ``order_fields`` declares the types that the order files use. CSV and Parquet files may be
-    of any size; a JSON file is one array and has to fit in a task's memory.
+    of any size; a JSON file is one array and has to fit in a task's memory. A file must get its
+    final name only when it is complete. Spark passes over files without any bytes.
     """
 
     def __init__(
