@@ -6,9 +6,13 @@ The malformed files and records here are made up for the tests.
 import json
 import os
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
@@ -157,3 +161,35 @@ def test_a_later_load_takes_only_new_files_however_old_they_look(spark, tmp_path
         ("Customer/a.csv", 1),
         ("Customer/b.csv", 2),
     ]
+
+
+def test_order_files_bind_by_name_whatever_their_types(spark, tmp_path):
+    (tmp_path / "Order").mkdir()
+    landing, warehouse = LandingFolder(spark, str(tmp_path)), Warehouse(spark, str(tmp_path / "w"))
+    assert warehouse.load(landing, ORDER) == 0
+
+    columns = {
+        "transaction_date": [datetime(2024, 1, 5, 23, 59)] * 2,
+        "total_amount": [Decimal("19.99")] * 2,
+        "quantity": [3.0, 2.5],
+        "customer_id": pa.array([7, 8], pa.int32()),
+        "transaction_id": [41, 42],
+        "unexpected": [True, False],
+    }
+    pq.write_table(pa.table(columns), tmp_path / "Order" / "typed.parquet")
+    assert warehouse.load(landing, ORDER) == 1
+    assert values(warehouse.bronze(ORDER).read(), *ORDER.fields) == [
+        (7, None, None, 3, None, 19.99, date(2024, 1, 5), "41")
+    ]
+    assert values(warehouse.bronze(ORDER).rejects(), NUMBER, "bad_field") == [(2, "quantity")]
+
+
+def test_an_unreadable_order_file_holds_up_the_load_until_it_is_set_aside(spark, tmp_path):
+    order = {"file_name": "Order/a.parquet", "transaction_id": "T1"}
+    landing = LandingFolder(spark, land_files(tmp_path, {"landing_order": [order]}))
+    warehouse, broken = Warehouse(spark, str(tmp_path / "w")), tmp_path / "Order" / "b.parquet"
+    broken.write_text("not a Parquet file")
+    with pytest.raises(StreamingQueryException, match=broken.name):
+        warehouse.load(landing, ORDER)
+    broken.rename(broken.with_suffix(".bad"))
+    assert warehouse.load(landing, ORDER) == 1

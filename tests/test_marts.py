@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import bronze, frame, values
 from tillhouse.entities import CUSTOMER, ORDER, PRODUCT
 from tillhouse.marts import customers, growth, products, retention, rfm, sales
+from tillhouse.marts.totals import month_totals, product_totals
 from tillhouse.operators.periods import last_days
 from tillhouse.warehouse.gold import dim_date
 from tillhouse.warehouse.recent import recent_orders
@@ -21,11 +22,11 @@ def ago(days: int | None, **fields) -> dict:
 
 
 def sold(spark, *revenues: float):
-    """Orders and products, such that product n is named after n and earned the nth revenue."""
+    """Product totals in which product n is named after n and earned the nth revenue."""
     numbered = list(enumerate(revenues, start=1))
     orders = [{"product_id": number, "total_amount": revenue} for number, revenue in numbered]
     catalogue = [{"name": f"P{number}"} for number, _ in numbered]
-    return bronze(spark, ORDER, orders), bronze(spark, PRODUCT, catalogue)
+    return product_totals(bronze(spark, ORDER, orders), bronze(spark, PRODUCT, catalogue))
 
 
 def test_the_calendar_covers_four_years_with_iso_weeks(spark):
@@ -43,16 +44,16 @@ def test_units_that_cancel_out_have_no_unit_price(spark):
 
 
 def test_only_the_calendar_overview_drops_undated_and_outlying_orders(spark):
-    orders = bronze(spark, ORDER, [ago(None), ago(-1), ago(0)])
-    assert sales.sales_overview(orders).count() == 3
-    on_calendar = sales.sales_overview_calendar(orders, dim_date(spark))
+    overview = sales.sales_overview(bronze(spark, ORDER, [ago(None), ago(-1), ago(0)]))
+    assert overview.count() == 3
+    on_calendar = sales.sales_overview_calendar(overview, dim_date(spark))
     assert values(on_calendar, "transaction_date") == [LATEST]
 
 
 def test_a_month_is_averaged_over_the_years_it_had_sales_in(spark):
     amounts = {date(2021, 1, 5): 10.0, date(2022, 1, 5): 30.0, date(2022, 2, 5): 20.0, LATEST: 10.0}
     orders = [{"transaction_date": day, "total_amount": paid} for day, paid in amounts.items()]
-    assert values(sales.sales_monthly_seasonality(bronze(spark, ORDER, orders))) == [
+    assert values(sales.sales_monthly_seasonality(month_totals(bronze(spark, ORDER, orders)))) == [
         ("Dec", 10.0, 20.0, 3),
         ("Feb", 20.0, 40.0, 1),
         ("Jan", 20.0, 40.0, 1),
@@ -124,15 +125,15 @@ def test_periods_have_exact_edges_and_keep_unknown_buyers_apart(spark):
 
 
 def test_the_top_three_keep_ties(spark):
-    best = products.top_products_by_category(*sold(spark, 9.0, 8.0, 7.0, 7.0, 6.0))
+    best = products.top_products_by_category(sold(spark, 9.0, 8.0, 7.0, 7.0, 6.0))
     assert values(best, "category_rank") == [1, 2, 3, 3]
 
 
 def test_equal_revenues_share_a_contribution_but_not_a_pareto_place(spread_spark):
-    star = sold(spread_spark, 60.0, 20.0, 20.0)
-    contribution = products.product_revenue_contribution(*star)
+    totals = sold(spread_spark, 60.0, 20.0, 20.0)
+    contribution = products.product_revenue_contribution(totals)
     assert values(contribution, "cumulative_share") == [60.0, 100.0, 100.0]
-    pareto = products.category_pareto_analysis(*star)
+    pareto = products.category_pareto_analysis(totals)
     assert values(pareto, "product_id", "cumulative_share", "pareto_segment") == [
         (1, 60.0, "Top 80% Revenue Drivers"),
         (2, 80.0, "Top 80% Revenue Drivers"),

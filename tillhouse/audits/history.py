@@ -1,13 +1,15 @@
 """The past, recovered from bronze: earlier states, corrections and restated revenue."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMER, LINEAGE_FIELDS, ORDER, Entity
+from tillhouse.entities import LINEAGE_FIELDS, ORDER, Entity
 from tillhouse.functions.dates import load_date, month_start, timestamp_literal
 from tillhouse.functions.money import to_amount, to_cents
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows, load_position
 from tillhouse.warehouse.silver import clean, current_rows
@@ -46,7 +48,7 @@ def order_corrections(bronze_orders: DataFrame) -> DataFrame:
     resent = valid.groupBy(ORDER.key).count().where(F.col("count") > 1).select(ORDER.key)
     entry = F.struct(load_position().alias("position"), to_cents().alias("cents"))
     changed = (
-        lookup(valid, resent, ORDER.key, "left_semi")
+        lookup(valid, materialize(resent), ORDER.key, "left_semi")
         .groupBy(ORDER.key, *(name for name in ORDER.fields if name != ORDER.key))
         .agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
         .groupBy(ORDER.key)
@@ -103,21 +105,21 @@ def revenue_restatement(bronze_orders: DataFrame, grace_days: int = 1) -> DataFr
     )
 
 
-def customer_version_history(bronze_customers: DataFrame) -> DataFrame:
-    """Every state each customer has had, with validity periods (a type 2 dimension).
+def version_history(bronze: DataFrame, entity: Entity, attributes: Sequence[str]) -> DataFrame:
+    """Every state the attributes have had for each key, with validity periods (a type 2 table).
 
-    Rows are first reduced to one per customer and load, so the windows below hold at most as
-    many rows as there were loads, however often an account was resent.
+    Rows are first reduced to one per key and load, so the windows below hold at most as many
+    rows as there were loads, however often a key was resent.
     """
-    attributes = [name for name in CUSTOMER.fields if name != CUSTOMER.key]
-    per_load = latest_rows(clean(bronze_customers, CUSTOMER), CUSTOMER.key, "ingestion_timestamp")
-    in_time = Window.partitionBy(CUSTOMER.key).orderBy("ingestion_timestamp")
+    keyed = clean(bronze, entity).where(F.col(entity.key).isNotNull())
+    in_time = Window.partitionBy(entity.key).orderBy("ingestion_timestamp")
     state = F.struct(*attributes)
     return (
-        per_load.withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_time)))
+        latest_rows(keyed, entity.key, "ingestion_timestamp")
+        .withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_time)))
         .where(~F.col("unchanged"))
         .select(
-            CUSTOMER.key,
+            entity.key,
             F.row_number().over(in_time).cast("bigint").alias("version_number"),
             *attributes,
             F.col("ingestion_timestamp").alias("valid_from"),

@@ -151,7 +151,7 @@ def merge_stats_by_load(bronze: DataFrame, entity: Entity) -> DataFrame:
         .groupBy("ingestion_timestamp")
         .agg(F.count("*").alias("new_keys"))
     )
-    new_keys = F.coalesce("new_keys", F.lit(0))
+    new_keys = F.zeroifnull("new_keys")
     message = F.format_string(message_template(entity), "rows_inserted", "rows_updated")
     return (
         loads.join(debuts, "ingestion_timestamp", "left")
@@ -164,3 +164,22 @@ def merge_stats_by_load(bronze: DataFrame, entity: Entity) -> DataFrame:
         )
         .withColumn("message", message)
     )
+
+
+def repeated_loads(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """The files that reached bronze more than once, in whole or in part, by their lineage.
+
+    ``records`` counts a file's distinct row numbers and ``repeated_rows`` the rows beyond those.
+    """
+    records = bronze.groupBy("source_file_name", "source_file_row_number").agg(
+        F.count("*").alias("copies"),
+        F.min("ingestion_timestamp").alias("first"),
+        F.max("ingestion_timestamp").alias("last"),
+    )
+    files = records.groupBy(F.lit(entity.name).alias("entity"), "source_file_name").agg(
+        F.count("*").alias("records"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        F.min("first").alias("first_loaded"),
+        F.max("last").alias("last_loaded"),
+    )
+    return files.where(F.col("repeated_rows") > 0)

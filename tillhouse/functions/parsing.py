@@ -1,4 +1,4 @@
-"""Strict conversion of landed text to typed values.
+"""Strict conversion of landed values to the types of their columns.
 
 Spark's casts are lenient: they read ``2020`` as a date, ``y`` as true and ``1d`` as a number.
 A load should reject such values, so the text has to match its type's pattern first.
@@ -17,8 +17,6 @@ _PATTERNS = {
 
 def parse_as(text: Column, kind: str) -> Column:
     """Convert text to the Spark type ``kind``; null if it does not fit."""
-    if kind == "string":
-        return text
     value = text.try_cast(kind)
     fits = text.rlike(rf"\A({_PATTERNS[kind]})\z")
     if kind == "double":
@@ -26,3 +24,17 @@ def parse_as(text: Column, kind: str) -> Column:
     if kind == "date":
         fits &= ~text.startswith("0000")
     return F.when(fits, value)
+
+
+def convert(value: Column, landed_type: str, kind: str) -> Column:
+    """Convert a value of any landed type to ``kind``; null if it does not fit.
+
+    A timestamp gives its date, and a number is an integer only if it has no fraction.
+    """
+    if landed_type == kind or kind == "string":
+        return value.cast(kind)
+    if kind == "date" and landed_type.startswith("timestamp"):
+        return value.cast(kind)
+    if kind == "bigint" and landed_type.startswith(("float", "double", "decimal")):
+        return F.when(value.try_cast(kind) == value, value.try_cast(kind))
+    return parse_as(value.cast("string"), kind)

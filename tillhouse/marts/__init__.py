@@ -2,5 +2,6 @@
 
 Every mart is a function from DataFrames to a DataFrame. ``orders`` has one row per
 transaction, ``customers`` and ``products`` one row per non-null id. A mart that takes a
-dimension counts only the orders that match it, unless its docstring says otherwise.
+dimension counts only the orders that match it, unless its docstring says otherwise. Where
+several marts need the same totals, they take those from :mod:`tillhouse.marts.totals` instead.
 """

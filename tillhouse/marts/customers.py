@@ -11,7 +11,7 @@ from tillhouse.functions.money import (
     rounded_mean,
     to_amount,
 )
-from tillhouse.marts.totals import label_purchases, sales_by_customer_attribute
+from tillhouse.marts.totals import label_purchases, sums
 
 # Each age bracket with the greatest age it holds.
 AGE_BRACKETS = {"18-24": 24, "25-34": 34, "35-44": 44, "45-54": 54}
@@ -52,9 +52,10 @@ def customer_product_affinity(
     )
 
 
-def customer_segment_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_segment_performance(customer_totals: DataFrame) -> DataFrame:
     """Whether premium customers are worth more: sales per customer type and per buyer."""
-    return sales_by_customer_attribute(orders, customers, "customer_type").select(
+    types = customer_totals.groupBy("customer_type")
+    return types.agg(F.count("*").alias("buyers"), *sums("orders", "cents")).select(
         F.col("customer_type").alias("customer_segment"),
         F.col("orders").alias("total_transactions"),
         F.col("buyers").alias("unique_customers"),
@@ -64,10 +65,10 @@ def customer_segment_performance(orders: DataFrame, customers: DataFrame) -> Dat
     )
 
 
-def age_group_spending(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def age_group_spending(customer_totals: DataFrame) -> DataFrame:
     """Total spend and mean spend per order for each age bracket."""
     bracket = age_bracket(F.col("age")).alias("customer_age_bracket")
-    return sales_by_customer_attribute(orders, customers, bracket).select(
+    return customer_totals.groupBy(bracket).agg(*sums("orders", "cents")).select(
         "customer_age_bracket",
         to_amount("cents").alias("total_spend"),
         rounded_mean("cents", "orders").alias("avg_spend"),

@@ -12,7 +12,8 @@ from tillhouse.functions.money import (
     rounded_percent,
     to_amount,
 )
-from tillhouse.marts.totals import product_revenue
+from tillhouse.marts import totals
+from tillhouse.marts.totals import dated, sums
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import (
     grand_total,
@@ -30,12 +31,8 @@ def product_value_performance(
     orders: DataFrame, products: DataFrame, days: int = VALUE_DAYS
 ) -> DataFrame:
     """Rank every recently sold product by its exact mean transaction value."""
-    sold = (
-        last_days(orders, days)
-        .groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"), revenue_cents())
-        .join(products.select("product_id", "name", "category", "brand"), "product_id")
-        .withColumn("mean", fraction_sort_key("cents", "orders"))
+    sold = totals.product_totals(last_days(orders, days), products).withColumn(
+        "mean", fraction_sort_key("cents", "orders")
     )
     return rank_from_top(sold, "mean", "value_rank").select(
         "product_id",
@@ -52,9 +49,8 @@ def product_value_performance(
 
 def monthly_top_revenue_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The category with the highest revenue in each month; a tie gives a row for each."""
-    dated = orders.where(F.col("transaction_date").isNotNull())
     return (
-        lookup(dated, products.select("product_id", "category"), "product_id")
+        lookup(dated(orders), products.select("product_id", "category"), "product_id")
         .groupBy(month_start().alias("month"), "category")
         .agg(revenue_cents())
         .withColumn("rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("cents"))))
@@ -68,7 +64,7 @@ def monthly_top_revenue_category(orders: DataFrame, products: DataFrame) -> Data
     )
 
 
-def top_products_by_category(orders: DataFrame, products: DataFrame, top: int = 3) -> DataFrame:
+def top_products_by_category(product_totals: DataFrame, top: int = 3) -> DataFrame:
     """The best-selling product names of each category, ties included.
 
     Products that share a name count together. Spark applies the rank limit before the
@@ -76,9 +72,8 @@ def top_products_by_category(orders: DataFrame, products: DataFrame, top: int =
     """
     best_first = Window.partitionBy("category").orderBy(F.desc("cents"))
     return (
-        product_revenue(orders, products)
-        .groupBy("category", F.col("name").alias("product_name"))
-        .agg(F.sum("cents").alias("cents"))
+        product_totals.groupBy("category", F.col("name").alias("product_name"))
+        .agg(*sums("cents"))
         .withColumn("rank", F.rank().over(best_first))
         .where(F.col("rank") <= top)
         .select(
@@ -90,11 +85,9 @@ def top_products_by_category(orders: DataFrame, products: DataFrame, top: int =
     )
 
 
-def category_revenue_share(orders: DataFrame, products: DataFrame) -> DataFrame:
+def category_revenue_share(product_totals: DataFrame) -> DataFrame:
     """Revenue per category and its share of the total."""
-    categories = (
-        product_revenue(orders, products).groupBy("category").agg(F.sum("cents").alias("cents"))
-    )
+    categories = product_totals.groupBy("category").agg(*sums("cents"))
     return categories.select(
         "category",
         to_amount("cents").alias("revenue"),
@@ -102,11 +95,11 @@ def category_revenue_share(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_revenue_contribution(orders: DataFrame, products: DataFrame) -> DataFrame:
+def product_revenue_contribution(product_totals: DataFrame) -> DataFrame:
     """Each product's revenue and the share earned by all products that sell at least as well."""
-    totals = totals_from_top(product_revenue(orders, products), "cents", F.col("cents"))
+    ranked = totals_from_top(product_totals, "cents", F.col("cents"))
     at_least = F.col("weight_above") + F.col("weight_tied")
-    return totals.select(
+    return ranked.select(
         "product_id",
         "name",
         "category",
@@ -115,9 +108,9 @@ def product_revenue_contribution(orders: DataFrame, products: DataFrame) -> Data
     )
 
 
-def _pareto_curve(orders: DataFrame, products: DataFrame) -> DataFrame:
+def _pareto_curve(product_totals: DataFrame) -> DataFrame:
     curve = running_totals(
-        product_revenue(orders, products),
+        product_totals,
         order_by=[F.desc("cents"), "product_id"],
         weights={"cents": F.col("cents"), "products": F.lit(1)},
         partition_by=["category"],
@@ -126,7 +119,7 @@ def _pareto_curve(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_pareto_analysis(
-    orders: DataFrame, products: DataFrame, threshold: int = PARETO_PERCENT
+    product_totals: DataFrame, threshold: int = PARETO_PERCENT
 ) -> DataFrame:
     """Split each category into the products within ``threshold`` percent of revenue and the rest.
 
@@ -134,7 +127,7 @@ def category_pareto_analysis(
     in the order of their product ids.
     """
     within = F.col("cumulative_share") <= threshold
-    return _pareto_curve(orders, products).select(
+    return _pareto_curve(product_totals).select(
         "category",
         "product_id",
         "name",
@@ -147,13 +140,13 @@ def category_pareto_analysis(
 
 
 def category_pareto_summary(
-    orders: DataFrame, products: DataFrame, threshold: int = PARETO_PERCENT
+    product_totals: DataFrame, threshold: int = PARETO_PERCENT
 ) -> DataFrame:
     """Whether the best fifth of each category's products earns ``threshold`` percent of it."""
     fifth = integer_divide(F.col("total_products") + 4, 5)
     share = F.col("cumulative_share")
     return (
-        _pareto_curve(orders, products)
+        _pareto_curve(product_totals)
         .groupBy("category")
         .agg(
             F.count("*").alias("products"),

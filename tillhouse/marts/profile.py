@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue_cents, to_amount
-from tillhouse.marts.retention import INACTIVE_DAYS, customer_lifecycle_snapshot
+from tillhouse.marts.retention import INACTIVE_DAYS, customer_lifecycle_snapshot, is_inactive
 from tillhouse.marts.rfm import rfm_segmentation
+from tillhouse.marts.totals import sums
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import latest_date
 
@@ -25,8 +27,7 @@ def _purchase_history(orders: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     carried = [
-        F.sum("orders").alias("orders"),
-        F.sum("cents").alias("cents"),
+        *sums("orders", "cents"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
     ]
@@ -45,10 +46,12 @@ def _purchase_history(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_360(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every customer, buyer or not, with their totals, favourite category, segment and status."""
+    orders = materialize(
+        orders.select("customer_id", "product_id", "transaction_date", "total_amount")
+    )
     segments = rfm_segmentation(orders).select("customer_id", "customer_segment")
     statuses = customer_lifecycle_snapshot(orders).select("customer_id", "customer_status")
-    last = F.col("last_order_date")
-    lapsed = last.isNull() | (last < F.date_sub(latest_date(orders), INACTIVE_DAYS))
+    lapsed = is_inactive(F.col("last_order_date"), latest_date(orders, minus_days=INACTIVE_DAYS))
     return (
         customers.join(_purchase_history(orders, products), "customer_id", "left")
         .join(segments, "customer_id", "left")
@@ -57,9 +60,9 @@ def customer_360(orders: DataFrame, customers: DataFrame, products: DataFrame) -
             "customer_id",
             "country",
             "customer_type",
-            F.coalesce("orders", F.lit(0)).alias("order_count"),
-            to_amount(F.coalesce("cents", F.lit(0))).alias("total_spent"),
-            F.coalesce("products", F.lit(0)).alias("distinct_products"),
+            F.zeroifnull("orders").alias("order_count"),
+            to_amount(F.zeroifnull("cents")).alias("total_spent"),
+            F.zeroifnull("products").alias("distinct_products"),
             "first_order_date",
             "last_order_date",
             "top_category",

@@ -1,12 +1,13 @@
 """Storing the standard marts and naming them for reporting tools."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import customers, growth, products, retention, rfm, sales
-from tillhouse.operators.frames import literal_frame, materialize, union_all
+from tillhouse.marts import customers, growth, products, retention, rfm, sales, totals
+from tillhouse.operators.frames import literal_frame, materialize
+from tillhouse.operators.periods import last_days
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.catalog import parquet_relation, publish_views
 from tillhouse.warehouse.folders import NumberedFolders
@@ -14,76 +15,87 @@ from tillhouse.warehouse.gold import StarSchema
 
 MART_DATABASE = "mart"
 
-# Each mart with the function that builds it and its inputs: star tables or other marts.
-MARTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+# The function that builds a table, and the names of the tables it takes.
+Recipe = tuple[Callable[..., DataFrame], list[str]]
+
+# Built once and not published. Each spares several marts their own pass over the orders.
+_SHARED: dict[str, Recipe] = {
+    "recent": (partial(last_days, days=2 * retention.LIFECYCLE_DAYS), ["orders"]),
+    "month_totals": (totals.month_totals, ["orders"]),
+    "customer_totals": (totals.customer_totals, ["orders", "customers"]),
+    "product_totals": (totals.product_totals, ["orders", "products"]),
+}
+_ALL_THREE = ["orders", "customers", "products"]
+
+MARTS: dict[str, Recipe] = {
     "rfm_segmentation": (rfm.rfm_segmentation, ["orders"]),
     "rfm_revenue_concentration": (rfm.rfm_revenue_concentration, ["rfm_segmentation"]),
-    "product_value_performance": (products.product_value_performance, ["orders", "products"]),
-    "product_revenue_contribution": (products.product_revenue_contribution, ["orders", "products"]),
-    "category_pareto_analysis": (products.category_pareto_analysis, ["orders", "products"]),
+    "product_value_performance": (products.product_value_performance, ["recent", "products"]),
+    "product_revenue_contribution": (products.product_revenue_contribution, ["product_totals"]),
+    "category_pareto_analysis": (products.category_pareto_analysis, ["product_totals"]),
     "monthly_top_revenue_category": (products.monthly_top_revenue_category, ["orders", "products"]),
-    "top_products_by_category": (products.top_products_by_category, ["orders", "products"]),
-    "category_revenue_share": (products.category_revenue_share, ["orders", "products"]),
-    "product_revenue_growth": (growth.product_revenue_growth, ["orders", "products"]),
+    "top_products_by_category": (products.top_products_by_category, ["product_totals"]),
+    "category_revenue_share": (products.category_revenue_share, ["product_totals"]),
+    "product_revenue_growth": (growth.product_revenue_growth, ["recent", "products"]),
     "top_growing_products": (growth.top_growing_products, ["product_revenue_growth"]),
     "top_declining_products": (growth.top_declining_products, ["product_revenue_growth"]),
-    "customer_product_affinity": (
-        customers.customer_product_affinity,
-        ["orders", "customers", "products"],
-    ),
-    "customer_segment_performance": (
-        customers.customer_segment_performance,
-        ["orders", "customers"],
-    ),
-    "age_group_spending": (customers.age_group_spending, ["orders", "customers"]),
+    "customer_product_affinity": (customers.customer_product_affinity, _ALL_THREE),
+    "customer_segment_performance": (customers.customer_segment_performance, ["customer_totals"]),
+    "age_group_spending": (customers.age_group_spending, ["customer_totals"]),
     "demographic_sales_drivers": (customers.demographic_sales_drivers, ["customers"]),
     "inactive_customers_90_days": (retention.inactive_customers, ["orders", "customers"]),
     "customer_retention_cohort": (retention.customer_retention_cohort, ["orders"]),
-    "customer_activity_trend": (retention.customer_activity_trend, ["orders"]),
-    "customer_lifecycle_snapshot": (retention.customer_lifecycle_snapshot, ["orders"]),
-    "daily_sales_analysis": (sales.daily_sales_analysis, ["orders", "customers", "products"]),
+    "customer_activity_trend": (retention.customer_activity_trend, ["recent"]),
+    "customer_lifecycle_snapshot": (retention.customer_lifecycle_snapshot, ["recent"]),
+    "daily_sales_analysis": (sales.daily_sales_analysis, _ALL_THREE),
     "sales_overview": (sales.sales_overview, ["orders"]),
-    "sales_overview_calendar": (sales.sales_overview_calendar, ["orders", "calendar"]),
-    "sales_yearly_summary": (sales.sales_yearly_summary, ["orders"]),
-    "sales_monthly_summary": (sales.sales_monthly_summary, ["orders"]),
-    "sales_monthly_seasonality": (sales.sales_monthly_seasonality, ["orders"]),
+    "sales_overview_calendar": (sales.sales_overview_calendar, ["sales_overview", "calendar"]),
+    "sales_yearly_summary": (sales.sales_yearly_summary, ["month_totals"]),
+    "sales_monthly_summary": (sales.sales_monthly_summary, ["month_totals"]),
+    "sales_monthly_seasonality": (sales.sales_monthly_seasonality, ["month_totals"]),
     "payment_method_performance": (sales.payment_method_performance, ["orders"]),
-    "country_sales_performance": (sales.country_sales_performance, ["orders", "customers"]),
+    "country_sales_performance": (sales.country_sales_performance, ["customer_totals"]),
 }
 
+# Wide columns of the star schema that no mart reads.
+_UNUSED_COLUMNS = ("transaction_id", "store_type", "email")
 
-def publish_marts(star: StarSchema, location: str, database: str = MART_DATABASE) -> DataFrame:
-    """Store every mart from one state of the star schema and return their row counts.
 
-    All are written into a new edition before any view is pointed at it. A failed run leaves
-    the earlier edition in place, and a successful one replaces it.
+def store_marts(star: StarSchema, location: str) -> None:
+    """Write every mart from one state of the star schema, as a new edition under ``location``.
+
+    The edition appears whole or not at all, so a failed run leaves the earlier one in force.
     """
     spark = star.orders.sparkSession
     # Resolved once here, the star is plain Parquet to the many marts that read it.
-    tables = dict(zip(vars(star), in_parallel(spark, materialize, vars(star).values())))
-    editions = NumberedFolders(spark, location)
-    edition = editions.count()
-    with editions.writing(edition) as (staged, _):
+    narrowed = [table.drop(*_UNUSED_COLUMNS) for table in vars(star).values()]
+    tables = dict(zip(vars(star), in_parallel(spark, materialize, narrowed)))
+    editions, recipes = NumberedFolders(spark, location), _SHARED | MARTS
+    with editions.writing(editions.count()) as (staged, _):
 
         def store(name: str) -> DataFrame:
-            build, inputs = MARTS[name]
-            mart = build(*(tables[table] for table in inputs))
-            mart.write.parquet(f"{staged}/{name}")
-            return spark.read.schema(mart.schema).parquet(f"{staged}/{name}")
+            build, inputs = recipes[name]
+            path = f"{staged}/{name}" if name in MARTS else None
+            return materialize(build(*(tables[table] for table in inputs)), path)
+
+        while missing := [name for name in recipes if name not in tables]:
+            ready = [name for name in missing if not set(recipes[name][1]) & set(missing)]
+            tables.update(zip(ready, in_parallel(spark, store, ready)))
 
-        derived = [name for name, (_, inputs) in MARTS.items() if MARTS.keys() & inputs]
-        for names in ([name for name in MARTS if name not in derived], derived):
-            tables.update(zip(names, in_parallel(spark, store, names)))
 
-    folder = editions.path(edition)
+def name_marts(spark: SparkSession, location: str, database: str = MART_DATABASE) -> None:
+    """Point one view per mart at the newest edition, for SQL readers."""
+    editions = NumberedFolders(spark, location)
+    folder = editions.path(editions.newest())
     views = {name: "SELECT * FROM " + parquet_relation(f"{folder}/{name}") for name in MARTS}
     publish_views(spark, database, f"{editions.root}/catalog", views)
 
-    def tagged_rows(name: str) -> DataFrame:
-        return spark.table(f"{database}.{name}").select(F.lit(name).alias("mart_name"))
 
-    counts = union_all(in_parallel(spark, tagged_rows, MARTS)).groupBy("mart_name").count()
-    every_mart = literal_frame(spark, [(name,) for name in MARTS], {"mart_name": "string"})
-    return every_mart.join(counts, "mart_name", "left").select(
-        "mart_name", F.coalesce("count", F.lit(0)).alias("row_count")
-    )
+def publish_marts(star: StarSchema, location: str, database: str = MART_DATABASE) -> DataFrame:
+    """Store and name every mart, and return the row counts that SQL readers now find."""
+    spark = star.orders.sparkSession
+    store_marts(star, location)
+    name_marts(spark, location, database)
+    counts = in_parallel(spark, lambda name: spark.table(f"{database}.{name}").count(), MARTS)
+    fields = {"mart_name": "string", "row_count": "bigint"}
+    return literal_frame(spark, list(zip(MARTS, counts)), fields)

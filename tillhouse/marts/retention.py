@@ -1,6 +1,6 @@
 """Who keeps buying: cohorts, inactivity, churn and time between purchases."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, month_start
@@ -14,16 +14,17 @@ LIFECYCLE_DAYS = 60
 INACTIVE_DAYS = 90
 
 
+def is_inactive(last_order: Column, active_since: Column) -> Column:
+    """Whether a buyer has lapsed. One whose orders are all undated has."""
+    return last_order.isNull() | (last_order < active_since)
+
+
 def inactive_customers(
     orders: DataFrame, customers: DataFrame, days: int = INACTIVE_DAYS
 ) -> DataFrame:
-    """Customers to win back: they have ordered, but not within ``days`` of the latest order.
-
-    A customer whose orders are all undated counts as inactive.
-    """
+    """Customers to win back: they have ordered, but not within ``days`` of the latest order."""
     buyers = materialize(orders.groupBy("customer_id").agg(F.max("transaction_date").alias("last")))
-    last = F.col("last")
-    lapsed = buyers.where(last.isNull() | (last < F.date_sub(latest_date(buyers, "last"), days)))
+    lapsed = buyers.where(is_inactive(F.col("last"), latest_date(buyers, "last", days)))
     return customers.join(lapsed, "customer_id", "left_semi").select(
         "customer_id", F.col("name").alias("customer_name")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.money import rounded_percent, to_amount, to_cents
+from tillhouse.marts.totals import dated
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.ordering import grand_total, number_rows, tile_of
 from tillhouse.warehouse.gold import CALENDAR_END
@@ -48,8 +49,7 @@ def _measures(as_of: date, counted: Column) -> list[Column]:
 
 def rfm_measures(orders: DataFrame, as_of: date = CALENDAR_END) -> DataFrame:
     """``recency``, ``frequency`` and ``cents`` of the dated orders per customer id."""
-    dated = orders.where(F.col("transaction_date").isNotNull())
-    return dated.groupBy("customer_id").agg(*_measures(as_of, F.lit(True)))
+    return dated(orders).groupBy("customer_id").agg(*_measures(as_of, F.lit(True)))
 
 
 def _score(measures: DataFrame, populations: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of, month_start, year_of
+from tillhouse.functions.dates import month_of, year_of
 from tillhouse.functions.money import (
     percent,
     revenue_cents,
@@ -11,23 +11,13 @@ from tillhouse.functions.money import (
     rounded_percent,
     to_amount,
 )
-from tillhouse.marts.totals import label_purchases, sales_by_customer_attribute
+from tillhouse.marts.totals import label_purchases, order_totals, sums
 from tillhouse.operators.ordering import grand_total
 
 
-def _totals(orders: DataFrame, *groups) -> DataFrame:
-    return orders.groupBy(*groups).agg(
-        F.count("*").alias("orders"), F.sum("quantity").alias("units"), revenue_cents()
-    )
-
-
-def _dated(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("transaction_date").isNotNull())
-
-
 def daily_sales_analysis(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per day, product and customer, with unrounded averages per unit and per order."""
-    totals = _totals(orders, "transaction_date", "product_id", "customer_id")
+    totals = order_totals(orders, "transaction_date", "product_id", "customer_id")
     sales = to_amount("cents")
     return label_purchases(totals, customers, products).select(
         "transaction_date",
@@ -60,15 +50,15 @@ def sales_overview(orders: DataFrame) -> DataFrame:
     ).drop("cents")
 
 
-def sales_overview_calendar(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The daily overview for calendar days only. Days without orders are not filled in."""
-    on_calendar = F.col("transaction_date") == F.col("date_day")
-    return sales_overview(orders.join(calendar, on_calendar, "left_semi"))
+def sales_overview_calendar(overview: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows of :func:`sales_overview` for calendar days. Empty days are not filled in."""
+    return overview.join(calendar, F.col("transaction_date") == F.col("date_day"), "left_semi")
 
 
-def sales_yearly_summary(orders: DataFrame) -> DataFrame:
+def sales_yearly_summary(month_totals: DataFrame) -> DataFrame:
     """Transactions, units and revenue of the dated orders per year."""
-    return _totals(_dated(orders), year_of().alias("year")).select(
+    years = month_totals.groupBy(year_of("month").alias("year"))
+    return years.agg(*sums("orders", "units", "cents")).select(
         "year",
         F.col("orders").alias("total_transactions"),
         F.col("units").alias("total_units_sold"),
@@ -76,9 +66,9 @@ def sales_yearly_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_monthly_summary(orders: DataFrame) -> DataFrame:
+def sales_monthly_summary(month_totals: DataFrame) -> DataFrame:
     """Revenue, units and transactions of the dated orders per month."""
-    return _totals(_dated(orders), month_start().alias("month")).select(
+    return month_totals.select(
         year_of("month").alias("year"),
         month_of("month").alias("month_number"),
         F.monthname("month").alias("month_name"),
@@ -88,15 +78,14 @@ def sales_monthly_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_monthly_seasonality(orders: DataFrame) -> DataFrame:
+def sales_monthly_seasonality(month_totals: DataFrame) -> DataFrame:
     """Each calendar month's mean revenue over the years it had sales in, its share and rank.
 
     The rank goes by the rounded share, so months that print alike rank alike.
     """
     months = (
-        _dated(orders)
-        .groupBy(F.monthname("transaction_date").alias("month_name"))
-        .agg(revenue_cents(), F.count_distinct(year_of()).alias("years"))
+        month_totals.groupBy(F.monthname("month").alias("month_name"))
+        .agg(*sums("cents"), F.count("*").alias("years"))
         .withColumn("average_monthly_revenue", to_amount("cents") / F.col("years"))
     )
     share = percent("average_monthly_revenue", grand_total("average_monthly_revenue"))
@@ -112,7 +101,7 @@ def sales_monthly_seasonality(orders: DataFrame) -> DataFrame:
 
 def payment_method_performance(orders: DataFrame) -> DataFrame:
     """Order value, revenue and share of all transactions per payment method."""
-    return _totals(orders, "payment_method").select(
+    return order_totals(orders, "payment_method").select(
         "payment_method",
         F.col("orders").alias("total_transactions"),
         rounded_mean("cents", "orders").alias("avg_order_value"),
@@ -121,9 +110,10 @@ def payment_method_performance(orders: DataFrame) -> DataFrame:
     )
 
 
-def country_sales_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def country_sales_performance(customer_totals: DataFrame) -> DataFrame:
     """Buyers, orders and revenue per customer country, with shares and a revenue rank."""
-    return sales_by_customer_attribute(orders, customers, "country").select(
+    countries = customer_totals.groupBy("country")
+    return countries.agg(F.count("*").alias("buyers"), *sums("orders", "cents")).select(
         "country",
         F.col("buyers").alias("total_customers"),
         F.col("orders").alias("total_transactions"),

@@ -1,4 +1,4 @@
-"""Per-customer and per-product totals that several marts start from.
+"""Totals per month, customer and product, which several marts start from.
 
 Summing before the join shrinks the fact to one row per id, so the join has no hot keys.
 """
@@ -6,30 +6,43 @@ Summing before the join shrinks the fact to one row per id, so the join has no h
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import revenue_cents
 from tillhouse.operators.joins import lookup
 
 
-def sales_by_customer_attribute(
-    orders: DataFrame, customers: DataFrame, attribute: Column | str
-) -> DataFrame:
-    """``buyers``, ``orders`` and ``cents`` for each value of a customer attribute."""
-    spend = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), revenue_cents())
-    return (
-        spend.join(customers, "customer_id")
-        .groupBy(attribute)
-        .agg(
-            F.count("*").alias("buyers"),
-            F.sum("orders").alias("orders"),
-            F.sum("cents").alias("cents"),
-        )
+def dated(orders: DataFrame) -> DataFrame:
+    """The orders that have a date."""
+    return orders.where(F.col("transaction_date").isNotNull())
+
+
+def order_totals(orders: DataFrame, *groups: Column | str) -> DataFrame:
+    """``orders``, ``units`` and ``cents`` per group."""
+    return orders.groupBy(*groups).agg(
+        F.count("*").alias("orders"), F.sum("quantity").alias("units"), revenue_cents()
     )
 
 
-def product_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """``cents`` for each known product that was sold, with its name and category."""
-    sold = orders.groupBy("product_id").agg(revenue_cents())
-    return sold.join(products.select("product_id", "name", "category"), "product_id")
+def sums(*columns: str) -> list[Column]:
+    """Add totals up to a coarser grain, keeping their names."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
+def month_totals(orders: DataFrame) -> DataFrame:
+    """:func:`order_totals` for each ``month`` that has dated orders."""
+    return order_totals(dated(orders), month_start().alias("month"))
+
+
+def customer_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`order_totals` for each known buyer, with their country, type and age."""
+    attributes = customers.select("customer_id", "country", "customer_type", "age")
+    return order_totals(orders, "customer_id").join(attributes, "customer_id")
+
+
+def product_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`order_totals` for each known product that sold, with its name, category and brand."""
+    attributes = products.select("product_id", "name", "category", "brand")
+    return order_totals(orders, "product_id").join(attributes, "product_id")
 
 
 def label_purchases(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

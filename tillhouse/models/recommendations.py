@@ -124,9 +124,11 @@ class Recommender(Model):
             .repartition("customer_id", "first")
             .select("customer_id", "taste", F.explode(F.sequence(first, last)).alias("position"))
         )
+        # Spark would size ``wanted`` by its customers alone and might broadcast it.
+        rankings = self.rankings.read().hint("merge")
         place = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))
         return (
-            join_groups(wanted, self.rankings.read(), ["taste", "position"])
+            join_groups(wanted, rankings, ["taste", "position"])
             .join(purchases, _PAIR, "left_anti")
             .withColumn("place", place)
             .where(F.col("place") <= self.top)

@@ -39,5 +39,6 @@ def join_as_of(
     dated = facts.where(F.col(fact_date).isNotNull()).withColumn(
         "_day", F.least(F.unix_date(fact_date), last_change)
     )
-    in_force = [F.col(key) == F.col("_key"), bucket(day) == F.col("_bucket"), day.between(first, last)]
-    return dated.join(listed, in_force).drop("_key", "_bucket", "_day", "_from", "_to")
+    same_stretch = (F.col(key) == F.col("_key")) & (bucket(day) == F.col("_bucket"))
+    joined = dated.join(listed, same_stretch & day.between(first, last))
+    return joined.drop("_key", "_bucket", "_day", "_from", "_to")

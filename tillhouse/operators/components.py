@@ -9,7 +9,9 @@ from tillhouse.operators.joins import lookup
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the first of itself and its neighbours in a pseudo-random order."""
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("turn"), F.col(end).alias("id")) for end in "ab")
+    a, b = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("turn"), F.col(end).alias("id")) for end in "ab"
+    )
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
     return ends.groupBy("node").agg(F.min_by("first.id", "first.turn").alias("leader"))
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ddl
 from tillhouse.session import scratch_path
 
 
@@ -33,6 +34,11 @@ def literal_frame(
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
+def read_parquet(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
+    """Read with a declared schema, which saves the job that would infer it."""
+    return spark.read.schema(ddl(fields)).parquet(path)
+
+
 def write_measured(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
 ) -> dict:
@@ -43,12 +49,12 @@ def write_measured(
     return observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch space and read them from there.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once into a new folder, by default in shared scratch space, and read that.
 
     This cuts the lineage, survives the loss of executors and tells the planner the real size.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    path = path or scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

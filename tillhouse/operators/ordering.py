@@ -1,8 +1,9 @@
-"""Running totals, ranks and quantile groups without sorting a whole group in one task.
+"""Positions, running totals and ranks without sorting a whole group in one task.
 
 A window such as "all customers by spend" or "this category's products by revenue" puts its
 whole partition on one core. Here rows are cut into contiguous ranges of the sort order, each
-range is summed on its own, and the totals of the earlier ranges are added to it.
+range is worked on by itself, and the totals of the earlier ranges are added to it. Range limits
+come from a sample, so the assignment is always stored before it is used twice.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,10 @@ from tillhouse.operators.joins import join_groups
 _RANGE = "_range"
 
 
+def _cut_into_ranges(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.repartitionByRange(*keys).withColumn(_RANGE, F.spark_partition_id())
+
+
 def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -25,9 +30,8 @@ def number_rows(
     ``order_by`` must break every tie within a partition.
     """
     keys = [*partition_by, *order_by]
-    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    pieces = ranged.withColumn(_RANGE, F.spark_partition_id())
-    return number_pieces(pieces, _RANGE, partition_by).drop(_RANGE)
+    ranges = _cut_into_ranges(rows, *keys).sortWithinPartitions(*keys)
+    return number_pieces(ranges, _RANGE, partition_by).drop(_RANGE)
 
 
 def number_pieces(rows: DataFrame, piece: str, partition_by: Sequence[str]) -> DataFrame:
@@ -62,15 +66,20 @@ def running_totals(
     The first sums the partition's rows up to and including this one, the second all of them.
     ``order_by`` must break every tie within a partition.
     """
-    # Range limits come from a sample, so the assignment is stored before it is used twice.
-    ranged = materialize(
-        rows.repartitionByRange(*partition_by, *order_by).withColumn(_RANGE, F.spark_partition_id())
-    )
-    piece = [*partition_by, _RANGE]
-    whole = Window.partitionBy(*partition_by)
+    ranges = materialize(_cut_into_ranges(rows, *partition_by, *order_by))
+    return _accumulate(ranges, order_by, weights, partition_by)
+
+
+def _accumulate(
+    ranges: DataFrame,
+    order_by: Sequence[Column | str],
+    weights: dict[str, Column],
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    piece, whole = [*partition_by, _RANGE], Window.partitionBy(*partition_by)
     earlier = whole.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(*piece)
+        ranges.groupBy(*piece)
         .agg(*(F.sum(weight).alias(f"_{name}") for name, weight in weights.items()))
         .select(
             *piece,
@@ -80,25 +89,28 @@ def running_totals(
     )
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(weight).over(so_far)
+        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(weight).over(so_far)
         for name, weight in weights.items()
     }
-    return join_groups(ranged, offsets, piece).withColumns(running).drop(_RANGE)
+    return join_groups(ranges, offsets, piece).withColumns(running).drop(_RANGE)
 
 
 def totals_from_top(rows: DataFrame, value: str, weight: Column) -> DataFrame:
     """Add the summed weight of rows with a greater ``value``, an equal one, and of all rows.
 
-    The new columns are ``weight_above``, ``weight_tied`` and ``total_weight``. Ties are summed
-    before anything is sorted, so a value shared by most rows costs one row.
+    The new columns are ``weight_above``, ``weight_tied`` and ``total_weight``. A value that
+    most rows share is spread over many ranges, and then counts as one row in the first of them.
     """
-    rows = materialize(rows)
-    ties = rows.groupBy(value).agg(F.sum(weight).alias("weight_tied"))
-    totals = running_totals(ties, [F.desc(value)], {"weight": F.col("weight_tied")})
-    above = F.col("running_weight") - F.col("weight_tied")
-    return join_groups(
-        rows, totals.withColumn("weight_above", above).drop("running_weight"), [value]
+    ranges = materialize(_cut_into_ranges(rows, F.desc(value), F.xxhash64(*rows.columns)))
+    ties = ranges.groupBy(value).agg(
+        F.sum(weight).alias("weight_tied"), F.min(_RANGE).alias(_RANGE)
+    )
+    totals = (
+        _accumulate(ties, [F.desc(value)], {"weight": F.col("weight_tied")})
+        .withColumn("weight_above", F.col("running_weight") - F.col("weight_tied"))
+        .drop("running_weight")
     )
+    return join_groups(ranges.drop(_RANGE), totals, [value])
 
 
 def rank_from_top(rows: DataFrame, value: str, name: str) -> DataFrame:

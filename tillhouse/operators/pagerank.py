@@ -1,28 +1,31 @@
 """PageRank on a graph with two kinds of nodes, where links only join different kinds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, materialize_counted
 from tillhouse.operators.joins import lookup
+from tillhouse.session import in_parallel
 
 # Steps between stored results. Within that stretch the links are shuffled only once.
 _STEPS_PER_STAGE = 5
 
 
-def _chunk_count(chunk_size: int):
+def _chunk_count(chunk_size: int) -> Column:
     return F.ceil(F.col("degree") / chunk_size)
 
 
-def _adjacency(links: DataFrame, degrees: DataFrame, chunk_size: int) -> DataFrame:
-    """Each node's neighbours, split into chunks of about ``chunk_size``."""
+def _describe_nodes(links: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame, int]:
+    """Each node's degree, its neighbours in chunks of about ``chunk_size``, and the node count."""
+    degrees, count = materialize_counted(links.groupBy("node").agg(F.count("*").alias("degree")))
     hubs = degrees.where(F.col("degree") > chunk_size)
-    chunk = F.coalesce(F.pmod(F.xxhash64("neighbour"), _chunk_count(chunk_size)), F.lit(0))
-    return materialize(
+    chunk = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), _chunk_count(chunk_size)))
+    adjacency = materialize(
         lookup(links, hubs, "node", "left")
         .groupBy("node", chunk.alias("chunk"))
         .agg(F.collect_list("neighbour").alias("neighbours"))
     )
+    return degrees, adjacency, count
 
 
 def bipartite_pagerank(
@@ -41,17 +44,15 @@ def bipartite_pagerank(
     rows and tasks, and its score is copied to each.
     """
     links = materialize(links.select(ranked, other).distinct())
-    degrees, adjacency, nodes = [], [], 0
-    for ends in ((ranked, other), (other, ranked)):
-        directed = links.select(*ends).toDF("node", "neighbour")
-        counted, count = materialize_counted(
-            directed.groupBy("node").agg(F.count("*").alias("degree"))
+    degrees, adjacency, counts = zip(
+        *in_parallel(
+            links.sparkSession,
+            lambda directed: _describe_nodes(directed, chunk_size),
+            [links.toDF("node", "neighbour"), links.toDF("neighbour", "node")],
         )
-        degrees.append(counted)
-        adjacency.append(_adjacency(directed, counted, chunk_size))
-        nodes += count
+    )
 
-    uniform = 1 / max(nodes, 1)
+    uniform = 1 / max(sum(counts), 1)
     scores = degrees[iterations % 2].withColumn("score", F.lit(uniform))
     for left in range(iterations, 0, -1):
         shares = scores.select(

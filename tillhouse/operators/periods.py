@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_cents
 
 
-def latest_date(rows: DataFrame, column: str = "transaction_date") -> Column:
-    """The greatest date as a scalar subquery, which Spark can push into a Parquet scan."""
-    return rows.agg(F.max(column)).scalar()
+def latest_date(rows: DataFrame, column: str = "transaction_date", minus_days: int = 0) -> Column:
+    """The day ``minus_days`` before the greatest date, as a scalar subquery."""
+    return rows.agg(F.date_sub(F.max(column), minus_days)).scalar()
 
 
 def last_days(orders: DataFrame, days: int) -> DataFrame:
-    """Orders dated at most ``days`` before the latest one."""
-    return orders.where(F.col("transaction_date") >= F.date_sub(latest_date(orders), days))
+    """Orders dated at most ``days`` before the latest one. The limit reaches the Parquet scan."""
+    return orders.where(F.col("transaction_date") >= latest_date(orders, minus_days=days))
 
 
 def compare_periods(orders: DataFrame, key: str, days: int) -> DataFrame:
@@ -24,7 +24,7 @@ def compare_periods(orders: DataFrame, key: str, days: int) -> DataFrame:
     and ``cents_prev``. Orders without a key are not known to belong together, so they give a
     separate row for each period.
     """
-    is_last = F.col("transaction_date") >= F.date_sub(latest_date(orders), days)
+    is_last = F.col("transaction_date") >= latest_date(orders, minus_days=days)
     recent = last_days(orders, 2 * days).select(
         key, is_last.alias("is_last"), to_cents().alias("cents")
     )

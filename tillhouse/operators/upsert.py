@@ -21,6 +21,13 @@ def matched_rows(
     return _join_keys(target, changes, keys, nulls_match, "left_semi")
 
 
+def unmatched_rows(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """The target rows that the changes would leave alone."""
+    return _join_keys(target, changes, keys, nulls_match, "left_anti")
+
+
 def upsert(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
@@ -29,4 +36,4 @@ def upsert(
     Nothing is deleted. Unless ``nulls_match`` is set, a row with a null key is always inserted.
     Only the keys of the changes enter the join, so a small batch leaves the target unshuffled.
     """
-    return _join_keys(target, changes, keys, nulls_match, "left_anti").unionByName(changes)
+    return unmatched_rows(target, changes, keys, nulls_match).unionByName(changes)

@@ -41,6 +41,14 @@ def merge_stats_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_loads_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose rows were appended to bronze more than once."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        reconciliation.repeated_loads(data.bronze(entity), entity) for entity in ENTITIES
+    )
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each month's order rows and revenue end up between bronze and the marts."""
     data = Dataset(spark, data_dir)
@@ -71,7 +79,14 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state that each customer has had, and from when to when."""
-    return history.customer_version_history(Dataset(spark, data_dir).bronze(CUSTOMER))
+    attributes = [name for name in CUSTOMER.fields if name != CUSTOMER.key]
+    return history.version_history(Dataset(spark, data_dir).bronze(CUSTOMER), CUSTOMER, attributes)
+
+
+def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name, category, price and status that each product has had; stock is left out."""
+    attributes = ["name", "category", "brand", "price", "is_active"]
+    return history.version_history(Dataset(spark, data_dir).bronze(PRODUCT), PRODUCT, attributes)
 
 
 def fact_orders_as_of(

@@ -16,14 +16,12 @@ def customer_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue of regular and premium customers."""
-    data = Dataset(spark, data_dir)
-    return customers.customer_segment_performance(data.orders(), data.customers())
+    return customers.customer_segment_performance(Dataset(spark, data_dir).customer_totals())
 
 
 def age_group_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean order spend per age bracket."""
-    data = Dataset(spark, data_dir)
-    return customers.age_group_spending(data.orders(), data.customers())
+    return customers.age_group_spending(Dataset(spark, data_dir).customer_totals())
 
 
 def demographic_sales_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,7 @@ def inactive_customers_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's new customers order again in each of the next twelve."""
+    """The share of each month's new customers who order again in each of the next twelve."""
     return retention.customer_retention_cohort(Dataset(spark, data_dir).orders())
 
 

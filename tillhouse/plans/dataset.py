@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMER, ORDER, PRODUCT, Entity
+from tillhouse.marts import totals
 from tillhouse.sources.landing import LandingTables
 from tillhouse.sources.tables import bronze_path, read_bronze, stream_bronze
 from tillhouse.warehouse.gold import StarSchema, dim_date, gold_table
@@ -46,6 +47,15 @@ class Dataset:
     def products(self) -> DataFrame:
         return current_rows(self.bronze(PRODUCT), PRODUCT)
 
+    def month_totals(self) -> DataFrame:
+        return totals.month_totals(self.orders())
+
+    def customer_totals(self) -> DataFrame:
+        return totals.customer_totals(self.orders(), self.customers())
+
+    def product_totals(self) -> DataFrame:
+        return totals.product_totals(self.orders(), self.products())
+
     def gold(self, entity: Entity) -> DataFrame:
         """The gold table that one merge of the whole history would give, without storing it."""
         return gold_table(merge_source(self.bronze(entity), entity, HISTORY_RUN), entity)

@@ -22,32 +22,27 @@ def monthly_top_revenue_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three product names that earned most in each category."""
-    data = Dataset(spark, data_dir)
-    return products.top_products_by_category(data.orders(), data.products())
+    return products.top_products_by_category(Dataset(spark, data_dir).product_totals())
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue and share of the total."""
-    data = Dataset(spark, data_dir)
-    return products.category_revenue_share(data.orders(), data.products())
+    return products.category_revenue_share(Dataset(spark, data_dir).product_totals())
 
 
 def product_revenue_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue and the running share of the total, from the best seller down."""
-    data = Dataset(spark, data_dir)
-    return products.product_revenue_contribution(data.orders(), data.products())
+    return products.product_revenue_contribution(Dataset(spark, data_dir).product_totals())
 
 
 def category_pareto_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that earn the first 80% of each category's revenue, and its long tail."""
-    data = Dataset(spark, data_dir)
-    return products.category_pareto_analysis(data.orders(), data.products())
+    return products.category_pareto_analysis(Dataset(spark, data_dir).product_totals())
 
 
 def category_pareto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the 80/20 rule holds in each category."""
-    data = Dataset(spark, data_dir)
-    return products.category_pareto_summary(data.orders(), data.products())
+    return products.category_pareto_summary(Dataset(spark, data_dir).product_totals())
 
 
 def product_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:

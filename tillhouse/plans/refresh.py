@@ -13,7 +13,7 @@ from tillhouse.session import in_parallel, scratch_path
 from tillhouse.sources.landing import LandingTables
 from tillhouse.sources.tables import bronze_path
 from tillhouse.warehouse.drill import refresh_with_stops
-from tillhouse.warehouse.store import Warehouse, published_star
+from tillhouse.warehouse.store import GOLD_DATABASE, Warehouse, published_star
 
 
 def _from_history(
@@ -32,7 +32,7 @@ def _from_history(
 def _refresh(spark: SparkSession, data_dir: str, location: str | None, entity: Entity) -> DataFrame:
     warehouse = _from_history(spark, data_dir, location, [entity])
     warehouse.refresh(LandingTables(spark, data_dir), LANDING_RUN, [entity])
-    return warehouse.gold(entity)
+    return spark.table(f"{GOLD_DATABASE}.{entity.gold_name}")
 
 
 def dim_customer_refresh(

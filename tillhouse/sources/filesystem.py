@@ -21,9 +21,8 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        return [match.getPath().toString() for match in matches]
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

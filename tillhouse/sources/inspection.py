@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.operators.frames import literal_frame
 from tillhouse.sources.landing import has_prefix, is_loadable
 from tillhouse.sources.records import (
     csv_records,
@@ -14,6 +15,12 @@ from tillhouse.sources.records import (
 )
 
 PREVIEW_CSV_FIELDS = 6
+_PREVIEW_FIELDS = {
+    "entity": "string",
+    "file_name": "string",
+    "record_number": "bigint",
+    "record": "string",
+}
 
 
 def inventory(landed: DataFrame, bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -22,7 +29,7 @@ def inventory(landed: DataFrame, bronze: DataFrame, entity: Entity) -> DataFrame
     The size is in the format's own unit: lines for CSV, bytes for JSON, records for Parquet.
     """
     size = F.sum(F.length("content")) if entity.file_format == "json" else F.count("*")
-    files = landed.groupBy("file_name").agg(F.coalesce(size, F.lit(0)).alias("file_size"))
+    files = landed.groupBy("file_name").agg(F.zeroifnull(size).alias("file_size"))
     loaded = bronze.select("source_file_name").distinct()
     status = (
         F.when(~is_loadable(entity), "ignored")
@@ -45,9 +52,9 @@ def preview(landed: DataFrame, entity: Entity, count: int = 10) -> DataFrame:
         records = json_records(landed).where(F.col("record_number").isNotNull())
     else:
         records = landed.withColumn("record", parquet_record(entity))
-    return records.select(
-        F.lit(entity.name).alias("entity"), "file_name", "record_number", "record"
-    ).limit(count)
+    # Taking the rows reads one split after another; a limit inside a plan would open them all.
+    shown = records.withColumn("entity", F.lit(entity.name)).select(*_PREVIEW_FIELDS).take(count)
+    return literal_frame(landed.sparkSession, shown, _PREVIEW_FIELDS)
 
 
 def _csv_layout(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -65,7 +72,7 @@ def _csv_layout(lines: DataFrame, entity: Entity) -> DataFrame:
 def _json_layout(files: DataFrame, entity: Entity) -> DataFrame:
     is_object, expected = F.col("is_object"), F.lit(list(entity.fields))
     return (
-        json_records(files)
+        json_records(files.hint("rebalance"))
         .withColumn("names", F.when(is_object, F.json_object_keys("record")))
         .select(
             "file_name",

@@ -7,14 +7,16 @@ give records in the shapes that :mod:`tillhouse.sources.records` decodes.
 from collections.abc import Callable
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.entities import ORDER, Entity, ddl
-from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.frames import empty_frame, read_parquet
 from tillhouse.operators.ordering import number_pieces
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.tables import ANY_FILE_AGE
 from tillhouse.streaming.feed import consume
 
 # The web shop sends three of an order's typed fields as text.
@@ -55,8 +57,8 @@ class LandingTables:
         self.data_dir = data_dir
 
     def read(self, entity: Entity) -> DataFrame:
-        reader = self.spark.read.schema(ddl(LANDED_FIELDS[entity.file_format]))
-        return reader.parquet(f"{self.data_dir}/landing_{entity.name}.parquet")
+        path = f"{self.data_dir}/landing_{entity.name}.parquet"
+        return read_parquet(self.spark, path, LANDED_FIELDS[entity.file_format])
 
     def deliver(self, entity: Entity, checkpoint: str, load: Callable[[DataFrame], None]) -> None:
         load(self.read(entity))
@@ -65,16 +67,15 @@ class LandingTables:
 class LandingFolder:
     """Landed files under ``Customer/``, ``Product/`` and ``Order/`` on any Hadoop file system.
 
-    ``order_fields`` declares the types that the order files use. CSV and Parquet files may be
-    of any size; a JSON file is one array and has to fit in a task's memory. A file must get its
-    final name only when it is complete. Spark passes over files without any bytes.
+    CSV and Parquet files may be of any size; a JSON file is one array and has to fit in a task's
+    memory. A file must get its final name only when it is complete, and one without any bytes
+    is passed over. Order files may use any column types, but all the same ones. One that is not
+    Parquet at all stops the order load until it is moved away, so that a storage fault can never
+    pass for a bad file.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, order_fields: dict[str, str] = LANDED_ORDER_FIELDS
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.order_fields = order_fields
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
 
@@ -93,11 +94,8 @@ class LandingFolder:
     def deliver(self, entity: Entity, checkpoint: str, load: Callable[[DataFrame], None]) -> None:
         if not self._files.exists(self._folder(entity)):
             return
-        # By default the stream would pass over a file whose modification time is a week old.
-        reader = self.spark.readStream.options(
-            pathGlobFilter=f"*{entity.extension}", maxFileAge="36500d"
-        )
-        scanned = self._scan(reader, entity)
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
+        scanned = self._scan(reader.option("pathGlobFilter", f"*{entity.extension}"), entity)
         consume(scanned, checkpoint, lambda batch, _: load(self._number(batch, entity)))
 
     def _folder(self, entity: Entity) -> str:
@@ -120,8 +118,21 @@ class LandingFolder:
             content = F.col("value").cast("binary").alias("content")
             return reader.text(folder, wholetext=True).select(self._file_name(), content)
         number = (F.col("_metadata.row_index") + 1).alias("record_number")
-        records = reader.schema(ddl(self.order_fields)).parquet(folder)
-        return records.select(self._file_name(), number, *self.order_fields)
+        records = reader.schema(ddl(self._landed_types(entity))).parquet(folder)
+        return records.select(self._file_name(), number, *entity.fields)
+
+    def _landed_types(self, entity: Entity) -> dict[str, str]:
+        """The types that the Parquet files give the entity's fields. A missing field is null."""
+        reader = self.spark.read.options(
+            pathGlobFilter=f"*{entity.extension}", recursiveFileLookup=True
+        )
+        try:
+            found = dict(reader.parquet(self._folder(entity)).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            found = {}
+        return {name: found.get(name, LANDED_ORDER_FIELDS[name]) for name in entity.fields}
 
     @staticmethod
     def _number(scanned: DataFrame, entity: Entity) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, ddl
-from tillhouse.functions.parsing import parse_as
+from tillhouse.functions.parsing import convert
 
 # How the customer system writes a missing value.
 CSV_NULLS = ("NULL", "null", "")
@@ -106,8 +106,9 @@ def _csv_fields(lines: DataFrame, entity: Entity) -> DataFrame:
 def _json_fields(files: DataFrame, entity: Entity) -> DataFrame:
     as_text = ddl(dict.fromkeys(entity.fields, "string"))
     defect = F.when(~F.col("well_formed"), "bad_file").when(~F.col("is_object"), "not_object")
+    # Parsing costs far more than moving the files, so they are first spread evenly over tasks.
     return (
-        json_records(files)
+        json_records(files.hint("rebalance"))
         .where(F.col("record_number").isNotNull() | ~F.col("well_formed"))
         .withColumns(
             {
@@ -127,7 +128,7 @@ def parquet_record(entity: Entity) -> Column:
 def _parquet_fields(records: DataFrame, entity: Entity) -> DataFrame:
     return records.withColumns(
         {
-            "fields": F.struct(*(F.col(name).cast("string").alias(name) for name in entity.fields)),
+            "fields": F.struct(*entity.fields),
             "defect": F.lit(None).cast("string"),
             "original": parquet_record(entity),
         }
@@ -144,9 +145,11 @@ def decode(landed: DataFrame, entity: Entity) -> DataFrame:
     A reject also has a ``reason``, its ``original`` text and, for a value that does not fit,
     the first such ``bad_field``.
     """
-    typed = _FIELD_READERS[entity.file_format](landed, entity).withColumns(
+    records = _FIELD_READERS[entity.file_format](landed, entity)
+    landed_types = dict(records.select("fields.*").dtypes)
+    typed = records.withColumns(
         {
-            f"typed_{name}": parse_as(F.col("fields")[name], kind)
+            f"typed_{name}": convert(F.col("fields")[name], landed_types[name], kind)
             for name, kind in entity.fields.items()
         }
     )

@@ -5,6 +5,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import Entity, ddl
+from tillhouse.operators.frames import read_parquet
+
+# By default a file stream passes over a file that looks a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def bronze_path(data_dir: str, entity: Entity) -> str:
@@ -13,7 +17,7 @@ def bronze_path(data_dir: str, entity: Entity) -> str:
 
 def read_bronze(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """Read a bronze table with its declared schema."""
-    return spark.read.schema(ddl(entity.bronze_fields)).parquet(bronze_path(data_dir, entity))
+    return read_parquet(spark, bronze_path(data_dir, entity), entity.bronze_fields)
 
 
 def stream_bronze(spark: SparkSession, path: str, entity: Entity, **options: str) -> DataFrame:
@@ -23,4 +27,5 @@ def stream_bronze(spark: SparkSession, path: str, entity: Entity, **options: str
     """
     # The file source accepts a single file only when it is named by a pattern.
     pattern = re.sub(r"(\w)/*$", r"[\1]", path)
-    return spark.readStream.schema(ddl(entity.bronze_fields)).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(ddl(entity.bronze_fields)).options(**ANY_FILE_AGE | options)
+    return reader.parquet(pattern)

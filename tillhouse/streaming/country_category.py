@@ -41,7 +41,8 @@ class CountryCategorySales(LiveTable):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         def absorb(table: CurrentRows) -> None:
-            table.absorb(rows.where(F.col("feed") == table.entity.name).select(*table.fields), batch)
+            own_rows = rows.where(F.col("feed") == table.entity.name)
+            table.absorb(own_rows.select(*table.fields), batch)
 
         in_parallel(self.spark, absorb, self._feeds)
         before = self._affected_orders(batch)
@@ -53,25 +54,29 @@ class CountryCategorySales(LiveTable):
 
     def _affected_orders(self, batch: int) -> DataFrame:
         """The earlier orders that the batch changed, or whose customer or product it changed."""
-        orders = self.orders.read(batch - 1)
         if not self.orders.version(batch - 1).rows:
-            return orders
+            return self.orders.read(batch - 1)
         changed_keys = {
             ORDER.key: self.orders.changes(batch),
             CUSTOMER.key: self._relabelled(self.customers, "country", batch),
             PRODUCT.key: self._relabelled(self.products, "category", batch),
         }
-        for key, changed in changed_keys.items():
-            orders = lookup(orders, changed.select(key, F.lit(True).alias(f"new_{key}")), key, "left")
-        affected = F.coalesce(*(f"new_{key}" for key in changed_keys))
-        return materialize(orders.where(affected).select(*self.orders.fields))
+
+        def affected(orders: DataFrame) -> DataFrame:
+            for key, changed in changed_keys.items():
+                marks = changed.select(key, F.lit(True).alias(f"new_{key}"))
+                orders = lookup(orders, marks, key, "left")
+            is_marked = F.coalesce(*(f"new_{key}" for key in changed_keys))
+            return orders.where(is_marked).select(*self.orders.fields)
+
+        return materialize(self.orders.read(batch - 1, affected))
 
     @staticmethod
     def _relabelled(table: CurrentRows, attribute: str, batch: int) -> DataFrame:
         """Keys that are new or have a new attribute. Most updates, such as stock, have neither."""
         label = [*table.keys, attribute]
-        relabelled = table.changes(batch).select(label).subtract(table.replaced(batch).select(label))
-        return materialize(relabelled)
+        after, before = table.changes(batch), table.replaced(batch)
+        return materialize(after.select(label).subtract(before.select(label)))
 
     def _labelled(self, orders: DataFrame, batch: int) -> DataFrame:
         countries = self.customers.read(batch).select("customer_id", "country")

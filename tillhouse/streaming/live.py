@@ -12,7 +12,6 @@ from tillhouse.entities import LINEAGE_FIELDS, Entity
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.latest import latest_rows, load_position
-from tillhouse.operators.upsert import matched_rows
 from tillhouse.streaming.feed import follow
 from tillhouse.warehouse.silver import clean
 from tillhouse.warehouse.tables import KeyedTable, Version
@@ -67,7 +66,7 @@ class CurrentRows(KeyedTable):
         newest = latest_rows(candidates, key)
         if self.version(batch - 1).rows:
             newest = materialize(newest)
-            held = matched_rows(self.read(batch - 1), newest, self.keys)
+            held = self.matching(newest, batch - 1)
             newest = newest.join(held.select(key, load_position().alias("held")), key, "left")
             newest = newest.where(F.col("held").isNull() | (load_position() > F.col("held")))
         version = self.merge(newest, batch)

@@ -79,14 +79,15 @@ class CustomerValue(LiveTable):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         version = self.orders.absorb(rows, batch)
-        orders = self.orders.read(batch)
         if version.inserted == version.rows:
-            self.totals.merge(self._summed(orders), batch)
+            self.totals.merge(self._summed(self.orders.read(batch)), batch)
             return
         both_versions = self.orders.changes(batch).unionByName(self.orders.replaced(batch))
         touched = materialize(both_versions.select("customer_id").dropna().distinct())
-        totals = self._summed(lookup(orders, touched, "customer_id", "left_semi"))
-        self.totals.merge(touched.join(totals, "customer_id", "left"), batch)
+        orders = self.orders.read(
+            batch, lambda held: lookup(held, touched, "customer_id", "left_semi")
+        )
+        self.totals.merge(touched.join(self._summed(orders), "customer_id", "left"), batch)
 
     def read(self) -> DataFrame:
         buyers = self.totals.read().where(F.col("frequency").isNotNull())

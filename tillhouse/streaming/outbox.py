@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import Entity, ddl
-from tillhouse.operators.frames import empty_frame
+from tillhouse.entities import Entity
+from tillhouse.operators.frames import empty_frame, read_parquet, union_all
 from tillhouse.streaming.feed import consume
 from tillhouse.warehouse.folders import NumberedFolders
 
@@ -18,15 +18,14 @@ class Outbox:
 
     def deliver(self, feed: DataFrame) -> DataFrame:
         """Store the rows appended since the last delivery and return just those."""
-        delivered = []
+        delivered = [empty_frame(self.spark, self.fields)]
 
         def store(rows: DataFrame, batch: int) -> None:
             if not self._batches.exists(batch):
                 with self._batches.writing(batch) as (staged, _):
                     rows.write.parquet(f"{staged}/rows")
-            delivered.append(f"{self._batches.path(batch)}/rows")
+            path = f"{self._batches.path(batch)}/rows"
+            delivered.append(read_parquet(self.spark, path, self.fields))
 
         consume(feed, f"{self._batches.root}/checkpoint", store)
-        if not delivered:
-            return empty_frame(self.spark, self.fields)
-        return self.spark.read.schema(ddl(self.fields)).parquet(*delivered)
+        return union_all(delivered)

@@ -67,7 +67,9 @@ class StockOuts(LiveTable):
     def update(self, rows: DataFrame, batch: int) -> None:
         self.updates.merge(rows.distinct(), batch)
         touched = self.updates.changes(batch).select("product_id").distinct()
-        history = lookup(self.updates.read(batch), touched, "product_id", "left_semi")
+        history = self.updates.read(
+            batch, lambda held: lookup(held, touched, "product_id", "left_semi")
+        )
         self.episodes.merge(stock_out_episodes(history), batch)
 
     def read(self) -> DataFrame:

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINEAGE_FIELDS, Entity, ddl
+from tillhouse.entities import LINEAGE_FIELDS, Entity
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.frames import (
     empty_frame,
     materialize_counted,
+    read_parquet,
     union_all,
     write_measured,
 )
@@ -38,12 +39,12 @@ class BronzeTable:
 
     def adopt(self, history: str) -> None:
         """Start from an existing bronze table, which is read in place and never changed."""
-        if self._history() == [history]:
+        if self._history() == history:
             return
         if self.load_count():
             raise ValueError(f"{self._loads.root} has loads already and cannot adopt {history}.")
         with self._loads.writing(0) as (staged, summary):
-            self._write_file_names(self._read([history], self.entity.bronze_fields), staged)
+            self._write_file_names(self._read(history, self.entity.bronze_fields), staged)
             summary["history"] = history
 
     def append(self, rows: DataFrame) -> None:
@@ -51,7 +52,7 @@ class BronzeTable:
         with self._loads.writing(self.load_count()) as (staged, summary):
             path, fields = f"{staged}/{_ROWS}", self.entity.bronze_fields
             summary.update(write_measured(rows.select(*fields), path, loaded=F.count("*")))
-            self._write_file_names(self._read([path], fields), staged)
+            self._write_file_names(self._read(path, fields), staged)
 
     def load(
         self, landed: DataFrame, run_time: datetime, after_write: Callable[[], None] = lambda: None
@@ -94,29 +95,29 @@ class BronzeTable:
 
     def appended(self) -> DataFrame:
         """The rows that were loaded here and not adopted."""
-        return self._read(self._loads.children(_ROWS), self.entity.bronze_fields)
+        return self._read_all_loads(_ROWS, self.entity.bronze_fields)
 
     def rejects(self) -> DataFrame:
         """The quarantine: each skipped record with its place, reason and original text."""
-        return self._read(self._loads.children(_REJECTS), _REJECT_FIELDS)
+        return self._read_all_loads(_REJECTS, _REJECT_FIELDS)
 
     def files(self) -> DataFrame:
         """The ``file_name`` of every file taken so far, even if none of its records was good."""
-        return self._read(self._loads.children(_FILES), {"file_name": "string"})
+        return self._read_all_loads(_FILES, {"file_name": "string"})
 
     def stream(self, **options: str) -> DataFrame:
         """The change feed: all rows as an append-only stream."""
-        paths = [*self._history(), self._loads.pattern(_ROWS)]
+        paths = filter(None, [self._history(), self._loads.pattern(_ROWS)])
         return union_all(stream_bronze(self.spark, path, self.entity, **options) for path in paths)
 
-    def _history(self) -> list[str]:
-        first = self._loads.summary(0) if self._loads.exists(0) else {}
-        return [first["history"]] if "history" in first else []
+    def _history(self) -> str | None:
+        return self._loads.summary(0).get("history") if self._loads.exists(0) else None
 
-    def _read(self, paths: list[str], fields: dict[str, str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, fields)
-        return self.spark.read.schema(ddl(fields)).parquet(*paths)
+    def _read_all_loads(self, part: str, fields: dict[str, str]) -> DataFrame:
+        return self._read(self._loads.pattern(part) if self._loads.any_has(part) else None, fields)
+
+    def _read(self, path: str | None, fields: dict[str, str]) -> DataFrame:
+        return read_parquet(self.spark, path, fields) if path else empty_frame(self.spark, fields)
 
     @staticmethod
     def _write_file_names(rows: DataFrame, staged: str) -> None:

@@ -35,9 +35,8 @@ class NumberedFolders:
         """A glob for one child of every finished folder."""
         return f"{self.root}/[0-9]*/{child}"
 
-    def children(self, child: str) -> list[str]:
-        """The path of that child in each finished folder that has it."""
-        return self._files.glob(self.pattern(child))
+    def any_has(self, child: str) -> bool:
+        return self._files.has_match(self.pattern(child))
 
     def exists(self, number: int) -> bool:
         return self._files.exists(self.path(number))
@@ -55,6 +54,12 @@ class NumberedFolders:
             low, high = (middle, high) if self.exists(middle - 1) else (low, middle)
         return low
 
+    def newest(self) -> int:
+        """The number of the last finished folder."""
+        if not self.exists(0):
+            raise FileNotFoundError(f"Nothing has been stored under {self.root} yet.")
+        return self.count() - 1
+
     def summary(self, number: int) -> dict:
         return json.loads(self._files.read_text(f"{self.path(number)}/{_SUMMARY}"))
 

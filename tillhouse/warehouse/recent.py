@@ -16,10 +16,9 @@ _MARGIN_DAYS = 7
 def recent_orders(bronze_orders: DataFrame, days: int) -> DataFrame:
     """Current orders, among them every one dated at most ``days`` before the latest.
 
-    A row can only be replaced by one loaded no earlier. So it is enough to resolve the loads
-    from the first that holds a recent date, and Parquet statistics skip the older ones. The
-    latest date is guessed from bronze. If it turns out to belong to invalid or corrected rows
-    alone, the whole history is resolved after all.
+    A row can only be replaced by one loaded no earlier. So it is enough to sort and shuffle the
+    loads from the first that holds a recent date. The latest date is guessed from bronze. If it
+    turns out to belong to invalid or corrected rows alone, the whole history is resolved.
     """
     day, reach = F.unix_date("transaction_date"), days + _MARGIN_DAYS
     newest_days = (

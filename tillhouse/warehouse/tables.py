@@ -1,17 +1,18 @@
 """Parquet tables that can be upserted or replaced while others read them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ddl
-from tillhouse.operators.frames import empty_frame, write_measured
-from tillhouse.operators.upsert import matched_rows, upsert
+from tillhouse.operators.frames import empty_frame, read_parquet, write_measured
+from tillhouse.operators.upsert import matched_rows, unmatched_rows, upsert
 from tillhouse.warehouse.catalog import parquet_relation
 from tillhouse.warehouse.folders import NumberedFolders
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -56,11 +57,23 @@ class KeyedTable:
         batch = self.batch_count() - 1 if batch is None else batch
         return Version(**self._batches.summary(batch)) if batch >= 0 else Version()
 
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The rows after ``batch``, by default the newest. Later batches do not affect them."""
+    def read(self, batch: int | None = None, narrow: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows after ``batch``, by default the newest. Later batches do not affect them.
+
+        ``narrow`` keeps some of them. It is applied before the base meets the overlay, so that
+        finding a few rows takes a scan and no shuffle of the base.
+        """
         version = self.version(batch)
-        base = self._read(version.base)
-        return self._upsert(base, self._read(version.overlay)) if version.overlay else base
+        base = narrow(self._read(version.base))
+        if not version.overlay:
+            return base
+        overlay = self._read(version.overlay)
+        standing = unmatched_rows(base, overlay, self.keys, self.nulls_match)
+        return standing.unionByName(narrow(overlay))
+
+    def matching(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The rows held after ``batch`` for the keys of ``rows``."""
+        return self.read(batch, lambda held: matched_rows(held, rows, self.keys, self.nulls_match))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that ``batch`` inserted or updated."""
@@ -68,7 +81,7 @@ class KeyedTable:
 
     def replaced(self, batch: int) -> DataFrame:
         """The rows that ``batch`` updated, as they were before."""
-        return matched_rows(self.read(batch - 1), self.changes(batch), self.keys, self.nulls_match)
+        return self.matching(self.changes(batch), batch - 1)
 
     def merge(self, changes: DataFrame, batch: int) -> Version:
         """Upsert rows that have distinct keys. A batch that is already stored is skipped."""
@@ -106,13 +119,12 @@ class KeyedTable:
         if not changed:
             return replace(before, inserted=0, updated=0)
 
-        changes = self.spark.read.schema(ddl(self.fields)).parquet(f"{staged}/changes")
-        current = self.read(batch - 1)
-        updated = matched_rows(current, changes, self.keys, self.nulls_match).count()
+        changes = read_parquet(self.spark, f"{staged}/changes", self.fields)
+        updated = self.matching(changes, batch - 1).count()
         inserted = changed - updated
         after = Version(rows=before.rows + inserted, inserted=inserted, updated=updated)
         if before.overlay_rows_written + changed >= before.rows:
-            self._upsert(current, changes).write.parquet(f"{staged}/base")
+            self._upsert(self.read(batch - 1), changes).write.parquet(f"{staged}/base")
             return replace(after, base=f"{folder}/base")
         overlay, written = "changes", changed
         if before.overlay:
@@ -131,7 +143,7 @@ class KeyedTable:
     def _read(self, part: str | None) -> DataFrame:
         if part is None:
             return empty_frame(self.spark, self.fields)
-        return self.spark.read.schema(ddl(self.fields)).parquet(self._locate(part))
+        return read_parquet(self.spark, self._locate(part), self.fields)
 
     def _upsert(self, target: DataFrame, changes: DataFrame) -> DataFrame:
         return upsert(target, changes, self.keys, self.nulls_match)
@@ -156,16 +168,16 @@ class SnapshotTable:
 
     def location(self) -> str:
         """The Parquet folder that holds the newest rows."""
-        return f"{self._snapshots.path(self._snapshots.count() - 1)}/rows"
+        return f"{self._snapshots.path(self._snapshots.newest())}/rows"
 
     def as_sql(self) -> str:
         """A query for the newest rows that works in any session, for defining views."""
         return f"SELECT * FROM {parquet_relation(self.location())}"
 
     def read(self) -> DataFrame:
-        newest = self._snapshots.count() - 1
+        newest = self._snapshots.newest()
         fields = self._snapshots.summary(newest)["fields"]
-        stored = self.spark.read.schema(ddl(fields)).parquet(f"{self._snapshots.path(newest)}/rows")
+        stored = read_parquet(self.spark, f"{self._snapshots.path(newest)}/rows", fields)
         return stored.select(*fields)
 
 
