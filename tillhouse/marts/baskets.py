@@ -12,10 +12,10 @@ from tillhouse.operators.pagerank import bipartite_pagerank
 MIN_BUYERS = 3
 
 
-def _basket_contents(orders: DataFrame, basket: Column) -> tuple[DataFrame, int]:
-    """Who had which product in which basket, and how many customers that covers."""
-    named = orders.select("customer_id", basket, "product_id").toDF("owner", "basket", "item")
-    contents = materialize(named.dropna())
+def _basket_contents(orders: DataFrame, *basket: Column) -> tuple[DataFrame, int]:
+    """Who had which product, optionally in which basket, and how many customers that covers."""
+    owner, item = F.col("customer_id").alias("owner"), F.col("product_id").alias("item")
+    contents = materialize(orders.select(owner, item, *basket).dropna())
     return contents, contents.select("owner").distinct().count()
 
 
@@ -25,7 +25,7 @@ def _min_support(customers: int, one_in: int) -> int:
 
 def product_pair_affinity(orders: DataFrame, one_in: int = 1000) -> DataFrame:
     """Confidence and lift of the product pairs that one in ``one_in`` customers ever bought."""
-    contents, customers = _basket_contents(orders, basket=F.lit(0))
+    contents, customers = _basket_contents(orders)
     min_support = _min_support(customers, one_in)
     products = frequent_items(contents, min_support)
     pairs = next(frequent_itemsets(contents, products, min_support))
@@ -46,7 +46,7 @@ def product_pair_affinity(orders: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def frequent_product_sets(orders: DataFrame, one_in: int = 2000) -> DataFrame:
     """Candidates for bundles: sets of any size that one in ``one_in`` customers bought in a day."""
-    contents, customers = _basket_contents(orders, basket=F.col("transaction_date"))
+    contents, customers = _basket_contents(orders, F.col("transaction_date").alias("basket"))
     min_support = _min_support(customers, one_in)
     by_size = frequent_itemsets(contents, frequent_items(contents, min_support), min_support)
     sets = union_all(

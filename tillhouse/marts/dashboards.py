@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER
@@ -30,22 +30,16 @@ def sales_wide(star: StarSchema) -> DataFrame:
     return lookup(wide, days, "transaction_date", "left")
 
 
-def _first_cell_flags(attributes: list[str]) -> dict[int, Column]:
-    """Mark one cell of each customer in every group, for all eight ways to roll up three columns.
-
-    The keys are the ``rolled_up`` values. Every subset of the three is the start of one of
-    their rotations, so three sort orders are enough.
-    """
-    flags = {}
-    for turn in range(3):
-        order = attributes[turn:] + attributes[:turn]
-        own_cells = Window.partitionBy("customer_id").orderBy(*order)
-        is_first = F.lag("customer_id").over(own_cells).isNull()
-        flags.setdefault(sum(map(CUBE_BITS.get, order)), is_first)
-        for kept, name in enumerate(order, start=1):
-            is_first |= ~F.lag(name).over(own_cells).eqNullSafe(F.col(name))
-            flags.setdefault(sum(map(CUBE_BITS.get, order[kept:])), is_first)
-    return flags
+def _with_and_without(rows: DataFrame, attribute: str) -> DataFrame:
+    """Each row twice: as it is, and with the attribute summed over."""
+    bit = F.col("_bit")
+    return (
+        rows.withColumn("_bit", F.explode(F.lit([0, CUBE_BITS[attribute]])))
+        .withColumns(
+            {attribute: F.when(bit == 0, F.col(attribute)), "rolled_up": F.col("rolled_up") + bit}
+        )
+        .drop("_bit")
+    )
 
 
 def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,34 +47,33 @@ def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
 
     All orders count; unknown attributes are null. A plain cube with a distinct count would
     shuffle each order sixteen times. Here orders are first summed per customer and cell, and
-    each customer counts in just one of their few cells per group. Buyers then simply add up,
-    and the cube itself runs over the finest cells alone.
+    each customer's few cells are rolled up inside one task. Buyers then simply add up.
     """
-    # A customer has one country, so rolling that up never counts anyone twice.
     attributes, totals = ["year", "category", "store_type"], sums("orders", "units", "cents")
-    flags = _first_cell_flags(attributes)
-    counted = {f"buyers_{bits}": flag & F.isnotnull("customer_id") for bits, flag in flags.items()}
     described = lookup(orders, products.select("product_id", "category"), "product_id", "left")
     cells = (
         order_totals(described.withColumn("year", year_of()), "customer_id", *attributes)
-        .withColumns(counted)
+        .repartition("customer_id")
         .join(customers.select("customer_id", "country"), "customer_id", "left")
-        .groupBy(*CUBE_BITS)
-        .agg(*totals, *(F.count_if(name).alias(name) for name in counted))
+        .withColumn("rolled_up", F.lit(0).cast("bigint"))
+    )
+    for attribute in attributes:
+        cells = _with_and_without(cells, attribute)
+    cell = ["rolled_up", *CUBE_BITS]
+    by_country = (
+        cells.groupBy("customer_id", *cell)
+        .agg(*totals)
+        .groupBy(*cell)
+        .agg(F.count("customer_id").alias("buyers"), *totals)
     )
-    rolled_up = F.grouping_id()
-    within_country = rolled_up.bitwiseAND(~CUBE_BITS["country"])
-    buyers = [F.when(within_country == bits, F.sum(f"buyers_{bits}")) for bits in flags]
+    # A customer has one country, so summing over it counts nobody twice.
     return (
-        cells.cube(*CUBE_BITS)
-        .agg(rolled_up.alias("rolled_up"), F.coalesce(*buyers).alias("buyers"), *totals)
-        .select(
-            "rolled_up",
-            *CUBE_BITS,
-            F.col("orders").alias("order_count"),
-            "buyers",
-            "units",
-            to_amount("cents").alias("revenue"),
+        _with_and_without(by_country, "country")
+        .groupBy(*cell)
+        .agg(
+            F.sum("orders").alias("order_count"),
+            *sums("buyers", "units"),
+            to_amount(F.sum("cents")).alias("revenue"),
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
 from tillhouse.models.base import Model, Quality, up_to
-from tillhouse.operators.frames import materialize, materialize_measured
+from tillhouse.operators.frames import materialize, materialize_measured, spread
 from tillhouse.operators.joins import join_groups, lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import in_parallel
@@ -117,13 +117,9 @@ class Recommender(Model):
         """Whoever owns n products finds their best ``top`` new ones in the first n + ``top``."""
         depth, first = F.col("owned") + self.top, F.col("first")
         last = F.least(depth, first + _POSITIONS_PER_ROW - 1)
-        wanted = (
-            customers.withColumn(
-                "first", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW)))
-            )
-            .repartition("customer_id", "first")
-            .select("customer_id", "taste", F.explode(F.sequence(first, last)).alias("position"))
-        )
+        starts = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))
+        stretches = spread(customers.withColumn("first", F.explode(starts)), "customer_id", "first")
+        wanted = stretches.withColumn("position", F.explode(F.sequence(first, last)))
         # Spark would size ``wanted`` by its customers alone and might broadcast it.
         rankings = self.rankings.read().hint("merge")
         place = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))

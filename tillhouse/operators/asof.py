@@ -40,5 +40,6 @@ def join_as_of(
         "_day", F.least(F.unix_date(fact_date), last_change)
     )
     same_stretch = (F.col(key) == F.col("_key")) & (bucket(day) == F.col("_bucket"))
-    joined = dated.join(listed, same_stretch & day.between(first, last))
+    # Spark would size ``listed`` as it was before the explode, and might broadcast it.
+    joined = dated.join(listed.hint("merge"), same_stretch & day.between(first, last))
     return joined.drop("_key", "_bucket", "_day", "_from", "_to")

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,37 +7,18 @@ from tillhouse.operators.frames import materialize, materialize_counted
 from tillhouse.operators.joins import lookup
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in a pseudo-random order."""
-    a, b = (
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("turn"), F.col(end).alias("id")) for end in "ab"
-    )
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-    return ends.groupBy("node").agg(F.min_by("first.id", "first.turn").alias("leader"))
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    followed = lookup(rows, leaders.toDF(column, "_leader"), column, "left")
-    return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_counted(ordered.where(F.col("a") != F.col("b")).distinct())
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` the smallest id in its ``component``, and that group's ``size``.
 
     ``links`` has two columns of 64-bit ids. In every pass each node joins a leader and the
-    links are redrawn between leaders. A random order makes the graph shrink by a constant
-    factor per pass whatever its shape, so even a long chain needs only a logarithmic number
-    of passes, and no task ever holds a component.
+    links are redrawn between leaders, until none is left. Leaders go by a hash and not by id,
+    so a long chain of consecutive ids loses most of its length in every pass. No task ever
+    holds a component.
     """
     links, remaining = _distinct_links(links.toDF("a", "b"))
     passes = []
     while remaining or not passes:
-        leaders = materialize(_leaders(links, seed=len(passes)))
+        leaders = materialize(_leaders(links))
         links, remaining = _distinct_links(_relabel(_relabel(links, "a", leaders), "b", leaders))
         passes.append(leaders)
 
@@ -50,3 +31,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(roots, groups, "leader").drop("leader")
+
+
+def _leaders(links: DataFrame) -> DataFrame:
+    """Each node picks the lowest hash among itself and its neighbours, and then that one's pick."""
+    lower_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+    picks = (
+        links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("leader"))
+        .groupBy("node")
+        .agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
+    )
+    return _relabel(picks, "leader", picks)
+
+
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    followed = lookup(rows, leaders.toDF(column, "_leader"), column, "left")
+    return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize_counted(ordered.where(F.col("a") != F.col("b")).distinct())

@@ -34,6 +34,14 @@ def literal_frame(
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition for rows that are small but cause much work.
+
+    Adaptive execution goes by bytes and would give them all to one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def read_parquet(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
     """Read with a declared schema, which saves the job that would infer it."""
     return spark.read.schema(ddl(fields)).parquet(path)

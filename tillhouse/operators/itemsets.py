@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize, materialize_counted
+from tillhouse.operators.frames import materialize, materialize_counted, spread
 from tillhouse.operators.joins import join_groups, lookup
 
 # An owner whose baskets hold more pairs than this is cheaper to look up than to expand.
@@ -36,8 +36,12 @@ def frequent_itemsets(
 
     ``contents`` has ``owner``, ``basket`` and ``item``, and ``items`` is its
     :func:`frequent_items`. A result has the ascending ``item_1``, ``item_2``, ... and their
-    ``support``: how many owners had them all in one basket. ``bulk_pairs`` affects only speed.
+    ``support``: how many owners had them all in one basket. Without a ``basket`` column, all
+    of an owner's items are one basket. ``bulk_pairs`` affects only speed.
     """
+    owners = F.count_distinct("owner")
+    if "basket" not in contents.columns:
+        contents, owners = contents.withColumn("basket", F.lit(0)), F.count("*")
     # At most one item per ``min_support`` input rows is frequent, which bounds every basket.
     baskets = materialize(
         lookup(contents, items, "item", "left_semi")
@@ -49,13 +53,13 @@ def frequent_itemsets(
     is_bulk = F.col("owner").isin(bulk_owners)
 
     members = ["item_1"]
-    occurrences = _extend(baskets.where(~is_bulk).drop("basket"), members[-1])
+    occurrences = _extend(spread(baskets.where(~is_bulk).drop("basket"), "owner"), members[-1])
     while True:
         members.append(f"item_{len(members) + 1}")
         occurrences = _extend(occurrences, members[-1])
         sets = (
             occurrences.groupBy(*members)
-            .agg(F.count_distinct("owner").alias("support"))
+            .agg(owners.alias("support"))
             .where(F.col("support") >= min_support - len(bulk_owners))
         )
         if bulk_owners:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.frames import literal_frame, spread
 from tillhouse.sources.landing import has_prefix, is_loadable
 from tillhouse.sources.records import (
     csv_records,
@@ -72,7 +72,7 @@ def _csv_layout(lines: DataFrame, entity: Entity) -> DataFrame:
 def _json_layout(files: DataFrame, entity: Entity) -> DataFrame:
     is_object, expected = F.col("is_object"), F.lit(list(entity.fields))
     return (
-        json_records(files.hint("rebalance"))
+        json_records(spread(files, "file_name"))
         .withColumn("names", F.when(is_object, F.json_object_keys("record")))
         .select(
             "file_name",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, ddl
 from tillhouse.functions.parsing import convert
+from tillhouse.operators.frames import spread
 
 # How the customer system writes a missing value.
 CSV_NULLS = ("NULL", "null", "")
@@ -106,9 +107,8 @@ def _csv_fields(lines: DataFrame, entity: Entity) -> DataFrame:
 def _json_fields(files: DataFrame, entity: Entity) -> DataFrame:
     as_text = ddl(dict.fromkeys(entity.fields, "string"))
     defect = F.when(~F.col("well_formed"), "bad_file").when(~F.col("is_object"), "not_object")
-    # Parsing costs far more than moving the files, so they are first spread evenly over tasks.
     return (
-        json_records(files.hint("rebalance"))
+        json_records(spread(files, "file_name"))
         .where(F.col("record_number").isNotNull() | ~F.col("well_formed"))
         .withColumns(
             {
