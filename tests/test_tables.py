@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -34,6 +35,11 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     assert [Counter(values(table.read(batch))) for batch in range(len(states))] == states
     assert 2 < len(bases) < 5, "the base is rewritten now and then, but not by every batch"
 
+    needed = [table.read(7), table.read(8), table.changes(7), table.replaced(8)]
+    files = [unquote(file) for rows in needed for file in rows.inputFiles()]
+    obsolete = [folder.removeprefix("file:") + "/" for folder in table.obsolete_folders()]
+    assert obsolete and not any(folder in file for folder in obsolete for file in files)
+
 
 def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), FIELDS, ["id"])

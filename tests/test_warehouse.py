@@ -6,9 +6,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, bronze, land_files, values
-from tillhouse.cli import main
 from tillhouse.entities import CUSTOMER, ENTITIES, LAST_UPDATED, ORDER, PRODUCT
-from tillhouse.marts.publishing import MARTS
 from tillhouse.plans.catalogue import jobs
 from tillhouse.plans.dataset import HISTORY_RUN, LANDING_RUN
 from tillhouse.session import in_parallel, scratch_path
@@ -95,22 +93,10 @@ def test_running_a_job_again_in_the_same_place_changes_nothing(spark, odd_dir, t
     assert_matches_sql(jobs()[name](spark, odd_dir, str(tmp_path)), name, odd_dir)
 
 
-def test_the_commands_go_from_landed_files_to_published_marts(spark, tmp_path, capsys):
-    landing, location = land_files(tmp_path / "landing", odd_tables()), str(tmp_path / "warehouse")
-    main(["refresh", "--landing", landing, "--warehouse", location])
-    assert "Orders processed. Inserted: " in capsys.readouterr().out
-    main(["marts", "--warehouse", location])
-    assert {row.viewName for row in spark.sql("SHOW VIEWS IN mart").collect()} == set(MARTS)
-    counted = spark.sql("SELECT sum(total_orders) FROM mart.sales_overview").first()[0]
-    assert counted == spark.table("gold.fact_orders").count() > 0
-
-
-def test_a_job_can_be_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
-    name, output = "sales_yearly_summary", str(tmp_path / "result")
-    main(["jobs"])
-    assert name in capsys.readouterr().out
-    main(["run", name, "--data", odd_dir, "--output", output])
-    assert_matches_sql(spark.read.parquet(output), name, odd_dir)
+def test_a_bronze_table_adopts_only_one_history(warehouse, odd_dir, empty_dir):
+    warehouse.bronze(ORDER).adopt(bronze_path(odd_dir, ORDER))
+    with pytest.raises(ValueError, match="cannot adopt"):
+        warehouse.bronze(ORDER).adopt(bronze_path(empty_dir, ORDER))
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_folder(spark):

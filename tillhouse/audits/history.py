@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import LINEAGE_FIELDS, ORDER, Entity
-from tillhouse.functions.dates import load_date, month_start, timestamp_literal
+from tillhouse.functions.dates import load_date, loaded_before, month_start
 from tillhouse.functions.money import to_amount, to_cents
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
@@ -17,8 +17,7 @@ from tillhouse.warehouse.silver import clean, current_rows
 
 def state_as_of(bronze: DataFrame, entity: Entity, moment: datetime) -> DataFrame:
     """The current rows as they stood just before ``moment``."""
-    loaded = bronze.where(F.col("ingestion_timestamp") < timestamp_literal(moment))
-    return current_rows(loaded, entity)
+    return current_rows(bronze.where(loaded_before(moment)), entity)
 
 
 def orders_with_attributes(

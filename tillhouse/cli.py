@@ -3,15 +3,36 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from inspect import signature
 
-from tillhouse.entities import ENTITIES
-from tillhouse.marts.publishing import MARTS, publish_marts
+from tillhouse.entities import CUSTOMER, ENTITIES, PRODUCT
+from tillhouse.marts.publishing import MARTS, obsolete_editions, publish_marts
 from tillhouse.plans.catalogue import jobs
 from tillhouse.session import build_session
+from tillhouse.sources import inspection
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.warehouse.store import Warehouse
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
+_FOLDERS = {
+    "landing": "the folder that holds Customer/, Product/ and Order/",
+    "warehouse": "the folder in which the warehouse is kept",
+    "data": "the folder that holds the raw_* and landing_* tables",
+}
+
+
+def inspect_landing(options: argparse.Namespace) -> None:
+    """Show what waits in the landing zone and what is wrong with it, without loading anything."""
+    spark = build_session()
+    landing, warehouse = LandingFolder(spark, options.landing), Warehouse(spark, options.warehouse)
+    for entity in ENTITIES:
+        landed = landing.read(entity)
+        files = inspection.inventory(landed, warehouse.bronze(entity).files(), entity)
+        files.groupBy("entity", "status").count().show()
+        inspection.preview(landed, entity).show(truncate=100)
+        if entity in (CUSTOMER, PRODUCT):
+            layouts = inspection.schema_check(landed, entity)
+            layouts.where("NOT layout_ok OR short_records + wide_records > 0").show(truncate=False)
 
 
 def refresh(options: argparse.Namespace) -> None:
@@ -22,19 +43,18 @@ def refresh(options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse).refresh(landing, entities=entities).show(truncate=False)
 
 
-def marts(options: argparse.Namespace) -> None:
+def rebuild_marts(options: argparse.Namespace) -> None:
     """Rebuild the standard marts from the warehouse and publish them."""
-    star = Warehouse(build_session(), options.warehouse).star()
-    publish_marts(star, f"{options.warehouse}/marts").show(len(MARTS), truncate=False)
+    warehouse = Warehouse(build_session(), options.warehouse)
+    publish_marts(warehouse.star(), warehouse.marts_location).show(len(MARTS), truncate=False)
 
 
-def run(options: argparse.Namespace) -> None:
-    """Run one job over a folder of bronze and landing tables."""
-    result = jobs()[options.job](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+def list_obsolete(options: argparse.Namespace) -> None:
+    """List the folders that only superseded versions of silver and the marts still use."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    silver = [path for entity in ENTITIES for path in warehouse.silver(entity).obsolete_folders()]
+    for path in silver + obsolete_editions(warehouse.spark, warehouse.marts_location):
+        print(path)
 
 
 def list_jobs(_: argparse.Namespace) -> None:
@@ -43,30 +63,45 @@ def list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:32}{job.__doc__.splitlines()[0]}")
 
 
+def run_job(options: argparse.Namespace) -> None:
+    """Run one job over a folder of bronze and landing tables."""
+    job = jobs()[options.job]
+    storage = {"location": options.location} if options.location else {}
+    if storage and "location" not in signature(job).parameters:
+        raise SystemExit(f"{options.job} keeps no tables and takes no --location.")
+    result = job(build_session(), options.data, **storage)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
+        for folder in folders:
+            added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return added
 
-    refreshing, publishing = command("refresh", refresh), command("marts", marts)
-    refreshing.add_argument("--landing", required=True, help="holds Customer/, Product/, Order/")
+    command("inspect", inspect_landing, "landing", "warehouse")
+    refreshing = command("refresh", refresh, "landing", "warehouse")
     refreshing.add_argument("--entity", action="append", choices=_ENTITIES, help="default: all")
-    for stored in (refreshing, publishing):
-        stored.add_argument("--warehouse", required=True, help="where the tables are kept")
-
-    running = command("run", run)
-    running.add_argument("job", choices=jobs(), metavar="job", help="one of those in 'jobs'")
-    running.add_argument("--data", required=True, help="holds the raw_* and landing_* tables")
-    running.add_argument("--output", help="a new folder for the result; default: print the top")
+    command("marts", rebuild_marts, "warehouse")
+    command("obsolete", list_obsolete, "warehouse")
     command("jobs", list_jobs)
+    running = command("run", run_job, "data")
+    running.add_argument("job", choices=jobs(), metavar="job", help="a name listed by 'jobs'")
+    running.add_argument("--output", help="a new folder for the result; default: print the top")
+    running.add_argument("--location", help="where the job keeps its tables between runs")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command named by the arguments, by default those of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)

@@ -25,10 +25,12 @@ def month_start(day: Column | str = "transaction_date") -> Column:
 
 
 def year_of(day: Column | str = "transaction_date") -> Column:
+    """The year as a 64-bit integer, like every whole number in a report."""
     return F.year(day).cast("bigint")
 
 
 def month_of(day: Column | str = "transaction_date") -> Column:
+    """The month from 1 to 12, as a 64-bit integer."""
     return F.month(day).cast("bigint")
 
 
@@ -40,3 +42,8 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def load_date() -> Column:
     """The day on which a bronze row was loaded."""
     return F.col("ingestion_timestamp").cast("date")
+
+
+def loaded_before(moment: datetime) -> Column:
+    """Whether a bronze row had been loaded by that moment."""
+    return F.col("ingestion_timestamp") < timestamp_literal(moment)

@@ -99,3 +99,9 @@ def publish_marts(star: StarSchema, location: str, database: str = MART_DATABASE
     counts = in_parallel(spark, lambda name: spark.table(f"{database}.{name}").count(), MARTS)
     fields = {"mart_name": "string", "row_count": "bigint"}
     return literal_frame(spark, list(zip(MARTS, counts)), fields)
+
+
+def obsolete_editions(spark: SparkSession, location: str, keep: int = 2) -> list[str]:
+    """The mart folders of all but the newest ``keep`` editions."""
+    editions = NumberedFolders(spark, location)
+    return editions.parts_before(editions.count() - keep)

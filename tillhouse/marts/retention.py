@@ -37,6 +37,7 @@ def customer_retention_cohort(orders: DataFrame, horizon: int = 12) -> DataFrame
     once for every month that ties for its best rate.
     """
     offsets = range(horizon + 1)
+    # However many orders a buyer has, their distinct months are few.
     buyers = (
         orders.dropna(subset=["customer_id", "transaction_date"])
         .groupBy("customer_id")

@@ -11,7 +11,7 @@ from tillhouse.plans.dataset import LANDING_RUN, Dataset
 from tillhouse.session import in_parallel, scratch_path
 from tillhouse.sources import inspection
 from tillhouse.sources.landing import LandingTables
-from tillhouse.sources.tables import bronze_path
+from tillhouse.sources.tables import bronze_path, loaded_files
 from tillhouse.warehouse.bronze import BronzeTable
 from tillhouse.warehouse.store import Warehouse
 
@@ -72,7 +72,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file, its size and whether the next load would take it."""
     data = Dataset(spark, data_dir)
     return union_all(
-        inspection.inventory(data.landing().read(entity), data.bronze(entity), entity)
+        inspection.inventory(data.landing().read(entity), loaded_files(data.bronze(entity)), entity)
         for entity in ENTITIES
     )
 

@@ -4,15 +4,14 @@ from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.audits.controls import delivery_summary
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
-from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.dates import loaded_before
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.dataset import HISTORY_RUN
 from tillhouse.session import in_parallel, scratch_path
-from tillhouse.sources.tables import read_bronze
+from tillhouse.sources.tables import bronze_path, read_bronze
 from tillhouse.streaming.outbox import Outbox
 from tillhouse.warehouse.bronze import BronzeTable
 from tillhouse.warehouse.store import Warehouse
@@ -22,17 +21,16 @@ BACKFILL_RUN = datetime(2023, 12, 1)
 
 
 def _deliveries(data_dir: str, bronze: BronzeTable) -> Iterator[datetime]:
-    """Append the history to ``bronze`` part by part, yielding the time of the run that is due.
+    """Give ``bronze`` the history in two parts, and after each yield the time of the run due.
 
-    A replay that was stopped resumes with the last part it had appended.
+    A replay that was stopped resumes with the last part it had delivered.
     """
-    history = read_bronze(bronze.spark, data_dir, bronze.entity)
-    early = F.col("ingestion_timestamp") < timestamp_literal(BACKFILL_RUN)
-    for number, (part, run_time) in enumerate([(early, BACKFILL_RUN), (~early, HISTORY_RUN)]):
-        if bronze.load_count() == number:
-            bronze.append(history.where(part))
-        if bronze.load_count() == number + 1:
-            yield run_time
+    bronze.adopt(bronze_path(data_dir, bronze.entity), until=BACKFILL_RUN)
+    if bronze.load_count() == 1:
+        yield BACKFILL_RUN
+        history = read_bronze(bronze.spark, data_dir, bronze.entity)
+        bronze.append(history.where(~loaded_before(BACKFILL_RUN)))
+    yield HISTORY_RUN
 
 
 def _merge(spark: SparkSession, data_dir: str, location: str | None, entity: Entity) -> DataFrame:
@@ -60,7 +58,7 @@ def merge_orders(spark: SparkSession, data_dir: str, location: str | None = None
 def bronze_change_feed(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Consume each change feed after either delivery and once more; say what each read got."""
+    """Consume each change feed after each delivery and once more; say what each read got."""
     location = location or scratch_path(spark, "warehouse")
 
     def read_feed(entity: Entity) -> DataFrame:

@@ -24,6 +24,10 @@ class FileSystem:
     def has_match(self, pattern: str) -> bool:
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def matches(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

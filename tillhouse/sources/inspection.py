@@ -23,20 +23,20 @@ _PREVIEW_FIELDS = {
 }
 
 
-def inventory(landed: DataFrame, bronze: DataFrame, entity: Entity) -> DataFrame:
+def inventory(landed: DataFrame, loaded_files: DataFrame, entity: Entity) -> DataFrame:
     """Every landed file and whether it is ``ignored``, ``loaded`` already or ``pending``.
 
     The size is in the format's own unit: lines for CSV, bytes for JSON, records for Parquet.
     """
     size = F.sum(F.length("content")) if entity.file_format == "json" else F.count("*")
     files = landed.groupBy("file_name").agg(F.zeroifnull(size).alias("file_size"))
-    loaded = bronze.select("source_file_name").distinct()
+    loaded = loaded_files.withColumn("loaded", F.lit(True))
     status = (
         F.when(~is_loadable(entity), "ignored")
-        .when(F.col("source_file_name").isNotNull(), "loaded")
+        .when(F.col("loaded"), "loaded")
         .otherwise("pending")
     )
-    return files.join(loaded, F.col("file_name") == F.col("source_file_name"), "left").select(
+    return files.join(loaded, "file_name", "left").select(
         F.lit(entity.name).alias("entity"), "file_name", "file_size", status.alias("status")
     )
 

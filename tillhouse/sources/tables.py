@@ -12,6 +12,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def bronze_path(data_dir: str, entity: Entity) -> str:
+    """Where a data folder keeps the entity's bronze table."""
     return f"{data_dir}/raw_{entity.name}.parquet"
 
 
@@ -29,3 +30,8 @@ def stream_bronze(spark: SparkSession, path: str, entity: Entity, **options: str
     pattern = re.sub(r"(\w)/*$", r"[\1]", path)
     reader = spark.readStream.schema(ddl(entity.bronze_fields)).options(**ANY_FILE_AGE | options)
     return reader.parquet(pattern)
+
+
+def loaded_files(bronze: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that the bronze rows came from."""
+    return bronze.select(bronze["source_file_name"].alias("file_name")).distinct()

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import LINEAGE_FIELDS, Entity
-from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.dates import loaded_before, timestamp_literal
 from tillhouse.operators.frames import (
     empty_frame,
     materialize_counted,
     read_parquet,
-    union_all,
     write_measured,
 )
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.landing import is_loadable
 from tillhouse.sources.records import decode
-from tillhouse.sources.tables import stream_bronze
+from tillhouse.sources.tables import loaded_files, stream_bronze
 from tillhouse.warehouse.folders import NumberedFolders
 
 _ROWS, _REJECTS, _FILES = "records/outcome=loaded", "records/outcome=rejected", "files"
@@ -37,14 +36,19 @@ class BronzeTable:
         self.entity = entity
         self._loads = NumberedFolders(spark, path)
 
-    def adopt(self, history: str) -> None:
-        """Start from an existing bronze table, which is read in place and never changed."""
+    def adopt(self, path: str, until: datetime | None = None) -> None:
+        """Start from an existing bronze table, or from its rows loaded before ``until``.
+
+        That table is read in place and never changed.
+        """
+        history = {"path": path, "until": until and until.isoformat()}
         if self._history() == history:
             return
         if self.load_count():
-            raise ValueError(f"{self._loads.root} has loads already and cannot adopt {history}.")
+            raise ValueError(f"{self._loads.root} has loads already and cannot adopt {path}.")
         with self._loads.writing(0) as (staged, summary):
-            self._write_file_names(self._read(history, self.entity.bronze_fields), staged)
+            adopted = _adopted_rows(history, self._read_rows)
+            loaded_files(adopted).write.parquet(f"{staged}/{_FILES}")
             summary["history"] = history
 
     def append(self, rows: DataFrame) -> None:
@@ -52,7 +56,7 @@ class BronzeTable:
         with self._loads.writing(self.load_count()) as (staged, summary):
             path, fields = f"{staged}/{_ROWS}", self.entity.bronze_fields
             summary.update(write_measured(rows.select(*fields), path, loaded=F.count("*")))
-            self._write_file_names(self._read(path, fields), staged)
+            loaded_files(self._read_rows(path)).write.parquet(f"{staged}/{_FILES}")
 
     def load(
         self, landed: DataFrame, run_time: datetime, after_write: Callable[[], None] = lambda: None
@@ -82,6 +86,7 @@ class BronzeTable:
             pending.write.parquet(f"{staged}/{_FILES}")
 
     def load_count(self) -> int:
+        """How many loads are stored. An adopted history counts as the first."""
         return self._loads.count()
 
     def rows_loaded(self, first_load: int = 0) -> int:
@@ -91,7 +96,15 @@ class BronzeTable:
 
     def read(self) -> DataFrame:
         """All rows, adopted ones included."""
-        return self._read(self._history(), self.entity.bronze_fields).unionByName(self.appended())
+        return self._with_history(self.appended(), self._read_rows)
+
+    def stream(self, **options: str) -> DataFrame:
+        """The change feed: all rows as an append-only stream. ``options`` go to the file source."""
+
+        def follow(path: str) -> DataFrame:
+            return stream_bronze(self.spark, path, self.entity, **options)
+
+        return self._with_history(follow(self._loads.pattern(_ROWS)), follow)
 
     def appended(self) -> DataFrame:
         """The rows that were loaded here and not adopted."""
@@ -105,21 +118,22 @@ class BronzeTable:
         """The ``file_name`` of every file taken so far, even if none of its records was good."""
         return self._read_all_loads(_FILES, {"file_name": "string"})
 
-    def stream(self, **options: str) -> DataFrame:
-        """The change feed: all rows as an append-only stream."""
-        paths = filter(None, [self._history(), self._loads.pattern(_ROWS)])
-        return union_all(stream_bronze(self.spark, path, self.entity, **options) for path in paths)
-
-    def _history(self) -> str | None:
+    def _history(self) -> dict | None:
         return self._loads.summary(0).get("history") if self._loads.exists(0) else None
 
+    def _with_history(self, appended: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+        history = self._history()
+        return _adopted_rows(history, read).unionByName(appended) if history else appended
+
+    def _read_rows(self, path: str) -> DataFrame:
+        return read_parquet(self.spark, path, self.entity.bronze_fields)
+
     def _read_all_loads(self, part: str, fields: dict[str, str]) -> DataFrame:
-        return self._read(self._loads.pattern(part) if self._loads.any_has(part) else None, fields)
+        if not self._loads.any_has(part):
+            return empty_frame(self.spark, fields)
+        return read_parquet(self.spark, self._loads.pattern(part), fields)
 
-    def _read(self, path: str | None, fields: dict[str, str]) -> DataFrame:
-        return read_parquet(self.spark, path, fields) if path else empty_frame(self.spark, fields)
 
-    @staticmethod
-    def _write_file_names(rows: DataFrame, staged: str) -> None:
-        names = rows.select(F.col("source_file_name").alias("file_name")).distinct()
-        names.write.parquet(f"{staged}/{_FILES}")
+def _adopted_rows(history: dict, read: Callable[[str], DataFrame]) -> DataFrame:
+    rows, until = read(history["path"]), history["until"]
+    return rows.where(loaded_before(datetime.fromisoformat(until))) if until else rows

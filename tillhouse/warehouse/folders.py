@@ -31,12 +31,17 @@ class NumberedFolders:
     def path(self, number: int) -> str:
         return f"{self.root}/{self.name(number)}"
 
-    def pattern(self, child: str) -> str:
-        """A glob for one child of every finished folder."""
-        return f"{self.root}/[0-9]*/{child}"
+    def pattern(self, part: str) -> str:
+        """A glob for one part of every finished folder."""
+        return f"{self.root}/[0-9]*/{part}"
 
-    def any_has(self, child: str) -> bool:
-        return self._files.has_match(self.pattern(child))
+    def any_has(self, part: str) -> bool:
+        return self._files.has_match(self.pattern(part))
+
+    def parts_before(self, number: int) -> list[str]:
+        """The paths of all but the summary in each folder with a lower number."""
+        parts = self._files.matches(self.pattern("[^_]*"))
+        return [path for path in parts if int(path.split("/")[-2]) < number]
 
     def exists(self, number: int) -> bool:
         return self._files.exists(self.path(number))

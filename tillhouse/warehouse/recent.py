@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER
-from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.dates import loaded_before
 from tillhouse.operators.frames import materialize, materialize_measured
 from tillhouse.warehouse.silver import current_rows
 
@@ -31,7 +31,7 @@ def recent_orders(bronze_orders: DataFrame, days: int) -> DataFrame:
     if newest_days:
         first_day = newest_days[0].day - reach
         since = min(row.first_loaded for row in newest_days if row.day >= first_day)
-        loads = bronze_orders.where(F.col("ingestion_timestamp") >= timestamp_literal(since))
+        loads = bronze_orders.where(~loaded_before(since))
         recent = current_rows(loads, ORDER).where(day >= first_day).select(*_COLUMNS)
         orders, found = materialize_measured(recent, complete=F.max(day) >= first_day + days)
         if found["complete"]:

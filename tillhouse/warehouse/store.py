@@ -58,16 +58,20 @@ class Warehouse:
     ):
         self.spark = spark
         self.location = location
+        self.marts_location = f"{location}/marts"
         self._after_write = after_write
 
     def bronze(self, entity: Entity) -> BronzeTable:
+        """The entity's rows as received, with its quarantine and change feed."""
         return BronzeTable(self.spark, self._path("bronze", entity), entity)
 
     def silver(self, entity: Entity) -> KeyedTable:
+        """The entity's cleaned current state."""
         path = self._path("silver", entity)
         return KeyedTable(self.spark, path, entity.silver_fields, [entity.key])
 
     def gold(self, entity: Entity) -> DataFrame:
+        """The entity's dimension or fact table."""
         return gold_table(self.silver(entity).read(), entity)
 
     def star(self) -> StarSchema:

@@ -111,6 +111,13 @@ class KeyedTable:
             f"UNION ALL SELECT {selected} FROM {overlay}"
         )
 
+    def obsolete_folders(self, keep: int = 2) -> list[str]:
+        """The folders that the newest ``keep`` versions do not use. A restart needs two."""
+        kept = range(self.batch_count())[-keep:]
+        versions = [self.version(batch) for batch in kept]
+        in_use = {self._locate(part) for v in versions for part in (v.base, v.overlay) if part}
+        return [path for path in self._batches.parts_before(kept.start) if path not in in_use]
+
     def _write_version(self, changes: DataFrame, batch: int, staged: str) -> Version:
         before, folder = self.version(batch - 1), self._batches.name(batch)
         changed = _write_counted(changes, f"{staged}/changes")
