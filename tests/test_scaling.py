@@ -43,7 +43,8 @@ def test_resent_rows_are_reduced_before_they_are_shuffled(mart_plans):
     assert re.search(steps, mart_plans["sales_yearly_summary"])
 
 
-def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark):
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark, key_type):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -52,9 +53,9 @@ def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark):
     session.conf.set("spark.sql.shuffle.partitions", "50")
     number = F.col("id")
     facts = session.range(0, 60_000, numPartitions=8).withColumn(
-        "key", F.when(number % 3 == 0, 0).otherwise(number)
+        "key", F.when(number % 3 == 0, 0).otherwise(number).cast(key_type)
     )
-    dimension = session.range(60_000).groupBy(F.abs(number).alias("key")).count()
+    dimension = session.range(60_000).groupBy(F.abs(number).cast(key_type).alias("key")).count()
     joined = lookup(facts, dimension, "key").agg(F.sum(number * F.col("count")))
     assert joined.collect()[0][0] == sum(range(60_000))
     assert "skew=true" in plan_of(joined)

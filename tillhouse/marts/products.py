@@ -13,7 +13,6 @@ from tillhouse.functions.money import (
     to_amount,
 )
 from tillhouse.marts import totals
-from tillhouse.marts.totals import dated, sums
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import (
     grand_total,
@@ -50,7 +49,7 @@ def product_value_performance(
 def monthly_top_revenue_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The category with the highest revenue in each month; a tie gives a row for each."""
     return (
-        lookup(dated(orders), products.select("product_id", "category"), "product_id")
+        lookup(totals.dated(orders), products.select("product_id", "category"), "product_id")
         .groupBy(month_start().alias("month"), "category")
         .agg(revenue_cents())
         .withColumn("rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("cents"))))
@@ -73,7 +72,7 @@ def top_products_by_category(product_totals: DataFrame, top: int = 3) -> DataFra
     best_first = Window.partitionBy("category").orderBy(F.desc("cents"))
     return (
         product_totals.groupBy("category", F.col("name").alias("product_name"))
-        .agg(*sums("cents"))
+        .agg(*totals.sums("cents"))
         .withColumn("rank", F.rank().over(best_first))
         .where(F.col("rank") <= top)
         .select(
@@ -87,7 +86,7 @@ def top_products_by_category(product_totals: DataFrame, top: int = 3) -> DataFra
 
 def category_revenue_share(product_totals: DataFrame) -> DataFrame:
     """Revenue per category and its share of the total."""
-    categories = product_totals.groupBy("category").agg(*sums("cents"))
+    categories = product_totals.groupBy("category").agg(*totals.sums("cents"))
     return categories.select(
         "category",
         to_amount("cents").alias("revenue"),

@@ -50,7 +50,10 @@ class ChurnModel(_CustomerRegression):
     default_coefficients = {INTERCEPT: 0.0}
 
     def features(self) -> dict[str, Column]:
-        measures = {"recency": F.min("age"), "tenure": F.max("age"), "visits": F.count("*")}
+        recency, tenure, visits = F.min("age"), F.max("age"), F.count("*")
+        # Two added months keep the pace of a customer with one or two visits plausible.
+        missed = recency * visits / (tenure - recency + 2 * _MONTH)
+        measures = {"recency": recency, "tenure": tenure, "visits": visits, "visits_missed": missed}
         for half_life in (_MONTH, _QUARTER, _THREE_QUARTERS):
             measures[f"visits_{half_life}"] = fading_sum(F.lit(1), half_life)
         return {f"log_{name}": F.log1p(value) for name, value in measures.items()}

@@ -1,22 +1,23 @@
-"""Joins that let adaptive execution split hot keys."""
+"""Joins that let adaptive execution split hot keys.
+
+Adaptive execution splits a skewed partition only if both inputs of the join come straight from
+a shuffle and nothing downstream reuses that layout. A plain ``=`` join to a table that was just
+grouped by the same key reuses the grouping's shuffle and is never split. The joins here compare
+keys in a form that hashes differently, so they always get shuffles of their own. Whether to
+broadcast the right side instead is left to Spark, which goes by its size.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to one row per group. A null key is a group like any other.
-
-    Adaptive execution splits a skewed partition only if both inputs of the join come straight
-    from a shuffle and nothing downstream reuses that layout. A plain ``=`` join to a table that
-    was just grouped by the same key reuses the grouping's shuffle and is never split. Null-safe
-    keys are hashed differently, so this join always gets shuffles of its own. Whether to
-    broadcast ``groups`` instead is left to Spark, which goes by its size.
-    """
+    """Join rows to one row per group. A null key is a group like any other."""
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
@@ -24,4 +25,8 @@ def join_groups(
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a dimension, however many share one key. A null key matches nothing."""
-    return join_groups(facts, dimension.where(F.col(key).isNotNull()), [key], how)
+    if not isinstance(dimension.schema[key].dataType, IntegralType):
+        return join_groups(facts, dimension.where(F.col(key).isNotNull()), [key], how)
+    # With its bits flipped an id is still one integer, for which Spark has a faster hash table.
+    same_id = F.bitwise_not(key) == F.bitwise_not("_id")
+    return facts.join(dimension.withColumnRenamed(key, "_id"), same_id, how).drop("_id")

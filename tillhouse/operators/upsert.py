@@ -11,7 +11,9 @@ def _join_keys(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool, how: str
 ) -> DataFrame:
     changed = changes.select(*keys)
-    return join_groups(target, changed if nulls_match else changed.dropna(), keys, how)
+    if nulls_match:
+        return join_groups(target, changed, keys, how)
+    return target.join(changed, list(keys), how).select(target.columns)
 
 
 def matched_rows(

@@ -2,17 +2,11 @@ WITH versions AS (
     SELECT
         *,
         date_trunc('month', transaction_date)::DATE AS month_start,
-        month_start + INTERVAL '1 month 1 day' AS closed_at
+        month_start + INTERVAL '1 month 1 day' AS closed_at,
+        lag(ingestion_timestamp) OVER (PARTITION BY transaction_id ORDER BY from_latest)
+            AS replaced_at,
+        ingestion_timestamp < closed_at AND (replaced_at < closed_at) IS NOT TRUE AS reported
     FROM {{order_versions}}
-), judged AS (
-    SELECT *, ingestion_timestamp < closed_at AND NOT EXISTS (
-        FROM versions AS later
-        WHERE later.transaction_id = this.transaction_id
-            AND later.from_latest < this.from_latest
-            AND later.ingestion_timestamp < this.closed_at
-    ) AS reported
-    FROM versions AS this
-    WHERE month_start IS NOT NULL
 )
 SELECT
     month_start,
@@ -21,6 +15,6 @@ SELECT
     count(*) FILTER (from_latest = 1) AS current_orders,
     sum(if(from_latest = 1, cents, 0)) / 100 AS current_revenue,
     sum(if(from_latest = 1, cents, 0) - if(reported, cents, 0)) / 100 AS revenue_change
-FROM judged
-WHERE reported OR from_latest = 1
+FROM versions
+WHERE month_start IS NOT NULL AND (reported OR from_latest = 1)
 GROUP BY ALL

@@ -2,7 +2,7 @@ WITH months AS (
     SELECT
         month_name,
         avg(total_revenue) AS average_monthly_revenue,
-        100 * avg(total_revenue) / sum(avg(total_revenue)) OVER () AS share
+        100 * avg(total_revenue) / nullif(sum(avg(total_revenue)) OVER (), 0) AS share
     FROM {{sales_monthly_summary}}
     GROUP BY month_name
 )
