@@ -10,10 +10,12 @@ from random import Random
 from tillhouse.entities import CUSTOMER, ORDER, PRODUCT, Entity
 
 NAN, INFINITY = float("nan"), float("inf")
-_IDS = [None, -3, 0, 2**63 - 1, *range(1, 22)]
+_IDS = [None, -(2**63), 0, 2**63 - 1, *range(1, 22)]
 _DAYS_AGO = [0, 1, 2, 3, 30, 31, 60, 61, 90, 91, 120, 121, 200, 367, 368, 400, 470, 1462, 1463]
-_DATES = [None, date(1970, 1, 1), *(date(2024, 1, 2) - timedelta(days) for days in _DAYS_AGO)]
+_DATES = [None, date(1582, 10, 10), date(1970, 1, 1)]
+_DATES += [date(2024, 1, 2) - timedelta(days) for days in _DAYS_AGO]
 _LOAD_TIMES = [
+    datetime(1969, 12, 31, 23),
     datetime(2020, 1, 2, 4),
     datetime(2022, 12, 31, 23, 59, 59, 999999),
     datetime(2023, 1, 1),
@@ -71,7 +73,7 @@ def _bronze(random: Random, entity: Entity, count: int) -> list[dict]:
     rows = [
         _record(random, entity)
         | {
-            "source_file_name": f"{entity.prefix}{random.choice('abB')}{entity.extension}",
+            "source_file_name": f"{entity.prefix}{random.choice('aaB￮🧸')}{entity.extension}",
             "source_file_row_number": number,
             "ingestion_timestamp": random.choice(_LOAD_TIMES),
         }

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ORDER
 from tillhouse.marts.publishing import MARTS
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.periods import last_days
 from tillhouse.plans.catalogue import jobs
 from tillhouse.session import in_parallel
+from tillhouse.sources.tables import read_bronze
+from tillhouse.warehouse.tables import KeyedTable
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -59,3 +63,25 @@ def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark,
     joined = lookup(facts, dimension, "key").agg(F.sum(number * F.col("count")))
     assert joined.collect()[0][0] == sum(range(60_000))
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_large_base_is_shuffled_neither_to_merge_nor_to_read(spread_spark, tmp_path):
+    fields, size = {"id": "bigint"}, 100 * spread_spark.sparkContext.defaultParallelism
+    table = KeyedTable(spread_spark, str(tmp_path), fields, ["id"], rows_per_bucket=100)
+    table.merge(spread_spark.range(size), 0)
+    table.merge(spread_spark.range(size - 2, size + 3), 1)
+    for rows, count in [
+        (table.read(), size + 3),
+        (spread_spark.sql(table.as_sql(["id"])), size + 3),
+        (table.replaced(1), 2),
+    ]:
+        plan = plan_of(rows)
+        assert plan.count("Bucketed: true") == 1
+        assert plan.count("Exchange") == plan.count("Join"), "only the small side of each join"
+        assert rows.count() == count
+
+
+def test_a_recent_period_is_pushed_into_the_scan_of_stored_orders(spark, odd_dir):
+    recent = last_days(read_bronze(spark, odd_dir, ORDER), 30)
+    recent.collect()
+    assert "GreaterThanOrEqual(transaction_date," in plan_of(recent, "formatted")

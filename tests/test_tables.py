@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, values
 from tillhouse.warehouse.folders import NumberedFolders
-from tillhouse.warehouse.tables import KeyedTable, SnapshotTable
+from tillhouse.warehouse.snapshots import SnapshotTable
+from tillhouse.warehouse.tables import KeyedTable
 
 FIELDS = {"id": "bigint", "value": "bigint"}
 
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table, random = KeyedTable(spark, str(tmp_path), FIELDS, ["id"]), Random(1)
-    keyed, keyless, states, bases = {}, [], [], set()
+@pytest.mark.parametrize("rows_per_bucket", [1, 1000])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, rows_per_bucket):
+    table = KeyedTable(spark, str(tmp_path), FIELDS, ["id"], rows_per_bucket=rows_per_bucket)
+    random, keyed, keyless, states, bases = Random(1), {}, [], [], set()
     for batch, size in enumerate([0, 30, 4, 0, 6, 9, 12, 12, 2]):
         changes = {key: random.choice([None, batch]) for key in random.sample(range(40), size)}
         unmatched = [(None, batch)] * min(size, 2)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_frame, materialize
-from tillhouse.warehouse.tables import SnapshotTable
+from tillhouse.warehouse.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
 

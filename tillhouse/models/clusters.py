@@ -9,7 +9,7 @@ from tillhouse.functions.dates import days_between
 from tillhouse.functions.money import revenue_cents, to_amount
 from tillhouse.operators.frames import literal_frame, materialize
 from tillhouse.operators.periods import latest_date
-from tillhouse.warehouse.tables import SnapshotTable
+from tillhouse.warehouse.snapshots import SnapshotTable
 
 MEASURES = ("recency", "frequency", "monetary")
 _MODEL_FIELDS = {

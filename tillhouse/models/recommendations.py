@@ -11,7 +11,7 @@ from tillhouse.operators.frames import materialize, materialize_measured, spread
 from tillhouse.operators.joins import join_groups, lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import in_parallel
-from tillhouse.warehouse.tables import SnapshotTable
+from tillhouse.warehouse.snapshots import SnapshotTable
 
 # The taste of customers the model has not seen. Its ranking goes by distinct buyers alone.
 BEST_SELLERS = 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import PRIOR_YEAR_DAYS, days_between
 from tillhouse.models.base import Model, up_to
 from tillhouse.operators.frames import literal_frame, materialize_counted
-from tillhouse.warehouse.tables import SnapshotTable
+from tillhouse.warehouse.snapshots import SnapshotTable
 
 INTERCEPT = "intercept"
 _COEFFICIENT_FIELDS = {"feature": "string", "coefficient": "double"}

@@ -67,14 +67,16 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and return aggregates of the rows without a second pass."""
-    path = scratch_path(rows.sparkSession, "stage")
+    path = path or scratch_path(rows.sparkSession, "stage")
     measured = write_measured(rows, path, **metrics)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and return the number of rows."""
-    stored, measured = materialize_measured(rows, count=F.count("*"))
+    stored, measured = materialize_measured(rows, path, count=F.count("*"))
     return stored, measured["count"]

@@ -9,7 +9,7 @@ from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.dataset import Dataset
 from tillhouse.session import scratch_path
-from tillhouse.warehouse.tables import SnapshotTable
+from tillhouse.warehouse.snapshots import SnapshotTable
 
 
 def quality_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Naming stored tables in Spark's catalog, so that SQL readers need not know their folders."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.entities import ddl
 from tillhouse.session import in_parallel
 
 
@@ -9,6 +13,10 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _location(path: str) -> str:
+    return "LOCATION '" + path.replace("'", r"\'") + "'"
+
+
 def parquet_relation(path: str) -> str:
     """A Parquet folder as it is written after FROM."""
     return f"parquet.{_quoted(path)}"
@@ -16,10 +24,33 @@ def parquet_relation(path: str) -> str:
 
 def publish_views(spark: SparkSession, database: str, home: str, views: dict[str, str]) -> None:
     """Create or replace a view for each query. A missing database is created under ``home``."""
-    folder = f"{home}/{database}".replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{folder}'")
+    folder = f"{home}/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {_location(folder)}")
     statements = [
         f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {query}"
         for name, query in views.items()
     ]
     in_parallel(spark, spark.sql, statements)
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write a new Parquet folder with one file per bucket.
+
+    Spark buckets only named tables, so the folder has a name while it is written. Dropping the
+    name of an external table leaves its files alone.
+    """
+    name = f"default.tillhouse_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=path)
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def bucketed_relation(
+    spark: SparkSession, path: str, fields: dict[str, str], keys: Sequence[str], buckets: int
+) -> str:
+    """Name a folder from :func:`write_bucketed`, so that joins on its keys do not shuffle it."""
+    layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
+    definition = f"({ddl(fields)}) USING parquet {layout} {_location(path)}"
+    name = f"default.tillhouse_{uuid.uuid5(uuid.NAMESPACE_URL, definition).hex}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+    return name

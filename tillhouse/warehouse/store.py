@@ -17,7 +17,8 @@ from tillhouse.warehouse.bronze import BronzeTable
 from tillhouse.warehouse.catalog import publish_views
 from tillhouse.warehouse.gold import CALENDAR_NAME, StarSchema, dim_date, gold_columns, gold_table
 from tillhouse.warehouse.silver import merge_source, message_template
-from tillhouse.warehouse.tables import KeyedTable, SnapshotTable
+from tillhouse.warehouse.snapshots import SnapshotTable
+from tillhouse.warehouse.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 

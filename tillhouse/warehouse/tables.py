@@ -1,28 +1,32 @@
-"""Parquet tables that can be upserted or replaced while others read them."""
+"""Upserts into Parquet, which has no MERGE of its own."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import empty_frame, read_parquet, write_measured
+from tillhouse.operators.frames import empty_frame, materialize_counted, read_parquet
 from tillhouse.operators.upsert import matched_rows, unmatched_rows, upsert
-from tillhouse.warehouse.catalog import parquet_relation
+from tillhouse.warehouse.catalog import bucketed_relation, parquet_relation, write_bucketed
 from tillhouse.warehouse.folders import NumberedFolders
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
+# A few hundred megabytes of Parquet, and Spark's default limit on buckets.
+ROWS_PER_BUCKET = 20_000_000
+_MAX_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Version:
-    """A keyed table after one batch: where its rows are and what the batch did."""
+    """A keyed table after one batch: what the batch did and where the rows are."""
 
-    base: str | None = None
-    overlay: str | None = None
     rows: int = 0
     inserted: int = 0
     updated: int = 0
+    base: str | None = None
+    buckets: int = 0
+    overlay: str | None = None
     overlay_rows_written: int = 0
 
 
@@ -32,7 +36,8 @@ class KeyedTable:
     Corrections touch orders of any age, so no partitioning would spare a merge from rewriting
     nearly everything. Instead the table is a large base plus an overlay of the rows changed
     since, and a batch rewrites only the overlay. Once overlays have cost as many written rows
-    as the base holds, the two are folded into a new base.
+    as the base holds, the two are folded into a new base. A base with a bucket's worth of rows
+    for every core is bucketed by key, so that neither merges nor readers shuffle it.
     """
 
     def __init__(
@@ -42,14 +47,17 @@ class KeyedTable:
         fields: dict[str, str],
         keys: Sequence[str],
         nulls_match: bool = False,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
         self.spark = spark
         self.fields = fields
         self.keys = keys
         self.nulls_match = nulls_match
+        self.rows_per_bucket = rows_per_bucket
         self._batches = NumberedFolders(spark, path)
 
     def batch_count(self) -> int:
+        """How many batches are stored, which is also the number of the next."""
         return self._batches.count()
 
     def version(self, batch: int | None = None) -> Version:
@@ -61,10 +69,10 @@ class KeyedTable:
         """The rows after ``batch``, by default the newest. Later batches do not affect them.
 
         ``narrow`` keeps some of them. It is applied before the base meets the overlay, so that
-        finding a few rows takes a scan and no shuffle of the base.
+        finding a few rows takes no more than a scan.
         """
         version = self.version(batch)
-        base = narrow(self._read(version.base))
+        base = narrow(self._read_base(version))
         if not version.overlay:
             return base
         overlay = self._read(version.overlay)
@@ -95,12 +103,12 @@ class KeyedTable:
         return version
 
     def as_sql(self, columns: Sequence[str]) -> str:
-        """A query for the newest rows that works in any session, for defining views."""
+        """A query for the newest rows, for defining views."""
         version, selected = self.version(), ", ".join(columns)
         if not version.base:
             nulls = ", ".join(f"CAST(NULL AS {self.fields[name]}) AS {name}" for name in columns)
             return f"SELECT {nulls} LIMIT 0"
-        base = f"SELECT {selected} FROM {parquet_relation(self._locate(version.base))} AS base"
+        base = f"SELECT {selected} FROM {self._base_relation(version)} AS base"
         if not version.overlay:
             return base
         overlay = parquet_relation(self._locate(version.overlay))
@@ -120,73 +128,58 @@ class KeyedTable:
 
     def _write_version(self, changes: DataFrame, batch: int, staged: str) -> Version:
         before, folder = self.version(batch - 1), self._batches.name(batch)
-        changed = _write_counted(changes, f"{staged}/changes")
-        if not before.base:
-            return Version(base=f"{folder}/changes", rows=changed, inserted=changed)
+        changes, changed = materialize_counted(changes, f"{staged}/changes")
         if not changed:
             return replace(before, inserted=0, updated=0)
+        updated = self.matching(changes, batch - 1).count() if before.rows else 0
+        after = Version(before.rows + changed - updated, changed - updated, updated)
 
-        changes = read_parquet(self.spark, f"{staged}/changes", self.fields)
-        updated = self.matching(changes, batch - 1).count()
-        inserted = changed - updated
-        after = Version(rows=before.rows + inserted, inserted=inserted, updated=updated)
+        buckets = self._buckets_for(after.rows)
+        if not before.rows and not buckets:
+            return replace(after, base=f"{folder}/changes")
         if before.overlay_rows_written + changed >= before.rows:
-            self._upsert(self.read(batch - 1), changes).write.parquet(f"{staged}/base")
-            return replace(after, base=f"{folder}/base")
+            self._write_base(self._upsert(self.read(batch - 1), changes), f"{staged}/base", buckets)
+            return replace(after, base=f"{folder}/base", buckets=buckets)
+
         overlay, written = "changes", changed
         if before.overlay:
+            overlay = "overlay"
             grown = self._upsert(self._read(before.overlay), changes).hint("rebalance")
-            overlay, written = "overlay", _write_counted(grown, f"{staged}/overlay")
+            _, written = materialize_counted(grown, f"{staged}/{overlay}")
         return replace(
             after,
             base=before.base,
+            buckets=before.buckets,
             overlay=f"{folder}/{overlay}",
             overlay_rows_written=before.overlay_rows_written + written,
         )
 
+    def _buckets_for(self, rows: int) -> int:
+        buckets = min(rows // self.rows_per_bucket, _MAX_BUCKETS)
+        return buckets if buckets >= self.spark.sparkContext.defaultParallelism else 0
+
+    def _write_base(self, rows: DataFrame, path: str, buckets: int) -> None:
+        if buckets:
+            write_bucketed(rows, path, self.keys, buckets)
+        else:
+            rows.write.parquet(path)
+
+    def _read_base(self, version: Version) -> DataFrame:
+        if version.buckets:
+            return self.spark.table(self._base_relation(version))
+        return self._read(version.base) if version.base else empty_frame(self.spark, self.fields)
+
+    def _base_relation(self, version: Version) -> str:
+        path = self._locate(version.base)
+        if version.buckets:
+            return bucketed_relation(self.spark, path, self.fields, self.keys, version.buckets)
+        return parquet_relation(path)
+
     def _locate(self, part: str) -> str:
         return f"{self._batches.root}/{part}"
 
-    def _read(self, part: str | None) -> DataFrame:
-        if part is None:
-            return empty_frame(self.spark, self.fields)
+    def _read(self, part: str) -> DataFrame:
         return read_parquet(self.spark, self._locate(part), self.fields)
 
     def _upsert(self, target: DataFrame, changes: DataFrame) -> DataFrame:
         return upsert(target, changes, self.keys, self.nulls_match)
-
-
-class SnapshotTable:
-    """A table that is replaced as a whole. Readers keep the old rows until the new are complete."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._snapshots = NumberedFolders(spark, path)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store the rows in place of the earlier ones and read them back."""
-        with self._snapshots.writing(self._snapshots.count()) as (staged, summary):
-            rows.write.parquet(f"{staged}/rows", partitionBy=list(partition_by) or None)
-            summary["fields"] = dict(rows.dtypes)
-        return self.read()
-
-    def exists(self) -> bool:
-        return self._snapshots.exists(0)
-
-    def location(self) -> str:
-        """The Parquet folder that holds the newest rows."""
-        return f"{self._snapshots.path(self._snapshots.newest())}/rows"
-
-    def as_sql(self) -> str:
-        """A query for the newest rows that works in any session, for defining views."""
-        return f"SELECT * FROM {parquet_relation(self.location())}"
-
-    def read(self) -> DataFrame:
-        newest = self._snapshots.newest()
-        fields = self._snapshots.summary(newest)["fields"]
-        stored = read_parquet(self.spark, f"{self._snapshots.path(newest)}/rows", fields)
-        return stored.select(*fields)
-
-
-def _write_counted(rows: DataFrame, path: str) -> int:
-    return write_measured(rows, path, count=F.count("*"))["count"]
