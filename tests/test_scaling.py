@@ -14,7 +14,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import last_days
 from tillhouse.plans.catalogue import jobs
 from tillhouse.session import in_parallel
-from tillhouse.sources.tables import read_bronze
+from tillhouse.sources.tables import bronze_path, read_bronze, stream_bronze
+from tillhouse.streaming.feed import consume
 from tillhouse.warehouse.tables import KeyedTable
 
 
@@ -85,3 +86,10 @@ def test_a_recent_period_is_pushed_into_the_scan_of_stored_orders(spark, odd_dir
     recent = last_days(read_bronze(spark, odd_dir, ORDER), 30)
     recent.collect()
     assert "GreaterThanOrEqual(transaction_date," in plan_of(recent, "formatted")
+
+
+def test_batch_handlers_keep_adaptive_execution(spark, odd_dir, tmp_path):
+    plans = []
+    feed = stream_bronze(spark, bronze_path(odd_dir, ORDER), ORDER)
+    consume(feed, str(tmp_path), lambda rows, _: plans.append(plan_of(rows.distinct())))
+    assert ["AdaptiveSparkPlan" in plan for plan in plans] == [True]

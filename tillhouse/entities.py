@@ -20,7 +20,10 @@ def ddl(fields: dict[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Entity:
-    """One feed: its business key, its columns and the files it arrives in."""
+    """One feed: its business key, its columns and the files it arrives in.
+
+    ``merge_notice`` starts the line that a merge reports; monitoring matches on its wording.
+    """
 
     name: str
     key: str

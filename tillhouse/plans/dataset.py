@@ -26,15 +26,19 @@ class Dataset:
     data_dir: str
 
     def bronze(self, entity: Entity) -> DataFrame:
+        """The entity's whole history."""
         return read_bronze(self.spark, self.data_dir, entity)
 
     def stream(self, entity: Entity) -> DataFrame:
+        """The entity's history as an append-only stream."""
         return stream_bronze(self.spark, bronze_path(self.data_dir, entity), entity)
 
     def landing(self) -> LandingTables:
+        """The files that wait to be loaded."""
         return LandingTables(self.spark, self.data_dir)
 
     def orders(self) -> DataFrame:
+        """The latest valid row of each order."""
         return current_rows(self.bronze(ORDER), ORDER)
 
     def recent_orders(self, days: int) -> DataFrame:
@@ -42,18 +46,23 @@ class Dataset:
         return recent_orders(self.bronze(ORDER), days)
 
     def customers(self) -> DataFrame:
+        """The latest valid row of each customer, cleaned."""
         return current_rows(self.bronze(CUSTOMER), CUSTOMER)
 
     def products(self) -> DataFrame:
+        """The latest row of each product that has an id, cleaned."""
         return current_rows(self.bronze(PRODUCT), PRODUCT)
 
     def month_totals(self) -> DataFrame:
+        """Sales per month."""
         return totals.month_totals(self.orders())
 
     def customer_totals(self) -> DataFrame:
+        """Sales per known customer."""
         return totals.customer_totals(self.orders(), self.customers())
 
     def product_totals(self) -> DataFrame:
+        """Sales per known product."""
         return totals.product_totals(self.orders(), self.products())
 
     def gold(self, entity: Entity) -> DataFrame:
@@ -61,4 +70,5 @@ class Dataset:
         return gold_table(merge_source(self.bronze(entity), entity, HISTORY_RUN), entity)
 
     def star(self) -> StarSchema:
+        """The three :meth:`gold` tables and the reporting calendar."""
         return StarSchema(*map(self.gold, (ORDER, CUSTOMER, PRODUCT)), dim_date(self.spark))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         country,
         customer_id IS NOT NULL AND email IS NOT NULL AS kept,
@@ -17,5 +17,5 @@ SELECT
     count(*) FILTER (kept AND unaged) AS age_repairs,
     count(*) FILTER (kept AND floored) AS purchases_repairs,
     count(*) FILTER (kept AND NOT (retyped OR regendered OR unaged OR floored)) AS clean_rows
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -22,9 +22,11 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def has_match(self, pattern: str) -> bool:
+        """Whether a glob matches anything, without fetching the matches into Python."""
         return bool(self._fs.globStatus(self._path(pattern)))
 
     def matches(self, pattern: str) -> list[str]:
+        """The paths that a glob matches."""
         found = self._fs.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
@@ -44,5 +46,6 @@ class FileSystem:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
+        """Move a folder in one step; fail if that is not possible."""
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")

@@ -31,6 +31,7 @@ LANDED_FIELDS = {
 
 
 def has_prefix(entity: Entity) -> Column:
+    """Whether a file lies in the entity's part of the landing zone."""
     return F.col("file_name").startswith(entity.prefix)
 
 

@@ -27,6 +27,7 @@ def split_line(line: Column | str = "line_text") -> Column:
 
 
 def csv_value(field: Column) -> Column:
+    """A CSV field as it stands, or null if it is one of the null tokens."""
     return F.when(~field.isin(*CSV_NULLS), field)
 
 
@@ -135,6 +136,7 @@ def _parquet_fields(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+# Each gives a record's untyped ``fields``, the ``defect`` in its structure and its ``original``.
 _FIELD_READERS = {"csv": _csv_fields, "json": _json_fields, "parquet": _parquet_fields}
 
 
@@ -158,9 +160,9 @@ def decode(landed: DataFrame, entity: Entity) -> DataFrame:
         for name, kind in entity.fields.items()
         if kind != "string"
     ]
-    judged = typed.withColumn("bad_field", F.when(F.col("defect").isNull(), F.coalesce(*misfits)))
+    checked = typed.withColumn("bad_field", F.when(F.col("defect").isNull(), F.coalesce(*misfits)))
     reason = F.when(F.col("bad_field").isNotNull(), "bad_value").otherwise(F.col("defect"))
-    return judged.select(
+    return checked.select(
         *(F.col(f"typed_{name}").alias(name) for name in entity.fields),
         F.col("file_name").alias("source_file_name"),
         F.col("record_number").alias("source_file_row_number"),

@@ -26,6 +26,7 @@ class NumberedFolders:
 
     @staticmethod
     def name(number: int) -> str:
+        """A folder's name, padded so that listings show the folders in order."""
         return f"{number:08d}"
 
     def path(self, number: int) -> str:
@@ -36,6 +37,7 @@ class NumberedFolders:
         return f"{self.root}/[0-9]*/{part}"
 
     def any_has(self, part: str) -> bool:
+        """Whether some finished folder has that part."""
         return self._files.has_match(self.pattern(part))
 
     def parts_before(self, number: int) -> list[str]:
@@ -66,6 +68,7 @@ class NumberedFolders:
         return self.count() - 1
 
     def summary(self, number: int) -> dict:
+        """What the writer of a finished folder recorded about it."""
         return json.loads(self._files.read_text(f"{self.path(number)}/{_SUMMARY}"))
 
     @contextmanager

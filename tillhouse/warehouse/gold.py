@@ -26,6 +26,7 @@ class StarSchema:
 
 
 def gold_columns(entity: Entity) -> list[str]:
+    """The columns that readers of the entity's dimension or fact table see, in order."""
     return [*entity.gold_columns, LAST_UPDATED]
 
 
