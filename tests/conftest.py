@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
+from tillhouse.operators.broadcasting import LIMIT_SETTING
 from tillhouse.session import build_session
 
 
@@ -30,6 +31,7 @@ def spread_spark(spark) -> SparkSession:
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(LIMIT_SETTING, "0")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 

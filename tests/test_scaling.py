@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER
 from tillhouse.marts.publishing import MARTS
+from tillhouse.operators.broadcasting import LIMIT_SETTING
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import last_days
 from tillhouse.plans.catalogue import jobs
@@ -31,7 +32,7 @@ def mart_plans(spread_spark, odd_dir) -> dict[str, str]:
     return dict(zip(MARTS, map(plan_of, marts)))
 
 
-def test_no_mart_forces_a_broadcast_or_needs_a_cross_join_or_python(mart_plans):
+def test_no_mart_needs_a_broadcast_a_cross_join_or_python(mart_plans):
     slow = re.compile("Broadcast|Cartesian|Python|InPandas|InArrow")
     assert [name for name, plan in mart_plans.items() if slow.search(plan)] == []
 
@@ -48,11 +49,23 @@ def test_resent_rows_are_reduced_before_they_are_shuffled(mart_plans):
     assert re.search(steps, mart_plans["sales_yearly_summary"])
 
 
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(10, True), (10_000, False)])
+def test_a_dimension_is_broadcast_by_its_measured_size(spark, name_length, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    session.conf.set(LIMIT_SETTING, "50000")
+    dimension = session.range(100).withColumn("name", F.repeat(F.lit("x"), name_length))
+    joined = lookup(session.range(1000), dimension, "id", "left")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert joined.agg(F.count("*"), F.count("name")).first() == (1000, 100)
+
+
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
 def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark, key_type):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(LIMIT_SETTING, "0")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "50")

@@ -1,10 +1,10 @@
-"""Joins that let adaptive execution split hot keys.
+"""Joins that keep a hot key out of a single task.
 
-Adaptive execution splits a skewed partition only if both inputs of the join come straight from
-a shuffle and nothing downstream reuses that layout. A plain ``=`` join to a table that was just
-grouped by the same key reuses the grouping's shuffle and is never split. The joins here compare
-keys in a form that hashes differently, so they always get shuffles of their own. Whether to
-broadcast the right side instead is left to Spark, which goes by its size.
+A small right side is broadcast, so that the rows stay where they are. With a large one the join
+shuffles, and adaptive execution splits the hot partition. It does so only if both inputs come
+straight from a shuffle and nothing downstream reuses that layout; a plain ``=`` join to a table
+that was just grouped by the same key is never split. The joins here compare keys in a form that
+hashes differently, so they always get shuffles of their own.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillhouse.operators.broadcasting import broadcast_if_small
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,8 +27,9 @@ def join_groups(
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a dimension, however many share one key. A null key matches nothing."""
+    dimension = broadcast_if_small(dimension.where(F.isnotnull(key)))
     if not isinstance(dimension.schema[key].dataType, IntegralType):
-        return join_groups(facts, dimension.where(F.col(key).isNotNull()), [key], how)
+        return join_groups(facts, dimension, [key], how)
     # With its bits flipped an id is still one integer, for which Spark has a faster hash table.
     same_id = F.bitwise_not(key) == F.bitwise_not("_id")
     return facts.join(dimension.withColumnRenamed(key, "_id"), same_id, how).drop("_id")

@@ -12,27 +12,31 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+# Results never depend on these; they only make the jobs faster and quieter.
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_TUNING_DEFAULTS = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a session for the jobs. Tuning from ``settings`` or the cluster takes precedence."""
     builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in _TUNING_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
