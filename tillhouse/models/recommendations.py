@@ -63,14 +63,24 @@ class Recommender(Model):
         return self._best_unbought(customers.fillna(BEST_SELLERS, ["taste"]), purchases)
 
     def evaluate(self, predictions: DataFrame, history: DataFrame, cut_off: date) -> Quality:
-        purchases, later = up_to(history, cut_off), self.held_out(history, cut_off)
-        returning = _count_owned(purchases).join(later, "customer_id", "left_semi")
-        popular = self._best_unbought(returning.withColumn("taste", F.lit(BEST_SELLERS)), purchases)
-
-        def hits(offers: DataFrame) -> int:
-            return offers.join(later, _PAIR, "left_semi").select("customer_id").distinct().count()
-
-        return {"customers_who_bought_one": in_parallel(self.spark, hits, [predictions, popular])}
+        later = self.held_out(history, cut_off)
+        took_offer = predictions.join(later, _PAIR, "left_semi").select("customer_id").distinct()
+        took_best_seller = self._took_a_best_seller(up_to(history, cut_off), later)
+        hits = in_parallel(self.spark, lambda rows: rows.count(), [took_offer, took_best_seller])
+        return {"customers_who_bought_one": hits}
+
+    def _took_a_best_seller(self, purchases: DataFrame, later: DataFrame) -> DataFrame:
+        """The customers who went on to buy one of the ``top`` best sellers they did not own."""
+        ranking = self.rankings.read().where(F.col("taste") == BEST_SELLERS)
+        positions = materialize(ranking.select("product_id", "position"))
+        owned, new = (lookup(rows, positions, "product_id") for rows in (purchases, later))
+        best_new = new.groupBy("customer_id").agg(F.min("position").alias("best"))
+        return (
+            lookup(owned, best_new, "customer_id")
+            .groupBy("customer_id", "best")
+            .agg(F.count_if(F.col("position") < F.col("best")).alias("owned_above"))
+            .where(F.col("best") - F.col("owned_above") <= self.top)
+        )
 
     def _seed_members(self, purchases: DataFrame) -> DataFrame:
         by_buyers = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")

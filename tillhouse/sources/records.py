@@ -52,7 +52,7 @@ def json_records(files: DataFrame) -> DataFrame:
     text = F.col("text")
     # Spark's parser stops after the first value and would overlook what follows it. Placed in
     # an array before a marker, the text has to be exactly one value for the marker to be found.
-    marker = F.md5(text)
+    marker = F.hex(F.xxhash64(text))
     framed = _json_array(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
     value = F.when(F.get("framed", 1) == marker, F.get("framed", 0))
     array = F.when(text.rlike(r"\A\s*\["), value).when(
