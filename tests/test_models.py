@@ -193,6 +193,14 @@ def test_models_cope_with_next_to_no_history(spark, tmp_path, days_of_history):
     assert in_parallel(spark, predicted_rows, MODELS) == [min(len(days), 1)] * 3 + [0]
 
 
+def test_a_placeholder_date_does_not_pass_for_a_year_of_history(spark, tmp_path):
+    days = [date(1970, 1, 1), *(DEMAND_CUT_OFF - timedelta(n) for n in range(200))]
+    sales = [{"transaction_date": day, "product_id": id_} for day in days for id_ in (1, 2, 2, 2)]
+    model = DemandForecast(spark, str(tmp_path))
+    forecast = model.backtest(bronze(spark, ORDER, sales), DEMAND_CUT_OFF)
+    assert values(forecast, "forecast_units") == pytest.approx([28, 84], rel=0.15)
+
+
 def test_clustering_copes_with_odd_and_empty_tables(spark, odd_dir, empty_dir):
     assert set(values(models.customer_clusters(spark, odd_dir), "cluster_id")) <= set(range(7))
     assert models.customer_clusters(spark, empty_dir).isEmpty()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import PRIOR_YEAR_DAYS, days_between
 from tillhouse.models.base import Model, up_to
-from tillhouse.operators.frames import literal_frame, materialize_counted
+from tillhouse.operators.frames import literal_frame, materialize_measured
 from tillhouse.warehouse.snapshots import SnapshotTable
 
 INTERCEPT = "intercept"
@@ -26,8 +26,8 @@ class Regression(Model):
     """A generalized linear model with one example per ``key``.
 
     It is trained on the same weeks of the year before, so its coefficients carry the season.
-    With less than a year of history it takes the last finished horizon, and with less than
-    that it keeps the ``default_coefficients``.
+    If nothing was sold then, it takes the last finished horizon, and failing that it keeps
+    the ``default_coefficients``.
     """
 
     key: str
@@ -57,8 +57,10 @@ class Regression(Model):
         for days_back in (PRIOR_YEAR_DAYS, self.horizon):
             as_of = cut_off - timedelta(days_back)
             described = self._describe(history, as_of, self.features())
-            examples, count = materialize_counted(self.with_outcome(described, history, as_of))
-            if count:
+            examples, found = materialize_measured(
+                self.with_outcome(described, history, as_of), any_sales=F.max("outcome") > 0
+            )
+            if found["any_sales"]:
                 coefficients = self._fit(examples)
                 break
         rows = list(coefficients.items())

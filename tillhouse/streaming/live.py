@@ -63,13 +63,13 @@ class CurrentRows(KeyedTable):
     def absorb(self, candidates: DataFrame, batch: int) -> Version:
         """Store the candidates that are later than what the table holds for their key."""
         key = self.entity.key
-        newest = latest_rows(candidates, key)
+        newest, held = latest_rows(candidates, key), None
         if self.version(batch - 1).rows:
             newest = materialize(newest)
-            held = self.matching(newest, batch - 1)
+            held = materialize(self.matching(newest, batch - 1))
             newest = newest.join(held.select(key, load_position().alias("held")), key, "left")
             newest = newest.where(F.col("held").isNull() | (load_position() > F.col("held")))
-        version = self.merge(newest, batch)
+        version = self.merge(newest, batch, held)
         logger.info(
             "Batch %d of %s rows: %d inserted, %d updated.",
             batch,

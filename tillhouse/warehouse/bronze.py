@@ -15,6 +15,7 @@ from tillhouse.operators.frames import (
     write_measured,
 )
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.landing import is_loadable
 from tillhouse.sources.records import decode
 from tillhouse.sources.tables import loaded_files, stream_bronze
@@ -41,6 +42,7 @@ class BronzeTable:
 
         That table is read in place and never changed.
         """
+        path = FileSystem(self.spark, path).qualify(path)
         history = {"path": path, "until": until and until.isoformat()}
         if self._history() == history:
             return

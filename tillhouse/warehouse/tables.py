@@ -24,6 +24,7 @@ class Version:
     rows: int = 0
     inserted: int = 0
     updated: int = 0
+    replaced: str | None = None
     base: str | None = None
     buckets: int = 0
     overlay: str | None = None
@@ -89,16 +90,21 @@ class KeyedTable:
 
     def replaced(self, batch: int) -> DataFrame:
         """The rows that ``batch`` updated, as they were before."""
-        return self.matching(self.changes(batch), batch - 1)
+        stored = self.version(batch).replaced
+        return self._read(stored) if stored else self.matching(self.changes(batch), batch - 1)
 
-    def merge(self, changes: DataFrame, batch: int) -> Version:
-        """Upsert rows that have distinct keys. A batch that is already stored is skipped."""
+    def merge(self, changes: DataFrame, batch: int, held: DataFrame | None = None) -> Version:
+        """Upsert rows that have distinct keys. A batch that is already stored is skipped.
+
+        A caller that has fetched the :meth:`matching` rows already passes them as ``held``.
+        Neither this merge nor :meth:`replaced` then scans the table again.
+        """
         if self._batches.exists(batch):
             if self._batches.exists(batch + 1):
                 raise RuntimeError(f"{self._batches.root} is ahead of its stream's checkpoint.")
             return self.version(batch)
         with self._batches.writing(batch) as (staged, summary):
-            version = self._write_version(changes.select(*self.fields), batch, staged)
+            version = self._write_version(changes.select(*self.fields), held, batch, staged)
             summary.update(asdict(version))
         return version
 
@@ -126,14 +132,26 @@ class KeyedTable:
         in_use = {self._locate(part) for v in versions for part in (v.base, v.overlay) if part}
         return [path for path in self._batches.parts_before(kept.start) if path not in in_use]
 
-    def _write_version(self, changes: DataFrame, batch: int, staged: str) -> Version:
-        before, folder = self.version(batch - 1), self._batches.name(batch)
+    def _write_version(
+        self, changes: DataFrame, held: DataFrame | None, batch: int, staged: str
+    ) -> Version:
+        before, updated, replaced = self.version(batch - 1), 0, None
         changes, changed = materialize_counted(changes, f"{staged}/changes")
         if not changed:
-            return replace(before, inserted=0, updated=0)
-        updated = self.matching(changes, batch - 1).count() if before.rows else 0
-        after = Version(before.rows + changed - updated, changed - updated, updated)
-
+            return replace(before, inserted=0, updated=0, replaced=None)
+        if held is not None:
+            earlier = matched_rows(held, changes, self.keys, self.nulls_match)
+            _, updated = materialize_counted(earlier, f"{staged}/replaced")
+            replaced = f"{self._batches.name(batch)}/replaced"
+        elif before.rows:
+            updated = self.matching(changes, batch - 1).count()
+        counted = Version(before.rows + changed - updated, changed - updated, updated, replaced)
+        return self._place(changes, counted, batch, staged)
+
+    def _place(self, changes: DataFrame, after: Version, batch: int, staged: str) -> Version:
+        """Make the stored changes part of the base or of the overlay."""
+        before, folder = self.version(batch - 1), self._batches.name(batch)
+        changed = after.inserted + after.updated
         buckets = self._buckets_for(after.rows)
         if not before.rows and not buckets:
             return replace(after, base=f"{folder}/changes")
