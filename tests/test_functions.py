@@ -6,6 +6,7 @@ from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import INFINITY, NAN
@@ -69,6 +70,13 @@ def test_cents_round_half_up_as_written(spark):
     assert apply(spark, money.to_cents, "double", amounts) == expected
 
 
+@pytest.mark.parametrize("amounts", [[1e17], [1e300], [9e16, 9e16]])
+def test_money_beyond_64_bits_of_cents_is_an_error_and_not_a_wrong_total(spark, amounts):
+    orders = frame(spark, [(amount,) for amount in amounts], total_amount="double")
+    with pytest.raises(ArithmeticException):
+        orders.agg(money.revenue_cents()).collect()
+
+
 def test_shares_round_half_up_without_overflow(spark):
     rows = [(1, 800), (1, 3), (2**62, 2**63 - 1), (5, 0)]
     shares = frame(spark, rows, part="bigint", whole="bigint").select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDER
 from tillhouse.marts.publishing import MARTS
 from tillhouse.operators.broadcasting import LIMIT_SETTING
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import last_days
 from tillhouse.plans.catalogue import jobs
@@ -101,6 +102,13 @@ def test_a_recent_period_is_pushed_into_the_scan_of_stored_orders(spark, odd_dir
     assert "GreaterThanOrEqual(transaction_date," in plan_of(recent, "formatted")
 
 
+def test_costly_rows_get_every_core_and_more_tasks_as_they_grow(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    for rows, tasks in ((10, cores), (10**12, 5000)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(spread(session.range(rows), "id"))
+
+
 def test_batch_handlers_keep_adaptive_execution(spark, odd_dir, tmp_path):
     plans = []
     feed = stream_bronze(spark, bronze_path(odd_dir, ORDER), ORDER)

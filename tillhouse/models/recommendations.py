@@ -60,7 +60,8 @@ class Recommender(Model):
     def predict(self, history: DataFrame, cut_off: date) -> DataFrame:
         purchases = up_to(history, cut_off)
         customers = _count_owned(purchases).join(self.members.read(), "customer_id", "left")
-        return self._best_unbought(customers.fillna(BEST_SELLERS, ["taste"]), purchases)
+        customers = materialize(customers.fillna(BEST_SELLERS, ["taste"]))
+        return self._best_unbought(customers, purchases)
 
     def evaluate(self, predictions: DataFrame, history: DataFrame, cut_off: date) -> Quality:
         later = self.held_out(history, cut_off)

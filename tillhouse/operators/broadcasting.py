@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from tillhouse.operators.frames import materialize_measured
+from tillhouse.operators.frames import estimated_bytes, materialize_measured
 
 LIMIT_SETTING = "spark.tillhouse.maxBroadcastBytes"
 DEFAULT_LIMIT = 128 * 2**20
@@ -25,8 +25,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if not spark._jconf.autoBroadcastJoinThreshold() < estimate < limit:
+    if not spark._jconf.autoBroadcastJoinThreshold() < estimated_bytes(rows) < limit:
         return rows
     stored, measured = materialize_measured(rows, size=F.zeroifnull(F.sum(_bytes_of_row(rows))))
     return F.broadcast(stored) if measured["size"] <= limit else stored

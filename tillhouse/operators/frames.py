@@ -34,12 +34,20 @@ def literal_frame(
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's guess at the rows' size, which it derives from the sizes of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition for rows that are small but cause much work.
+    """Give every core a share of rows that are small but cause much work.
 
-    Adaptive execution goes by bytes and would give them all to one task.
+    Adaptive execution goes by bytes and would give them all to one task. Larger inputs get a
+    task per megabyte, up to the session's number of shuffle partitions.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // 2**20)
+    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def read_parquet(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:

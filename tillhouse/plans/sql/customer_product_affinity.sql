@@ -4,7 +4,7 @@ SELECT
     count(*) AS purchase_count,
     sum(quantity)::BIGINT AS total_quantity,
     sum(cents) / 100 AS total_spent,
-    avg(cents) / 100 AS avg_purchase_amount,
+    sum(cents) / 100 / count(*) AS avg_purchase_amount,
     max(days_ago) - min(days_ago) AS days_between_first_last_purchase
 FROM {{described_orders}}
 WHERE has_customer AND has_product

@@ -12,6 +12,6 @@ SELECT
     count(*) FILTER (layer = 'fact') AS current_rows,
     sum(cents) / 100 AS fact_revenue,
     sum(if(in_marts, cents, 0)) / 100 AS mart_revenue,
-    100 * mart_revenue / nullif(fact_revenue, 0) AS coverage_pct
+    100 * sum(if(in_marts, cents, 0)) / nullif(sum(cents), 0) AS coverage_pct
 FROM layers
 GROUP BY month_start

@@ -1,9 +1,10 @@
 WITH months AS (
     SELECT
-        month_name,
-        avg(total_revenue) AS average_monthly_revenue,
-        100 * avg(total_revenue) / nullif(sum(avg(total_revenue)) OVER (), 0) AS share
-    FROM {{sales_monthly_summary}}
+        strftime(transaction_date, '%b') AS month_name,
+        sum(cents) / 100 / count(DISTINCT year(transaction_date)) AS average_monthly_revenue,
+        100 * average_monthly_revenue / nullif(sum(average_monthly_revenue) OVER (), 0) AS share
+    FROM {{current_orders}}
+    WHERE transaction_date IS NOT NULL
     GROUP BY month_name
 )
 SELECT
