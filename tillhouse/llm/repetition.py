@@ -12,8 +12,8 @@ from tillhouse.llm.corpus import with_fields
 from tillhouse.llm.words import RollingHash, Words, offsets_of, scramble
 
 # The largest share of word characters that may lie in repeated n-grams, by n. From five words on
-# these are the limits of Rae et al. (2021). Shorter phrases recur in any prose, so they get more.
-NGRAM_LIMITS = {2: 0.60, 3: 0.40, 4: 0.25, 5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+# these are the limits of Rae et al. (2021), doubled because first occurrences count here too.
+NGRAM_LIMITS = {2: 0.60, 3: 0.45, 4: 0.35, 5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20}
 SYMBOLS = b"#*$%&|<>"
 
 _BASE_NGRAM = 3
