@@ -14,23 +14,24 @@ from functools import reduce
 # Classes of words and punctuation, then the marks that the transducers pass to each other.
 Symbol = IntEnum(
     "Symbol",
-    "WORD INSULT HARM INTENT TARGET NEGATION REPORT QUOTE COMMA STOP LINE "
-    "NEGATED REPORTED INSULTING THREATENING",
+    "WORD DOUBTFUL INSULT HARM INTENT TARGET NEGATION REPORT QUOTE COMMA STOP LINE "
+    "NEGATED REPORTED SUSPECT INSULTING THREATENING",
     start=0,
 )
 _INPUT = [symbol for symbol in Symbol if symbol <= Symbol.LINE]
-_OFFENCES = (Symbol.INSULTING, Symbol.THREATENING)
+_OFFENCES = (Symbol.SUSPECT, Symbol.INSULTING, Symbol.THREATENING)
 _CLAUSE_ENDS = (Symbol.COMMA, Symbol.STOP, Symbol.LINE)
 
-# The kinds of clause, each with its chance of being toxic before any label is seen.
+# The kinds of clause, each with what it adds to a text's log odds before any label is seen.
 PATTERNS = {
-    "negated": 0.03,
-    "reported": 0.08,
-    "insult": 0.40,
-    "aimed_insult": 0.85,
-    "piled_insults": 0.85,
-    "threat": 0.15,
-    "aimed_threat": 0.90,
+    "negated": 0.3,
+    "reported": 0.8,
+    "doubtful_insult": 1.5,
+    "insult": 2.8,
+    "aimed_insult": 5.5,
+    "piled_insults": 5.5,
+    "threat": 2.0,
+    "aimed_threat": 6.0,
 }
 
 # The English words of each class. Insults of other languages are learned from labels.
@@ -48,10 +49,10 @@ WORD_CLASSES = {
     Symbol.COMMA: ",",
     Symbol.STOP: ". ! ? ; but",
 }
-STEM_LENGTHS = range(4, 8)
 SCOPE_WORDS = 4
 
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[\"“”«»,.!?;]")
+_CLASS_OF = {word: kind for kind, line in WORD_CLASSES.items() for word in line.split()}
 _REMEMBERED_WORDS = 2**18
 
 
@@ -95,12 +96,13 @@ def _scope(words_left: int, symbol: Symbol, opener: Symbol) -> int:
 
 
 def _insult(state, symbol):
-    return state, [Symbol.INSULTING if symbol == Symbol.INSULT else symbol]
+    marks = {Symbol.INSULT: Symbol.INSULTING, Symbol.DOUBTFUL: Symbol.SUSPECT}
+    return state, [marks.get(symbol, symbol)]
 
 
 def _threat(words_left, symbol):
-    threatening = words_left and symbol == Symbol.HARM
-    return _scope(words_left, symbol, Symbol.INTENT), [Symbol.THREATENING if threatening else symbol]
+    output = Symbol.THREATENING if words_left and symbol == Symbol.HARM else symbol
+    return _scope(words_left, symbol, Symbol.INTENT), [output]
 
 
 def _negation(words_left, symbol):
@@ -129,6 +131,7 @@ def _target(state, symbol):
     patterns = {
         Symbol.NEGATED: ["negated"],
         Symbol.REPORTED: ["reported"],
+        Symbol.SUSPECT: ["doubtful_insult"],
         Symbol.INSULTING: ["aimed_insult" if aimed else "piled_insults" if repeated else "insult"],
         Symbol.THREATENING: ["aimed_threat" if aimed else "threat"],
     }
@@ -152,18 +155,23 @@ def tokens_of(text: bytes) -> list[str]:
     return _TOKEN.findall(text.decode(errors="replace").lower().replace("’", "'"))
 
 
-def stems_of(word: str) -> list[str]:
+def unclassified_words(text: bytes) -> set[str]:
+    """The text's distinct words that have no built-in class."""
+    return set(tokens_of(text)) - _CLASS_OF.keys()
+
+
+def stems_of(word: str) -> tuple[str, ...]:
     """The lexicon entries that match a word: itself with a closing ``$``, or its first letters."""
-    return [f"{word}$", *(word[:length] for length in STEM_LENGTHS if length <= len(word))]
+    closed = f"{word}$"
+    return closed[:4], closed[:5], closed[:6], closed[:7], closed
 
 
 class Lexicon(dict):
     """Maps what stands between two spaces to its symbols, and remembers a bounded number."""
 
-    def __init__(self, insult_stems: Iterable[str]):
+    def __init__(self, insult_stems: Iterable[str] = (), doubtful_stems: Iterable[str] = ()):
         super().__init__()
-        self._stems = frozenset(insult_stems)
-        self._classes = {word: kind for kind, line in WORD_CLASSES.items() for word in line.split()}
+        self._insults, self._doubtful = frozenset(insult_stems), frozenset(doubtful_stems)
 
     def __missing__(self, chunk: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
@@ -172,9 +180,12 @@ class Lexicon(dict):
         return symbols
 
     def _classify(self, word: str) -> Symbol:
-        if word in self._classes:
-            return self._classes[word]
-        return Symbol.WORD if self._stems.isdisjoint(stems_of(word)) else Symbol.INSULT
+        if word in _CLASS_OF:
+            return _CLASS_OF[word]
+        stems = stems_of(word)
+        if not self._insults.isdisjoint(stems):
+            return Symbol.INSULT
+        return Symbol.WORD if self._doubtful.isdisjoint(stems) else Symbol.DOUBTFUL
 
     def symbols(self, text: bytes) -> bytes:
         """The text as input for the grammar, with a symbol after each line."""

@@ -1,12 +1,11 @@
 """Toxicity from weighted clause patterns, with the lexicon and the weights learned from labels.
 
-Each clause that the grammar matches has the weight ``-log(1 - p)``, where ``p`` is the chance that
-a clause of its pattern makes a document toxic. Weights add up along a text's path through the
-grammar, so its score is the chance that at least one of its clauses is toxic.
+An arc of the grammar that ends an offending clause carries the weight of that clause's pattern. The
+weights along a text's path add up, with a term for its length, to the log odds that it is toxic.
 """
 
-from collections import Counter
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,54 +14,54 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import grammar
 from tillhouse.llm.batches import map_slices, measure_texts
-from tillhouse.llm.corpus import doc_id, text_bytes
+from tillhouse.llm.corpus import doc_id, text_bytes, with_fields
+from tillhouse.llm.words import run_starts
 from tillhouse.operators.frames import materialize, spread
 
-MAX_STEM_CHARS = 32
-
-# A stem must be in this many toxic documents, and this much likelier there than in clean ones.
-_MIN_DOCUMENTS, _MIN_LIFT = 2, 15
-# How many clauses' worth of evidence a pattern's prior chance counts for.
-_PRIOR_CLAUSES = 4
-_FITTING_STEPS = 100
+# How much likelier a stem must be in toxic than in clean documents, for an insult and for a doubt.
+_LIFTS = (25, 5)
+_MIN_DOCUMENTS, _MIN_USES, _MAX_STEM_CHARS = 2, 4, 32
+_STEMS_PER_DOCUMENT = 2
+_USUAL_TOKENS = 300
+_NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Insult stems beyond the built-in words, and the chance that each pattern is toxic.
-
-    ``background`` is that chance for a text without any matched clause. The defaults need no labels.
-    """
+    """Stems beyond the built-in words, and the weights. The defaults need no labels."""
 
     insult_stems: tuple[str, ...] = ()
-    chances: tuple[float, ...] = tuple(grammar.PATTERNS.values())
-    background: float = 0.01
+    doubtful_stems: tuple[str, ...] = ()
+    clause_weights: tuple[float, ...] = tuple(grammar.PATTERNS.values())
+    length_weight: float = 0.0
+    bias: float = -4.0
 
-    def clause_counts(self) -> Column:
-        """How many clauses of the ``text`` match each pattern, as an array."""
-        table, lexicon = grammar.clause_grammar().tabulate(), grammar.Lexicon(self.insult_stems)
+    def parse(self) -> Column:
+        """The ``text``'s number of ``clauses`` of each pattern, and its ``n_tokens``."""
+        table = grammar.clause_grammar().tabulate()
+        lexicon = grammar.Lexicon(self.insult_stems, self.doubtful_stems)
 
         def count(texts: list[bytes]) -> dict:
-            return {"counts": [grammar.count_clauses(table, lexicon.symbols(t)) for t in texts]}
+            inputs = [lexicon.symbols(text) for text in texts]
+            clauses = [tuple(grammar.count_clauses(table, symbols)) for symbols in inputs]
+            return {"clauses": clauses, "n_tokens": [len(symbols) for symbols in inputs]}
 
-        return measure_texts(count, "counts array<int>")["counts"]
+        patterns = ", ".join(f"{name}: int" for name in grammar.PATTERNS)
+        return measure_texts(count, f"clauses struct<{patterns}>, n_tokens bigint")
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add ``clauses`` (a count per pattern), ``score`` from 0 to 1, and ``predicted`` (0 or 1).
+    """Add ``clauses`` (a count per pattern), ``n_tokens``, ``score`` (0 to 1) and ``predicted``.
 
-    Only the text is read, whole and without a shuffle. A null or empty text has the background
-    score. Repeated rows each get their result, a score equal to the threshold is toxic, and no
-    rows give no rows. Other columns pass through unless a new one has their name.
+    Only the text is read, whole and without a shuffle. A null or empty text scores as any short one
+    without a matched clause. Repeated rows each get their result, a score equal to the threshold is
+    toxic, and no rows give no rows. Other columns pass through unless a new one has their name.
     """
-    counts = model.clause_counts()
-    clauses = F.struct(*(counts[at].alias(name) for at, name in enumerate(grammar.PATTERNS)))
-    log_clean = F.lit(float(np.log1p(-model.background)))
-    for name, chance in zip(grammar.PATTERNS, model.chances):
-        log_clean += F.col("clauses")[name] * float(np.log1p(-chance))
+    weights = [*model.clause_weights, model.length_weight, model.bias]
+    log_odds = sum(weight * feature for weight, feature in zip(weights, _features()))
     return (
-        documents.withColumn("clauses", clauses)
-        .withColumn("score", -F.expm1(log_clean))
+        with_fields(documents, model.parse(), ["clauses", "n_tokens"])
+        .withColumn("score", 1 / (1 + F.exp(-log_odds)))
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     )
 
@@ -76,7 +75,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, rows_per_class: int = 10_000, max_stems: int = 50_000
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``toxic``): first the insult stems, then the weights.
+    """Learn from ``labels`` (``doc_id``, ``toxic``): first the stems, then the weights.
 
     At most ``rows_per_class`` toxic and as many clean ids are used, drawn by a hash, and weighted
     back to the classes' real sizes. At most ``max_stems`` stems are considered. Labels with a null
@@ -87,17 +86,19 @@ def fit_toxicity(
     sampled = dict(examples.groupBy("toxic").count().collect())
     if len(sampled) < 2:
         return ToxicityModel()
-    model = ToxicityModel(_learn_stems(examples, sampled, max_stems))
-    profiles = examples.select("toxic", model.clause_counts().alias("clauses"))
-    cells = sorted(profiles.groupBy("toxic", "clauses").count().collect())
-    weights = [cell["count"] * class_sizes[cell.toxic] / sampled[cell.toxic] for cell in cells]
-    *chances, background = _fit_chances(
-        np.array([[*cell.clauses, 1] for cell in cells]),
-        np.array([cell.toxic for cell in cells]),
-        np.array(weights) * sum(sampled.values()) / sum(weights),
-        np.array([*model.chances, model.background]),
-    ).tolist()
-    return replace(model, chances=tuple(chances), background=background)
+    model = ToxicityModel(*_learn_stems(examples, sampled, max_stems))
+    parsed = with_fields(examples, model.parse(), ["clauses", "n_tokens"])
+    rows = np.array(sorted(parsed.select("toxic", *_features()).collect()), float)
+    shares = np.where(rows[:, 0], *(class_sizes[kind] / sampled[kind] for kind in (True, False)))
+    prior = np.array([*model.clause_weights, model.length_weight, model.bias])
+    *clauses, length, bias = _fit_weights(rows[:, 1:], rows[:, 0], shares / shares.mean(), prior)
+    return replace(model, clause_weights=tuple(clauses), length_weight=length, bias=bias)
+
+
+def _features() -> list[Column]:
+    """A long text has more stray matches than a usual one, so its excess length is a feature."""
+    excess_length = F.log(F.greatest(F.col("n_tokens") / _USUAL_TOKENS, F.lit(1.0)))
+    return [*(F.col("clauses")[name] for name in grammar.PATTERNS), excess_length, F.lit(1)]
 
 
 def _sample(documents: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFrame, dict]:
@@ -122,56 +123,81 @@ def _sample(documents: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFra
     return materialize(examples.drop("doc_id")), dict(labelled.groupBy("toxic").count().collect())
 
 
-def _stems_in(text: bytes) -> set[str]:
-    return {stem for word in set(grammar.tokens_of(text)) for stem in grammar.stems_of(word)}
+def _count_stems(rows: pa.RecordBatch) -> dict:
+    """The toxic and clean documents with each stem, and its distinct words in the toxic ones."""
+    words = [grammar.unclassified_words(text) for text in rows["text"].to_pylist()]
+    numbered = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
+    stems = chain.from_iterable(map(grammar.stems_of, numbered.dictionary.to_pylist()))
+    stems = pa.array(list(stems), pa.string()).dictionary_encode()
+    of_word = stems.indices.to_numpy().astype(np.int64).reshape(-1, len(grammar.stems_of("")))
+    of_use = of_word[numbered.indices.to_numpy()]
+    documents = np.repeat(np.arange(len(rows)), [len(each) for each in words])
+    # A short word is several of its own stems, and counts once.
+    uses = np.sort((of_use * len(rows) + documents[:, None])[np.diff(of_use, prepend=-1) != 0])
+    toxic, having = rows["toxic"].to_numpy(zero_copy_only=False), uses[run_starts(uses)]
+
+    def count(pairs: np.ndarray, among: np.ndarray) -> np.ndarray:
+        stem, document = np.divmod(pairs, len(rows))
+        return np.bincount(stem[among[document]], minlength=len(stems.dictionary))
 
+    counts = {"toxic": count(having, toxic), "clean": count(having, ~toxic)}
+    return {"stem": stems.dictionary, **counts, "uses": count(uses, toxic)}
 
-def _learn_stems(examples: DataFrame, sampled: dict, max_stems: int) -> tuple[str, ...]:
-    """The stems that mark toxic documents and are the best explanation of at least one.
+
+def _learn_stems(examples: DataFrame, sampled: dict, max_stems: int) -> list[tuple[str, ...]]:
+    """For each lift, the stems that reach it and are among the best explanations of some document.
 
     The second condition keeps out the ordinary words of a toxic text that was copied many times.
     """
-
-    def count_stems(rows: pa.RecordBatch) -> dict:
-        documents, toxic = Counter(), Counter()
-        for text, is_toxic in zip(rows["text"].to_pylist(), rows["toxic"].to_pylist()):
-            stems = _stems_in(text)
-            documents.update(stems)
-            if is_toxic:
-                toxic.update(stems)
-        in_toxic = [toxic.get(stem, 0) for stem in documents]
-        return {"stem": list(documents), "in_all": list(documents.values()), "in_toxic": in_toxic}
-
-    clean_share = (F.col("in_all") - F.col("in_toxic") + 0.5) / sampled[False]
-    lift = F.col("in_toxic") / sampled[True] / clean_share
+    lift = F.col("toxic") / sampled[True] / ((F.col("clean") + 0.5) / sampled[False])
     candidates = (
-        map_slices(examples, count_stems, "stem string, in_all int, in_toxic int")
+        map_slices(examples, _count_stems, "stem string, toxic bigint, clean bigint, uses bigint")
         .groupBy("stem")
-        .agg(F.sum("in_all").alias("in_all"), F.sum("in_toxic").alias("in_toxic"))
-        .where((F.col("in_toxic") >= _MIN_DOCUMENTS) & (lift >= _MIN_LIFT))
-        .where(F.length("stem") <= MAX_STEM_CHARS)
-        .orderBy(F.desc(F.col("in_toxic") * F.log(lift)), F.desc(F.length("stem")), "stem")
-        .limit(max_stems)
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
+        .where((F.col("toxic") >= _MIN_DOCUMENTS) & (F.col("uses") >= _MIN_USES))
+        .where((lift >= min(_LIFTS)) & (F.length("stem") <= _MAX_STEM_CHARS))
+        .orderBy(F.desc(F.col("uses") * F.log(lift)), F.desc(F.length("stem")), "stem")
+        .select("stem", lift)
+        .take(max_stems)
     )
-    places = {row.stem: place for place, row in enumerate(candidates.select("stem").collect())}
-    known = {f"{word}$" for word in grammar.WORD_CLASSES[grammar.Symbol.INSULT].split()}
+    rankings = [
+        {stem: place for place, (stem, reached) in enumerate(candidates) if reached >= needed}
+        for needed in _LIFTS
+    ]
+    built_in = set(grammar.WORD_CLASSES[grammar.Symbol.INSULT].split())
 
     def best_explanations(rows: pa.RecordBatch) -> dict:
-        unexplained = filter(known.isdisjoint, map(_stems_in, rows["text"].to_pylist()))
-        found = (places.keys() & stems for stems in unexplained)
-        return {"stem": list({min(stems, key=places.get) for stems in found if stems})}
-
-    chosen = map_slices(examples.where("toxic"), best_explanations, "stem string").distinct()
-    return tuple(sorted(row.stem for row in chosen.collect()))
-
-
-def _fit_chances(
-    clauses: np.ndarray, toxic: np.ndarray, weights: np.ndarray, prior: np.ndarray
-) -> np.ndarray:
-    """Expectation-maximization for "a document is toxic if any of its clauses is"."""
-    chances = prior
-    for _ in range(_FITTING_STEPS):
-        scores = -np.expm1(clauses @ np.log1p(-chances))
-        guilty = chances * ((weights * toxic / scores) @ clauses)
-        chances = (guilty + _PRIOR_CLAUSES * prior) / (weights @ clauses + _PRIOR_CLAUSES)
-    return chances
+        chosen = set()
+        for text in rows["text"].to_pylist():
+            if not built_in.isdisjoint(grammar.tokens_of(text)):
+                continue
+            stems = [grammar.stems_of(word) for word in grammar.unclassified_words(text)]
+            for tier, places in enumerate(rankings):
+                found = filter(None, (places.keys() & each for each in stems))
+                best = sorted({min(each, key=places.get) for each in found}, key=places.get)
+                chosen.update((tier, stem) for stem in best[:_STEMS_PER_DOCUMENT])
+        return {"tier": [tier for tier, _ in chosen], "stem": [stem for _, stem in chosen]}
+
+    chosen = map_slices(examples.where("toxic"), best_explanations, "tier int, stem string")
+    chosen = sorted(chosen.distinct().collect())
+    return [tuple(row.stem for row in chosen if row.tier == tier) for tier in range(len(_LIFTS))]
+
+
+def _fit_weights(
+    features: np.ndarray, toxic: np.ndarray, shares: np.ndarray, prior: np.ndarray
+) -> list[float]:
+    """Logistic regression with a unit normal prior, so that unseen patterns keep their weights."""
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = features @ weights
+        misfit = shares @ (np.logaddexp(0, log_odds) - toxic * log_odds)
+        return misfit + np.square(weights - prior).sum() / 2
+
+    weights = prior
+    for _ in range(_NEWTON_STEPS):
+        scores = np.exp(-np.logaddexp(0, -features @ weights))
+        gradient = features.T @ (shares * (scores - toxic)) + weights - prior
+        hessian = (features.T * shares * scores * (1 - scores)) @ features + np.eye(len(prior))
+        step = np.linalg.solve(hessian, gradient)
+        weights = min((weights - step / 2**halvings for halvings in range(12)), key=loss)
+    return weights.tolist()
