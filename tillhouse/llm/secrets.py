@@ -6,6 +6,7 @@ without mandatory trigrams, such as a run of hexadecimal digits, runs on all of
 
 import operator
 import re
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -141,7 +142,7 @@ def _without(text: Column, spans: Column, placeholder: str) -> Column:
     def assemble(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(wide, _UTF32_BYTES * start + 1, _UTF32_BYTES * (end - start))
-            return F.decode(piece, "UTF-32")
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
