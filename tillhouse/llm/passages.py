@@ -33,8 +33,8 @@ _ROW_DDL = "doc_id bigint, row_hash bigint"
 _STRETCHES = f"{_ROW_DDL}, anchor bigint, start int, end int"
 _EXCERPTS = f"{_ROW_DDL}, shard bigint, start int, text binary"
 _FINGERPRINTS = "shard bigint, fingerprint bigint, first_id bigint, last_id bigint"
-_OCCURRENCES = f"{_ROW_DDL}, start int, end int, first_doc_id bigint"
-_SPANS = "array<struct<start: int, end: int, first_doc_id: bigint>>"
+_OCCURRENCES = f"{_ROW_DDL}, start int, end int, earlier_id bigint"
+_SPANS = "array<struct<start: int, end: int, earlier_id: bigint>>"
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, text binary, removed {_SPANS}"
 
 
@@ -45,7 +45,7 @@ def remove_repeated_passages(
 
     Windows are judged on the input, not on what is left. Returns one row per input row: ``doc_id``,
     ``n_words``, ``n_removed``, ``text`` (the kept words joined by spaces) and ``removed``, the word
-    ranges taken out, each with the first document that has it. ``shard_words`` is about how much
+    ranges taken out, each with an earlier document that has it. ``shard_words`` is about how much
     text one automaton sees, and does not change the result.
 
     A null or empty text has no words, and a long one is searched whole. Rows that share an id never
@@ -71,7 +71,7 @@ def remove_repeated_passages(
         .cogroup(elsewhere.groupBy("shard"))
         .applyInArrow(search_shard, _OCCURRENCES)
         .groupBy(*_ROW)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "first_doc_id"))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "earlier_id"))).alias("removed"))
     )
     # All three joins read the rows through one and the same shuffle.
     result = map_slices(join_groups(rows, spans, _ROW, "left"), _remove_spans, _RESULT)
@@ -197,8 +197,8 @@ class _Shard:
         self.last_ids[known] = elsewhere["last"].to_numpy()
         first_ids, earliest = self.first_ids[self._kinds], self._earliest
         recurs = first_ids < self.last_ids[self._kinds]
-        place = np.arange(len(earliest))
-        runs = run_starts(earliest - place, self._starts - place, first_ids, recurs)
+        excerpts = self._words.text_of[self._starts]
+        runs = run_starts(earliest - np.arange(len(earliest)), excerpts, first_ids, recurs)
         run_ends = np.append(runs[1:], len(earliest)) - 1
         for start, end in pairwise(np.union1d(earliest[runs], earliest[run_ends] + 1)):
             if earliest[start] == start and recurs[start]:
@@ -217,7 +217,7 @@ class _Shard:
             for position, (length, first_id) in automaton.iter(text):
                 end, counted = end + text.count(" ", counted, position), position
                 if first_id < excerpt["doc_id"]:
-                    yield excerpt | {"start": end - length, "end": end, "first_doc_id": first_id}
+                    yield excerpt | {"start": end - length, "end": end, "earlier_id": first_id}
 
 
 def _remove_spans(batch: pa.RecordBatch) -> dict:
