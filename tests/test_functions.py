@@ -6,7 +6,6 @@ from fractions import Fraction
 from random import Random
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import INFINITY, NAN
@@ -70,11 +69,20 @@ def test_cents_round_half_up_as_written(spark):
     assert apply(spark, money.to_cents, "double", amounts) == expected
 
 
-@pytest.mark.parametrize("amounts", [[1e17], [1e300], [9e16, 9e16]])
-def test_money_beyond_64_bits_of_cents_is_an_error_and_not_a_wrong_total(spark, amounts):
+@pytest.mark.parametrize("amounts", [[1e17], [1e300, 5.0], [9e16, 9e16]])
+def test_money_beyond_64_bits_of_cents_is_summed_and_averaged(spark, amounts):
     orders = frame(spark, [(amount,) for amount in amounts], total_amount="double")
-    with pytest.raises(ArithmeticException):
-        orders.agg(money.revenue_cents()).collect()
+    figures = orders.agg(money.revenue_cents(), F.count("*").alias("orders")).select(
+        money.to_amount("cents"),
+        money.rounded_mean("cents", "orders"),
+        money.rounded_percent(F.col("cents") / 4, "cents"),
+    )
+    assert figures.first() == pytest.approx((sum(amounts), sum(amounts) / len(amounts), 25), 1e-15)
+
+
+def test_a_total_of_trillions_is_exact_to_the_cent(spark):
+    orders = frame(spark, [(7e13,)] + [(0.01,)] * 1001, total_amount="double").repartition(5)
+    assert orders.agg(money.revenue_cents()).first().cents == 7 * 10**15 + 1001
 
 
 def test_shares_round_half_up_without_overflow(spark):

@@ -1,22 +1,32 @@
 """Exact money arithmetic.
 
-Amounts are stored as doubles, whose sums depend on row order. Reports therefore add whole
-cents as 64-bit integers and turn the total back into an amount at the very end, so that
-ties, ranks and rounding are the same on every run and on any number of partitions.
+Amounts are stored as doubles, whose sums depend on row order. Reports therefore add whole cents
+and turn the total back into an amount at the very end, so that ties, ranks and rounding are the
+same on every run and on any number of partitions.
+
+The whole cents are themselves kept in doubles, which add them without error up to 2^53. That covers
+every total that a double can show to the cent, about 90 trillion. A greater amount or total is
+never refused; it has the sixteen digits that the reported double has anyway.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
+WIDE_INTEGER = "decimal(38,0)"
 # Below this many cents, multiplying a double by 100 errs by far less than a quarter cent.
 _SAFE_CENTS = 2.0**46
+_EXACT_CENTS = 2.0**53
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_oversized(amount: Column | str = "total_amount") -> Column:
+    """Whether an amount is too great to have exact cents."""
+    return F.abs(_column(amount)) >= _EXACT_CENTS / 100
+
+
 def to_cents(amount: Column | str = "total_amount") -> Column:
     """Round an amount half up to whole cents, as it reads in decimal: 1.005 is 101 cents."""
     amount = _column(amount)
@@ -24,8 +34,8 @@ def to_cents(amount: Column | str = "total_amount") -> Column:
     nearest = F.rint(scaled)
     # Decimal conversion is slow, so it is kept for values that are close to half a cent.
     clear_cut = (F.abs(scaled - nearest) < 0.25) & (F.abs(scaled) < _SAFE_CENTS)
-    in_decimal = (amount.cast("decimal(19,2)") * 100).cast("bigint")
-    return F.when(clear_cut, nearest.cast("bigint")).otherwise(in_decimal)
+    in_decimal = (amount.cast("decimal(19,2)") * 100).cast("double")
+    return F.when(clear_cut | is_oversized(amount), nearest).otherwise(in_decimal)
 
 
 def to_amount(cents: Column | str) -> Column:
@@ -45,23 +55,35 @@ def integer_divide(dividend: Column, divisor: Column | int) -> Column:
 
 def divide_half_up(dividend: Column | str, divisor: Column | str) -> Column:
     """Divide non-negative whole numbers and round half up; null if the divisor is zero."""
-    dividend, divisor = _column(dividend).cast(_WIDE), _column(divisor).cast(_WIDE)
+    dividend, divisor = _column(dividend).cast(WIDE_INTEGER), _column(divisor).cast(WIDE_INTEGER)
     return F.when(divisor != 0, integer_divide(dividend * 2 + divisor, divisor * 2))
 
 
+def scale_half_up(cents: Column | str, factor: Column | int, divisor: Column | str) -> Column:
+    """``cents * factor / divisor`` for non-negative whole numbers, rounded half up.
+
+    The result is exact wherever it and the cents can be, and null if the divisor is zero.
+    """
+    cents, divisor = _column(cents), _column(divisor)
+    near = F.try_divide(cents, divisor.cast("double")) * factor
+    product = cents.cast("bigint").cast("decimal(19,0)") * factor
+    exact = divide_half_up(product, divisor.cast("bigint"))
+    return F.when(F.greatest(cents, near, divisor) <= _EXACT_CENTS, exact).otherwise(F.rint(near))
+
+
 def rounded_mean(cents: Column | str, count: Column | str) -> Column:
     """The mean amount, rounded half up to two decimals."""
-    return to_amount(divide_half_up(cents, count))
+    return to_amount(scale_half_up(cents, 1, count))
 
 
 def basis_points(part: Column | str, whole: Column | str) -> Column:
-    """A share in whole hundredths of a percent, rounded half up."""
-    return divide_half_up(_column(part).cast(_WIDE) * 10_000, whole)
+    """A share of a count in whole hundredths of a percent, rounded half up."""
+    return divide_half_up(_column(part).cast(WIDE_INTEGER) * 10_000, whole)
 
 
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:
-    """A share in percent, rounded half up to two decimals."""
-    return basis_points(part, whole) / 100.0
+    """A share of a count or of cents in percent, rounded half up to two decimals."""
+    return scale_half_up(part, 10_000, whole) / 100.0
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -73,11 +95,14 @@ def fraction_sort_key(dividend: Column | str, divisor: Column | str) -> Column:
     """A value that sorts and ties exactly as the fraction does, which a double would not.
 
     It holds the quotient and its first 36 decimals. Different fractions whose divisors are
-    below 10^18 cannot agree that far.
+    below 10^18 cannot agree that far. A dividend beyond 64 bits goes by its rounded quotient.
     """
-    rest, divisor = _column(dividend).cast(_WIDE), _column(divisor).cast(_WIDE)
-    parts = []
-    for name in ("whole", "high", "low"):
-        parts.append(integer_divide(rest, divisor).alias(name))
+    near = _column(dividend) / _column(divisor)
+    rest = _column(dividend).try_cast("bigint").cast(WIDE_INTEGER)
+    divisor = _column(divisor).cast(WIDE_INTEGER)
+    whole = F.coalesce(integer_divide(rest, divisor), near.try_cast("bigint"))
+    parts = [F.greatest(near, F.lit(2.0**63)).alias("beyond"), whole.alias("whole")]
+    for name in ("high", "low"):
         rest = rest % divisor * 10**18
+        parts.append(integer_divide(rest, divisor).alias(name))
     return F.struct(*parts)

@@ -68,7 +68,8 @@ def _score(measures: DataFrame, populations: Sequence[str] = ()) -> DataFrame:
     unstacked = []
     for index, (score, (measure, sign)) in enumerate(_SCORES.items()):
         own = F.col("measure") == index
-        unstacked.append(F.max(F.when(own, F.col("merit") * sign)).alias(measure))
+        value = (F.col("merit") * sign).cast(measures.schema[measure].dataType)
+        unstacked.append(F.max(F.when(own, value)).alias(measure))
         unstacked.append(F.max(F.when(own, F.col("score"))).alias(score))
     return (
         placed.where(F.col("customer_id").isNotNull())
