@@ -177,3 +177,13 @@ def test_recent_orders_are_not_misled_by_a_date_that_was_corrected(spark, days_a
     ]
     recent = last_days(recent_orders(bronze(spark, ORDER, history), 30), 30)
     assert values(recent, "product_id") == [1, 4, 7]
+
+
+@pytest.mark.parametrize("correction", [{"total_amount": 0.0}, ago(None), ago(400)])
+def test_far_future_dates_do_not_make_recent_orders_hold_more_than_their_period(spark, correction):
+    early = {"ingestion_timestamp": datetime(2023, 1, 1)}
+    typo = ago(-4000, transaction_id="typo", product_id=4)
+    first_sent = typo | {"total_amount": correction.get("total_amount", 1.0)}
+    history = [ago(days, product_id=n, **early) for n, days in enumerate([0, 30, 31], start=1)]
+    recent = recent_orders(bronze(spark, ORDER, [*history, first_sent, typo | correction]), 30)
+    assert values(recent, "product_id") == [1, 2]

@@ -5,35 +5,36 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER
 from tillhouse.functions.dates import loaded_before
-from tillhouse.operators.frames import materialize, materialize_measured
-from tillhouse.warehouse.silver import current_rows
+from tillhouse.operators.frames import materialize_measured
+from tillhouse.warehouse.silver import current_rows, is_valid
 
 _COLUMNS = ("customer_id", "product_id", "quantity", "total_amount", "transaction_date")
-# How much earlier than bronze suggests the latest order may be without costing a second pass.
-_MARGIN_DAYS = 7
 
 
 def recent_orders(bronze_orders: DataFrame, days: int) -> DataFrame:
-    """Current orders, among them every one dated at most ``days`` before the latest.
+    """The current orders that are dated at most ``days`` before the latest.
 
     A row can only be replaced by one loaded no earlier. So it is enough to sort and shuffle the
-    loads from the first that holds a recent date. The latest date is guessed from bronze. If it
-    turns out to belong to invalid or corrected rows alone, the whole history is resolved.
+    loads from the first that holds a date of that period. The latest date is guessed from the valid
+    bronze rows. If all its orders were corrected to other dates, the guess steps back to the latest
+    date that can still be current. Only the period itself is ever stored.
     """
-    day, reach = F.unix_date("transaction_date"), days + _MARGIN_DAYS
-    newest_days = (
-        bronze_orders.where(day.isNotNull())
-        .groupBy(day.alias("day"))
+    day = F.unix_date("transaction_date")
+    candidates = bronze_orders.where(is_valid(ORDER) & day.isNotNull())
+    while newest_days := (
+        candidates.groupBy(day.alias("day"))
         .agg(F.min("ingestion_timestamp").alias("first_loaded"))
         .orderBy(F.desc("day"))
-        .take(reach + 1)
-    )
-    if newest_days:
-        first_day = newest_days[0].day - reach
-        since = min(row.first_loaded for row in newest_days if row.day >= first_day)
-        loads = bronze_orders.where(~loaded_before(since))
-        recent = current_rows(loads, ORDER).where(day >= first_day).select(*_COLUMNS)
-        orders, found = materialize_measured(recent, complete=F.max(day) >= first_day + days)
-        if found["complete"]:
+        .take(days + 1)
+    ):
+        guess = newest_days[0].day
+        since = min(row.first_loaded for row in newest_days if row.day >= guess - days)
+        resolved = current_rows(bronze_orders.where(~loaded_before(since)), ORDER)
+        period = resolved.where(day >= guess - days).select(*_COLUMNS)
+        orders, found = materialize_measured(period, latest=F.max(day))
+        if found["latest"] == guess:
             return orders
-    return materialize(current_rows(bronze_orders, ORDER).select(*_COLUMNS))
+        # Of the loads just resolved, no date beyond their latest current one is left.
+        reached = F.lit(resolved.agg(F.max(day)).first()[0])
+        candidates = candidates.where(loaded_before(since) | (day <= reached))
+    return bronze_orders.select(*_COLUMNS).limit(0)
