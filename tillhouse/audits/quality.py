@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMER, LINEAGE_FIELDS, PRODUCT, Entity
 from tillhouse.functions.cleansing import OTHER_GENDER, UNKNOWN_TYPE
 from tillhouse.functions.money import percent
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.warehouse.silver import is_valid, repairs, requirements
 
@@ -69,12 +70,12 @@ def excluded_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
     keyed = bronze.withColumn("record_key", F.col(entity.key).cast("string"))
     valid = is_valid(entity)
     reason = F.coalesce(*(F.when(~passes, name) for name, passes in requirements(entity).items()))
-    rescued = (
-        keyed.groupBy("record_key")
-        .agg(F.bool_or(valid).alias("key_in_silver"), F.bool_and(valid).alias("spotless"))
-        .where(F.col("key_in_silver") & ~F.col("spotless"))
-    )
-    return lookup(keyed.where(~valid), rescued, "record_key", "left").select(
+    # The excluded rows are few, so only the valid rows that share a key with one are grouped.
+    excluded = materialize(keyed.where(~valid))
+    suspects = materialize(excluded.select("record_key").distinct())
+    rescued = lookup(keyed.where(valid), suspects, "record_key", "left_semi")
+    rescued = rescued.select("record_key", F.lit(True).alias("key_in_silver")).distinct()
+    return lookup(excluded, rescued, "record_key", "left").select(
         F.lit(entity.name).alias("entity"),
         "record_key",
         reason.alias("reason"),

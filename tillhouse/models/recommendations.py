@@ -18,6 +18,7 @@ BEST_SELLERS = 0
 # Imagined buyers on both sides of a lift, which keep that of a rare product close to 1.
 _PRIOR_BUYERS = 1.0
 _POPULARITY_HALF_LIFE = 180
+# A ranking is walked in stretches of this length, and its first stretch is broadcast.
 _POSITIONS_PER_ROW = 4096
 _PAIR = ["customer_id", "product_id"]
 
@@ -129,13 +130,21 @@ class Recommender(Model):
         depth, first = F.col("owned") + self.top, F.col("first")
         last = F.least(depth, first + _POSITIONS_PER_ROW - 1)
         starts = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))
-        stretches = spread(customers.withColumn("first", F.explode(starts)), "customer_id", "first")
-        wanted = stretches.withColumn("position", F.explode(F.sequence(first, last)))
-        # Spark would size ``wanted`` by its customers alone and might broadcast it.
-        rankings = self.rankings.read().hint("merge")
+        stretches = customers.withColumn("first", F.explode(starts))
+
+        def candidates(stretches: DataFrame, rankings: DataFrame) -> DataFrame:
+            positions = F.explode(F.sequence(first, last))
+            wanted = spread(stretches, "customer_id", "first").withColumn("position", positions)
+            return join_groups(wanted, rankings, ["taste", "position"])
+
+        # Nearly all candidates lie in the heads, which would be hot keys. Only heavy buyers go
+        # deeper; Spark would size their candidates by the customers and might broadcast them.
+        rankings, in_head = self.rankings.read(), F.col("position") <= _POSITIONS_PER_ROW
+        heads = candidates(stretches.where(first == 1), F.broadcast(rankings.where(in_head)))
+        deeper = candidates(stretches.where(first > 1), rankings.where(~in_head).hint("merge"))
         place = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))
         return (
-            join_groups(wanted, rankings, ["taste", "position"])
+            heads.unionByName(deeper)
             .join(purchases, _PAIR, "left_anti")
             .withColumn("place", place)
             .where(F.col("place") <= self.top)

@@ -7,7 +7,8 @@ by frequent items.
 One shared account can hold nearly every item, and its combinations alone would outnumber all
 others. Such bulk owners therefore propose no sets. Each adds at most one to a set's support, so
 the others must bring a frequent set close to the threshold by themselves, and only those
-candidates are looked up in the bulk baskets. No owner and no set is lost.
+candidates are looked up in the bulk baskets. No owner and no set is lost. Large baskets
+beyond those are expanded, but each by many tasks.
 """
 
 from collections.abc import Iterator
@@ -53,7 +54,7 @@ def frequent_itemsets(
     is_bulk = F.col("owner").isin(bulk_owners)
 
     members = ["item_1"]
-    occurrences = _extend(spread(baskets.where(~is_bulk).drop("basket"), "owner"), members[-1])
+    occurrences = first_items(baskets.where(~is_bulk), bulk_pairs)
     while True:
         members.append(f"item_{len(members) + 1}")
         occurrences = _extend(occurrences, members[-1])
@@ -73,6 +74,26 @@ def frequent_itemsets(
         occurrences = materialize(join_groups(extensible, sets, members, "left_semi"))
 
 
+def first_items(baskets: DataFrame, pairs_per_stripe: int) -> DataFrame:
+    """Each item of each basket as ``item_1``, with the greater ones in ``rest``.
+
+    A basket is dealt out in stripes that each begin about ``pairs_per_stripe`` pairs, and before it
+    is expanded, so neither a large basket nor an owner of many is left to one task.
+    """
+    size = F.size("rest").cast("bigint")
+    stripes = F.least(size, F.ceil(size * (size - 1) / 2 / max(pairs_per_stripe, 1)))
+    dealt = baskets.withColumn("_stripe", F.explode(F.sequence(F.lit(0), stripes - 1)))
+    return (
+        spread(dealt, "owner", "basket", "_stripe")
+        .withColumn("_index", F.explode(F.sequence("_stripe", size - 1, stripes).cast("array<int>")))
+        .select(
+            "owner",
+            F.get("rest", F.col("_index")).alias("item_1"),
+            F.slice("rest", F.col("_index") + 2, F.size("rest")).alias("rest"),
+        )
+    )
+
+
 def _bulk_owners(baskets: DataFrame, bulk_pairs: int, at_most: int) -> list:
     size = F.size("rest").cast("double")
     largest = (
