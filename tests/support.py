@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import os
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
@@ -42,6 +45,8 @@ _DEFAULTS = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -105,6 +110,12 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(selected.columns) == 1 else rows
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def connect(data_dir: str, *statements: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each input table and of each named SQL statement."""
     connection = duckdb.connect()

@@ -1,13 +1,15 @@
 """The commands, from landed files to published marts."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, land_files
+from tests.support import assert_matches_sql, land_files, values
 from tillhouse.cli import main
-from tillhouse.marts.publishing import MARTS, obsolete_editions
+from tillhouse.marts.publishing import MARTS
+from tillhouse.warehouse.housekeeping import obsolete_folders
 
 
 @pytest.fixture
@@ -25,23 +27,29 @@ def test_two_days_in_the_life_of_a_warehouse(spark, run, tmp_path):
     landing, warehouse = ("--landing", tmp_path / "in"), ("--warehouse", tmp_path / "warehouse")
 
     def published_orders() -> int:
-        run("marts", *warehouse)
         return spark.sql("SELECT sum(total_orders) FROM mart.sales_overview").first()[0]
 
     land_files(tmp_path / "in", odd_tables())
     assert re.search(r"order\|\s*pending\|\s*3\|", run("inspect", *landing, *warehouse))
-    run("refresh", *landing, *warehouse)
+    run("refresh", *landing, *warehouse, "--no-marts", "--buckets", 2)
+    run("marts", *warehouse, "--rfm-date", "2024-06-11")
     first_day = published_orders()
     assert first_day == spark.table("gold.fact_orders").count() > 0
     assert {row.viewName for row in spark.sql("SHOW VIEWS IN mart").collect()} == set(MARTS)
 
     order = {"file_name": "Order/next.parquet", "transaction_id": "next", "total_amount": "5"}
+    order |= {"customer_id": 987654, "transaction_date": "2024-06-01"}
     land_files(tmp_path / "in", {"landing_order": [order]})
-    report = run("refresh", *landing, *warehouse, "--entity", "order")
+    report = run("refresh", *landing, *warehouse, "--entity", "order", "--calendar-end", "2024-12-31")
     assert "Orders processed. Inserted: 1, Updated: 0" in report
     assert published_orders() == first_day + 1
-    assert run("obsolete", *warehouse) == ""
-    assert len(obsolete_editions(spark, f"{tmp_path}/warehouse/marts", keep=1)) == len(MARTS)
+    assert date(2024, 6, 1) in values(spark.table("mart.sales_overview_calendar"), "transaction_date")
+    assert values(spark.table("mart.rfm_segmentation").where("customer_id = 987654"), "recency") == [10]
+
+    # Without new files there is no further edition.
+    run("refresh", *landing, *warehouse)
+    assert run("obsolete", "--location", warehouse[1]) == ""
+    assert len(obsolete_folders(spark, f"{tmp_path}/warehouse/marts", keep=1)) == len(MARTS)
 
 
 def test_a_job_can_be_listed_and_run_by_name(spark, run, odd_dir, tmp_path):

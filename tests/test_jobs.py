@@ -41,4 +41,6 @@ def test_job_matches_its_sql(comparisons, name):
 def test_only_open_ended_jobs_go_without_sql():
     models = {name for name, job in jobs().items() if job.__module__.endswith(".models")}
     estimates = {name for name in jobs() if name.startswith("approx_")}
-    assert set(jobs()) - set(EXACT_JOBS) == models | estimates | {"landing_preview"}
+    # The refresh through to the marts is compared with each mart's own statement instead.
+    others = {"landing_preview", "landing_to_marts_refresh"}
+    assert set(jobs()) - set(EXACT_JOBS) == models | estimates | others

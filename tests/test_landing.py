@@ -12,11 +12,11 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
 from tests.support import frame, land_files, values
+from tillhouse.audits.files import file_accounts
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from tillhouse.plans.ingestion import landing_preview
 from tillhouse.sources.inspection import preview
@@ -131,16 +131,16 @@ def test_real_files_load_like_their_tables(spark, landing_root, odd_dir, tmp_pat
         inspected = landing.read(entity).where(is_loadable(entity))
         stored.append(values(bronze.read()) + values(bronze.rejects()) + values(inspected))
     from_files, from_tables = stored
-    # Spark's file sources pass over a file without bytes, so only a table can report that one.
-    assert from_files == [row for row in from_tables if row[0] != "Product/odd0.json"]
+    assert from_files == from_tables
 
 
 def test_a_folder_lists_every_file_with_its_size(spark, tmp_path):
     (tmp_path / "Customer" / "2024").mkdir(parents=True)
     (tmp_path / "Customer" / "2024" / "a b.csv").write_text("abc")
     (tmp_path / "notes.txt").write_text("a")
+    (tmp_path / "_empty").touch()
     listed = LandingFolder(spark, str(tmp_path)).files()
-    assert values(listed) == [("Customer/2024/a b.csv", 3), ("notes.txt", 1)]
+    assert values(listed) == [("Customer/2024/a b.csv", 3), ("_empty", 0), ("notes.txt", 1)]
 
 
 def test_a_later_load_takes_only_new_files_however_old_they_look(spark, tmp_path):
@@ -184,12 +184,72 @@ def test_order_files_bind_by_name_whatever_their_types(spark, tmp_path):
     assert values(warehouse.bronze(ORDER).rejects(), NUMBER, "bad_field") == [(2, "quantity")]
 
 
-def test_an_unreadable_order_file_holds_up_the_load_until_it_is_set_aside(spark, tmp_path):
-    order = {"file_name": "Order/a.parquet", "transaction_id": "T1"}
-    landing = LandingFolder(spark, land_files(tmp_path, {"landing_order": [order]}))
-    warehouse, broken = Warehouse(spark, str(tmp_path / "w")), tmp_path / "Order" / "b.parquet"
-    broken.write_text("not a Parquet file")
-    with pytest.raises(StreamingQueryException, match=broken.name):
-        warehouse.load(landing, ORDER)
-    broken.rename(broken.with_suffix(".bad"))
-    assert warehouse.load(landing, ORDER) == 1
+def test_an_overlong_number_costs_only_its_own_record(spark):
+    digits = "9" * 1100
+    content = (
+        f'[{{"product_id": 1, "name": "a \\" {digits}, "}}, {{"product_id": {digits}}}, -{digits}.5,'
+        f' {{"product_id": 4, "extra": [1e5, {digits}], "name": 1.10}}]'
+    )
+    records = decode(json_files(spark, content.encode()), PRODUCT)
+    assert values(records, NUMBER, "product_id", "name", "reason") == [
+        (1, 1, f'a " {digits}, ', None),
+        (2, None, None, "bad_value"),
+        (3, None, None, "not_object"),
+        (4, 4, "1.10", None),
+    ]
+
+
+def test_one_refresh_takes_what_it_can_from_odd_files_and_accounts_for_all(spark, tmp_path):
+    root, first_run = tmp_path / "in", datetime(2024, 2, 1)
+    text_typed = [
+        {"file_name": "Order/a.parquet", "transaction_id": name, "total_amount": amount}
+        for name, amount in {"T1": "1.5", "T2": "2", "T3": "1,5"}.items()
+    ]
+    landing = LandingFolder(spark, land_files(root, {"landing_order": text_typed}), files_per_load=4)
+    pq.write_table(pa.table({"total_amount": [7.0], "transaction_id": ["T2"]}), root / "Order/b.parquet")
+    whole = (root / "Order/b.parquet").read_bytes()
+    others = {
+        "Order/cut.parquet": whole[: len(whole) // 2],
+        "Order/garbled.parquet": whole[:4] + b"\xff" * (len(whole) - 12) + whole[-8:],
+        "Order/empty.parquet": b"",
+        "Customer/_late.csv": b"header\n1,,a@shop.example,,,,,,",
+        "Customer/_in=1/{a,b}[1]*.csv": b"header\n2,,,,,,,,",
+        "Customer/_sub/empty.csv": b"",
+        "Product/_sub/a.json": b'{"product_id": 1}',
+        "Product/.hidden.json": b"[{",
+        "Archive/old.csv": b"header",
+    }
+    for name, content in others.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for run_time in (first_run, datetime(2024, 2, 2)):
+        warehouse.refresh(landing, run_time)
+    assert values(spark.table("gold.fact_orders"), ORDER.key, "total_amount") == [("T1", 1.5), ("T2", 7)]
+    assert warehouse.bronze(ORDER).rejects().count() == 4
+    assert values(file_accounts(warehouse, landing, first_run)) == [
+        ("Archive/old.csv", "ignored", 0, 0, 0),
+        ("Customer/_in=1/{a,b}[1]*.csv", "loaded", 1, 0, 0),
+        ("Customer/_late.csv", "loaded", 1, 0, 1),
+        ("Customer/_sub/empty.csv", "loaded", 0, 0, 0),
+        ("Order/a.parquet", "loaded", 2, 1, 1),
+        ("Order/b.parquet", "loaded", 1, 0, 1),
+        ("Order/cut.parquet", "bad_file", 0, 0, 0),
+        ("Order/empty.parquet", "bad_file", 0, 0, 0),
+        ("Order/garbled.parquet", "bad_file", 0, 0, 0),
+        ("Product/.hidden.json", "bad_file", 0, 0, 0),
+        ("Product/_sub/a.json", "loaded", 1, 0, 1),
+    ]
+
+
+def test_a_failing_feed_does_not_keep_the_others_from_being_published(spark, odd_dir, tmp_path):
+    def fail_orders(layer, entity):
+        if entity is ORDER:
+            raise OSError("the storage is away")
+
+    warehouse = Warehouse(spark, str(tmp_path), after_write=fail_orders)
+    with pytest.raises(OSError, match="away"):
+        warehouse.refresh(LandingTables(spark, odd_dir), entities=[ORDER, CUSTOMER], database="partly")
+    assert spark.table("partly.dim_customer").count() > 0
+    assert not spark.catalog.tableExists("partly.fact_orders")

@@ -1,17 +1,18 @@
 """Properties of the physical plans that matter only once the data is large."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import plan_of, sample_dir
 from tillhouse.entities import ORDER
 from tillhouse.marts.publishing import MARTS
+from tillhouse.models.recommendations import Recommender
 from tillhouse.operators.broadcasting import LIMIT_SETTING
 from tillhouse.operators.frames import spread
+from tillhouse.operators.itemsets import first_items
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import last_days
 from tillhouse.plans.catalogue import jobs
@@ -21,12 +22,6 @@ from tillhouse.streaming.feed import consume
 from tillhouse.warehouse.tables import KeyedTable
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
 @pytest.fixture(scope="module")
 def mart_plans(spread_spark, odd_dir) -> dict[str, str]:
     marts = in_parallel(spread_spark, lambda name: jobs()[name](spread_spark, odd_dir), MARTS)
@@ -81,8 +76,8 @@ def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark,
 
 
 def test_a_large_base_is_shuffled_neither_to_merge_nor_to_read(spread_spark, tmp_path):
-    fields, size = {"id": "bigint"}, 100 * spread_spark.sparkContext.defaultParallelism
-    table = KeyedTable(spread_spark, str(tmp_path), fields, ["id"], rows_per_bucket=100)
+    fields, size = {"id": "bigint"}, 800
+    table = KeyedTable(spread_spark, str(tmp_path), fields, ["id"], buckets=8)
     table.merge(spread_spark.range(size), 0)
     table.merge(spread_spark.range(size - 2, size + 3), 1)
     for rows, count in [
@@ -114,3 +109,21 @@ def test_batch_handlers_keep_adaptive_execution(spark, odd_dir, tmp_path):
     feed = stream_bronze(spark, bronze_path(odd_dir, ORDER), ORDER)
     consume(feed, str(tmp_path), lambda rows, _: plans.append(plan_of(rows.distinct())))
     assert ["AdaptiveSparkPlan" in plan for plan in plans] == [True]
+
+
+def test_a_large_basket_is_expanded_by_many_tasks(spark):
+    sizes = F.when(F.col("id") == 0, 1500).otherwise(60)
+    baskets = spark.range(100).select(
+        F.col("id").alias("owner"), F.lit(0).alias("basket"), F.sequence(F.lit(1), sizes).alias("rest")
+    )
+    begun = first_items(baskets, pairs_per_stripe=1000).withColumn("task", F.spark_partition_id())
+    pairs = [count for _, count in begun.groupBy("task").agg(F.sum(F.size("rest"))).collect()]
+    assert sum(pairs) == 1500 * 1499 / 2 + 99 * 60 * 59 / 2
+    assert max(pairs) < 1.5 * sum(pairs) / len(pairs)
+
+
+def test_recommendations_do_not_shuffle_on_the_heads_of_the_rankings(spread_spark, tmp_path):
+    model, cut_off = Recommender(spread_spark, str(tmp_path), tastes=2, passes=0), date(2024, 1, 1)
+    history = model.summarize(read_bronze(spread_spark, sample_dir("sf0.001"), ORDER))
+    model.train(history, cut_off)
+    assert plan_of(model.predict(history, cut_off)).count("BroadcastHashJoin") == 1

@@ -9,9 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_matches_sql, bronze_records, values, write_tables
 from tillhouse.entities import CUSTOMER, ORDER, PRODUCT, Entity
+from tillhouse.plans import live
+from tillhouse.session import in_parallel
 from tillhouse.sources.tables import stream_bronze
 from tillhouse.streaming import country_category, orders, stock
 from tillhouse.streaming.outbox import Outbox
+from tillhouse.warehouse.housekeeping import obsolete_folders
 from tillhouse.warehouse.tables import KeyedTable
 
 LIVE_TABLES = {
@@ -102,3 +105,40 @@ def test_each_consumer_of_a_feed_keeps_its_own_position(spark, tmp_path):
     add_file(tmp_path / "feed", ORDER, [second])
     assert (deliver("early"), deliver("early")) == (["T2"], [])
     assert deliver("late") == ["T1", "T1", "T2"]
+
+
+def test_a_huge_amount_is_taken_back_without_a_trace(spark, tmp_path):
+    amounts = [("T1", 0.01), ("T2", 1e17), ("T3", 1e300), ("T2", 5.0), ("T3", 0.1)]
+    records = bronze_records(ORDER, [{"transaction_id": t, "total_amount": a} for t, a in amounts])
+    for entity in (CUSTOMER, PRODUCT):
+        add_file(tmp_path / f"raw_{entity.name}.parquet", entity, bronze_records(entity, [{}]))
+    for part in (records[:3], records[3:]):
+        add_file(tmp_path / "raw_order.parquet", ORDER, part)
+
+    def total(case: tuple) -> tuple:
+        job, batch_bytes = case
+        location = tmp_path / f"{job.__name__}-{batch_bytes}"
+        [row] = job(spark, str(tmp_path), str(location), batch_bytes).collect()
+        return row[-1], len(list((location / "totals").glob("0*")))
+
+    jobs = [live.stream_daily_channel_sales, live.stream_customer_value]
+    cases = [(job, size) for job in [*jobs, live.stream_country_category_sales] for size in (2**30, 1)]
+    assert in_parallel(spark, total, cases) == [(5.11, 1), (5.11, 2)] * 3
+
+
+def test_a_batch_of_orders_reads_its_sources_once_and_leaves_its_work_to_be_cleared(spark, tmp_path):
+    entities = (ORDER, CUSTOMER, PRODUCT)
+    folders = [add_file(tmp_path / e.name, e, bronze_records(e, [{}])) for e in entities]
+    table = country_category.CountryCategorySales(spark, str(tmp_path / "live"))
+
+    def rows_read() -> int:
+        streams = [stream_bronze(spark, folder, e) for folder, e in zip(folders, entities)]
+        query = table.start(*streams, interval=None)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    assert rows_read() == 3
+    add_file(tmp_path / ORDER.name, ORDER, bronze_records(ORDER, [{}, {}]))
+    assert rows_read() == 2
+    assert values(table.read()) == [("France", "Toys", 2, 20.0)]
+    assert f"file:{table.location}/work/00000000" in obsolete_folders(spark, table.location, keep=1)

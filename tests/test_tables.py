@@ -1,24 +1,31 @@
 """Stored tables: upserts, replacement and what readers see meanwhile."""
 
+import json
 from collections import Counter
+from math import log2
 from random import Random
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, values
+from tests.support import bronze_records, frame, values, write_tables
+from tillhouse.entities import ORDER
+from tillhouse.plans.sales import sales_wide_export
+from tillhouse.warehouse.catalog import bucketed_name
 from tillhouse.warehouse.folders import NumberedFolders
+from tillhouse.warehouse.housekeeping import obsolete_folders
 from tillhouse.warehouse.snapshots import SnapshotTable
 from tillhouse.warehouse.tables import KeyedTable
 
 FIELDS = {"id": "bigint", "value": "bigint"}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 1000])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, rows_per_bucket):
-    table = KeyedTable(spark, str(tmp_path), FIELDS, ["id"], rows_per_bucket=rows_per_bucket)
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, buckets):
+    table = KeyedTable(spark, str(tmp_path), FIELDS, ["id"], buckets=buckets)
     random, keyed, keyless, states, bases = Random(1), {}, [], [], set()
     for batch, size in enumerate([0, 30, 4, 0, 6, 9, 12, 12, 2]):
         changes = {key: random.choice([None, batch]) for key in random.sample(range(40), size)}
@@ -30,7 +37,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, rows_per_bucke
         keyed |= changes
         keyless += unmatched
         states.append(Counter([*keyed.items(), *keyless]))
-        bases.add(version.base)
+        bases.add(min(version.layers, default=None))
         assert version.rows == states[-1].total()
         assert Counter(values(spark.sql(table.as_sql(list(FIELDS))))) == states[-1]
 
@@ -39,10 +46,35 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, rows_per_bucke
 
     needed = [table.read(7), table.read(8), table.changes(7), table.replaced(8)]
     files = [unquote(file) for rows in needed for file in rows.inputFiles()]
-    obsolete = [folder.removeprefix("file:") + "/" for folder in table.obsolete_folders()]
+    obsolete = [path.removeprefix("file:") + "/" for path in obsolete_folders(spark, str(tmp_path))]
     assert obsolete and not any(folder in file for folder in obsolete for file in files)
 
 
+def test_many_equal_batches_write_each_row_only_a_few_times(spark, tmp_path):
+    table, batches = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"]), 20
+    table.merge(spark.range(-10_000, 0), 0)
+    for batch in range(batches):
+        version = table.merge(spark.range(10 * batch, 10 * batch + 10, numPartitions=1), batch + 1)
+        assert len(version.layers) <= 2 + log2(batch + 1)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written - 10_000 <= 10 * batches * log2(batches)
+    assert table.read().count() == version.rows == 10_000 + 10 * batches
+
+
+def test_only_writers_name_a_bucketed_base(spark, tmp_path):
+    def names() -> list[str]:
+        pattern = bucketed_name(f"file:{tmp_path}", "*").partition(".")[2]
+        return [row.tableName for row in spark.sql(f"SHOW TABLES IN silver '{pattern}'").collect()]
+
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], buckets=2)
+    for batch in range(4):
+        table.merge(spark.range(5), batch)
+    assert len(names()) == 2
+    for name in names():
+        spark.sql(f"DROP TABLE silver.{name}")
+    assert (table.read().count(), names()) == (5, [])
+
+
 def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), FIELDS, ["id"])
     rows = frame(spark, [(None, 1)], **FIELDS)
@@ -77,3 +109,15 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     table.replace(frame(spark, [(3, 3)], **FIELDS))
     assert values(table.read()) == [(3, 3)]
     assert values(first) == [(1, 1), (None, 2)]
+
+
+def test_other_tools_find_exactly_the_latest_export(spark, tmp_path):
+    export = tmp_path / "export"
+    for run, ids in enumerate([["A", "B"], ["C"]]):
+        (tmp_path / str(run)).mkdir()
+        orders = bronze_records(ORDER, [{"transaction_id": name} for name in ids])
+        sales_wide_export(spark, write_tables(tmp_path / str(run), raw_order=orders), str(export))
+    folder = export / json.loads((export / "current.json").read_text())["tables"]["sales_wide"]
+    assert pq.read_table(folder)["transaction_id"].to_pylist() == ["C"]
+    assert values(spark.sql("SELECT transaction_id, year FROM export.sales_wide")) == [("C", 2023)]
+    assert obsolete_folders(spark, str(export), keep=1) == [f"file:{export}/00000000/sales_wide"]

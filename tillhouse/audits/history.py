@@ -1,12 +1,11 @@
 """The past, recovered from bronze: earlier states, corrections and restated revenue."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINEAGE_FIELDS, ORDER, Entity
+from tillhouse.entities import CUSTOMER, LINEAGE_FIELDS, ORDER, PRODUCT, Entity
 from tillhouse.functions.dates import load_date, loaded_before, month_start
 from tillhouse.functions.money import to_amount, to_cents
 from tillhouse.operators.frames import materialize
@@ -14,6 +13,12 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows, load_position
 from tillhouse.warehouse.silver import clean, current_rows
 
+# The attributes whose changes make a new version. A product's stock and rating change too often.
+_VERSIONED = {
+    CUSTOMER: [name for name in CUSTOMER.fields if name != CUSTOMER.key],
+    PRODUCT: ["name", "category", "brand", "price", "is_active"],
+}
+
 
 def state_as_of(bronze: DataFrame, entity: Entity, moment: datetime) -> DataFrame:
     """The current rows as they stood just before ``moment``."""
@@ -104,7 +109,7 @@ def revenue_restatement(bronze_orders: DataFrame, grace_days: int = 1) -> DataFr
     )
 
 
-def version_history(bronze: DataFrame, entity: Entity, attributes: Sequence[str]) -> DataFrame:
+def version_history(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Every state the attributes have had for each key, with validity periods (a type 2 table).
 
     Rows are first reduced to one per key and load, so the windows below hold at most as many
@@ -112,6 +117,7 @@ def version_history(bronze: DataFrame, entity: Entity, attributes: Sequence[str]
     """
     keyed = clean(bronze, entity).where(F.col(entity.key).isNotNull())
     in_time = Window.partitionBy(entity.key).orderBy("ingestion_timestamp")
+    attributes = _VERSIONED[entity]
     state = F.struct(*attributes)
     return (
         latest_rows(keyed, entity.key, "ingestion_timestamp")

@@ -3,21 +3,28 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from inspect import signature
 
 from tillhouse.entities import CUSTOMER, ENTITIES, PRODUCT
-from tillhouse.marts.publishing import MARTS, obsolete_editions, publish_marts
+from tillhouse.marts.publishing import MARTS, mart_controls, refresh_through_marts, update_marts
 from tillhouse.plans.catalogue import jobs
 from tillhouse.session import build_session
 from tillhouse.sources import inspection
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.housekeeping import obsolete_folders
+from tillhouse.warehouse.store import Settings, Warehouse
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _FOLDERS = {
     "landing": "the folder that holds Customer/, Product/ and Order/",
     "warehouse": "the folder in which the warehouse is kept",
     "data": "the folder that holds the raw_* and landing_* tables",
+    "location": "the folder in which the tables are kept",
+}
+_JOB_OPTIONS = {
+    "location": (str, "where the job keeps its tables between runs"),
+    "batch_bytes": (int, "how much of a feed a streaming job takes per batch"),
 }
 
 
@@ -25,35 +32,45 @@ def inspect_landing(options: argparse.Namespace) -> None:
     """Show what waits in the landing zone and what is wrong with it, without loading anything."""
     spark = build_session()
     landing, warehouse = LandingFolder(spark, options.landing), Warehouse(spark, options.warehouse)
+    taken = {entity: warehouse.bronze(entity).files() for entity in ENTITIES}
+    files = inspection.folder_inventory(landing.files(), taken)
+    files.groupBy("entity", "status").count().orderBy("entity", "status").show()
+    for file in files.orderBy("file_name").toLocalIterator():
+        print(f"{file.status:8}{file.bytes:14}  {file.file_name}")
     for entity in ENTITIES:
         landed = landing.read(entity)
-        files = inspection.inventory(landed, warehouse.bronze(entity).files(), entity)
-        files.groupBy("entity", "status").count().show()
         inspection.preview(landed, entity).show(truncate=100)
         if entity in (CUSTOMER, PRODUCT):
             layouts = inspection.schema_check(landed, entity)
             layouts.where("NOT layout_ok OR short_records + wide_records > 0").show(truncate=False)
 
 
+def _configured_warehouse(options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
+    warehouse.configure(**{name: value for name, value in given.items() if value is not None})
+    return warehouse
+
+
 def refresh(options: argparse.Namespace) -> None:
-    """Load newly landed files into bronze, merge them into silver and publish gold."""
-    spark = build_session()
+    """Load newly landed files, merge them into silver, and publish gold and the marts."""
+    warehouse = _configured_warehouse(options)
     entities = [_ENTITIES[name] for name in dict.fromkeys(options.entity or _ENTITIES)]
-    landing = LandingFolder(spark, options.landing)
-    Warehouse(spark, options.warehouse).refresh(landing, entities=entities).show(truncate=False)
+    landing = LandingFolder(warehouse.spark, options.landing)
+    run = Warehouse.refresh if options.no_marts else refresh_through_marts
+    run(warehouse, landing, entities=entities).show(truncate=False)
 
 
 def rebuild_marts(options: argparse.Namespace) -> None:
-    """Rebuild the standard marts from the warehouse and publish them."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    publish_marts(warehouse.star(), warehouse.marts_location).show(len(MARTS), truncate=False)
+    """Bring the standard marts up to date with the warehouse and publish them."""
+    warehouse = _configured_warehouse(options)
+    update_marts(warehouse)
+    mart_controls(warehouse.spark).show(len(MARTS), truncate=False)
 
 
 def list_obsolete(options: argparse.Namespace) -> None:
-    """List the folders that only superseded versions of silver and the marts still use."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    silver = [path for entity in ENTITIES for path in warehouse.silver(entity).obsolete_folders()]
-    for path in silver + obsolete_editions(warehouse.spark, warehouse.marts_location):
+    """List the folders of a warehouse, live table or export that only superseded versions use."""
+    for path in obsolete_folders(build_session(), options.location):
         print(path)
 
 
@@ -66,16 +83,20 @@ def list_jobs(_: argparse.Namespace) -> None:
 def run_job(options: argparse.Namespace) -> None:
     """Run one job over a folder of bronze and landing tables."""
     job = jobs()[options.job]
-    storage = {"location": options.location} if options.location else {}
-    if storage and "location" not in signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no tables and takes no --location.")
-    result = job(build_session(), options.data, **storage)
+    chosen = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
+    for name in chosen.keys() - signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no {_flag(name)}.")
+    result = job(build_session(), options.data, **chosen)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -90,13 +111,18 @@ def _parser() -> argparse.ArgumentParser:
     command("inspect", inspect_landing, "landing", "warehouse")
     refreshing = command("refresh", refresh, "landing", "warehouse")
     refreshing.add_argument("--entity", action="append", choices=_ENTITIES, help="default: all")
-    command("marts", rebuild_marts, "warehouse")
-    command("obsolete", list_obsolete, "warehouse")
+    refreshing.add_argument("--no-marts", action="store_true", help="stop once gold is published")
+    for configurable in (refreshing, command("marts", rebuild_marts, "warehouse")):
+        for setting in fields(Settings):
+            note = f"kept for later runs; at first {setting.default}"
+            configurable.add_argument(_flag(setting.name), type=setting.type, help=note)
+    command("obsolete", list_obsolete, "location")
     command("jobs", list_jobs)
     running = command("run", run_job, "data")
     running.add_argument("job", choices=jobs(), metavar="job", help="a name listed by 'jobs'")
     running.add_argument("--output", help="a new folder for the result; default: print the top")
-    running.add_argument("--location", help="where the job keeps its tables between runs")
+    for name, (kind, note) in _JOB_OPTIONS.items():
+        running.add_argument(_flag(name), type=kind, help=note)
     return parser
 
 

@@ -1,9 +1,11 @@
 """Which products are growing and which are declining."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import to_amount
+from tillhouse.functions.dates import year_of
+from tillhouse.functions.money import scale_half_up, to_amount
+from tillhouse.marts.totals import dated, order_totals
 from tillhouse.operators.frames import materialize, union_all
 from tillhouse.operators.ordering import top_places
 from tillhouse.operators.periods import compare_periods
@@ -63,3 +65,41 @@ def product_movers(growth: DataFrame, top: int = 10) -> DataFrame:
         top_places(rows, [order, "product_id"], top).select(F.lit(name).alias("list_name"), "*")
         for name, (rows, order) in lists.items()
     )
+
+
+def revenue_price_volume_bridge(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each category's change in revenue since the year before into its causes.
+
+    Products sold in only one of the two years are new or lost. For the others, the change in units
+    at the earlier year's mean price is volume, and the rest is price. Only dated orders of known
+    products with a positive quantity count, and only years that have such orders are shown.
+    """
+    counted = dated(orders).where(F.col("quantity") > 0)
+    year, sales = F.col("year"), F.col("sales")
+    by_year = F.map_from_entries(F.collect_list(F.struct(year, F.struct("cents", "units"))))
+    years = F.array_union(F.map_keys(sales), F.transform(F.map_keys(sales), lambda each: each + 1))
+    now, prior, more_units = F.col("now"), F.col("prior"), F.col("now.units") - F.col("prior.units")
+    volume = scale_half_up(prior["cents"], F.abs(more_units), prior["units"])
+    parts = {
+        "prior_revenue": prior["cents"],
+        "new_revenue": F.when(prior.isNull(), now["cents"]),
+        "lost_revenue": F.when(now.isNull(), prior["cents"]),
+        "volume_effect": F.col("volume"),
+        "price_effect": now["cents"] - prior["cents"] - F.col("volume"),
+        "revenue": now["cents"],
+    }
+    totals = (to_amount(F.zeroifnull(F.sum(cents))).alias(name) for name, cents in parts.items())
+    return (
+        order_totals(counted, "product_id", year_of().alias("year"))
+        .groupBy("product_id")
+        .agg(by_year.alias("sales"))
+        .join(products.select("product_id", "category"), "product_id")
+        .withColumn("year", F.explode(years))
+        .withColumns({"now": sales[year], "prior": sales[year - 1]})
+        .withColumn("volume", F.sign(more_units) * volume)
+        .groupBy(year, "category")
+        .agg(*totals, F.count(now).alias("sellers"))
+        .withColumn("sellers", F.sum("sellers").over(Window.partitionBy(year)))
+        .where(F.col("sellers") > 0)
+        .drop("sellers")
+    )

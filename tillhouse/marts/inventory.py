@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleansing import is_positive_amount
-from tillhouse.functions.dates import load_date, month_start
-from tillhouse.functions.money import percent, to_amount, to_cents
+from tillhouse.functions.dates import days_between, load_date, month_start
+from tillhouse.functions.money import percent, revenue_cents, scale_half_up, to_amount, to_cents
 from tillhouse.operators.asof import join_as_of
+from tillhouse.operators.frames import materialize, materialize_measured
+from tillhouse.operators.joins import join_groups
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.periods import last_days
 
 COVER_DAYS = 30
+BASELINE_DAYS = 30
 
 
 def stock_cover(orders: DataFrame, products: DataFrame, days: int = COVER_DAYS) -> DataFrame:
@@ -52,7 +55,7 @@ def price_realization(orders: DataFrame, bronze_products: DataFrame) -> DataFram
     priced = (
         join_as_of(sales, versions, "product_id", "transaction_date", "day")
         .where(is_positive_amount(F.col("price")))
-        .withColumn("listed", F.col("quantity").cast("decimal(19,0)") * to_cents("price"))
+        .withColumn("listed", F.col("quantity") * to_cents("price"))
     )
     paid, listed = F.sum("paid"), F.sum("listed")
     return priced.groupBy(month_start().alias("month_start"), "category").agg(
@@ -62,3 +65,43 @@ def price_realization(orders: DataFrame, bronze_products: DataFrame) -> DataFram
         to_amount(paid).alias("revenue"),
         percent(paid, listed).alias("realization_pct"),
     )
+
+
+def stock_out_lost_sales(
+    episodes: DataFrame, orders: DataFrame, days: int = BASELINE_DAYS
+) -> DataFrame:
+    """What each stock-out would have sold at the rate of the ``days`` before it, less what it did.
+
+    An episode lasts until the day before it ends, and at most until the latest order date. Only a
+    product's distinct periods meet its daily sales, so the calendar bounds both sides of the join.
+    """
+    daily = orders.groupBy(F.col("product_id").alias("sold"), "transaction_date")
+    daily, sales = materialize_measured(
+        daily.agg(revenue_cents()), latest=F.max(F.unix_date("transaction_date"))
+    )
+    start, latest = F.col("start_date"), F.date_from_unix_date(F.lit(sales["latest"]).cast("int"))
+    to_latest = F.zeroifnull(days_between(start, latest) + 1)
+    lasted = F.least(days_between(start, F.col("ended_at").cast("date")), to_latest)
+    period = ["product_id", "start_date", "days_out"]
+    episodes = materialize(
+        episodes.withColumn("start_date", F.col("started_at").cast("date")).select(
+            "product_id", "episode_number", start, F.greatest(lasted, F.lit(0)).alias("days_out")
+        )
+    )
+    day, cents = days_between(start, "transaction_date"), F.col("cents")
+    in_period = (F.col("sold") == F.col("product_id")) & (day >= -days) & (day < F.col("days_out"))
+    sums = (
+        episodes.select(*period)
+        .distinct()
+        .join(daily, in_period)
+        .groupBy(*period)
+        .agg(F.sum(F.when(day < 0, cents)).alias("before"), F.sum(F.when(day >= 0, cents)).alias("in"))
+    )
+    before, during = F.zeroifnull("before"), F.zeroifnull("in")
+    missed = scale_half_up(before, F.col("days_out"), F.lit(days)) - during
+    return join_groups(episodes, sums, period, "left").select(
+        *episodes.columns,
+        to_amount(before).alias("revenue_before"),
+        to_amount(during).alias("revenue_during"),
+        to_amount(F.greatest(missed, F.lit(0))).alias("lost_revenue"),
+    )

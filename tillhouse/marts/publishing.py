@@ -1,21 +1,26 @@
 """Storing the standard marts and naming them for reporting tools."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.entities import CUSTOMER, ENTITIES, PRODUCT, Entity
 from tillhouse.marts import customers, growth, products, retention, rfm, sales, totals
 from tillhouse.operators.frames import literal_frame, materialize
 from tillhouse.operators.periods import last_days
 from tillhouse.session import in_parallel
-from tillhouse.warehouse.catalog import parquet_relation, publish_views
-from tillhouse.warehouse.folders import NumberedFolders
-from tillhouse.warehouse.gold import StarSchema
+from tillhouse.sources.landing import Landing
+from tillhouse.warehouse.gold import CALENDAR_END, StarSchema
+from tillhouse.warehouse.snapshots import Editions
+from tillhouse.warehouse.store import Warehouse
 
 MART_DATABASE = "mart"
 
-# The function that builds a table, and the names of the tables it takes.
+# The function that builds a table, and the names of the tables and settings it takes.
 Recipe = tuple[Callable[..., DataFrame], list[str]]
 
 # Built once and not published. Each spares several marts their own pass over the orders.
@@ -28,7 +33,7 @@ _SHARED: dict[str, Recipe] = {
 _ALL_THREE = ["orders", "customers", "products"]
 
 MARTS: dict[str, Recipe] = {
-    "rfm_segmentation": (rfm.rfm_segmentation, ["orders"]),
+    "rfm_segmentation": (rfm.rfm_segmentation, ["orders", "rfm_date"]),
     "rfm_revenue_concentration": (rfm.rfm_revenue_concentration, ["rfm_segmentation"]),
     "product_value_performance": (products.product_value_performance, ["recent", "products"]),
     "product_revenue_contribution": (products.product_revenue_contribution, ["product_totals"]),
@@ -61,47 +66,71 @@ MARTS: dict[str, Recipe] = {
 _UNUSED_COLUMNS = ("transaction_id", "store_type", "email")
 
 
-def store_marts(star: StarSchema, location: str) -> None:
-    """Write every mart from one state of the star schema, as a new edition under ``location``.
+def store_marts(star: StarSchema, marts: Editions, rfm_date: date = CALENDAR_END, **origin) -> None:
+    """Write every mart from one state of the star schema, as a new edition.
 
     The edition appears whole or not at all, so a failed run leaves the earlier one in force.
     """
-    spark = star.orders.sparkSession
+    spark, recipes = star.orders.sparkSession, _SHARED | MARTS
     # Resolved once here, the star is plain Parquet to the many marts that read it.
     narrowed = [table.drop(*_UNUSED_COLUMNS) for table in vars(star).values()]
-    tables = dict(zip(vars(star), in_parallel(spark, materialize, narrowed)))
-    editions, recipes = NumberedFolders(spark, location), _SHARED | MARTS
-    with editions.writing(editions.count()) as (staged, _):
+    known = dict(zip(vars(star), in_parallel(spark, materialize, narrowed)), rfm_date=rfm_date)
+    with marts.writing(**origin) as store:
 
-        def store(name: str) -> DataFrame:
-            build, inputs = recipes[name]
-            path = f"{staged}/{name}" if name in MARTS else None
-            return materialize(build(*(tables[table] for table in inputs)), path)
+        def build(name: str) -> DataFrame:
+            recipe, inputs = recipes[name]
+            rows = recipe(*(known[each] for each in inputs))
+            return store(name, rows) if name in MARTS else materialize(rows)
 
-        while missing := [name for name in recipes if name not in tables]:
+        while missing := [name for name in recipes if name not in known]:
             ready = [name for name in missing if not set(recipes[name][1]) & set(missing)]
-            tables.update(zip(ready, in_parallel(spark, store, ready)))
-
-
-def name_marts(spark: SparkSession, location: str, database: str = MART_DATABASE) -> None:
-    """Point one view per mart at the newest edition, for SQL readers."""
-    editions = NumberedFolders(spark, location)
-    folder = editions.path(editions.newest())
-    views = {name: "SELECT * FROM " + parquet_relation(f"{folder}/{name}") for name in MARTS}
-    publish_views(spark, database, f"{editions.root}/catalog", views)
+            known.update(zip(ready, in_parallel(spark, build, ready)))
 
 
 def publish_marts(star: StarSchema, location: str, database: str = MART_DATABASE) -> DataFrame:
     """Store and name every mart, and return the row counts that SQL readers now find."""
     spark = star.orders.sparkSession
-    store_marts(star, location)
-    name_marts(spark, location, database)
+    marts = Editions(spark, location)
+    store_marts(star, marts)
+    marts.publish(database)
     counts = in_parallel(spark, lambda name: spark.table(f"{database}.{name}").count(), MARTS)
     fields = {"mart_name": "string", "row_count": "bigint"}
     return literal_frame(spark, list(zip(MARTS, counts)), fields)
 
 
-def obsolete_editions(spark: SparkSession, location: str, keep: int = 2) -> list[str]:
-    """The mart folders of all but the newest ``keep`` editions."""
-    editions = NumberedFolders(spark, location)
-    return editions.parts_before(editions.count() - keep)
+def update_marts(warehouse: Warehouse, database: str = MART_DATABASE) -> None:
+    """Make the published marts show the warehouse as it is now.
+
+    An edition records the merges and settings it was made from, and is kept while they stand.
+    """
+    marts, settings = Editions(warehouse.spark, warehouse.marts_location), warehouse.settings()
+    origin = {"silver": warehouse.state(), "settings": asdict(settings)}
+    if marts.origin() != origin:
+        star = warehouse.star(origin["silver"])
+        store_marts(star, marts, date.fromisoformat(settings.rfm_date), **origin)
+    marts.publish(database)
+
+
+def refresh_through_marts(
+    warehouse: Warehouse,
+    landing: Landing,
+    run_time: datetime | None = None,
+    entities: Sequence[Entity] = ENTITIES,
+) -> DataFrame:
+    """Carry newly landed files through bronze, silver and gold into every mart."""
+    report = warehouse.refresh(landing, run_time, entities)
+    update_marts(warehouse)
+    return report
+
+
+def mart_controls(spark: SparkSession, database: str = MART_DATABASE) -> DataFrame:
+    """Each published mart's rows, and the sum of the absolute values of its figures, as of now."""
+
+    def measure(name: str) -> tuple:
+        mart = spark.table(f"{database}.{name}").drop(CUSTOMER.key, PRODUCT.key)
+        figures = [column for column, kind in mart.dtypes if kind in ("bigint", "double")]
+        sums = (F.zeroifnull(F.sum(F.abs(mart[column].cast("double")))) for column in figures)
+        return (name, *mart.agg(F.count("*"), sum(sums, F.lit(0.0))).first())
+
+    fields = {"mart_name": "string", "row_count": "bigint", "control_total": "double"}
+    return literal_frame(spark, in_parallel(spark, measure, MARTS), fields)

@@ -13,8 +13,9 @@ def join_as_of(
     fact_date: str,
     valid_from: str,
     bucket_days: int = 128,
+    how: str = "inner",
 ) -> DataFrame:
-    """Attach the latest version dated on or before each fact; drop facts that have none.
+    """Attach the latest version dated on or before each dated fact, by an inner or left join.
 
     ``versions`` has at most one row per key and day. Each is listed under every stretch of
     ``bucket_days`` it was valid in. The join is then an equi-join on key and stretch, which
@@ -41,5 +42,5 @@ def join_as_of(
     )
     same_stretch = (F.col(key) == F.col("_key")) & (bucket(day) == F.col("_bucket"))
     # Spark would size ``listed`` as it was before the explode, and might broadcast it.
-    joined = dated.join(listed.hint("merge"), same_stretch & day.between(first, last))
+    joined = dated.join(listed.hint("merge"), same_stretch & day.between(first, last), how)
     return joined.drop("_key", "_bucket", "_day", "_from", "_to")

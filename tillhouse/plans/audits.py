@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import history, quality, reconciliation
+from tillhouse.audits import columns, history, quality, reconciliation
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.dataset import Dataset
@@ -26,11 +26,13 @@ def customer_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 def excluded_bronze_rows(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Write the bronze rows that never reach silver to a quarantine table, and return it."""
+    """Write the bronze rows that never reach silver to ``quarantine.excluded_rows``."""
     data = Dataset(spark, data_dir)
     excluded = (quality.excluded_rows(data.bronze(entity), entity) for entity in (CUSTOMER, ORDER))
-    quarantine = SnapshotTable(spark, location or scratch_path(spark, "quarantine"))
-    return quarantine.replace(union_all(excluded))
+    quarantine = SnapshotTable(spark, location or scratch_path(spark, "quarantine"), "excluded_rows")
+    quarantine.replace(union_all(excluded))
+    quarantine.publish("quarantine")
+    return quarantine.read()
 
 
 def merge_stats_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +81,12 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state that each customer has had, and from when to when."""
-    attributes = [name for name in CUSTOMER.fields if name != CUSTOMER.key]
-    return history.version_history(Dataset(spark, data_dir).bronze(CUSTOMER), CUSTOMER, attributes)
+    return history.version_history(Dataset(spark, data_dir).bronze(CUSTOMER), CUSTOMER)
 
 
 def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name, category, price and status that each product has had; stock is left out."""
-    attributes = ["name", "category", "brand", "price", "is_active"]
-    return history.version_history(Dataset(spark, data_dir).bronze(PRODUCT), PRODUCT, attributes)
+    return history.version_history(Dataset(spark, data_dir).bronze(PRODUCT), PRODUCT)
 
 
 def fact_orders_as_of(
@@ -96,3 +96,9 @@ def fact_orders_as_of(
     data = Dataset(spark, data_dir)
     states = (history.state_as_of(data.bronze(e), e, moment) for e in (ORDER, CUSTOMER, PRODUCT))
     return history.orders_with_attributes(*states)
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bronze column's nulls, range and vocabulary, month by month."""
+    data = Dataset(spark, data_dir)
+    return union_all(columns.column_profile(data.bronze(entity), entity) for entity in ENTITIES)

@@ -29,9 +29,10 @@ class Dataset:
         """The entity's whole history."""
         return read_bronze(self.spark, self.data_dir, entity)
 
-    def stream(self, entity: Entity) -> DataFrame:
-        """The entity's history as an append-only stream."""
-        return stream_bronze(self.spark, bronze_path(self.data_dir, entity), entity)
+    def stream(self, entity: Entity, batch_bytes: int) -> DataFrame:
+        """The entity's history as an append-only stream, in whole files of that total size."""
+        path = bronze_path(self.data_dir, entity)
+        return stream_bronze(self.spark, path, entity, maxBytesPerTrigger=str(batch_bytes))
 
     def landing(self) -> LandingTables:
         """The files that wait to be loaded."""

@@ -1,11 +1,16 @@
-"""Jobs that show what silver and gold make of the bronze history, without storing anything."""
+"""Jobs that show what silver and gold make of the bronze history, and two variants of gold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.audits.history import version_history
 from tillhouse.entities import CUSTOMER, ORDER, PRODUCT
 from tillhouse.plans.dataset import Dataset
+from tillhouse.session import scratch_path
 from tillhouse.warehouse.gold import calendar_of
+from tillhouse.warehouse.labels import MAPPING_NAME, store_conformed
 from tillhouse.warehouse.silver import clean
+from tillhouse.warehouse.snapshots import Editions
+from tillhouse.warehouse.versioned import store_versioned
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +46,23 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar that the fact table needs: every day of each year that has an order."""
     return calendar_of(Dataset(spark, data_dir).orders())
+
+
+def conform_labels(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the star schema as ``conformed``, with one spelling per label; return the mapping."""
+    editions = Editions(spark, f"{location or scratch_path(spark, 'warehouse')}/conformed")
+    store_conformed(Dataset(spark, data_dir).star(), editions)
+    editions.publish("conformed")
+    return spark.table(f"conformed.{MAPPING_NAME}")
+
+
+def versioned_star_schema(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Publish a star schema with history as ``versioned``, and return its fact table."""
+    data = Dataset(spark, data_dir)
+    editions = Editions(spark, f"{location or scratch_path(spark, 'warehouse')}/versioned")
+    histories = {each: version_history(data.bronze(each), each) for each in (CUSTOMER, PRODUCT)}
+    store_versioned(data.orders(), histories, editions)
+    editions.publish("versioned")
+    return spark.table(f"versioned.{ORDER.gold_name}")

@@ -1,6 +1,7 @@
 """Jobs that bring a live table up to date with the bronze streams and return it.
 
-Run again with the same ``location``, each reads only the files added to bronze since.
+Run again with the same ``location``, each reads only the files added to bronze since. A backlog is
+taken in batches of at most ``batch_bytes`` per feed, or of one file if that is larger.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,48 +11,53 @@ from tillhouse.plans.dataset import Dataset
 from tillhouse.session import scratch_path
 from tillhouse.streaming import country_category, orders, stock
 
+BATCH_BYTES = 256 * 2**30
+
 
 def stream_silver_orders(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The current orders, whatever order their rows arrive in."""
     table = orders.SilverOrders(spark, location or scratch_path(spark, "live"))
-    return table.catch_up(Dataset(spark, data_dir).stream(ORDER))
+    return table.catch_up(Dataset(spark, data_dir).stream(ORDER, batch_bytes))
 
 
 def stream_daily_channel_sales(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Daily sales per channel, kept right through resends, corrections and late orders."""
     table = orders.DailyChannelSales(spark, location or scratch_path(spark, "live"))
-    return table.catch_up(Dataset(spark, data_dir).stream(ORDER))
+    return table.catch_up(Dataset(spark, data_dir).stream(ORDER, batch_bytes))
 
 
 def stream_customer_value(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each customer's first and last purchase, order count and spend."""
     table = orders.CustomerValue(spark, location or scratch_path(spark, "live"))
-    return table.catch_up(Dataset(spark, data_dir).stream(ORDER))
+    return table.catch_up(Dataset(spark, data_dir).stream(ORDER, batch_bytes))
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Invalid, incomplete and late order rows per load day."""
     table = orders.QualityMonitor(spark, location or scratch_path(spark, "live"))
-    return table.catch_up(Dataset(spark, data_dir).stream(ORDER))
+    return table.catch_up(Dataset(spark, data_dir).stream(ORDER, batch_bytes))
 
 
 def stream_country_category_sales(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Revenue by country and category, even if orders come before their customer or product."""
     table = country_category.CountryCategorySales(spark, location or scratch_path(spark, "live"))
-    return table.catch_up(*map(Dataset(spark, data_dir).stream, (ORDER, CUSTOMER, PRODUCT)))
+    data = Dataset(spark, data_dir)
+    return table.catch_up(*(data.stream(each, batch_bytes) for each in (ORDER, CUSTOMER, PRODUCT)))
 
 
-def stream_stock_outs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_stock_outs(
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """When each active product ran out of stock and when that ended."""
     table = stock.StockOuts(spark, location or scratch_path(spark, "live"))
-    return table.catch_up(Dataset(spark, data_dir).stream(PRODUCT))
+    return table.catch_up(Dataset(spark, data_dir).stream(PRODUCT, batch_bytes))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import PRODUCT
 from tillhouse.marts import baskets, growth, inventory, products
 from tillhouse.plans.dataset import Dataset
+from tillhouse.streaming.stock import stock_out_episodes, stock_updates
 
 
 def product_value_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,16 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of who buys what."""
     return baskets.product_affinity_rank(Dataset(spark, data_dir).orders())
+
+
+def stock_out_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each stock-out cost, judged by the 30 days before it."""
+    data = Dataset(spark, data_dir)
+    episodes = stock_out_episodes(stock_updates(data.bronze(PRODUCT)).distinct())
+    return inventory.stock_out_lost_sales(episodes, data.orders())
+
+
+def revenue_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's yearly change is price, volume, new and lost products."""
+    data = Dataset(spark, data_dir)
+    return growth.revenue_price_volume_bridge(data.orders(), data.products())

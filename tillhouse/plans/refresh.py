@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.audits.controls import control_totals, star_integrity
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
@@ -86,3 +87,19 @@ def publish_marts(spark: SparkSession, data_dir: str, location: str | None = Non
     """Store the standard marts, name them in the ``mart`` database and count their rows."""
     star = Dataset(spark, data_dir).star()
     return publishing.publish_marts(star, location or scratch_path(spark, "marts"))
+
+
+def landing_to_marts_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    calendar_end: str = "2024-12-31",
+    rfm_date: str = "2024-01-31",
+) -> DataFrame:
+    """Carry landed files into every mart, and return the marts' control totals before and after."""
+    warehouse = _from_history(spark, data_dir, location)
+    warehouse.configure(calendar_end=calendar_end, rfm_date=rfm_date)
+    publishing.update_marts(warehouse)
+    before = publishing.mart_controls(spark).select(F.lit("before").alias("stage"), "*")
+    publishing.refresh_through_marts(warehouse, LandingTables(spark, data_dir), LANDING_RUN)
+    return before.union(publishing.mart_controls(spark).select(F.lit("after"), "*"))

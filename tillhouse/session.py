@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ _TUNING_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
+_SCRATCH_PROPERTY = "tillhouse.scratch"
 
 
 def build_session(
@@ -45,6 +47,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     Only a local session may go without that setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    if folder := context.getLocalProperty(_SCRATCH_PROPERTY):
+        return f"{folder}/{label}-{uuid.uuid4().hex}"
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
@@ -54,6 +58,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_under(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Put this thread's scratch folders, and those of its parallel actions, under ``folder``."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
 def in_parallel(
     spark: SparkSession,
     action: Callable[[Item], Result],

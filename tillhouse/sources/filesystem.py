@@ -1,22 +1,38 @@
 """The few file system calls that DataFrame readers and writers do not cover."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from functools import cached_property
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How the Parquet library says that the bytes, and not the storage, are at fault.
+_BAD_FOOTER = re.compile("is not a Parquet file|corrupted file|can not read class|encrypted footer")
+
+
+def literal_pattern(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the cluster's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._java, self._settings = context._gateway, context._jsc.hadoopConfiguration()
+        self._hadoop = context._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme and host."""
         return self._fs.makeQualified(self._path(path)).toString()
 
     def without_host(self, path: str) -> str:
-        return self._path(path).toUri().getPath()
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -30,6 +46,42 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def walk(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The relative name and size of every file below a folder, hidden and empty ones too."""
+        for status in self._fs.listStatus(self._path(folder)) if self.exists(folder) else []:
+            name = status.getPath().getName()
+            if status.isDirectory():
+                yield from ((f"{name}/{below}", size) for below, size in self.walk(f"{folder}/{name}"))
+            else:
+                yield name, status.getLen()
+
+    def parquet_schema(self, path: str) -> str | None:
+        """The columns and types in a file's footer, or None if it has no valid one."""
+        try:
+            reader = self._open_parquet(self._parquet_file(self._path(path), self._settings))
+        except Py4JJavaError as error:
+            if _BAD_FOOTER.search(error.java_exception.toString()):
+                return None
+            raise
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    @cached_property
+    def _parquet_file(self):
+        return self._java.jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath
+
+    @cached_property
+    def _open_parquet(self):
+        return self._java.jvm.org.apache.parquet.hadoop.ParquetFileReader.open
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new one, which may lie on another file system."""
+        source, target = self._path(source), self._path(target)
+        target_system, move = target.getFileSystem(self._settings), False
+        self._hadoop.FileUtil.copy(self._fs, source, target_system, target, move, self._settings)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -45,6 +97,15 @@ class FileSystem:
         finally:
             stream.close()
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a small file new content in one step, so that no reader finds half of it."""
+        draft, kind = f"{path}.{uuid.uuid4().hex}", self._hadoop.Options.Rename
+        self.create_text(draft, text)
+        options = self._java.new_array(kind, 1)
+        options[0] = kind.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        context.rename(self._path(draft), self._path(path), options)
+
     def rename(self, source: str, target: str) -> None:
         """Move a folder in one step; fail if that is not possible."""
         if not self._fs.rename(self._path(source), self._path(target)):

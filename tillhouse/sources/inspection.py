@@ -1,10 +1,12 @@
 """Looking at landed files in place. Nothing here loads a file or marks it as loaded."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.frames import literal_frame, spread
+from tillhouse.operators.frames import literal_frame, spread, union_all
 from tillhouse.sources.landing import has_prefix, is_loadable
 from tillhouse.sources.records import (
     csv_records,
@@ -31,16 +33,29 @@ def inventory(landed: DataFrame, loaded_files: DataFrame, entity: Entity) -> Dat
     size = F.sum(F.length("content")) if entity.file_format == "json" else F.count("*")
     files = landed.groupBy("file_name").agg(F.zeroifnull(size).alias("file_size"))
     loaded = loaded_files.withColumn("loaded", F.lit(True))
-    status = (
-        F.when(~is_loadable(entity), "ignored")
-        .when(F.col("loaded"), "loaded")
-        .otherwise("pending")
-    )
     return files.join(loaded, "file_name", "left").select(
-        F.lit(entity.name).alias("entity"), "file_name", "file_size", status.alias("status")
+        F.lit(entity.name).alias("entity"), "file_name", "file_size", _status(is_loadable(entity))
     )
 
 
+def folder_inventory(files: DataFrame, loaded_files: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Like :func:`inventory`, for the listing of a whole landing folder, with sizes in ``bytes``.
+
+    ``entity`` is null for a file outside the feeds' prefixes.
+    """
+    entity = F.coalesce(*(F.when(has_prefix(each), each.name) for each in loaded_files))
+    loadable = F.array_max(F.array(*map(is_loadable, loaded_files)))
+    loaded = union_all(names.where(is_loadable(each)) for each, names in loaded_files.items())
+    return files.join(loaded.withColumn("loaded", F.lit(True)), "file_name", "left").select(
+        entity.alias("entity"), "file_name", "bytes", _status(loadable)
+    )
+
+
+def _status(loadable: Column) -> Column:
+    status = F.when(~loadable, "ignored").when(F.col("loaded"), "loaded").otherwise("pending")
+    return status.alias("status")
+
+
 def preview(landed: DataFrame, entity: Entity, count: int = 10) -> DataFrame:
     """Any ``count`` records under the entity's prefix as JSON text, untyped and unchecked."""
     landed = landed.where(has_prefix(entity))

@@ -4,20 +4,28 @@ It can be a folder tree of real files or a set of tables that hold those files'
 give records in the shapes that :mod:`tillhouse.sources.records` decodes.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.entities import ORDER, Entity, ddl
-from tillhouse.operators.frames import empty_frame, read_parquet
+from tillhouse.entities import ORDER, Entity
+from tillhouse.operators.frames import (
+    empty_frame,
+    literal_frame,
+    materialize_counted,
+    read_parquet,
+    union_all,
+)
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_pieces
-from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import ANY_FILE_AGE
-from tillhouse.streaming.feed import consume
+from tillhouse.session import in_parallel, scratch_path
+from tillhouse.sources.filesystem import FileSystem, literal_pattern
 
 # The web shop sends three of an order's typed fields as text.
 LANDED_ORDER_FIELDS = ORDER.fields | dict.fromkeys(
@@ -40,14 +48,23 @@ def is_loadable(entity: Entity) -> Column:
     return has_prefix(entity) & F.col("file_name").endswith(entity.extension)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Whole files for one load: their names, their records by layout, and those not readable."""
+
+    files: DataFrame
+    records: Sequence[DataFrame]
+    unreadable: Sequence[str] = ()
+
+
 class Landing(Protocol):
     """What the warehouse and the inspections need from a landing zone."""
 
     def read(self, entity: Entity) -> DataFrame:
-        """Everything landed for the entity, loadable or not."""
+        """The entity's landed records, loaded or not."""
 
-    def deliver(self, entity: Entity, checkpoint: str, load: Callable[[DataFrame], None]) -> None:
-        """Call ``load`` with whole files, at least all those it has not accepted before."""
+    def deliveries(self, entity: Entity, taken: DataFrame) -> Iterator[Delivery]:
+        """The entity's loadable files whose ``file_name`` is not among those taken."""
 
 
 class LandingTables:
@@ -61,84 +78,115 @@ class LandingTables:
         path = f"{self.data_dir}/landing_{entity.name}.parquet"
         return read_parquet(self.spark, path, LANDED_FIELDS[entity.file_format])
 
-    def deliver(self, entity: Entity, checkpoint: str, load: Callable[[DataFrame], None]) -> None:
-        load(self.read(entity))
+    def deliveries(self, entity: Entity, taken: DataFrame) -> Iterator[Delivery]:
+        landed = self.read(entity).where(is_loadable(entity))
+        names = landed.select("file_name").distinct()
+        pending, count = materialize_counted(names.join(taken, "file_name", "left_anti"))
+        if count:
+            yield Delivery(pending, [lookup(landed, pending, "file_name", "left_semi")])
 
 
 class LandingFolder:
     """Landed files under ``Customer/``, ``Product/`` and ``Order/`` on any Hadoop file system.
 
-    CSV and Parquet files may be of any size; a JSON file is one array and has to fit in a task's
-    memory. A file must get its final name only when it is complete, and one without any bytes
-    is passed over. Order files may use any column types, but all the same ones. One that is not
-    Parquet at all stops the order load until it is moved away, so that a storage fault can never
-    pass for a bad file.
+    Files are chosen by name alone, so one must get its final name only when it is complete. CSV and
+    Parquet files may be of any size; a JSON file is one array and has to fit in a task's memory.
+    Every order file may have its own columns and types. One without a readable Parquet footer is a
+    bad file, whereas a storage fault stops the load. A backlog is taken ``files_per_load`` at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_load: int = 20_000):
         self.spark = spark
+        self.files_per_load = files_per_load
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
 
-    def files(self) -> DataFrame:
+    def files(self, prefix: str = "") -> DataFrame:
         """The ``file_name`` and ``bytes`` of every landed file, without opening any."""
-        listed = self.spark.read.format("binaryFile").load(self.root, recursiveFileLookup=True)
-        return listed.select(self._file_name(), F.col("length").alias("bytes"))
+        return self.spark.createDataFrame(list(self._list(prefix)), "file_name string, bytes bigint")
 
     def read(self, entity: Entity) -> DataFrame:
-        if not self._files.exists(self._folder(entity)):
-            return empty_frame(self.spark, LANDED_FIELDS[entity.file_format])
-        # Half-written and stray files are among those inspected, and need not be Parquet at all.
-        reader = self.spark.read.option("ignoreCorruptFiles", True)
-        return self._number(self._scan(reader, entity), entity)
-
-    def deliver(self, entity: Entity, checkpoint: str, load: Callable[[DataFrame], None]) -> None:
-        if not self._files.exists(self._folder(entity)):
-            return
-        reader = self.spark.readStream.options(**ANY_FILE_AGE)
-        scanned = self._scan(reader.option("pathGlobFilter", f"*{entity.extension}"), entity)
-        consume(scanned, checkpoint, lambda batch, _: load(self._number(batch, entity)))
-
-    def _folder(self, entity: Entity) -> str:
-        return f"{self.root}/{entity.prefix}"
-
-    def _file_name(self) -> Column:
-        """A scanned file's path below the root. Spark reports it as an encoded URI."""
+        files = [file for file in self._list(entity.prefix) if file[0].endswith(entity.extension)]
+        fields, layouts = LANDED_FIELDS[entity.file_format], self._open(entity, files).records
+        # Where the files disagree on a column's type, it is shown as text.
+        mixed = [name for name in fields if len({dict(each.dtypes)[name] for each in layouts}) > 1]
+        as_text = {name: F.col(name).cast("string") for name in mixed}
+        alike = [each.withColumns(as_text) for each in layouts]
+        return union_all(alike or [empty_frame(self.spark, fields)])
+
+    def deliveries(self, entity: Entity, taken: DataFrame) -> Iterator[Delivery]:
+        loadable = self.files(entity.prefix).where(is_loadable(entity))
+        pending = loadable.join(taken, "file_name", "left_anti").orderBy("file_name")
+        files = pending.toLocalIterator()
+        while some := list(islice(files, self.files_per_load)):
+            yield self._open(entity, some)
+
+    def _list(self, prefix: str) -> Iterator[tuple[str, int]]:
+        return ((prefix + name, size) for name, size in self._files.walk(f"{self.root}/{prefix}"))
+
+    def _open(self, entity: Entity, files: Sequence[tuple[str, int]]) -> Delivery:
+        """Spark's readers pass over files without bytes, so those are accounted for here."""
+        empty, filled = [n for n, size in files if not size], [n for n, size in files if size]
+        layouts, records, unreadable = defaultdict(list), [], []
+        if entity.file_format == "parquet":
+            paths = [f"{self.root}/{name}" for name in filled]
+            for name, schema in zip(filled, in_parallel(self.spark, self._files.parquet_schema, paths)):
+                layouts[schema].append(name)
+            unreadable = empty + layouts.pop(None, [])
+        elif filled:
+            layouts["text"] = filled
+        if entity.file_format == "json" and empty:
+            contents = [(name, b"") for name in empty]
+            records.append(literal_frame(self.spark, contents, LANDED_FIELDS["json"]))
+        for names in layouts.values():
+            try:
+                records += [self._scan(entity, *source) for source in self._visible(names)]
+            except AnalysisException as error:
+                if not (error.getCondition() or "").startswith(("PARQUET_TYPE", "COLUMN_ALREADY")):
+                    raise
+                unreadable += names
+        names = self.spark.createDataFrame([(name,) for name, _ in files], "file_name string")
+        return Delivery(names.coalesce(1), records, unreadable)
+
+    def _visible(self, names: Sequence[str]) -> Iterator[tuple[list[str], Column]]:
+        """Paths that Spark will read, with the landed name of each row's file.
+
+        It refuses files whose name starts with ``_`` or ``.``, so copies of those are read.
+        """
+        hidden = {name for name in names if name.rpartition("/")[2].startswith(("_", "."))}
+        if plain := [f"{self.root}/{name}" for name in names if name not in hidden]:
+            yield plain, self._name_below(self.root)
+        if hidden:
+            folder, copies = scratch_path(self.spark, "landed"), []
+            for name in hidden:
+                copies.append(f"{folder}/{'/copy-'.join(name.rsplit('/', 1))}")
+                self._files.copy(f"{self.root}/{name}", copies[-1])
+            yield copies, F.regexp_replace(self._name_below(folder), r"/copy-([^/]*)\z", "/$1")
+
+    def _name_below(self, root: str) -> Column:
+        """A scanned file's path below a folder. Spark reports it as an encoded URI."""
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         without_host = F.regexp_replace(path, r"\A[^:/]+:(//[^/]*)?", "")
-        root_length = len(self._files.without_host(self.root).rstrip("/"))
-        return F.substr(without_host, F.lit(root_length + 2)).alias("file_name")
+        root_length = len(FileSystem(self.spark, root).without_host(root).rstrip("/"))
+        return F.substr(without_host, F.lit(root_length + 2))
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader, entity: Entity) -> DataFrame:
-        reader, folder = reader.option("recursiveFileLookup", True), self._folder(entity)
+    def _scan(self, entity: Entity, paths: Sequence[str], name: Column) -> DataFrame:
+        paths, name = [literal_pattern(path) for path in paths], name.alias("file_name")
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if entity.file_format == "csv":
+            # Text has no row index, so lines are counted split by split. No file is sorted.
             split_start = F.col("_metadata.file_block_start").alias("split_start")
             line = F.make_valid_utf8("value").alias("line_text")
-            return reader.text(folder).select(self._file_name(), split_start, line)
+            lines = reader.text(paths).select(name, split_start, line)
+            lines = number_pieces(lines, "split_start", ["file_name"])
+            return lines.select("file_name", F.col("position").alias("line_number"), "line_text")
         if entity.file_format == "json":
             content = F.col("value").cast("binary").alias("content")
-            return reader.text(folder, wholetext=True).select(self._file_name(), content)
+            return reader.text(paths, wholetext=True).select(name, content)
+        records = reader.parquet(*paths)
+        fields = [
+            records[field] if field in records.columns else F.lit(None).cast(kind).alias(field)
+            for field, kind in LANDED_ORDER_FIELDS.items()
+        ]
         number = (F.col("_metadata.row_index") + 1).alias("record_number")
-        records = reader.schema(ddl(self._landed_types(entity))).parquet(folder)
-        return records.select(self._file_name(), number, *entity.fields)
-
-    def _landed_types(self, entity: Entity) -> dict[str, str]:
-        """The types that the Parquet files give the entity's fields. A missing field is null."""
-        reader = self.spark.read.options(
-            pathGlobFilter=f"*{entity.extension}", recursiveFileLookup=True
-        )
-        try:
-            found = dict(reader.parquet(self._folder(entity)).dtypes)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            found = {}
-        return {name: found.get(name, LANDED_ORDER_FIELDS[name]) for name in entity.fields}
-
-    @staticmethod
-    def _number(scanned: DataFrame, entity: Entity) -> DataFrame:
-        """Text has no row index, so lines are counted split by split. No file is sorted."""
-        if entity.file_format != "csv":
-            return scanned
-        lines = number_pieces(scanned, "split_start", ["file_name"])
-        return lines.select("file_name", F.col("position").alias("line_number"), "line_text")
+        return records.select(name, number, *fields)

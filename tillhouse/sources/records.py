@@ -19,6 +19,12 @@ CSV_NULLS = ("NULL", "null", "")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# All up to the next number that is longer than Spark's parser allows, and then that number.
+_OVERLONG_NUMBER = (
+    rf'\G((?:{_JSON_STRING}|[^"0-9-]++|[0-9-][0-9eE.+-]{{0,900}}+(?![0-9eE.+-]))*+)'
+    rf"({_JSON_NUMBER})(?=\s*[,\]}}])"
+)
 
 
 def split_line(line: Column | str = "line_text") -> Column:
@@ -41,6 +47,12 @@ def _json_array(text: Column) -> Column:
     return F.from_json(text, "array<string>", _STRICT_JSON)
 
 
+def _quote_overlong_numbers(text: Column) -> Column:
+    """As a string, such a number costs at most its own record and not the whole file."""
+    quoted = F.regexp_replace(text, _OVERLONG_NUMBER, '$1"$2"')
+    return F.when(text.rlike("[0-9]{256}"), quoted).otherwise(text)
+
+
 def json_records(files: DataFrame) -> DataFrame:
     """One row per element of each file's outer array; a lone object is one element.
 
@@ -63,6 +75,7 @@ def json_records(files: DataFrame) -> DataFrame:
     shapes = _json_array(F.regexp_replace("array", _JSON_STRING, '""'))
     elements = (
         files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
+        .withColumn("text", _quote_overlong_numbers(text))
         .withColumn("framed", framed)
         .withColumn("array", array)
         .select(
@@ -108,8 +121,12 @@ def _csv_fields(lines: DataFrame, entity: Entity) -> DataFrame:
 def _json_fields(files: DataFrame, entity: Entity) -> DataFrame:
     as_text = ddl(dict.fromkeys(entity.fields, "string"))
     defect = F.when(~F.col("well_formed"), "bad_file").when(~F.col("is_object"), "not_object")
+    # The parser would respell a number in a text field: 1.10 as 1.1. Quoted, it stays as written.
+    text_fields = "|".join(name for name, kind in entity.fields.items() if kind == "string")
+    fraction = rf'("(?:{text_fields})"\s*:\s*)(?=-?[0-9]+[.eE])({_JSON_NUMBER})'
+    content = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), fraction, '$1"$2"')
     return (
-        json_records(spread(files, "file_name"))
+        json_records(spread(files, "file_name").withColumn("content", content))
         .where(F.col("record_number").isNotNull() | ~F.col("well_formed"))
         .withColumns(
             {

@@ -1,14 +1,15 @@
 """Live revenue by country and category, from all three feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMER, ORDER, PRODUCT
-from tillhouse.functions.money import to_amount, to_cents
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import materialize, materialize_counted, union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.upsert import upsert
-from tillhouse.session import in_parallel
+from tillhouse.operators.upsert import unmatched_rows
+from tillhouse.session import in_parallel, scratch_path
 from tillhouse.streaming.live import CurrentRows, LiveTable, OrderTotals
 
 
@@ -27,7 +28,7 @@ class CountryCategorySales(LiveTable):
         self.orders = CurrentRows(spark, f"{location}/orders", ORDER, order_columns)
         self.customers = CurrentRows(spark, f"{location}/customers", CUSTOMER, ["country"])
         self.products = CurrentRows(spark, f"{location}/products", PRODUCT, ["category"])
-        self.totals = OrderTotals(spark, f"{location}/totals", groups, ["cents"])
+        self.totals = OrderTotals(spark, f"{location}/totals", groups)
         self._feeds = (self.orders, self.customers, self.products)
 
     def prepare(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -40,46 +41,44 @@ class CountryCategorySales(LiveTable):
         return stacked.unionByName(products, allowMissingColumns=True)
 
     def update(self, rows: DataFrame, batch: int) -> None:
+        # Stored by feed, the batch is read from its sources once and not once per table.
+        path = scratch_path(self.spark, "batch")
+        rows.write.parquet(path, partitionBy="feed")
+        rows = self.spark.read.schema(rows.schema).parquet(path)
+
         def absorb(table: CurrentRows) -> None:
             own_rows = rows.where(F.col("feed") == table.entity.name)
             table.absorb(own_rows.select(*table.fields), batch)
 
         in_parallel(self.spark, absorb, self._feeds)
-        before = self._affected_orders(batch)
-        after = upsert(before, self.orders.changes(batch), self.orders.keys)
-        self.totals.adjust(self._labelled(after, batch), self._labelled(before, batch - 1), batch)
+        moved = self._moved_orders(batch)
+        after = self._labelled(union_all([self.orders.changes(batch), *moved]), batch)
+        before = self._labelled(union_all([self.orders.replaced(batch), *moved]), batch - 1)
+        self.totals.adjust(after, before, batch)
 
     def read(self) -> DataFrame:
-        return self.totals.occupied().withColumn("revenue", to_amount("cents")).drop("cents")
-
-    def _affected_orders(self, batch: int) -> DataFrame:
-        """The earlier orders that the batch changed, or whose customer or product it changed."""
-        if not self.orders.version(batch - 1).rows:
-            return self.orders.read(batch - 1)
-        changed_keys = {
-            ORDER.key: self.orders.changes(batch),
-            CUSTOMER.key: self._relabelled(self.customers, "country", batch),
-            PRODUCT.key: self._relabelled(self.products, "category", batch),
-        }
-
-        def affected(orders: DataFrame) -> DataFrame:
-            for key, changed in changed_keys.items():
-                marks = changed.select(key, F.lit(True).alias(f"new_{key}"))
-                orders = lookup(orders, marks, key, "left")
-            is_marked = F.coalesce(*(f"new_{key}" for key in changed_keys))
-            return orders.where(is_marked).select(*self.orders.fields)
+        return self.totals.occupied()
 
-        return materialize(self.orders.read(batch - 1, affected))
+    def _moved_orders(self, batch: int) -> list[DataFrame]:
+        """The unchanged orders whose customer, or else whose product, has a new label.
 
-    @staticmethod
-    def _relabelled(table: CurrentRows, attribute: str, batch: int) -> DataFrame:
-        """Keys that are new or have a new attribute. Most updates, such as stock, have neither."""
-        label = [*table.keys, attribute]
-        after, before = table.changes(batch), table.replaced(batch)
-        return materialize(after.select(label).subtract(before.select(label)))
+        The stored orders are searched only for a dimension in which some label changed.
+        """
+        if not self.orders.version(batch - 1).rows:
+            return []
+        found = [self.orders.changes(batch)]
+        for table, attribute in ((self.customers, "country"), (self.products, "category")):
+            # Most updates, such as those of stock, leave the label as it was.
+            key, versions = table.entity.key, (table.changes(batch), table.replaced(batch))
+            after, before = (rows.select(key, attribute) for rows in versions)
+            relabelled, count = materialize_counted(after.subtract(before).select(key))
+            if count:
+                narrow = partial(lookup, dimension=relabelled, key=key, how="left_semi")
+                orders = self.orders.read(batch - 1, narrow)
+                found.append(materialize(unmatched_rows(orders, union_all(found), [ORDER.key])))
+        return found[1:]
 
     def _labelled(self, orders: DataFrame, batch: int) -> DataFrame:
         countries = self.customers.read(batch).select("customer_id", "country")
         categories = self.products.read(batch).select("product_id", "category")
-        labelled = lookup(lookup(orders, countries, "customer_id"), categories, "product_id")
-        return labelled.select("country", "category", to_cents().alias("cents"))
+        return lookup(lookup(orders, countries, "customer_id"), categories, "product_id")

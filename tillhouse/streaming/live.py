@@ -4,15 +4,18 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import LINEAGE_FIELDS, Entity
+from tillhouse.functions.money import WIDE_INTEGER, is_oversized, to_amount, to_cents
 from tillhouse.operators.frames import materialize
-from tillhouse.operators.joins import join_groups
 from tillhouse.operators.latest import latest_rows, load_position
+from tillhouse.session import scratch_under
 from tillhouse.streaming.feed import follow
+from tillhouse.warehouse.folders import NumberedFolders
+from tillhouse.warehouse.housekeeping import WORK_FOLDER
 from tillhouse.warehouse.silver import clean
 from tillhouse.warehouse.tables import KeyedTable, Version
 
@@ -40,7 +43,13 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
         """Follow the streams in the background, resuming where the last run stopped."""
-        return follow(self.prepare(*streams), f"{self.location}/checkpoint", self.update, interval)
+
+        def apply(rows: DataFrame, batch: int) -> None:
+            work = f"{self.location}/{WORK_FOLDER}/{NumberedFolders.name(batch)}"
+            with scratch_under(self.spark, work):
+                self.update(rows, batch)
+
+        return follow(self.prepare(*streams), f"{self.location}/checkpoint", apply, interval)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Apply what has arrived since the last run and return the result."""
@@ -81,27 +90,51 @@ class CurrentRows(KeyedTable):
 
 
 class OrderTotals(KeyedTable):
-    """An ``order_count`` and whole-number sums per group, adjusted as orders come and change."""
+    """The orders, revenue and other sums of each group, adjusted as orders come and change.
+
+    Taking an order out must undo putting it in, so the sums are wide whole numbers. An amount too
+    great for exact cents is not summed at all: it is part of the key, and its orders are counted.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, groups: dict[str, str], sums: Sequence[str]):
-        self.sums = ["order_count", *sums]
-        fields = groups | dict.fromkeys(self.sums, "bigint")
-        super().__init__(spark, path, fields, list(groups), nulls_match=True)
+    def __init__(
+        self, spark: SparkSession, path: str, groups: dict[str, str], sums: Sequence[str] = ()
+    ):
+        self.groups, self.counts = list(groups), ["order_count", *sums]
+        keys = groups | {"oversized": "double"}
+        fields = keys | dict.fromkeys([*self.counts, "cents"], WIDE_INTEGER)
+        super().__init__(spark, path, fields, list(keys), nulls_match=True)
 
     def adjust(self, added: DataFrame, retracted: DataFrame, batch: int) -> None:
         """Count some orders in and others out. Only the groups they belong to are written."""
-        signed = added.withColumn("sign", F.lit(1)).unionByName(
-            retracted.withColumn("sign", F.lit(-1))
-        )
-        deltas = (
-            signed.withColumn("order_count", F.lit(1))
-            .groupBy(*self.keys)
-            .agg(*(F.sum(F.col(name) * F.col("sign")).alias(f"{name}_delta") for name in self.sums))
-        )
-        held = join_groups(deltas, self.read(batch - 1), self.keys, "left")
-        totals = {name: F.zeroifnull(name) + F.zeroifnull(f"{name}_delta") for name in self.sums}
-        self.merge(held.withColumns(totals), batch)
+        totals, held = self._summed(self._terms(added, 1).union(self._terms(retracted, -1))), None
+        if self.version(batch - 1).rows:
+            deltas = materialize(totals)
+            held = materialize(self.matching(deltas, batch - 1))
+            totals = self._summed(deltas.unionByName(held))
+        self.merge(totals, batch, held)
 
     def occupied(self) -> DataFrame:
-        """The groups that have orders; corrections can leave one without."""
-        return self.read().where(F.col("order_count") > 0)
+        """The groups that have orders, with their ``revenue``; corrections can leave one without."""
+        counts = (F.sum(name).try_cast("bigint").alias(name) for name in self.counts)
+        rows = self.read().where(F.col("order_count") > 0)
+        return rows.groupBy(*self.groups).agg(*counts, self.revenue().alias("revenue"))
+
+    @staticmethod
+    def revenue() -> Column:
+        """Aggregate stored rows into their total amount."""
+        oversized = F.sum(F.col("oversized") * F.col("order_count"))
+        return to_amount(F.sum("cents").cast("double")) + oversized
+
+    def _terms(self, orders: DataFrame, sign: int) -> DataFrame:
+        terms = {
+            "oversized": F.when(is_oversized(), F.col("total_amount")).otherwise(0.0),
+            "cents": F.when(~is_oversized(), to_cents().cast("bigint")),
+            "order_count": F.lit(1),
+        }
+        sums = [*self.counts, "cents"]
+        signed = [(F.zeroifnull(name).cast("decimal(19,0)") * sign).alias(name) for name in sums]
+        return orders.withColumns(terms).select(*self.keys, *signed)
+
+    def _summed(self, terms: DataFrame) -> DataFrame:
+        sums = (F.sum(name).cast(WIDE_INTEGER).alias(name) for name in [*self.counts, "cents"])
+        return terms.groupBy(*self.keys).agg(*sums)

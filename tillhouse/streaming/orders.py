@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.audits.reconciliation import ON_TIME_DAYS
 from tillhouse.entities import ORDER
 from tillhouse.functions.dates import days_between, load_date
-from tillhouse.functions.money import percent, revenue_cents, to_amount, to_cents
+from tillhouse.functions.money import percent
 from tillhouse.operators.frames import materialize
-from tillhouse.operators.joins import lookup
 from tillhouse.streaming.live import CurrentRows, LiveTable, OrderTotals
 from tillhouse.warehouse.silver import is_valid, requirements
 from tillhouse.warehouse.tables import KeyedTable
@@ -39,26 +38,27 @@ class DailyChannelSales(LiveTable):
         groups = {"transaction_date": "date", "store_type": "string"}
         columns = [*groups, "quantity", "total_amount"]
         self.orders = CurrentRows(spark, f"{location}/orders", ORDER, columns)
-        self.totals = OrderTotals(spark, f"{location}/totals", groups, ["units", "cents"])
+        self.totals = OrderTotals(spark, f"{location}/totals", groups, ["units"])
 
     def prepare(self, bronze_orders: DataFrame) -> DataFrame:
         return self.orders.candidates(bronze_orders)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self.orders.absorb(rows, batch)
-        measures = {"units": F.col("quantity"), "cents": to_cents()}
-        added = self.orders.changes(batch).withColumns(measures)
-        self.totals.adjust(added, self.orders.replaced(batch).withColumns(measures), batch)
+        units = {"units": F.col("quantity")}
+        added = self.orders.changes(batch).withColumns(units)
+        self.totals.adjust(added, self.orders.replaced(batch).withColumns(units), batch)
 
     def read(self) -> DataFrame:
-        return self.totals.occupied().withColumn("revenue", to_amount("cents")).drop("cents")
+        return self.totals.occupied()
 
 
 class CustomerValue(LiveTable):
     """Each customer's first and last purchase date, dated order count and spend.
 
-    A first or last date cannot be subtracted when its order is corrected, so the customers
-    that a batch touches are summed again from their current orders.
+    A first or last date cannot be subtracted when its order is corrected. So a batch adjusts totals
+    per customer and day, and the customers it touches are worked out from their days. The calendar
+    bounds those, however many orders an account has.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -69,42 +69,35 @@ class CustomerValue(LiveTable):
             "first_purchase_date": "date",
             "last_purchase_date": "date",
             "frequency": "bigint",
-            "cents": "bigint",
+            "monetary": "double",
         }
+        groups = {"customer_id": "bigint", "transaction_date": "date"}
         self.orders = CurrentRows(spark, f"{location}/orders", ORDER, columns)
+        self.days = OrderTotals(spark, f"{location}/days", groups)
         self.totals = KeyedTable(spark, f"{location}/totals", fields, ["customer_id"])
 
     def prepare(self, bronze_orders: DataFrame) -> DataFrame:
         return self.orders.candidates(bronze_orders)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        version = self.orders.absorb(rows, batch)
-        if version.inserted == version.rows:
-            self.totals.merge(self._summed(self.orders.read(batch)), batch)
-            return
-        both_versions = self.orders.changes(batch).unionByName(self.orders.replaced(batch))
-        touched = materialize(both_versions.select("customer_id").dropna().distinct())
-        orders = self.orders.read(
-            batch, lambda held: lookup(held, touched, "customer_id", "left_semi")
+        self.orders.absorb(rows, batch)
+        versions = (self.orders.changes(batch), self.orders.replaced(batch))
+        self.days.adjust(*(orders.dropna(subset=self.days.groups) for orders in versions), batch)
+        days = self.days.changes(batch)
+        if self.days.version(batch - 1).rows:
+            touched = materialize(days.select("customer_id").distinct())
+            days = self.days.matching(touched, batch, ["customer_id"])
+        bought_on = F.when(F.col("order_count") > 0, F.col("transaction_date"))
+        customers = days.groupBy("customer_id").agg(
+            F.min(bought_on).alias("first_purchase_date"),
+            F.max(bought_on).alias("last_purchase_date"),
+            F.sum("order_count").cast("bigint").alias("frequency"),
+            self.days.revenue().alias("monetary"),
         )
-        self.totals.merge(touched.join(self._summed(orders), "customer_id", "left"), batch)
+        self.totals.merge(customers, batch)
 
     def read(self) -> DataFrame:
-        buyers = self.totals.read().where(F.col("frequency").isNotNull())
-        return buyers.withColumn("monetary", to_amount("cents")).drop("cents")
-
-    @staticmethod
-    def _summed(orders: DataFrame) -> DataFrame:
-        return (
-            orders.dropna(subset=["customer_id", "transaction_date"])
-            .groupBy("customer_id")
-            .agg(
-                F.min("transaction_date").alias("first_purchase_date"),
-                F.max("transaction_date").alias("last_purchase_date"),
-                F.count("*").alias("frequency"),
-                revenue_cents(),
-            )
-        )
+        return self.totals.read().where(F.col("frequency") > 0)
 
 
 class QualityMonitor(LiveTable):

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINEAGE_FIELDS, LOAD_ORDER
+from tillhouse.entities import LINEAGE_FIELDS, LOAD_ORDER, ddl
 from tillhouse.functions.cleansing import floor_count
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.latest import load_position
 from tillhouse.operators.ordering import number_rows, running_totals
 from tillhouse.streaming.live import LiveTable
 from tillhouse.warehouse.tables import KeyedTable
@@ -18,10 +20,19 @@ _EPISODE_FIELDS = {
     "ended_at": "timestamp_ntz",
     "updates": "bigint",
 }
+# The place in the history of the update that began an episode.
+_START_FIELD = {"start": f"struct<{ddl({name: LINEAGE_FIELDS[name] for name in LOAD_ORDER})}>"}
+
+
+def stock_updates(bronze_products: DataFrame) -> DataFrame:
+    """Each update of an identified product, and whether it leaves an active one without stock."""
+    is_out = F.col("is_active").eqNullSafe(True) & (floor_count(F.col("stock_quantity")) == 0)
+    identified = bronze_products.where(F.col("product_id").isNotNull())
+    return identified.withColumn("is_out", is_out).select(*_UPDATE_FIELDS)
 
 
 def stock_out_episodes(updates: DataFrame) -> DataFrame:
-    """Number each product's unbroken runs of out-of-stock updates.
+    """Number each product's unbroken runs among distinct :func:`stock_updates`.
 
     The updates of one run, and the one that ends it, have the same number of in-stock updates
     before them. That count is a distributed running total, so a best seller's long history is
@@ -33,21 +44,23 @@ def stock_out_episodes(updates: DataFrame) -> DataFrame:
         running_totals(updates, LOAD_ORDER, {"in_stock": in_stock}, ["product_id"])
         .groupBy("product_id", (F.col("running_in_stock") - in_stock).alias("run"))
         .agg(
-            F.min(loaded).alias("started_at"),
+            F.min(load_position()).alias("start"),
             F.max(F.when(~is_out, loaded)).alias("ended_at"),
             F.count_if(is_out).alias("updates"),
         )
         .where(F.col("updates") > 0)
     )
     numbered = number_rows(runs, ["run"], ["product_id"])
-    return numbered.withColumnRenamed("position", "episode_number").select(*_EPISODE_FIELDS)
+    named = {"episode_number": F.col("position"), "started_at": F.col("start.ingestion_timestamp")}
+    return numbered.withColumns(named).select(*_EPISODE_FIELDS, "start")
 
 
 class StockOuts(LiveTable):
     """Out-of-stock episodes per product; ``ended_at`` is null while one lasts.
 
-    A late update can split an old episode, so the updates are kept and the products in each
-    batch are worked out again. Episodes never merge, which is why upserting them is enough.
+    A late update can split an old episode, so the updates are kept. Each product in a batch is
+    worked out again from its last in-stock update before the batch's earliest; the episodes before
+    that are settled. Episodes never merge, which is why upserting them is enough.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -55,22 +68,38 @@ class StockOuts(LiveTable):
         self.updates = KeyedTable(
             spark, f"{location}/updates", _UPDATE_FIELDS, ["product_id", *LOAD_ORDER]
         )
-        self.episodes = KeyedTable(
-            spark, f"{location}/episodes", _EPISODE_FIELDS, ["product_id", "episode_number"]
-        )
+        fields, keys = _EPISODE_FIELDS | _START_FIELD, ["product_id", "episode_number"]
+        self.episodes = KeyedTable(spark, f"{location}/episodes", fields, keys)
 
     def prepare(self, bronze_products: DataFrame) -> DataFrame:
-        is_out = F.col("is_active").eqNullSafe(True) & (floor_count(F.col("stock_quantity")) == 0)
-        identified = bronze_products.where(F.col("product_id").isNotNull())
-        return identified.withColumn("is_out", is_out).select(*_UPDATE_FIELDS)
+        return stock_updates(bronze_products)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self.updates.merge(rows.distinct(), batch)
-        touched = self.updates.changes(batch).select("product_id").distinct()
-        history = self.updates.read(
-            batch, lambda held: lookup(held, touched, "product_id", "left_semi")
-        )
-        self.episodes.merge(stock_out_episodes(history), batch)
+        if self.updates.version(batch - 1).rows:
+            self.episodes.merge(self._unsettled_episodes(batch), batch)
+        else:
+            self.episodes.merge(stock_out_episodes(self.updates.changes(batch)), batch)
 
     def read(self) -> DataFrame:
-        return self.episodes.read()
+        return self.episodes.read().select(*_EPISODE_FIELDS)
+
+    def _unsettled_episodes(self, batch: int) -> DataFrame:
+        key, position, restart = "product_id", load_position(), F.col("restart")
+        earliest = F.min(position).alias("earliest")
+        touched = materialize(self.updates.changes(batch).groupBy(key).agg(earliest))
+        history = self.updates.matching(touched, batch, [key])
+        restarts = materialize(
+            lookup(history.where(~F.col("is_out")), touched, key)
+            .where(position < F.col("earliest"))
+            .groupBy(key)
+            .agg(F.max(position).alias("restart"))
+        )
+        unsettled = lookup(history, restarts, key, "left").where(restart.isNull() | (position > restart))
+        settled = (
+            lookup(self.episodes.matching(restarts, batch - 1, [key]), restarts, key)
+            .groupBy(key)
+            .agg(F.count_if(F.col("start") < restart).alias("settled"))
+        )
+        episodes = lookup(stock_out_episodes(materialize(unsettled)), settled, key, "left")
+        return episodes.withColumn("episode_number", F.col("episode_number") + F.zeroifnull("settled"))

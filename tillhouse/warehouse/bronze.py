@@ -10,13 +10,13 @@ from tillhouse.entities import LINEAGE_FIELDS, Entity
 from tillhouse.functions.dates import loaded_before, timestamp_literal
 from tillhouse.operators.frames import (
     empty_frame,
-    materialize_counted,
+    literal_frame,
     read_parquet,
+    union_all,
     write_measured,
 )
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.landing import is_loadable
+from tillhouse.sources.landing import Delivery
 from tillhouse.sources.records import decode
 from tillhouse.sources.tables import loaded_files, stream_bronze
 from tillhouse.warehouse.folders import NumberedFolders
@@ -61,31 +61,25 @@ class BronzeTable:
             loaded_files(self._read_rows(path)).write.parquet(f"{staged}/{_FILES}")
 
     def load(
-        self, landed: DataFrame, run_time: datetime, after_write: Callable[[], None] = lambda: None
+        self, delivery: Delivery, run_time: datetime, after_write: Callable[[], None] = lambda: None
     ) -> None:
-        """Append the good records of files not loaded before, and quarantine the bad ones.
+        """Append the good records of new files, and quarantine the bad records and files.
 
         ``after_write`` is called once the rows are written and before the load is recorded.
         """
-        number = self.load_count()
-        landed = landed.where(is_loadable(self.entity))
-        names = landed.select("file_name").distinct()
-        pending, files = materialize_counted(names.join(self.files(), "file_name", "left_anti"))
-        if not files:
-            return
         rejected = F.col("reason").isNotNull()
-        unloaded = lookup(landed, pending, "file_name", "left_semi")
-        records = decode(unloaded, self.entity).withColumns(
+        records = self._decode(delivery).withColumns(
             {
                 "ingestion_timestamp": timestamp_literal(run_time),
                 "outcome": F.when(rejected, "rejected").otherwise("loaded"),
             }
         )
-        with self._loads.writing(number) as (staged, summary):
+        with self._loads.writing(self.load_count()) as (staged, summary):
             counts = {"loaded": F.count_if(~rejected), "rejected": F.count_if(rejected)}
             summary.update(write_measured(records, f"{staged}/records", ["outcome"], **counts))
             after_write()
-            pending.write.parquet(f"{staged}/{_FILES}")
+            files = delivery.files.withColumn("taken_at", timestamp_literal(run_time))
+            files.write.parquet(f"{staged}/{_FILES}")
 
     def load_count(self) -> int:
         """How many loads are stored. An adopted history counts as the first."""
@@ -116,9 +110,18 @@ class BronzeTable:
         """The quarantine: each skipped record with its place, reason and original text."""
         return self._read_all_loads(_REJECTS, _REJECT_FIELDS)
 
-    def files(self) -> DataFrame:
-        """The ``file_name`` of every file taken so far, even if none of its records was good."""
-        return self._read_all_loads(_FILES, {"file_name": "string"})
+    def files(self, run_time: datetime | None = None) -> DataFrame:
+        """The ``file_name`` of every file taken so far, or by one run, even if it gave no rows."""
+        files = self._read_all_loads(_FILES, {"file_name": "string", "taken_at": "timestamp_ntz"})
+        chosen = F.col("taken_at") == timestamp_literal(run_time) if run_time else F.lit(True)
+        return files.where(chosen).select("file_name")
+
+    def _decode(self, delivery: Delivery) -> DataFrame:
+        fields = self.entity.fields | _REJECT_FIELDS
+        entries = [{"source_file_name": name, "reason": "bad_file"} for name in delivery.unreadable]
+        bad_files = literal_frame(self.spark, [list(map(row.get, fields)) for row in entries], fields)
+        decoded = [decode(records, self.entity) for records in delivery.records]
+        return union_all([*decoded, bad_files.drop("ingestion_timestamp")])
 
     def _history(self) -> dict | None:
         return self._loads.summary(0).get("history") if self._loads.exists(0) else None

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import ddl
 from tillhouse.session import in_parallel
 
+BUCKETED_DATABASE = "silver"
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -22,10 +24,14 @@ def parquet_relation(path: str) -> str:
     return f"parquet.{_quoted(path)}"
 
 
-def publish_views(spark: SparkSession, database: str, home: str, views: dict[str, str]) -> None:
-    """Create or replace a view for each query. A missing database is created under ``home``."""
+def _create_database(spark: SparkSession, database: str, home: str) -> None:
     folder = f"{home}/{database}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {_location(folder)}")
+
+
+def publish_views(spark: SparkSession, database: str, home: str, views: dict[str, str]) -> None:
+    """Create or replace a view for each query. A missing database is created under ``home``."""
+    _create_database(spark, database, home)
     statements = [
         f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {query}"
         for name, query in views.items()
@@ -33,24 +39,45 @@ def publish_views(spark: SparkSession, database: str, home: str, views: dict[str
     in_parallel(spark, spark.sql, statements)
 
 
-def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Write a new Parquet folder with one file per bucket.
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int, root: str) -> None:
+    """Write a new Parquet folder of the table at ``root``, with one file per bucket.
 
     Spark buckets only named tables, so the folder has a name while it is written. Dropping the
     name of an external table leaves its files alone.
     """
-    name = f"default.tillhouse_{uuid.uuid4().hex}"
+    _create_database(rows.sparkSession, BUCKETED_DATABASE, f"{root}/catalog")
+    name = f"{BUCKETED_DATABASE}.staged_{uuid.uuid4().hex}"
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
     writer.saveAsTable(name, "parquet", path=path)
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
-def bucketed_relation(
-    spark: SparkSession, path: str, fields: dict[str, str], keys: Sequence[str], buckets: int
+def bucketed_name(root: str, part: str) -> str:
+    """The name for a bucketed folder of the table at ``root``. Later folders sort later."""
+    table = uuid.uuid5(uuid.NAMESPACE_URL, root).hex
+    return f"{BUCKETED_DATABASE}.base_{table}_{part.partition('/')[0]}"
+
+
+def name_bucketed(
+    spark: SparkSession,
+    root: str,
+    part: str,
+    fields: dict[str, str],
+    keys: Sequence[str],
+    buckets: int,
 ) -> str:
-    """Name a folder from :func:`write_bucketed`, so that joins on its keys do not shuffle it."""
-    layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
-    definition = f"({ddl(fields)}) USING parquet {layout} {_location(path)}"
-    name = f"default.tillhouse_{uuid.uuid5(uuid.NAMESPACE_URL, definition).hex}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+    """Name a folder from :func:`write_bucketed`, so that joins on its keys do not shuffle it.
+
+    The folder before it keeps its name, which views may still use. Older names are dropped.
+    """
+    name = bucketed_name(root, part)
+    if not spark.catalog.tableExists(name):
+        _create_database(spark, BUCKETED_DATABASE, f"{root}/catalog")
+        pattern = bucketed_name(root, "*").partition(".")[2]
+        earlier = spark.sql(f"SHOW TABLES IN {BUCKETED_DATABASE} LIKE '{pattern}'").collect()
+        for superseded in sorted(row.tableName for row in earlier)[:-1]:
+            spark.sql(f"DROP TABLE IF EXISTS {BUCKETED_DATABASE}.{superseded}")
+        layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
+        place = _location(f"{root}/{part}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(fields)}) USING parquet {layout} {place}")
     return name

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.filesystem import FileSystem, literal_pattern
 
 _SUMMARY = "_summary.json"
 
@@ -24,6 +24,14 @@ class NumberedFolders:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
 
+    @classmethod
+    def below(cls, spark: SparkSession, location: str) -> list["NumberedFolders"]:
+        """The series that lie at a location or up to two levels under it."""
+        files, first = FileSystem(spark, location), f"/{cls.name(0)}/{_SUMMARY}"
+        root = literal_pattern(files.qualify(location))
+        found = [path for depth in range(3) for path in files.matches(root + "/*" * depth + first)]
+        return [cls(spark, path.removesuffix(first)) for path in found]
+
     @staticmethod
     def name(number: int) -> str:
         """A folder's name, padded so that listings show the folders in order."""

@@ -1,43 +1,87 @@
 """Parquet tables that are replaced as a whole while others read them."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import read_parquet
-from tillhouse.warehouse.catalog import parquet_relation
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.warehouse.catalog import parquet_relation, publish_views
 from tillhouse.warehouse.folders import NumberedFolders
 
+POINTER_FILE = "current.json"
 
-class SnapshotTable:
-    """An export, quarantine or model. Readers keep the old rows until the new are complete."""
+
+class Editions:
+    """Tables that are replaced together. Readers keep the old edition until the new is complete."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._snapshots = NumberedFolders(spark, path)
+        self._editions = NumberedFolders(spark, path)
+
+    @contextmanager
+    def writing(self, **origin) -> Iterator[Callable[..., DataFrame]]:
+        """Yield ``store(name, rows, partition_by)``, which writes a table of the next edition.
+
+        ``origin`` is recorded with the edition, to say what it was made from.
+        """
+        with self._editions.writing(self._editions.count()) as (staged, summary):
+            summary.update(origin=origin, tables={})
+
+            def store(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+                rows.write.parquet(f"{staged}/{name}", partitionBy=list(partition_by) or None)
+                summary["tables"][name] = dict(rows.dtypes)
+                return self.spark.read.schema(rows.schema).parquet(f"{staged}/{name}")
+
+            yield store
+
+    def exists(self) -> bool:
+        """Whether any edition has been stored yet."""
+        return self._editions.exists(0)
+
+    def origin(self) -> dict | None:
+        """What the newest edition was made from, if there is one."""
+        return self._summary()["origin"] if self.exists() else None
+
+    def table(self, name: str) -> DataFrame:
+        """A table of the newest edition. A later edition does not affect it."""
+        fields = {f"`{column}`": kind for column, kind in self._summary()["tables"][name].items()}
+        folder = self._editions.path(self._editions.newest())
+        return read_parquet(self.spark, f"{folder}/{name}", fields).select(*fields)
+
+    def publish(self, database: str) -> None:
+        """Give the newest edition its two stable addresses.
+
+        SQL readers find a view per table in the database. Tools without a catalog find each table's
+        Parquet folder, relative to this location, in ``current.json``.
+        """
+        root, edition = self._editions.root, self._editions.name(self._editions.newest())
+        summary = self._summary()
+        folders = {name: f"{edition}/{name}" for name in summary["tables"]}
+        pointer = json.dumps({"tables": folders, "origin": summary["origin"]}, indent=2)
+        FileSystem(self.spark, root).replace_text(f"{root}/{POINTER_FILE}", pointer)
+        views = {n: f"SELECT * FROM {parquet_relation(f'{root}/{f}')}" for n, f in folders.items()}
+        publish_views(self.spark, database, f"{root}/catalog", views)
+
+    def _summary(self) -> dict:
+        return self._editions.summary(self._editions.newest())
+
+
+class SnapshotTable(Editions):
+    """Editions of a single table: an export, a quarantine or a part of a model."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str = "rows"):
+        super().__init__(spark, path)
+        self.name = name
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows in place of the earlier ones and read them back."""
-        with self._snapshots.writing(self._snapshots.count()) as (staged, summary):
-            rows.write.parquet(f"{staged}/rows", partitionBy=list(partition_by) or None)
-            summary["fields"] = dict(rows.dtypes)
+        with self.writing() as store:
+            store(self.name, rows, partition_by)
         return self.read()
 
-    def exists(self) -> bool:
-        """Whether any rows have been stored yet."""
-        return self._snapshots.exists(0)
-
     def read(self) -> DataFrame:
         """The newest rows. A later replacement does not affect them."""
-        newest = self._snapshots.newest()
-        fields = self._snapshots.summary(newest)["fields"]
-        stored = read_parquet(self.spark, f"{self._snapshots.path(newest)}/rows", fields)
-        return stored.select(*fields)
-
-    def location(self) -> str:
-        """The Parquet folder that holds the newest rows."""
-        return f"{self._snapshots.path(self._snapshots.newest())}/rows"
-
-    def as_sql(self) -> str:
-        """A query for the newest rows, for defining views."""
-        return f"SELECT * FROM {parquet_relation(self.location())}"
+        return self.table(self.name)

@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,16 @@ from tillhouse.sources.landing import Landing
 from tillhouse.streaming.feed import consume
 from tillhouse.warehouse.bronze import BronzeTable
 from tillhouse.warehouse.catalog import publish_views
-from tillhouse.warehouse.gold import CALENDAR_NAME, StarSchema, dim_date, gold_columns, gold_table
+from tillhouse.warehouse.folders import NumberedFolders
+from tillhouse.warehouse.gold import (
+    CALENDAR_END,
+    CALENDAR_NAME,
+    CALENDAR_START,
+    StarSchema,
+    dim_date,
+    gold_columns,
+    gold_table,
+)
 from tillhouse.warehouse.silver import merge_source, message_template
 from tillhouse.warehouse.snapshots import SnapshotTable
 from tillhouse.warehouse.tables import KeyedTable
@@ -43,6 +52,25 @@ class MergeReport:
     message: str
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What a warehouse remembers about itself. Days are written as in ISO 8601.
+
+    Recency in the RFM marts counts up to ``rfm_date``. With ``buckets``, silver is bucketed by key;
+    one bucket for every twenty million orders gives files of a few hundred megabytes.
+    """
+
+    calendar_start: str = CALENDAR_START.isoformat()
+    calendar_end: str = CALENDAR_END.isoformat()
+    rfm_date: str = CALENDAR_END.isoformat()
+    buckets: int = 0
+
+    def __post_init__(self):
+        start, end, _ = map(date.fromisoformat, (self.calendar_start, self.calendar_end, self.rfm_date))
+        if end < start:
+            raise ValueError("The calendar must not end before it starts.")
+
+
 class Warehouse:
     """Bronze, silver and gold under one location, together with the progress of each feed.
 
@@ -61,6 +89,19 @@ class Warehouse:
         self.location = location
         self.marts_location = f"{location}/marts"
         self._after_write = after_write
+        self._settings = NumberedFolders(spark, f"{location}/settings")
+
+    def settings(self) -> Settings:
+        """The settings last stored, or else the defaults."""
+        count = self._settings.count()
+        return Settings(**self._settings.summary(count - 1)) if count else Settings()
+
+    def configure(self, **changes: str | int) -> None:
+        """Store new values for some :class:`Settings`, which hold for all later runs."""
+        changed = replace(self.settings(), **changes)
+        if changed != self.settings():
+            with self._settings.writing(self._settings.count()) as (_, summary):
+                summary.update(asdict(changed))
 
     def bronze(self, entity: Entity) -> BronzeTable:
         """The entity's rows as received, with its quarantine and change feed."""
@@ -68,17 +109,22 @@ class Warehouse:
 
     def silver(self, entity: Entity) -> KeyedTable:
         """The entity's cleaned current state."""
-        path = self._path("silver", entity)
-        return KeyedTable(self.spark, path, entity.silver_fields, [entity.key])
+        path, buckets = self._path("silver", entity), self.settings().buckets
+        return KeyedTable(self.spark, path, entity.silver_fields, [entity.key], buckets=buckets)
+
+    def gold(self, entity: Entity, batch: int | None = None) -> DataFrame:
+        """The entity's dimension or fact table after a merge, by default the newest."""
+        return gold_table(self.silver(entity).read(batch), entity)
 
-    def gold(self, entity: Entity) -> DataFrame:
-        """The entity's dimension or fact table."""
-        return gold_table(self.silver(entity).read(), entity)
+    def state(self) -> dict[str, int]:
+        """The number of each entity's newest merge."""
+        return {entity.name: self.silver(entity).batch_count() - 1 for entity in ENTITIES}
 
-    def star(self) -> StarSchema:
-        """The star schema as it is now; later merges do not change it."""
-        orders, customers, products = map(self.gold, (ORDER, CUSTOMER, PRODUCT))
-        return StarSchema(orders, customers, products, self._calendar().read())
+    def star(self, state: dict[str, int] | None = None) -> StarSchema:
+        """The star schema in a :meth:`state`, by default the present; later merges leave it alone."""
+        state = state or self.state()
+        tables = (self.gold(entity, state[entity.name]) for entity in (ORDER, CUSTOMER, PRODUCT))
+        return StarSchema(*tables, self._calendar().read())
 
     def adopt(self, history: str, entity: Entity, run_time: datetime | None = None) -> None:
         """Start from the bronze table at ``history``, which is read in place, and merge it."""
@@ -90,11 +136,8 @@ class Warehouse:
         """Append the newly landed files to bronze and return how many rows that added."""
         bronze, run_time = self.bronze(entity), run_time or utc_now()
         first_load = bronze.load_count()
-
-        def load_files(landed: DataFrame) -> None:
-            bronze.load(landed, run_time, lambda: self._after_write("bronze", entity))
-
-        landing.deliver(entity, self._checkpoint("bronze", entity), load_files)
+        for delivery in landing.deliveries(entity, bronze.files()):
+            bronze.load(delivery, run_time, lambda: self._after_write("bronze", entity))
         loaded = bronze.rows_loaded(first_load)
         logger.info("Loaded %d %s rows.", loaded, entity.name)
         return loaded
@@ -118,9 +161,9 @@ class Warehouse:
     def publish(self, entities: Sequence[Entity] = ENTITIES, database: str = GOLD_DATABASE) -> None:
         """Point the gold views in the catalog at the newest silver, for SQL readers."""
         views = {e.gold_name: self.silver(e).as_sql(gold_columns(e)) for e in entities}
-        if ORDER in entities:
-            views[CALENDAR_NAME] = self._calendar().as_sql()
         publish_views(self.spark, database, f"{self.location}/catalog", views)
+        if ORDER in entities:
+            self._calendar().publish(database)
 
     def refresh(
         self,
@@ -131,24 +174,32 @@ class Warehouse:
     ) -> DataFrame:
         """Load, merge and publish, and return one row per entity saying what changed.
 
-        The feeds run side by side: an order need not wait for its customer or product. With
-        no ``database``, the catalog is left alone.
+        The feeds run side by side: an order need not wait for its customer or product. If one
+        fails, the others are published before its error is raised. With no ``database``, the
+        catalog is left alone.
         """
-        run_time = run_time or utc_now()
+        run_time, finished = run_time or utc_now(), []
 
         def refresh_feed(entity: Entity) -> tuple:
-            loaded = self.load(landing, entity, run_time)
-            return (entity.name, loaded, *asdict(self.merge(entity, run_time)).values())
-
-        report = in_parallel(self.spark, refresh_feed, entities)
-        if database:
-            self.publish(entities, database)
+            loaded, merged = self.load(landing, entity, run_time), self.merge(entity, run_time)
+            finished.append(entity)
+            return (entity.name, loaded, *asdict(merged).values())
+
+        try:
+            report = in_parallel(self.spark, refresh_feed, entities)
+        finally:
+            if database:
+                self.publish(finished, database)
         return literal_frame(self.spark, report, _REPORT_FIELDS)
 
     def _calendar(self) -> SnapshotTable:
-        calendar = SnapshotTable(self.spark, f"{self.location}/gold/{CALENDAR_NAME}")
-        if not calendar.exists():
-            calendar.replace(dim_date(self.spark))
+        settings, path = self.settings(), f"{self.location}/gold/{CALENDAR_NAME}"
+        span = {"start": settings.calendar_start, "end": settings.calendar_end}
+        calendar = SnapshotTable(self.spark, path, CALENDAR_NAME)
+        if calendar.origin() != span:
+            start, end = map(date.fromisoformat, span.values())
+            with calendar.writing(**span) as store:
+                store(CALENDAR_NAME, dim_date(self.spark, start, (end - start).days + 1))
         return calendar
 
     def _path(self, layer: str, entity: Entity) -> str:

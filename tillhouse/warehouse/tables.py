@@ -1,44 +1,44 @@
 """Upserts into Parquet, which has no MERGE of its own."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import empty_frame, materialize_counted, read_parquet
+from tillhouse.operators.frames import empty_frame, materialize_counted, read_parquet, union_all
 from tillhouse.operators.upsert import matched_rows, unmatched_rows, upsert
-from tillhouse.warehouse.catalog import bucketed_relation, parquet_relation, write_bucketed
+from tillhouse.warehouse import catalog
 from tillhouse.warehouse.folders import NumberedFolders
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-# A few hundred megabytes of Parquet, and Spark's default limit on buckets.
-ROWS_PER_BUCKET = 20_000_000
-_MAX_BUCKETS = 100_000
-
 
 @dataclass(frozen=True)
 class Version:
-    """A keyed table after one batch: what the batch did and where the rows are."""
+    """A keyed table after one batch: what the batch did and where the rows are.
+
+    ``layers`` gives the rows in each folder, from the base to the newest changes.
+    """
 
     rows: int = 0
     inserted: int = 0
     updated: int = 0
     replaced: str | None = None
-    base: str | None = None
+    layers: dict[str, int] = field(default_factory=dict)
     buckets: int = 0
-    overlay: str | None = None
-    overlay_rows_written: int = 0
 
 
 class KeyedTable:
     """A table with one row per key, changed by numbered batches.
 
     Corrections touch orders of any age, so no partitioning would spare a merge from rewriting
-    nearly everything. Instead the table is a large base plus an overlay of the rows changed
-    since, and a batch rewrites only the overlay. Once overlays have cost as many written rows
-    as the base holds, the two are folded into a new base. A base with a bucket's worth of rows
-    for every core is bucketed by key, so that neither merges nor readers shuffle it.
+    nearly everything. Instead a batch's changes are laid over what is there. A layer is folded into
+    the one below once it has half that one's rows, so there are only logarithmically many, and a
+    row is rewritten about as often.
+
+    With ``buckets``, the base is bucketed by key from its next rewrite on, and neither merges nor
+    readers shuffle it. Spark knows buckets only of named tables, so writers name the base in the
+    ``silver`` database. Readers use that name if it is there, and never create it.
     """
 
     def __init__(
@@ -48,13 +48,13 @@ class KeyedTable:
         fields: dict[str, str],
         keys: Sequence[str],
         nulls_match: bool = False,
-        rows_per_bucket: int = ROWS_PER_BUCKET,
+        buckets: int = 0,
     ):
         self.spark = spark
         self.fields = fields
         self.keys = keys
         self.nulls_match = nulls_match
-        self.rows_per_bucket = rows_per_bucket
+        self.buckets = buckets
         self._batches = NumberedFolders(spark, path)
 
     def batch_count(self) -> int:
@@ -69,20 +69,15 @@ class KeyedTable:
     def read(self, batch: int | None = None, narrow: RowFilter = lambda rows: rows) -> DataFrame:
         """The rows after ``batch``, by default the newest. Later batches do not affect them.
 
-        ``narrow`` keeps some of them. It is applied before the base meets the overlay, so that
-        finding a few rows takes no more than a scan.
+        ``narrow`` keeps some of them. It is applied before a layer meets the newer ones, so that
+        finding a few rows takes no more than a scan of the base.
         """
-        version = self.version(batch)
-        base = narrow(self._read_base(version))
-        if not version.overlay:
-            return base
-        overlay = self._read(version.overlay)
-        standing = unmatched_rows(base, overlay, self.keys, self.nulls_match)
-        return standing.unionByName(narrow(overlay))
+        return self._standing(self._read_layers(self.version(batch)), narrow)
 
-    def matching(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The rows held after ``batch`` for the keys of ``rows``."""
-        return self.read(batch, lambda held: matched_rows(held, rows, self.keys, self.nulls_match))
+    def matching(self, rows: DataFrame, batch: int, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows held after ``batch`` for the keys of ``rows``, or for some of the key columns."""
+        layers, keys = self._read_layers(self.version(batch)), keys or self.keys
+        return self._standing([matched_rows(each, rows, keys, self.nulls_match) for each in layers])
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that ``batch`` inserted or updated."""
@@ -90,7 +85,10 @@ class KeyedTable:
 
     def replaced(self, batch: int) -> DataFrame:
         """The rows that ``batch`` updated, as they were before."""
-        stored = self.version(batch).replaced
+        version = self.version(batch)
+        if not version.updated:
+            return empty_frame(self.spark, self.fields)
+        stored = version.replaced
         return self._read(stored) if stored else self.matching(self.changes(batch), batch - 1)
 
     def merge(self, changes: DataFrame, batch: int, held: DataFrame | None = None) -> Version:
@@ -104,33 +102,29 @@ class KeyedTable:
                 raise RuntimeError(f"{self._batches.root} is ahead of its stream's checkpoint.")
             return self.version(batch)
         with self._batches.writing(batch) as (staged, summary):
+            self._name_base(self.version(batch - 1))
             version = self._write_version(changes.select(*self.fields), held, batch, staged)
             summary.update(asdict(version))
+        self._name_base(version)
         return version
 
     def as_sql(self, columns: Sequence[str]) -> str:
         """A query for the newest rows, for defining views."""
         version, selected = self.version(), ", ".join(columns)
-        if not version.base:
+        if not version.layers:
             nulls = ", ".join(f"CAST(NULL AS {self.fields[name]}) AS {name}" for name in columns)
             return f"SELECT {nulls} LIMIT 0"
-        base = f"SELECT {selected} FROM {self._base_relation(version)} AS base"
-        if not version.overlay:
-            return base
-        overlay = parquet_relation(self._locate(version.overlay))
+        layers = [catalog.parquet_relation(self._locate(part)) for part in version.layers]
+        layers[0] = self._name_base(version) or layers[0]
         equals = "<=>" if self.nulls_match else "="
-        same_key = " AND ".join(f"base.{key} {equals} newer.{key}" for key in self.keys)
-        return (
-            f"{base} LEFT ANTI JOIN {overlay} AS newer ON {same_key} "
-            f"UNION ALL SELECT {selected} FROM {overlay}"
-        )
-
-    def obsolete_folders(self, keep: int = 2) -> list[str]:
-        """The folders that the newest ``keep`` versions do not use. A restart needs two."""
-        kept = range(self.batch_count())[-keep:]
-        versions = [self.version(batch) for batch in kept]
-        in_use = {self._locate(part) for v in versions for part in (v.base, v.overlay) if part}
-        return [path for path in self._batches.parts_before(kept.start) if path not in in_use]
+        same_key = " AND ".join(f"older.{key} {equals} newer.{key}" for key in self.keys)
+        keys = [f"SELECT {', '.join(self.keys)} FROM {layer}" for layer in layers]
+        standing = [
+            f"SELECT {selected} FROM {layer} AS older "
+            f"LEFT ANTI JOIN ({' UNION ALL '.join(keys[above:])}) AS newer ON {same_key}"
+            for above, layer in enumerate(layers[:-1], start=1)
+        ]
+        return " UNION ALL ".join([*standing, f"SELECT {selected} FROM {layers[-1]}"])
 
     def _write_version(
         self, changes: DataFrame, held: DataFrame | None, batch: int, staged: str
@@ -149,55 +143,50 @@ class KeyedTable:
         return self._place(changes, counted, batch, staged)
 
     def _place(self, changes: DataFrame, after: Version, batch: int, staged: str) -> Version:
-        """Make the stored changes part of the base or of the overlay."""
+        """Make the stored changes the top layer, folded with those that are not much larger."""
         before, folder = self.version(batch - 1), self._batches.name(batch)
-        changed = after.inserted + after.updated
-        buckets = self._buckets_for(after.rows)
-        if not before.rows and not buckets:
-            return replace(after, base=f"{folder}/changes")
-        if before.overlay_rows_written + changed >= before.rows:
-            self._write_base(self._upsert(self.read(batch - 1), changes), f"{staged}/base", buckets)
-            return replace(after, base=f"{folder}/base", buckets=buckets)
-
-        overlay, written = "changes", changed
-        if before.overlay:
-            overlay = "overlay"
-            grown = self._upsert(self._read(before.overlay), changes).hint("rebalance")
-            _, written = materialize_counted(grown, f"{staged}/{overlay}")
-        return replace(
-            after,
-            base=before.base,
-            buckets=before.buckets,
-            overlay=f"{folder}/{overlay}",
-            overlay_rows_written=before.overlay_rows_written + written,
-        )
-
-    def _buckets_for(self, rows: int) -> int:
-        buckets = min(rows // self.rows_per_bucket, _MAX_BUCKETS)
-        return buckets if buckets >= self.spark.sparkContext.defaultParallelism else 0
-
-    def _write_base(self, rows: DataFrame, path: str, buckets: int) -> None:
-        if buckets:
-            write_bucketed(rows, path, self.keys, buckets)
+        kept, size = dict(before.layers), after.inserted + after.updated
+        while kept and next(reversed(kept.values())) <= 2 * size:
+            size += kept.popitem()[1]
+        buckets = before.buckets if kept else self.buckets
+        if len(kept) == len(before.layers) and (kept or not buckets):
+            return replace(after, layers=kept | {f"{folder}/changes": size}, buckets=buckets)
+
+        older = self._standing(self._read_layers(before)[len(kept) :])
+        folded, path = upsert(older, changes, self.keys, self.nulls_match), f"{staged}/folded"
+        if kept or not buckets:
+            _, size = materialize_counted(folded.hint("rebalance") if kept else folded, path)
         else:
-            rows.write.parquet(path)
-
-    def _read_base(self, version: Version) -> DataFrame:
+            catalog.write_bucketed(folded, path, self.keys, buckets, self._batches.root)
+            size = after.rows
+        return replace(after, layers=kept | {f"{folder}/folded": size}, buckets=buckets)
+
+    def _standing(self, layers: list[DataFrame], narrow: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows of each layer whose key no later layer has."""
+        if not layers:
+            return narrow(empty_frame(self.spark, self.fields))
+        older = [
+            unmatched_rows(narrow(layer), union_all(layers[above:]), self.keys, self.nulls_match)
+            for above, layer in enumerate(layers[:-1], start=1)
+        ]
+        return union_all([*older, narrow(layers[-1])])
+
+    def _read_layers(self, version: Version) -> list[DataFrame]:
+        layers = [self._read(part) for part in version.layers]
         if version.buckets:
-            return self.spark.table(self._base_relation(version))
-        return self._read(version.base) if version.base else empty_frame(self.spark, self.fields)
+            name = catalog.bucketed_name(self._batches.root, min(version.layers))
+            if self.spark.catalog.tableExists(name):
+                layers[0] = self.spark.table(name)
+        return layers
 
-    def _base_relation(self, version: Version) -> str:
-        path = self._locate(version.base)
-        if version.buckets:
-            return bucketed_relation(self.spark, path, self.fields, self.keys, version.buckets)
-        return parquet_relation(path)
+    def _name_base(self, version: Version) -> str | None:
+        if not version.buckets:
+            return None
+        base = (self._batches.root, min(version.layers))
+        return catalog.name_bucketed(self.spark, *base, self.fields, self.keys, version.buckets)
 
     def _locate(self, part: str) -> str:
         return f"{self._batches.root}/{part}"
 
     def _read(self, part: str) -> DataFrame:
         return read_parquet(self.spark, self._locate(part), self.fields)
-
-    def _upsert(self, target: DataFrame, changes: DataFrame) -> DataFrame:
-        return upsert(target, changes, self.keys, self.nulls_match)
