@@ -26,7 +26,9 @@ def in_fold(doc_id: int | None, folds: int) -> bool:
 def repeated_places(words: list[str], length: int) -> set[int]:
     windows = windows_of(words, length)
     counts = Counter(windows)
-    return {at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(length)}
+    return {
+        at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(length)
+    }
 
 
 def without_earlier_passages(rows: list[tuple], window: int) -> list[tuple]:
@@ -88,7 +90,8 @@ def unigram_baseline(rows: list[tuple]) -> list[tuple]:
 
 def base_secrets(text: str | None) -> list[tuple]:
     """(kind, start, end), by matching loosely and then dropping what is too short."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

@@ -82,7 +82,9 @@ def test_odd_conversations_are_read_back_whole(spread_spark, max_turns):
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)]
         size = len(render_tagged(turns))
         expected.append((conv_id, len(turns), digests[0], len(loss), digests[1], size, False))
-    assert_rows(conversation_digests(conversations(spread_spark, rows), max_turns=max_turns), expected)
+    assert_rows(
+        conversation_digests(conversations(spread_spark, rows), max_turns=max_turns), expected
+    )
 
 
 def test_a_long_conversation_is_rendered_in_parts(spark):

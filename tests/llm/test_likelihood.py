@@ -16,7 +16,7 @@ from tillhouse.llm.lattice import Lattice, PieceModel
 from tillhouse.llm.likelihood import score_likelihood
 
 MODEL = PieceModel.from_scores(
-    {b"a": -1, b" a": -2, b"ab": -2.5, b"ba": -3, b"aba": -4, b" w": -1, b"b a": -1, b"\xc3\xa9": -9}
+    {b"a": -1, b" a": -2, b"ab": -2, b"ba": -3, b"aba": -4, b" w": -1, b"b a": -1, b"\xc3\xa9": -9}
 )
 NUMBERS = {piece: number for number, piece in enumerate(MODEL.pieces)}
 
@@ -56,8 +56,9 @@ def test_odd_rows_are_scored_whole_whichever_words_are_broadcast(spread_spark):
     rows = [(n, prose(n, 400, vocabulary=3 + n**2) + " aBa") for n in range(40)] + ODD_ROWS
     corpus = documents(spread_spark, rows)
     scored = score_likelihood(corpus, in_fold(7, 2), MODEL, 0, max_frequent_words=2000).collect()
+    end = MODEL.scores[-1]
     expected = [
-        (*base, (sum(map(forward, brute_force.lower_words_of(text))) + MODEL.scores[-1]) / math.log(10))
+        (*base, (sum(map(forward, brute_force.lower_words_of(text))) + end) / math.log(10))
         for base, (_, text) in zip(brute_force.unigram_baseline(rows), rows)
     ]
     ordered = (sorted(side, key=lambda row: (str(row[0]), row[-1])) for side in (scored, expected))
@@ -77,7 +78,9 @@ def test_adapting_the_scores_makes_held_out_text_likelier(spark):
 def test_held_out_text_teaches_nothing(spark):
     def score_beside(held_out_text: str) -> tuple:
         corpus = documents(spark, [(1, "aba ab"), (2, held_out_text)])
-        return tuple(score_likelihood(corpus, F.col("doc_id") == 2, MODEL).where("doc_id = 1").first())
+        return tuple(
+            score_likelihood(corpus, F.col("doc_id") == 2, MODEL).where("doc_id = 1").first()
+        )
 
     assert score_beside("ba ba ba") == pytest.approx(score_beside("aba"))
 

@@ -66,7 +66,9 @@ def test_newton_steps_meet_all_constraints_under_a_cap(spark):
     cells = frame(spark, rows, source="string", tokens="bigint", x="double")
     wanted = frame(spark, targets, source="string", source_size="bigint", target="double")
     sources, slopes = balance(cells, wanted, ["x"], cap=2, stiffness=1e-6, tolerance=1e-7)
-    solved = cells.join(sources, "source").withColumn("rate", capped_rate(2, slopes, ["x"])).toPandas()
+    solved = cells.join(sources, "source").withColumn(
+        "rate", capped_rate(2, slopes, ["x"])
+    ).toPandas()
     taken = solved.tokens * solved.rate
     assert taken.groupby(solved.source).sum().tolist() == pytest.approx([t[2] for t in targets])
     assert np.average(solved.x, weights=taken) == pytest.approx(0, abs=1e-6)

@@ -24,7 +24,9 @@ def test_signatures_at_the_radius_share_a_neighbourhood_wherever_they_differ(spa
     packed = layout.pack(np.concatenate([symbols, symbols ^ flips]))
     assert (layout.unpack(packed)[:100] == symbols.reshape(100, -1)).all()
 
-    signatures = spark.createDataFrame(enumerate(packed.tolist()), "node long, signature array<long>")
+    signatures = spark.createDataFrame(
+        enumerate(packed.tolist()), "node long, signature array<long>"
+    )
     groups = defaultdict(set)
     for leader, node in neighbourhoods(signatures, layout).collect():
         groups[leader].add(node)

@@ -33,7 +33,9 @@ def test_windows_that_overlap_in_every_way(spark, window, vocabulary, shard_word
 
 def test_fifty_shared_words_go_and_forty_nine_stay(spark):
     shared = prose(1, 50).split()
-    texts = [shared + shared, ["x", *shared, "y"], shared[1:] + ["z"], ["x" + shared[0], *shared[1:]]]
+    texts = [
+        shared + shared, ["x", *shared, "y"], shared[1:] + ["z"], ["x" + shared[0], *shared[1:]]
+    ]
     rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
     result = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.n_removed for row in result] == [0, 50, 0, 0]

@@ -28,7 +28,9 @@ def test_every_measure_equals_a_plain_count(spark):
     rows += [(200, "a #b\n\n \n \na #b\na #b\r\na  #b\n<é>\n<é>"), (201, "a b c"), (202, "a b c")]
     rows += ODD_ROWS
     judged = judge_repetition(documents(spark, rows))
-    measured = judged.select("doc_id", "size", *COUNTS, *(f"dup_{n}gram_chars" for n in NGRAM_LIMITS))
+    measured = judged.select(
+        "doc_id", "size", *COUNTS, *(f"dup_{n}gram_chars" for n in NGRAM_LIMITS)
+    )
     assert_rows(measured, [(doc_id, 7, *measures_of(text)) for doc_id, text in rows])
 
 

@@ -30,9 +30,13 @@ def test_slices_add_and_multiply_like_numbers(largest):
 
 def test_odd_vectors_and_ties_in_many_blocks(spread_spark):
     random, nan, infinity = Random(1), float("nan"), float("inf")
-    rows = [(n, [random.choice([-0.5, -0.001, 0.0, 0.3]) for _ in range(4)]) for n in range(-30, 300)]
+    rows = [
+        (n, [random.choice([-0.5, -0.001, 0.0, 0.3]) for _ in range(4)]) for n in range(-30, 300)
+    ]
     rows += [(400, None), (410, [1.0, None]), (420, [nan]), (430, [-infinity]), (None, [9.0])]
-    rows += [(440, []), (450, [1e6, -1e6]), (460, [0.1] * 300), *[(470, [2.0, 2.0])] * 7, (470, [-1.0])]
+    rows += [
+        (440, []), (450, [1e6, -1e6]), (460, [0.1] * 300), *[(470, [2.0, 2.0])] * 7, (470, [-1.0])
+    ]
     random.shuffle(rows)
     vectors = quantised(spread_spark, rows)
     queries = vectors.where("vec_id % 10 = 0")
@@ -52,4 +56,6 @@ def test_fewer_candidates_than_places(spark, rows):
 
 def test_the_job_is_exact(spark):
     rows = sample_rows("sf0.1", "embeddings", "vec_id", "embedding")
-    assert_rows(jobs.nearest_embeddings(spark, sample_dir("sf0.1")), best_inner_products(rows, 50, 5))
+    assert_rows(
+        jobs.nearest_embeddings(spark, sample_dir("sf0.1")), best_inner_products(rows, 50, 5)
+    )

@@ -48,7 +48,9 @@ def test_the_index_offers_only_documents_with_all_trigrams(spark):
 
 def test_spans_are_those_of_a_plain_scan(spread_spark):
     random = Random(1)
-    parts = ["PassWord", "api_key", "apikey", "token", "to\u212aen", "AKIA", ACCESS, HEX, HEX[:12], "😀é"]
+    parts = [
+        "PassWord", "api_key", "apikey", "token", "to\u212aen", "AKIA", ACCESS, HEX, HEX[:12], "😀é"
+    ]
     parts += [*"=:= \"'\n", "abcde"]
     rows = [(n, "".join(random.choices(parts, k=25))) for n in range(400)] + ODD_ROWS
     rows += [(None, f"😀 {HEX}"), (9009, "secret: token: abcdefgh"), (1, f"é token={HEX} " * 3000)]

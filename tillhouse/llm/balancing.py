@@ -1,9 +1,9 @@
 """Entropy balancing (Hainmueller, 2012): the least uneven sampling rates that meet token targets.
 
-Among all rates up to a cap that give each source its target, the ones closest to uniform in relative
-entropy are ``min(cap, exp(tilt of the source + slopes . features))``. The tilts and slopes minimize
-a convex dual. Its Hessian is diagonal in the tilts, so Spark eliminates those source by source, and
-only the small system for the slopes is solved in one place.
+Among all rates up to a cap that give each source its target, the ones closest to uniform in
+relative entropy are ``min(cap, exp(tilt of the source + slopes . features))``. The tilts and slopes
+minimize a convex dual. Its Hessian is diagonal in the tilts, so Spark eliminates those source by
+source, and only the small system for the slopes is solved in one place.
 """
 
 import warnings
@@ -58,7 +58,9 @@ def balance(
         if dual > best + 1e-10 * abs(best):
             length /= 2
             continue
-        hessian = np.reshape([sums[f"{x}_{y}"] for x, y in product(features, features)], ridge.shape)
+        hessian = np.reshape(
+            [sums[f"{x}_{y}"] for x, y in product(features, features)], ridge.shape
+        )
         gradient = np.array([sums[x] for x in features]) + ridge @ trial_slopes
         slopes, slope_step = trial_slopes, -np.linalg.solve(hessian + ridge, gradient)
         left = F.col("shortfall") - _dot(slope_step, [f"cross_{x}" for x in features])
@@ -88,7 +90,9 @@ def _evaluate(
     excess = F.greatest(F.col("tilt") + _dot(slopes, features) - log(cap), F.lit(0.0))
     by_source = (
         join_groups(cells, broadcast_if_small(sources), ["source"])
-        .withColumns({"excess": excess, "taken": capped_rate(cap, slopes, features) * F.col("tokens")})
+        .withColumns(
+            {"excess": excess, "taken": capped_rate(cap, slopes, features) * F.col("tokens")}
+        )
         .withColumn("bend", F.expr(f"taken * if(excess > 0, {_CAPPED_CURVATURE}D, 1)"))
         .groupBy(*sources.columns)
         .agg(*(F.expr(term).alias(name) for name, term in terms.items()))

@@ -1,7 +1,8 @@
 """Bit-sliced arithmetic (Rinfret, O'Neil and O'Neil, 2001) on bitmaps of 64 rows a word.
 
-A column of whole numbers is an array of slices: slice ``i`` holds bit ``i`` of every row's number in
-two's complement. The last axis is the bitmap's words; any axes between hold several such columns.
+A column of whole numbers is an array of slices: slice ``i`` holds bit ``i`` of every row's number
+in two's complement. The last axis is the bitmap's words; any axes between hold several such
+columns.
 """
 
 import numpy as np
@@ -29,7 +30,9 @@ def with_depth(slices: np.ndarray, depth: int) -> np.ndarray:
     return slices[np.minimum(np.arange(depth), len(slices) - 1)]
 
 
-def add(total: np.ndarray, addend: np.ndarray, carry: np.ndarray | np.uint64 = np.uint64(0)) -> None:
+def add(
+    total: np.ndarray, addend: np.ndarray, carry: np.ndarray | np.uint64 = np.uint64(0)
+) -> None:
     """Add to ``total`` in place with a ripple-carry adder, modulo its depth."""
     for mine, theirs in zip(total, addend):
         both = mine & theirs
@@ -56,8 +59,8 @@ def top_rows(slices: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarr
     """The (column, row) of each column's ``k`` greatest eligible numbers; ties go to earlier rows.
 
     From the sign down, each slice splits the rows that are still tied. The upper part is in for
-    certain if it fits; otherwise the search goes on inside it. The rows that are tied after the last
-    slice have exactly the boundary value, and fill the remaining places.
+    certain if it fits; otherwise the search goes on inside it. The rows that are tied after the
+    last slice have exactly the boundary value, and fill the remaining places.
     """
     certain, tied = np.zeros_like(eligible), eligible
     for high in [~slices[-1], *slices[-2::-1]]:

@@ -56,9 +56,9 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
     Returns ``conv_id``, ``part`` (from 0) of ``parts``, the rendered ``text``, ``rewrites_history``
-    and ``turns``. Each turn has its ``start`` and ``end`` in code points, those of its own text, and
-    whether that text is under the ``loss`` mask. A conversation of more than ``max_turns`` turns is
-    rendered in several parts, by several tasks, and loses none of them.
+    and ``turns``. Each turn has its ``start`` and ``end`` in code points, those of its own text,
+    and whether that text is under the ``loss`` mask. A conversation of more than ``max_turns``
+    turns is rendered in several parts, by several tasks, and loses none of them.
 
     ``rewrites_history`` says that adding a turn changed what was rendered before it. The spans then
     describe the final rendering, and a text that it leaves out has an empty one.
@@ -93,7 +93,8 @@ def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
     whole = whole.withColumns({"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")})
     if not any_long:
         return whole
-    numbered = number_rows(join_groups(rows, long_ids, ["conv_id"], "left_semi"), order, ["conv_id"])
+    long_rows = join_groups(rows, long_ids, ["conv_id"], "left_semi")
+    numbered = number_rows(long_rows, order, ["conv_id"])
     part = F.floor((F.col("position") - 1) / max_turns).alias("part")
     parts = F.ceil(F.col("row_count") / max_turns).alias("parts")
     return whole.unionByName(numbered.groupBy("conv_id", part, parts).agg(listed))
@@ -117,7 +118,7 @@ def locate_turns(turns: Sequence[Turn], template: Template, loss_roles: Collecti
 
 
 def _spans_after_rewriting(turns: Sequence[Turn], template: Template, rendered: str) -> list[tuple]:
-    """Earlier renderings say nothing here, so a turn reaches from the text before to its own end."""
+    """Earlier renderings say nothing here, so a turn runs from the text before to its own end."""
     spans, done = [], 0
     for number in range(len(turns)):
         start, end = _text_span(turns, number, template, rendered) or (done, done)

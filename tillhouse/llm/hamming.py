@@ -1,7 +1,8 @@
 """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) of signatures made of b-bit symbols.
 
-If two signatures of ``m`` chunks differ in fewer than ``m * (e + 1)`` symbols, some chunk differs in
-at most ``e``. Blanking every choice of ``e`` symbols in every chunk therefore gives them a common key.
+If two signatures of ``m`` chunks differ in fewer than ``m * (e + 1)`` symbols, some chunk differs
+in at most ``e``. Blanking every choice of ``e`` symbols in every chunk therefore gives them a
+common key.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,9 @@ class Layout:
     errors: int = 1
 
     @classmethod
-    def for_similarity(cls, similarity: float, miss_rate: float, max_symbols: int = 128) -> "Layout":
+    def for_similarity(
+        cls, similarity: float, miss_rate: float, max_symbols: int = 128
+    ) -> "Layout":
         """The most selective layout whose radius such a pair exceeds with at most that chance."""
         for width in range(12, 1, -1):
             for chunks in range(1, max_symbols // width + 1):

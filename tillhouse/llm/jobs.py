@@ -112,7 +112,9 @@ def _read_back(conv_id: int | None, parts: Iterator[dict]) -> dict:
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
     for part in parts:
         rendered, turns = part["text"], parse_tagged(part["text"])
-        masks = [slice(turn["text_start"], turn["text_end"]) for turn in part["turns"] if turn["loss"]]
+        masks = [
+            slice(turn["text_start"], turn["text_end"]) for turn in part["turns"] if turn["loss"]
+        ]
         trained = "".join(html.unescape(rendered[mask]) for mask in masks)
         all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         under_loss.update(trained.encode())
@@ -132,7 +134,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by 85% of their three-word shingles."""
-    return find_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.85))
+    return find_near_duplicates(
+        _texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.85)
+    )
 
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:

@@ -70,7 +70,7 @@ class PieceModel:
 
 
 class Lattice:
-    """The lattices of several words side by side: a node between any two bytes, an arc per piece."""
+    """Several words' lattices side by side: a node between any two bytes, an arc per piece."""
 
     def __init__(self, words: Sequence[bytes], model: PieceModel):
         text = b" " + b" ".join(words)

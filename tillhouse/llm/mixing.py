@@ -31,16 +31,16 @@ def plan_mix(
 
     ``weights`` gives each source's weight (0 if it is not named), or is a list that is dealt out
     over the sources again and again in code point order, null last. The sources divide ``share`` of
-    the corpus's size by weight. No target exceeds ``max_copies`` times its source's size; the excess
-    goes to the others by weight.
+    the corpus's size by weight. No target exceeds ``max_copies`` times its source's size; the
+    excess goes to the others by weight.
 
     Returns one row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``
     (words), ``source``, ``rate`` and ``copies``, which is the rate rounded down or up. A source's
     taken words miss its target by at most half a document, and the same seed gives the same plan.
 
-    A null or empty text has size 0, and a long one is taken whole or not at all. A null source or id
-    is one like any other. Rows equal in source, id and text are rounded together, as one document.
-    Other columns are ignored, and no rows give no rows.
+    A null or empty text has size 0, and a long one is taken whole or not at all. A null source or
+    id is one like any other. Rows equal in source, id and text are rounded together, as one
+    document. Other columns are ignored, and no rows give no rows.
     """
     plan = _plan(documents, weights, share, max_copies, seed)
     return _repeated(plan, F.col("rows")).select(

@@ -26,7 +26,9 @@ from tillhouse.operators.frames import materialize, materialize_measured, spread
 from tillhouse.operators.joins import join_groups
 
 _ROW = ["doc_id", "row_hash"]
-_SIGNED = "doc_id bigint, row_hash bigint, n_shingles bigint, set_hash binary, signature array<long>"
+_SIGNED = (
+    "doc_id bigint, row_hash bigint, n_shingles bigint, set_hash binary, signature array<bigint>"
+)
 _LINKS = "node bigint, root bigint"
 
 # What a node counts for in a block beside its shingles, which bounds the nodes in a block.
@@ -118,7 +120,7 @@ def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     components = connected_components(_links(rows, nodes, similarity, layout))
     linked = materialize(nodes.select("node", "set_hash", "first").join(components, "node", "left"))
     keepers = linked.dropna().groupBy("component").agg(F.min("first").alias("keeper"))
-    by_set = join_groups(linked, keepers, ["component"], "left").select("set_hash", "first", "keeper")
+    by_set = join_groups(linked, keepers, ["component"], "left")
     keeper = F.coalesce("keeper", "first", F.struct(*_ROW))
     return join_groups(signed, by_set, ["set_hash"], "left").withColumn("keeper", keeper)
 
@@ -149,8 +151,8 @@ def _links(rows: DataFrame, nodes: DataFrame, similarity: Similarity, layout: La
     candidates = materialize(
         texts.dropDuplicates(["node"]).join(wanted, "node").select("node", "signature", "text")
     )
-    load = F.sum(F.least(F.col("n_shingles") + _NODE_SHINGLES, F.lit(similarity.block_shingles / 2)))
-    blocks = F.ceil(load / similarity.block_shingles).alias("blocks")
+    load = F.least(F.col("n_shingles") + _NODE_SHINGLES, F.lit(similarity.block_shingles // 2))
+    blocks = F.ceil(F.sum(load) / similarity.block_shingles).alias("blocks")
     members = members.join(wanted.select("node", "n_shingles"), "node")
     schema = arrow_schema(_LINKS)
 
@@ -217,7 +219,7 @@ def _tiles_of_strays(members: DataFrame, links: DataFrame, blocks: Column) -> Da
 
 
 def _link(tile: pa.Table, similarity: Similarity, layout: Layout) -> list[np.ndarray]:
-    """Compare the asking nodes with the answering ones, and link each node to its least relative."""
+    """Compare the asking nodes with the answering ones, and link each to its least relative."""
     nodes, roots = tile["node"].to_numpy(), tile["root"].to_numpy().copy()
     symbols = layout.unpack(pc.list_flatten(tile["signature"]).to_numpy())
     sets = similarity.shingle_sets(tile["text"].to_pylist())

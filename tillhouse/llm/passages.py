@@ -49,8 +49,8 @@ def remove_repeated_passages(
     text one automaton sees, and does not change the result.
 
     A null or empty text has no words, and a long one is searched whole. Rows that share an id never
-    remove from each other, so a text keeps its own repeats. A row with a null id neither loses words
-    nor causes a loss. Other columns are ignored, and no rows give no rows.
+    remove from each other, so a text keeps its own repeats. A row with a null id neither loses
+    words nor causes a loss. Other columns are ignored, and no rows give no rows.
     """
     rows = documents.select(doc_id(), row_hash(), text_bytes())
     routes = materialize(_routes(rows, window, shard_words))
@@ -82,8 +82,8 @@ def _routes(rows: DataFrame, window: int, shard_words: int) -> DataFrame:
     """For each row that has any, the word ranges with a shared anchor and the shard of each.
 
     Anchors go by the first document that has them, so the stretches of a long passage travel as one
-    excerpt. If a document's anchors cover more than a shard's worth of text, the rows that have them
-    are dealt over shards of their own, which have negative numbers.
+    excerpt. If a document's anchors cover more than a shard's worth of text, the rows that have
+    them are dealt over shards of their own, which have negative numbers.
     """
     find = partial(_find_stretches, window)
     stretches = materialize(map_slices(rows.where(F.isnotnull("doc_id")), find, _STRETCHES))
@@ -159,7 +159,9 @@ def _windows_of_several_shards(excerpts: DataFrame, window: int) -> DataFrame:
     def summarize(excerpts: pa.Table) -> pa.Table:
         shard = _Shard(excerpts, window)
         number = np.full(len(shard.fingerprints), excerpts["shard"][0].as_py())
-        return pa.table([number, shard.fingerprints, shard.first_ids, shard.last_ids], schema=schema)
+        return pa.table(
+            [number, shard.fingerprints, shard.first_ids, shard.last_ids], schema=schema
+        )
 
     local = excerpts.groupBy("shard").applyInArrow(summarize, _FINGERPRINTS)
     overall = (
@@ -189,8 +191,8 @@ class _Shard:
     def passages(self, elsewhere: pa.Table) -> Iterator[tuple[bytes, int]]:
         """Each passage that two documents have, with the smallest id that has it.
 
-        A passage is a longest run of windows that never occur apart. Every occurrence of a recurring
-        window therefore lies in an occurrence of its whole passage.
+        A passage is a longest run of windows that never occur apart. Every occurrence of a
+        recurring window therefore lies in an occurrence of its whole passage.
         """
         known = np.searchsorted(self.fingerprints, elsewhere["fingerprint"].to_numpy())
         self.first_ids[known] = elsewhere["first"].to_numpy()

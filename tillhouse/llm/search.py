@@ -45,15 +45,15 @@ def top_k_by_inner_product(
     block_segments: int = 16,
     block_queries: int = 8192,
 ) -> DataFrame:
-    """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
+    """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs come from :func:`quantise`. Rows with the query's own id are no candidates, ties go to
-    the smaller id, and a query with fewer candidates gets them all. The sizes bound what a task holds
-    and do not change the result.
+    Both inputs come from :func:`quantise`. Rows with the query's own id are no candidates, ties go
+    to the smaller id, and a query with fewer candidates gets them all. The sizes bound what a task
+    holds and do not change the result.
 
-    A shorter or empty vector counts as filled up with zeros. A repeated row takes a place each time.
-    Repeated queries count once, and different ones with one id are ranked separately. If either input
-    has no rows, neither has the result.
+    A shorter or empty vector counts as filled up with zeros. A repeated row takes a place each
+    time. Repeated queries count once, and different ones with one id are ranked separately. If
+    either input has no rows, neither has the result.
     """
     segments = vectors.select("vec_id", "vector").mapInArrow(
         lambda batches: _build_segments(batches, segment_rows), _SEGMENTS
@@ -76,9 +76,9 @@ def top_k_by_inner_product(
     schema = arrow_schema(_HITS)
 
     def search_tile(segments: pa.Table, queries: pa.Table) -> pa.Table:
-        parts, segments = queries.combine_chunks().to_batches(_QUERIES_AT_ONCE), segments.to_pylist()
-        hits = [_search(segment, part, k) for segment in segments for part in parts if len(part)]
-        return pa.Table.from_batches([pa.record_batch(each, schema=schema) for each in hits], schema)
+        parts = queries.combine_chunks().to_batches(_QUERIES_AT_ONCE) if len(queries) else []
+        hits = (_search(segment, part, k) for segment in segments.to_pylist() for part in parts)
+        return pa.Table.from_batches([pa.record_batch(hit, schema=schema) for hit in hits], schema)
 
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (

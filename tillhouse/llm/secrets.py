@@ -83,7 +83,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with each run of overlapping secrets replaced by the placeholder.
 
-    A column ``n_chars`` follows the new text. Rows without secrets stay as they are, nulls included.
+    A column ``n_chars`` follows the new text. Rows without secrets stay as they are, nulls
+    included.
     """
     row, changed = F.col("row"), F.size("spans") > 0
     redacted = _without(F.col("text"), F.col("spans"), placeholder)
