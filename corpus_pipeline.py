@@ -1,9 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUTPUT``.
 
-Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns they were given.
-Each operator's docstring says what becomes of nulls, empty texts, repeated rows and empty tables.
+Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns they were
+given. Each operator's docstring says what becomes of nulls, empty texts, repeated rows and empty
+tables.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import jobs
@@ -14,6 +17,7 @@ from tillhouse.llm.packing import pack_by_retrieval
 from tillhouse.llm.secrets import redact_secrets
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.operators.frames import materialize
+from tillhouse.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])

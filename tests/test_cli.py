@@ -40,11 +40,17 @@ def test_two_days_in_the_life_of_a_warehouse(spark, run, tmp_path):
     order = {"file_name": "Order/next.parquet", "transaction_id": "next", "total_amount": "5"}
     order |= {"customer_id": 987654, "transaction_date": "2024-06-01"}
     land_files(tmp_path / "in", {"landing_order": [order]})
-    report = run("refresh", *landing, *warehouse, "--entity", "order", "--calendar-end", "2024-12-31")
+    report = run(
+        "refresh", *landing, *warehouse, "--entity", "order", "--calendar-end", "2024-12-31"
+    )
     assert "Orders processed. Inserted: 1, Updated: 0" in report
     assert published_orders() == first_day + 1
-    assert date(2024, 6, 1) in values(spark.table("mart.sales_overview_calendar"), "transaction_date")
-    assert values(spark.table("mart.rfm_segmentation").where("customer_id = 987654"), "recency") == [10]
+    assert date(2024, 6, 1) in values(
+        spark.table("mart.sales_overview_calendar"), "transaction_date"
+    )
+    assert values(
+        spark.table("mart.rfm_segmentation").where("customer_id = 987654"), "recency"
+    ) == [10]
 
     # Without new files there is no further edition.
     run("refresh", *landing, *warehouse)

@@ -187,8 +187,8 @@ def test_order_files_bind_by_name_whatever_their_types(spark, tmp_path):
 def test_an_overlong_number_costs_only_its_own_record(spark):
     digits = "9" * 1100
     content = (
-        f'[{{"product_id": 1, "name": "a \\" {digits}, "}}, {{"product_id": {digits}}}, -{digits}.5,'
-        f' {{"product_id": 4, "extra": [1e5, {digits}], "name": 1.10}}]'
+        f'[{{"product_id": 1, "name": "a \\" {digits}, "}}, {{"product_id": {digits}}},'
+        f' -{digits}.5, {{"product_id": 4, "extra": [1e5, {digits}], "name": 1.10}}]'
     )
     records = decode(json_files(spark, content.encode()), PRODUCT)
     assert values(records, NUMBER, "product_id", "name", "reason") == [
@@ -205,8 +205,12 @@ def test_one_refresh_takes_what_it_can_from_odd_files_and_accounts_for_all(spark
         {"file_name": "Order/a.parquet", "transaction_id": name, "total_amount": amount}
         for name, amount in {"T1": "1.5", "T2": "2", "T3": "1,5"}.items()
     ]
-    landing = LandingFolder(spark, land_files(root, {"landing_order": text_typed}), files_per_load=4)
-    pq.write_table(pa.table({"total_amount": [7.0], "transaction_id": ["T2"]}), root / "Order/b.parquet")
+    landing = LandingFolder(
+        spark, land_files(root, {"landing_order": text_typed}), files_per_load=4
+    )
+    pq.write_table(
+        pa.table({"total_amount": [7.0], "transaction_id": ["T2"]}), root / "Order/b.parquet"
+    )
     whole = (root / "Order/b.parquet").read_bytes()
     others = {
         "Order/cut.parquet": whole[: len(whole) // 2],
@@ -226,7 +230,9 @@ def test_one_refresh_takes_what_it_can_from_odd_files_and_accounts_for_all(spark
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     for run_time in (first_run, datetime(2024, 2, 2)):
         warehouse.refresh(landing, run_time)
-    assert values(spark.table("gold.fact_orders"), ORDER.key, "total_amount") == [("T1", 1.5), ("T2", 7)]
+    assert values(
+        spark.table("gold.fact_orders"), ORDER.key, "total_amount"
+    ) == [("T1", 1.5), ("T2", 7)]
     assert warehouse.bronze(ORDER).rejects().count() == 4
     assert values(file_accounts(warehouse, landing, first_run)) == [
         ("Archive/old.csv", "ignored", 0, 0, 0),
@@ -250,6 +256,8 @@ def test_a_failing_feed_does_not_keep_the_others_from_being_published(spark, odd
 
     warehouse = Warehouse(spark, str(tmp_path), after_write=fail_orders)
     with pytest.raises(OSError, match="away"):
-        warehouse.refresh(LandingTables(spark, odd_dir), entities=[ORDER, CUSTOMER], database="partly")
+        warehouse.refresh(
+            LandingTables(spark, odd_dir), entities=[ORDER, CUSTOMER], database="partly"
+        )
     assert spark.table("partly.dim_customer").count() > 0
     assert not spark.catalog.tableExists("partly.fact_orders")

@@ -114,7 +114,9 @@ def test_batch_handlers_keep_adaptive_execution(spark, odd_dir, tmp_path):
 def test_a_large_basket_is_expanded_by_many_tasks(spark):
     sizes = F.when(F.col("id") == 0, 1500).otherwise(60)
     baskets = spark.range(100).select(
-        F.col("id").alias("owner"), F.lit(0).alias("basket"), F.sequence(F.lit(1), sizes).alias("rest")
+        F.col("id").alias("owner"), F.lit(0).alias("basket"), F.sequence(
+            F.lit(1), sizes
+        ).alias("rest")
     )
     begun = first_items(baskets, pairs_per_stripe=1000).withColumn("task", F.spark_partition_id())
     pairs = [count for _, count in begun.groupBy("task").agg(F.sum(F.size("rest"))).collect()]

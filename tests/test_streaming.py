@@ -122,11 +122,15 @@ def test_a_huge_amount_is_taken_back_without_a_trace(spark, tmp_path):
         return row[-1], len(list((location / "totals").glob("0*")))
 
     jobs = [live.stream_daily_channel_sales, live.stream_customer_value]
-    cases = [(job, size) for job in [*jobs, live.stream_country_category_sales] for size in (2**30, 1)]
+    cases = [
+        (job, size) for job in [*jobs, live.stream_country_category_sales] for size in (2**30, 1)
+    ]
     assert in_parallel(spark, total, cases) == [(5.11, 1), (5.11, 2)] * 3
 
 
-def test_a_batch_of_orders_reads_its_sources_once_and_leaves_its_work_to_be_cleared(spark, tmp_path):
+def test_a_batch_of_orders_reads_its_sources_once_and_leaves_its_work_to_be_cleared(
+    spark, tmp_path
+):
     entities = (ORDER, CUSTOMER, PRODUCT)
     folders = [add_file(tmp_path / e.name, e, bronze_records(e, [{}])) for e in entities]
     table = country_category.CountryCategorySales(spark, str(tmp_path / "live"))

@@ -19,8 +19,9 @@ _COUNTS = ("rows_loaded", "rows_rejected", "silver_rows")
 def file_accounts(warehouse: Warehouse, landing: LandingFolder, run_time: datetime) -> DataFrame:
     """Every landed file with its ``status``, and the rows that the run at ``run_time`` got from it.
 
-    The status is ``ignored``, ``already_loaded`` (by another run), ``bad_file``, ``loaded`` or, for a
-    file that came later, ``pending``. ``silver_rows`` counts the rows of the run that still stand.
+    The status is ``ignored``, ``already_loaded`` (by another run), ``bad_file``, ``loaded`` or, for
+    a file that came later, ``pending``. ``silver_rows`` counts the rows of the run that still
+    stand.
     """
     events = union_all(_events(warehouse, entity, run_time) for entity in ENTITIES)
     tallies = events.groupBy("file_name").agg(

@@ -95,9 +95,12 @@ def stock_out_lost_sales(
         .distinct()
         .join(daily, in_period)
         .groupBy(*period)
-        .agg(F.sum(F.when(day < 0, cents)).alias("before"), F.sum(F.when(day >= 0, cents)).alias("in"))
+        .agg(
+            F.sum(F.when(day < 0, cents)).alias("before"),
+            F.sum(F.when(day >= 0, cents)).alias("during"),
+        )
     )
-    before, during = F.zeroifnull("before"), F.zeroifnull("in")
+    before, during = F.zeroifnull("before"), F.zeroifnull("during")
     missed = scale_half_up(before, F.col("days_out"), F.lit(days)) - during
     return join_groups(episodes, sums, period, "left").select(
         *episodes.columns,

@@ -85,7 +85,9 @@ def first_items(baskets: DataFrame, pairs_per_stripe: int) -> DataFrame:
     dealt = baskets.withColumn("_stripe", F.explode(F.sequence(F.lit(0), stripes - 1)))
     return (
         spread(dealt, "owner", "basket", "_stripe")
-        .withColumn("_index", F.explode(F.sequence("_stripe", size - 1, stripes).cast("array<int>")))
+        .withColumn(
+            "_index", F.explode(F.sequence("_stripe", size - 1, stripes).cast("array<int>"))
+        )
         .select(
             "owner",
             F.get("rest", F.col("_index")).alias("item_1"),

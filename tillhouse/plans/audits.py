@@ -29,7 +29,9 @@ def excluded_bronze_rows(
     """Write the bronze rows that never reach silver to ``quarantine.excluded_rows``."""
     data = Dataset(spark, data_dir)
     excluded = (quality.excluded_rows(data.bronze(entity), entity) for entity in (CUSTOMER, ORDER))
-    quarantine = SnapshotTable(spark, location or scratch_path(spark, "quarantine"), "excluded_rows")
+    quarantine = SnapshotTable(
+        spark, location or scratch_path(spark, "quarantine"), "excluded_rows"
+    )
     quarantine.replace(union_all(excluded))
     quarantine.publish("quarantine")
     return quarantine.read()

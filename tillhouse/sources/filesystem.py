@@ -51,7 +51,9 @@ class FileSystem:
         for status in self._fs.listStatus(self._path(folder)) if self.exists(folder) else []:
             name = status.getPath().getName()
             if status.isDirectory():
-                yield from ((f"{name}/{below}", size) for below, size in self.walk(f"{folder}/{name}"))
+                yield from (
+                    (f"{name}/{below}", size) for below, size in self.walk(f"{folder}/{name}")
+                )
             else:
                 yield name, status.getLen()
 

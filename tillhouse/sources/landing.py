@@ -92,7 +92,8 @@ class LandingFolder:
     Files are chosen by name alone, so one must get its final name only when it is complete. CSV and
     Parquet files may be of any size; a JSON file is one array and has to fit in a task's memory.
     Every order file may have its own columns and types. One without a readable Parquet footer is a
-    bad file, whereas a storage fault stops the load. A backlog is taken ``files_per_load`` at a time.
+    bad file, whereas a storage fault stops the load. A backlog is taken ``files_per_load`` at a
+    time.
     """
 
     def __init__(self, spark: SparkSession, root: str, files_per_load: int = 20_000):
@@ -103,7 +104,9 @@ class LandingFolder:
 
     def files(self, prefix: str = "") -> DataFrame:
         """The ``file_name`` and ``bytes`` of every landed file, without opening any."""
-        return self.spark.createDataFrame(list(self._list(prefix)), "file_name string, bytes bigint")
+        return self.spark.createDataFrame(
+            list(self._list(prefix)), "file_name string, bytes bigint"
+        )
 
     def read(self, entity: Entity) -> DataFrame:
         files = [file for file in self._list(entity.prefix) if file[0].endswith(entity.extension)]
@@ -130,7 +133,9 @@ class LandingFolder:
         layouts, records, unreadable = defaultdict(list), [], []
         if entity.file_format == "parquet":
             paths = [f"{self.root}/{name}" for name in filled]
-            for name, schema in zip(filled, in_parallel(self.spark, self._files.parquet_schema, paths)):
+            for name, schema in zip(
+                filled, in_parallel(self.spark, self._files.parquet_schema, paths)
+            ):
                 layouts[schema].append(name)
             unreadable = empty + layouts.pop(None, [])
         elif filled:

@@ -124,7 +124,9 @@ def _json_fields(files: DataFrame, entity: Entity) -> DataFrame:
     # The parser would respell a number in a text field: 1.10 as 1.1. Quoted, it stays as written.
     text_fields = "|".join(name for name, kind in entity.fields.items() if kind == "string")
     fraction = rf'("(?:{text_fields})"\s*:\s*)(?=-?[0-9]+[.eE])({_JSON_NUMBER})'
-    content = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), fraction, '$1"$2"')
+    content = F.regexp_replace(
+        F.make_valid_utf8(F.col("content").cast("string")), fraction, '$1"$2"'
+    )
     return (
         json_records(spread(files, "file_name").withColumn("content", content))
         .where(F.col("record_number").isNotNull() | ~F.col("well_formed"))

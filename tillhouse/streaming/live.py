@@ -114,7 +114,7 @@ class OrderTotals(KeyedTable):
         self.merge(totals, batch, held)
 
     def occupied(self) -> DataFrame:
-        """The groups that have orders, with their ``revenue``; corrections can leave one without."""
+        """The groups that still have orders after all corrections, with their ``revenue``."""
         counts = (F.sum(name).try_cast("bigint").alias(name) for name in self.counts)
         rows = self.read().where(F.col("order_count") > 0)
         return rows.groupBy(*self.groups).agg(*counts, self.revenue().alias("revenue"))

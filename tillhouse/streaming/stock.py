@@ -95,11 +95,15 @@ class StockOuts(LiveTable):
             .groupBy(key)
             .agg(F.max(position).alias("restart"))
         )
-        unsettled = lookup(history, restarts, key, "left").where(restart.isNull() | (position > restart))
+        unsettled = lookup(history, restarts, key, "left").where(
+            restart.isNull() | (position > restart)
+        )
         settled = (
             lookup(self.episodes.matching(restarts, batch - 1, [key]), restarts, key)
             .groupBy(key)
             .agg(F.count_if(F.col("start") < restart).alias("settled"))
         )
         episodes = lookup(stock_out_episodes(materialize(unsettled)), settled, key, "left")
-        return episodes.withColumn("episode_number", F.col("episode_number") + F.zeroifnull("settled"))
+        return episodes.withColumn(
+            "episode_number", F.col("episode_number") + F.zeroifnull("settled")
+        )

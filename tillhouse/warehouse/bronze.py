@@ -119,7 +119,9 @@ class BronzeTable:
     def _decode(self, delivery: Delivery) -> DataFrame:
         fields = self.entity.fields | _REJECT_FIELDS
         entries = [{"source_file_name": name, "reason": "bad_file"} for name in delivery.unreadable]
-        bad_files = literal_frame(self.spark, [list(map(row.get, fields)) for row in entries], fields)
+        bad_files = literal_frame(
+            self.spark, [list(map(row.get, fields)) for row in entries], fields
+        )
         decoded = [decode(records, self.entity) for records in delivery.records]
         return union_all([*decoded, bad_files.drop("ingestion_timestamp")])
 

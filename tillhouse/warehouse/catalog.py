@@ -39,7 +39,9 @@ def publish_views(spark: SparkSession, database: str, home: str, views: dict[str
     in_parallel(spark, spark.sql, statements)
 
 
-def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int, root: str) -> None:
+def write_bucketed(
+    rows: DataFrame, path: str, keys: Sequence[str], buckets: int, root: str
+) -> None:
     """Write a new Parquet folder of the table at ``root``, with one file per bucket.
 
     Spark buckets only named tables, so the folder has a name while it is written. Dropping the
@@ -79,5 +81,7 @@ def name_bucketed(
             spark.sql(f"DROP TABLE IF EXISTS {BUCKETED_DATABASE}.{superseded}")
         layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
         place = _location(f"{root}/{part}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(fields)}) USING parquet {layout} {place}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(fields)}) USING parquet {layout} {place}"
+        )
     return name

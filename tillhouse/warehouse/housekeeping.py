@@ -22,6 +22,8 @@ def obsolete_folders(spark: SparkSession, location: str, keep: int = 2) -> list[
         kept = range(table.count())[-keep:]
         summaries = [table.summary(number) for number in kept]
         if {"layers", "tables"} & summaries[-1].keys():
-            in_use = {f"{table.root}/{part}" for each in summaries for part in each.get("layers", ())}
+            in_use = {
+                f"{table.root}/{part}" for each in summaries for part in each.get("layers", ())
+            }
             obsolete += [path for path in table.parts_before(kept.start) if path not in in_use]
     return obsolete

@@ -1,4 +1,4 @@
-"""A copy of the star schema in which each country, category, channel and method has one spelling."""
+"""A star schema in which each country, category, channel and payment method has one spelling."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -66,8 +66,8 @@ class Settings:
     buckets: int = 0
 
     def __post_init__(self):
-        start, end, _ = map(date.fromisoformat, (self.calendar_start, self.calendar_end, self.rfm_date))
-        if end < start:
+        date.fromisoformat(self.rfm_date)
+        if date.fromisoformat(self.calendar_end) < date.fromisoformat(self.calendar_start):
             raise ValueError("The calendar must not end before it starts.")
 
 
@@ -121,7 +121,7 @@ class Warehouse:
         return {entity.name: self.silver(entity).batch_count() - 1 for entity in ENTITIES}
 
     def star(self, state: dict[str, int] | None = None) -> StarSchema:
-        """The star schema in a :meth:`state`, by default the present; later merges leave it alone."""
+        """The star schema in a :meth:`state`, by default the present. Merges leave it alone."""
         state = state or self.state()
         tables = (self.gold(entity, state[entity.name]) for entity in (ORDER, CUSTOMER, PRODUCT))
         return StarSchema(*tables, self._calendar().read())

@@ -75,7 +75,7 @@ class KeyedTable:
         return self._standing(self._read_layers(self.version(batch)), narrow)
 
     def matching(self, rows: DataFrame, batch: int, keys: Sequence[str] = ()) -> DataFrame:
-        """The rows held after ``batch`` for the keys of ``rows``, or for some of the key columns."""
+        """The rows held after ``batch`` for the keys of ``rows``, or for a part of each key."""
         layers, keys = self._read_layers(self.version(batch)), keys or self.keys
         return self._standing([matched_rows(each, rows, keys, self.nulls_match) for each in layers])
 
@@ -161,7 +161,9 @@ class KeyedTable:
             size = after.rows
         return replace(after, layers=kept | {f"{folder}/folded": size}, buckets=buckets)
 
-    def _standing(self, layers: list[DataFrame], narrow: RowFilter = lambda rows: rows) -> DataFrame:
+    def _standing(
+        self, layers: list[DataFrame], narrow: RowFilter = lambda rows: rows
+    ) -> DataFrame:
         """The rows of each layer whose key no later layer has."""
         if not layers:
             return narrow(empty_frame(self.spark, self.fields))

@@ -48,6 +48,8 @@ def with_version(orders: DataFrame, history: DataFrame, entity: Entity) -> DataF
         listed("undated", ends.isNull(), last + 1),
     ]
     within = F.least(F.greatest("transaction_date", first - 1), last)
-    placed = orders.withColumn("day", F.when(F.isnull("transaction_date"), last + 1).otherwise(within))
+    placed = orders.withColumn(
+        "day", F.when(F.isnull("transaction_date"), last + 1).otherwise(within)
+    )
     matched = join_as_of(placed, union_all(timeline), entity.key, "day", "listed_on", how="left")
     return matched.drop("day").fillna({f"{entity.name}_match": "unknown"})
