@@ -1,10 +1,13 @@
 WITH used AS (
     SELECT 'country' AS attribute, country AS spelling FROM {{current_customers}}
-    UNION ALL SELECT 'category', category FROM {{current_products}}
+    UNION ALL SELECT 'category', category FROM {{current_products}} WHERE product_id IS NOT NULL
     UNION ALL SELECT 'store_type', store_type FROM {{current_orders}}
     UNION ALL SELECT 'payment_method', payment_method FROM {{current_orders}}
 ), counted AS (
-    SELECT attribute, spelling, count(*) AS row_count FROM used WHERE spelling IS NOT NULL GROUP BY ALL
+    SELECT attribute, spelling, count(*) AS row_count
+    FROM used
+    WHERE spelling IS NOT NULL
+    GROUP BY ALL
 )
 SELECT
     *,
