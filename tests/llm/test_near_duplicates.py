@@ -3,12 +3,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, assert_rows, documents, edited, prose, sample_rows
 from tests.support import sample_dir
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, near_duplicates
 from tillhouse.llm.hamming import Layout, neighbourhoods
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 
@@ -38,6 +39,19 @@ def test_the_layout_leaves_a_linked_pair_next_to_no_chance_of_escaping(threshold
     assert Similarity(threshold=threshold).layout().miss_rate(threshold) <= 1e-5
 
 
+def test_signature_distances_are_spread_as_the_miss_rate_assumes():
+    similarity, pairs = Similarity(shingle_words=3, threshold=0.85), 4000
+    texts = [prose(n, words).encode() for words in (42, 36) for n in range(pairs)]
+    ids, layout = list(range(2 * pairs)), similarity.layout()
+    batch = pa.record_batch({"doc_id": ids, "row_hash": ids, "text": texts})
+    signed = near_duplicates._sign(batch, similarity, layout)
+    symbols = layout.unpack(np.array(signed["signature"]))
+    distances = (symbols[:pairs] != symbols[pairs:]).sum(axis=1)
+    assert distances.mean() == pytest.approx(layout.symbols * 0.15, rel=0.02)
+    assert distances.var() == pytest.approx(layout.symbols * 0.15 * 0.85, rel=0.08)
+    assert distances.max() <= layout.radius
+
+
 def test_odd_rows_chains_and_a_group_of_many_blocks(spread_spark):
     base, drifting = prose("base", 100), prose("chain", 100)
     rows = [(n, edited(base, n, edits=n % 4)) for n in range(90)]

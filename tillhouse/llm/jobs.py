@@ -38,12 +38,13 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens of related text."""
-    return piece_digests(pack_by_retrieval(_texts(spark, data_dir)))
+    return with_checksums(pack_by_retrieval(_texts(spark, data_dir))).drop("ids")
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the CRC-32 of their ids, before the ids."""
+    at, checksum = pieces.columns.index("ids"), F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:at], checksum, *pieces.columns[at:])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
