@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUTPUT``.
 
-Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns they were
-given. Each operator's docstring says what becomes of nulls, empty texts, repeated rows and empty
-tables.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns they were given,
+whatever those are named and whichever are null. Every stage reads long texts whole and turns an
+empty table into an empty table.
 """
 
 import sys
@@ -21,28 +21,48 @@ from tillhouse.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a grammar fitted to the folder's labels finds toxic."""
+    """Drop the documents that a grammar fitted to the folder's labels finds toxic.
+
+    A null or empty text has no toxic clause. Repeated rows are each judged, and a score exactly at
+    the threshold is toxic. Without labels the grammar keeps its built-in words and weights.
+    """
     return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of its five-word shingles."""
+    """Keep one document of each group that is linked by 80% of its five-word shingles.
+
+    The smallest id stays, and of repeated rows one. Rows without words or without an id are in no
+    group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace passwords, keys and tokens by a placeholder, and keep every document."""
+    """Replace passwords, keys and tokens by a placeholder, and keep every document.
+
+    ``n_chars`` follows a changed text. Null and empty texts stay as they are, overlapping secrets
+    become one placeholder, and repeated rows are each redacted.
+    """
     return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until the sources have their weights."""
+    """Leave out or repeat documents, up to three times, until the sources have their weights.
+
+    Copies keep their id. A null source is a source, a null or empty text weighs nothing, repeated
+    rows are taken equally often, and ties go by a hash, so reruns agree.
+    """
     return mix_documents(docs, jobs.SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's token ids into the pieces of 2,048-token sequences."""
-    return pack_by_retrieval(docs)
+    """Cut every row's token ids into the pieces of 2,048-token sequences.
+
+    Each copy is packed by itself, and where possible apart from the others. A null or empty text is
+    the end id alone, and ties between neighbours go to the smaller id.
+    """
+    return jobs.with_checksums(pack_by_retrieval(docs))
 
 
 STAGES = [
