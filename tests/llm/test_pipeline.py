@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -12,6 +13,8 @@ from tests.llm.samples import ODD_ROWS, documents, edited, prose
 from tests.support import arrow_table
 from tillhouse.llm.tokenizing import vocabulary_path
 
+pytestmark = pytest.mark.filterwarnings("error:Entropy balancing did not converge")
+
 
 def data_folder(spark, folder: Path, rows: list[tuple]) -> str:
     documents(spark, rows, source="string").write.parquet(str(folder / "documents.parquet"))

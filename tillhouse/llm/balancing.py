@@ -19,8 +19,8 @@ from tillhouse.operators.broadcasting import broadcast_if_small
 from tillhouse.operators.frames import materialize_measured
 from tillhouse.operators.joins import join_groups
 
-# The tilt of a source that gives nothing or all it may, and the curvature left to a capped rate.
-_FAR_TILT, _CAPPED_CURVATURE = 40.0, 1e-4
+# The tilt of a source that gives all it may; negated, of one that gives nothing.
+_FAR_TILT = 1e4
 
 
 def capped_rate(cap: float, slopes: Sequence[float], features: Sequence[str]) -> Column:
@@ -45,13 +45,14 @@ def balance(
     features give way, so there is always a solution.
     """
     ratio = F.try_divide("target", "source_size")
-    start = F.when(ratio >= cap, _FAR_TILT).otherwise(F.coalesce(F.log(ratio), F.lit(-_FAR_TILT)))
+    full = F.col("target") >= cap * F.col("source_size")
+    start = F.when(full, _FAR_TILT).otherwise(F.coalesce(F.log(ratio), F.lit(-_FAR_TILT)))
     accepted = sources.withColumns({"tilt": start, "tilt_step": F.lit(0.0)})
     slopes = slope_step = np.zeros(len(features))
     best, length, ridge = float("inf"), 1.0, stiffness * np.eye(len(features))
     for _ in range(max_steps):
-        moved = F.greatest(F.lit(-1.0), F.least(length * F.col("tilt_step"), F.lit(1.0)))
-        trial = accepted.select(*sources.columns, (F.col("tilt") + moved).alias("tilt"))
+        moved = F.col("tilt") + length * F.col("tilt_step")
+        trial = accepted.select(*sources.columns, moved.alias("tilt"))
         trial_slopes = slopes + length * slope_step
         trial, sums = _evaluate(cells, trial, features, trial_slopes, cap)
         dual = sums["dual"] + trial_slopes @ ridge @ trial_slopes / 2
@@ -82,7 +83,9 @@ def _evaluate(
 ) -> tuple[DataFrame, dict]:
     """Each source's derivatives, the dual's value, and the slopes' system without the tilts."""
     pairs = list(product(features, features))
-    terms = {"shortfall": "target - sum(taken)", "curvature": "sum(bend)"}
+    # Capped rates have no curvature. Adding the shortfall bounds the step until it is met.
+    shortfall = "target - sum(taken)"
+    terms = {"shortfall": shortfall, "curvature": f"sum(bend) + abs({shortfall})"}
     terms |= {"dual": "sum(taken * (1 + excess)) - tilt * target"}
     terms |= {f"moment_{x}": f"sum(taken * {x})" for x in features}
     terms |= {f"cross_{x}": f"sum(bend * {x})" for x in features}
@@ -93,7 +96,7 @@ def _evaluate(
         .withColumns(
             {"excess": excess, "taken": capped_rate(cap, slopes, features) * F.col("tokens")}
         )
-        .withColumn("bend", F.expr(f"taken * if(excess > 0, {_CAPPED_CURVATURE}D, 1)"))
+        .withColumn("bend", F.expr("if(excess > 0, 0, taken)"))
         .groupBy(*sources.columns)
         .agg(*(F.expr(term).alias(name) for name, term in terms.items()))
     )

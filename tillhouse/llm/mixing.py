@@ -1,7 +1,7 @@
 """Mixing sources to target weights, by entropy balancing and rounding to whole copies.
 
 Reweighting sources also shifts the mix towards their document lengths. The rates are therefore
-balanced on the first two moments of log length as well, which keeps the corpus's length profile as
+balanced on the shares of medium and long documents too, which keeps the corpus's length profile as
 far as the targets allow.
 """
 
@@ -21,7 +21,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _ROW = ["source", "doc_id", "row_hash"]
 # The share of the budget by which the length profile resists being tilted back into place.
-_STIFFNESS = 0.01
+_STIFFNESS = 0.001
+# The size at which a document counts half as such. The shares rise smoothly from 0 to 1.
+_LENGTH_CLASSES = {"medium": 256, "lengthy": 4096}
 
 
 def plan_mix(
@@ -78,17 +80,15 @@ def _repeated(rows: DataFrame, times: Column, step: int = 2**16) -> DataFrame:
 
 def _plan(documents: DataFrame, weights: Weights, share: float, cap: int, seed: int) -> DataFrame:
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
-    log_size = F.log1p("size")
+    classes = {name: F.col("size") / (F.col("size") + n) for name, n in _LENGTH_CLASSES.items()}
     units, corpus = materialize_measured(
         documents.groupBy(*_row_key(), size)
         .agg(F.count("*").alias("rows"))
         .withColumn("tokens", F.col("size") * F.col("rows")),
         tokens=F.zeroifnull(F.sum("tokens")),
-        mean=F.zeroifnull(F.try_divide(F.sum(F.col("tokens") * log_size), F.sum("tokens"))),
-        square=F.zeroifnull(F.try_divide(F.sum(F.col("tokens") * log_size**2), F.sum("tokens"))),
+        **{name: F.zeroifnull(F.sum(F.col("tokens") * part)) for name, part in classes.items()},
     )
-    centred = log_size - corpus["mean"]
-    profile = {"longer": centred, "wider": centred**2 - (corpus["square"] - corpus["mean"] ** 2)}
+    profile = {name: classes[name] - corpus[name] / max(corpus["tokens"], 1) for name in classes}
     cells = units.groupBy("source", "size").agg(F.sum("tokens").alias("tokens"))
     cells, features = materialize(cells.withColumns(profile)), list(profile)
 
