@@ -14,7 +14,7 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_folder(spark):
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "stage")
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import read_parquet
-from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.filesystem import FileSystem, literal_pattern
 from tillhouse.warehouse.catalog import parquet_relation, publish_views
 from tillhouse.warehouse.folders import NumberedFolders
 
@@ -20,6 +20,7 @@ class Editions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._editions = NumberedFolders(spark, path)
+        self._files = FileSystem(spark, path)
 
     @contextmanager
     def writing(self, **origin) -> Iterator[Callable[..., DataFrame]]:
@@ -31,9 +32,13 @@ class Editions:
             summary.update(origin=origin, tables={})
 
             def store(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-                rows.write.parquet(f"{staged}/{name}", partitionBy=list(partition_by) or None)
+                path = f"{staged}/{name}"
+                rows.write.parquet(path, partitionBy=list(partition_by) or None)
+                if partition_by and not self._files.has_match(f"{literal_pattern(path)}/*=*"):
+                    # Without rows there are no partitions, and readers would find no schema.
+                    rows.limit(0).write.parquet(path, mode="append")
                 summary["tables"][name] = dict(rows.dtypes)
-                return self.spark.read.schema(rows.schema).parquet(f"{staged}/{name}")
+                return self.spark.read.schema(rows.schema).parquet(path)
 
             yield store
 
@@ -61,8 +66,12 @@ class Editions:
         summary = self._summary()
         folders = {name: f"{edition}/{name}" for name in summary["tables"]}
         pointer = json.dumps({"tables": folders, "origin": summary["origin"]}, indent=2)
-        FileSystem(self.spark, root).replace_text(f"{root}/{POINTER_FILE}", pointer)
-        views = {n: f"SELECT * FROM {parquet_relation(f'{root}/{f}')}" for n, f in folders.items()}
+        self._files.replace_text(f"{root}/{POINTER_FILE}", pointer)
+        views = {}
+        for name, fields in summary["tables"].items():
+            # Folder names do not keep the type of a partition column.
+            typed = ", ".join(f"CAST(`{each}` AS {kind}) `{each}`" for each, kind in fields.items())
+            views[name] = f"SELECT {typed} FROM " + parquet_relation(f"{root}/{folders[name]}")
         publish_views(self.spark, database, f"{root}/catalog", views)
 
     def _summary(self) -> dict:
