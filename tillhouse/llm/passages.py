@@ -87,17 +87,17 @@ def _routes(rows: DataFrame, window: int, shard_words: int) -> DataFrame:
     """
     find = partial(_find_stretches, window)
     stretches = materialize(map_slices(rows.where(F.isnotnull("doc_id")), find, _STRETCHES))
-    windows = F.sum(F.col("end") - F.col("start") - (window - 1)).alias("windows")
+    words = F.sum(F.col("end") - F.col("start")).alias("words")
     anchors, shared = materialize_measured(
         stretches.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), windows)
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), words)
         .where("first_id < last_id")
-        .withColumn("load", F.sum("windows").over(Window.partitionBy("first_id"))),
-        windows=F.zeroifnull(F.sum("windows")),
+        .withColumn("load", F.sum("words").over(Window.partitionBy("first_id"))),
+        words=F.zeroifnull(F.sum("words")),
     )
     hand = F.pmod(F.xxhash64(*_ROW), F.ceil(F.col("load") / shard_words))
     shard = F.when(F.col("load") > shard_words, F.xxhash64("first_id", hand).bitwiseOR(-(2**63)))
-    shard = shard.otherwise(F.pmod(F.xxhash64("first_id"), shared["windows"] // shard_words + 1))
+    shard = shard.otherwise(F.pmod(F.xxhash64("first_id"), shared["words"] // shard_words + 1))
     route = F.struct(shard.alias("shard"), "start", "end")
     return (
         join_groups(stretches, anchors, ["anchor"])
