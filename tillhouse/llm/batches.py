@@ -34,7 +34,9 @@ def slices_of(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive, non-empty row ranges with about ``size`` bytes of text each."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     _, starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
-    return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
+    # A worker outlives its task, and would hold this memory while the JVM needs it for a shuffle.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(

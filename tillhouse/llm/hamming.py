@@ -78,7 +78,7 @@ def neighbourhoods(signatures: DataFrame, layout: Layout) -> DataFrame:
     """
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in layout.masks()))
     keys = (
-        spread(signatures.select("node", "signature"), "node")
+        spread(signatures, "node")
         .select("node", F.posexplode("signature").alias("place", "chunk"))
         .withColumn("mask", F.explode(masks))
         .select("node", F.xxhash64("place", "mask", F.expr("chunk & mask")).alias("key"))
