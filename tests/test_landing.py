@@ -12,6 +12,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
@@ -249,6 +250,36 @@ def test_one_refresh_takes_what_it_can_from_odd_files_and_accounts_for_all(spark
     ]
 
 
+def test_order_files_with_damaged_pages_are_quarantined_whole(spark, tmp_path):
+    folder, run_time = tmp_path / "in" / "Order", datetime(2024, 2, 1)
+    folder.mkdir(parents=True)
+    orders = pa.table({"transaction_id": [f"T{number}" for number in range(2000)]})
+    pq.write_table(orders, folder / "good.parquet", row_group_size=1000, use_dictionary=False)
+    whole = (folder / "good.parquet").read_bytes()
+    page = pq.read_metadata(folder / "good.parquet").row_group(1).column(0).data_page_offset
+    for name, start in {"page header.parquet": page, "_page body.parquet": page + 500}.items():
+        (folder / name).write_bytes(whole[:start] + b"\xff" * 200 + whole[start + 200 :])
+
+    landing = LandingFolder(spark, str(folder.parent))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert [warehouse.load(landing, ORDER, run_time) for _ in range(2)] == [2000, 0]
+    assert values(warehouse.bronze(ORDER).rejects(), "source_file_name", "reason") == [
+        ("Order/_page body.parquet", "bad_file"),
+        ("Order/page header.parquet", "bad_file"),
+    ]
+
+
+def test_an_order_file_that_the_storage_loses_stops_its_load(spark, tmp_path):
+    file = tmp_path / "Order" / "a.parquet"
+    file.parent.mkdir()
+    pq.write_table(pa.table({"transaction_id": ["T1"]}), file)
+    taken = frame(spark, [], file_name="string")
+    [delivery] = LandingFolder(spark, str(tmp_path)).deliveries(ORDER, taken)
+    file.unlink()
+    with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
+        delivery.hand_to(lambda files: [records.collect() for records in files.records])
+
+
 def test_a_failing_feed_does_not_keep_the_others_from_being_published(spark, odd_dir, tmp_path):
     def fail_orders(layer, entity):
         if entity is ORDER:

@@ -4,12 +4,15 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # How the Parquet library says that the bytes, and not the storage, are at fault.
 _BAD_FOOTER = re.compile("is not a Parquet file|corrupted file|can not read class|encrypted footer")
+_BAD_PAGE = re.compile(r"ParquetDecodingException|can not read class \S+PageHeader|_TO_UNCOMPRESS")
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s")
 
 
 def literal_pattern(path: str) -> str:
@@ -17,6 +20,13 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def damaged_parquet_file(error: Exception) -> str | None:
+    """The path of the file whose pages a job could not decode, or None for any other failure."""
+    report = str(error)
+    failed = _FAILED_FILE.search(report)
+    return unquote(failed[1]) if failed and _BAD_PAGE.search(report) else None
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the cluster's credentials."""
 

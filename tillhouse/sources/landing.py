@@ -5,11 +5,12 @@ give records in the shapes that :mod:`tillhouse.sources.records` decodes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tillhouse.operators.frames import (
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_pieces
 from tillhouse.session import in_parallel, scratch_path
-from tillhouse.sources.filesystem import FileSystem, literal_pattern
+from tillhouse.sources.filesystem import FileSystem, damaged_parquet_file, literal_pattern
 
 # The web shop sends three of an order's typed fields as text.
 LANDED_ORDER_FIELDS = ORDER.fields | dict.fromkeys(
@@ -50,11 +51,29 @@ def is_loadable(entity: Entity) -> Column:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Whole files for one load: their names, their records by layout, and those not readable."""
+    """Whole files for one load: their names, their records by layout, and those not readable.
+
+    ``set_aside`` gives the delivery with the file at a path among the unreadable, if it has one.
+    """
 
     files: DataFrame
     records: Sequence[DataFrame]
     unreadable: Sequence[str] = ()
+    set_aside: Callable[[str], "Delivery | None"] = lambda path: None
+
+    def hand_to(self, load: Callable[["Delivery"], None]) -> None:
+        """Run an all-or-nothing load, and again for each file in which it meets damaged pages.
+
+        Such damage shows only in decoding, so looking for it first would read every file twice.
+        """
+        delivery = self
+        while True:
+            try:
+                return load(delivery)
+            except Py4JJavaError as error:
+                path = damaged_parquet_file(error)
+                if not (path and (delivery := delivery.set_aside(path))):
+                    raise
 
 
 class Landing(Protocol):
@@ -91,9 +110,9 @@ class LandingFolder:
 
     Files are chosen by name alone, so one must get its final name only when it is complete. CSV and
     Parquet files may be of any size; a JSON file is one array and has to fit in a task's memory.
-    Every order file may have its own columns and types. One without a readable Parquet footer is a
-    bad file, whereas a storage fault stops the load. A backlog is taken ``files_per_load`` at a
-    time.
+    Every order file may have its own columns and types. One whose footer or pages cannot be decoded
+    is a bad file, whereas a storage fault stops the load. A backlog is taken ``files_per_load`` at
+    a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, files_per_load: int = 20_000):
@@ -127,9 +146,17 @@ class LandingFolder:
     def _list(self, prefix: str) -> Iterator[tuple[str, int]]:
         return ((prefix + name, size) for name, size in self._files.walk(f"{self.root}/{prefix}"))
 
-    def _open(self, entity: Entity, files: Sequence[tuple[str, int]]) -> Delivery:
+    def _open(
+        self, entity: Entity, files: Sequence[tuple[str, int]], damaged: Sequence[str] = ()
+    ) -> Delivery:
         """Spark's readers pass over files without bytes, so those are accounted for here."""
-        empty, filled = [n for n, size in files if not size], [n for n, size in files if size]
+        empty = [name for name, size in files if not size]
+        filled = [name for name, size in files if size and name not in damaged]
+
+        def set_aside(path: str) -> Delivery | None:
+            found = [name for name in filled if path.endswith((f"/{name}", f"/{_copy_of(name)}"))]
+            return self._open(entity, files, [*damaged, max(found, key=len)]) if found else None
+
         layouts, records, unreadable = defaultdict(list), [], []
         if entity.file_format == "parquet":
             paths = [f"{self.root}/{name}" for name in filled]
@@ -137,7 +164,7 @@ class LandingFolder:
                 filled, in_parallel(self.spark, self._files.parquet_schema, paths)
             ):
                 layouts[schema].append(name)
-            unreadable = empty + layouts.pop(None, [])
+            unreadable = [*empty, *damaged, *layouts.pop(None, [])]
         elif filled:
             layouts["text"] = filled
         if entity.file_format == "json" and empty:
@@ -151,7 +178,7 @@ class LandingFolder:
                     raise
                 unreadable += names
         names = self.spark.createDataFrame([(name,) for name, _ in files], "file_name string")
-        return Delivery(names.coalesce(1), records, unreadable)
+        return Delivery(names.coalesce(1), records, unreadable, set_aside)
 
     def _visible(self, names: Sequence[str]) -> Iterator[tuple[list[str], Column]]:
         """Paths that Spark will read, with the landed name of each row's file.
@@ -164,7 +191,7 @@ class LandingFolder:
         if hidden:
             folder, copies = scratch_path(self.spark, "landed"), []
             for name in hidden:
-                copies.append(f"{folder}/{'/copy-'.join(name.rsplit('/', 1))}")
+                copies.append(f"{folder}/{_copy_of(name)}")
                 self._files.copy(f"{self.root}/{name}", copies[-1])
             yield copies, F.regexp_replace(self._name_below(folder), r"/copy-([^/]*)\z", "/$1")
 
@@ -195,3 +222,7 @@ class LandingFolder:
         ]
         number = (F.col("_metadata.row_index") + 1).alias("record_number")
         return records.select(name, number, *fields)
+
+
+def _copy_of(name: str) -> str:
+    return "/copy-".join(name.rsplit("/", 1))

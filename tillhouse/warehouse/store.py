@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,9 +136,9 @@ class Warehouse:
     def load(self, landing: Landing, entity: Entity, run_time: datetime | None = None) -> int:
         """Append the newly landed files to bronze and return how many rows that added."""
         bronze, run_time = self.bronze(entity), run_time or utc_now()
-        first_load = bronze.load_count()
+        first_load, written = bronze.load_count(), partial(self._after_write, "bronze", entity)
         for delivery in landing.deliveries(entity, bronze.files()):
-            bronze.load(delivery, run_time, lambda: self._after_write("bronze", entity))
+            delivery.hand_to(partial(bronze.load, run_time=run_time, after_write=written))
         loaded = bronze.rows_loaded(first_load)
         logger.info("Loaded %d %s rows.", loaded, entity.name)
         return loaded
