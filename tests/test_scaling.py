@@ -6,14 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, sample_dir
+from tests.support import plan_of, sample_dir, values
 from tillhouse.entities import ORDER
 from tillhouse.marts.publishing import MARTS
 from tillhouse.models.recommendations import Recommender
 from tillhouse.operators.broadcasting import LIMIT_SETTING
 from tillhouse.operators.frames import spread
 from tillhouse.operators.itemsets import first_items
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, summarize_and_look_up
 from tillhouse.operators.periods import last_days
 from tillhouse.plans.catalogue import jobs
 from tillhouse.session import in_parallel
@@ -75,6 +75,38 @@ def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark,
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("name", ["daily_sales_analysis", "customer_product_affinity"])
+def test_grouping_purchases_and_joining_their_customers_share_a_shuffle(mart_plans, name):
+    from_join_to_shuffle = (
+        r"Join \[customer_id#.*\n"
+        r"(.* Sort .*\n)?"
+        r"(.* HashAggregate.*\n){2}"
+        r"(.* Project .*\n)?"
+        r".* Exchange hashpartitioning\(customer_id#\w+, \d+\)"
+    )
+    assert re.search(from_join_to_shuffle, mart_plans[name])
+
+
+def test_a_hot_key_is_summarized_by_many_tasks_and_traffic_changes_no_result(spread_spark):
+    def summarize(rows):
+        return rows.groupBy("key", "day").count()
+
+    number = F.col("id")
+    key = F.when(number % 2 == 0, 0).when(number % 7 > 0, number % 50)
+    facts = spread_spark.range(3000).select(key.alias("key"), (number % 31).alias("day"))
+    dimension = spread_spark.range(40).select(number.alias("key"), (-number).alias("label"))
+    expected = values(lookup(summarize(facts), dimension, "key"))
+    for traffic in (facts.limit(0), facts.where("key = 5"), None):
+        joined = summarize_and_look_up(facts, summarize, dimension, "key", traffic)
+        assert values(joined) == expected
+
+    def with_task(rows):
+        return summarize(rows).withColumn("task", F.spark_partition_id())
+
+    placed = values(summarize_and_look_up(facts, with_task, dimension, "key"), "key", "task")
+    assert len({task for key, task in placed if key == 0}) == 3
+
+
 def test_a_large_base_is_shuffled_neither_to_merge_nor_to_read(spread_spark, tmp_path):
     fields, size = {"id": "bigint"}, 800
     table = KeyedTable(spread_spark, str(tmp_path), fields, ["id"], buckets=8)

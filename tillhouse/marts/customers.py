@@ -11,7 +11,7 @@ from tillhouse.functions.money import (
     rounded_mean,
     to_amount,
 )
-from tillhouse.marts.totals import label_purchases, sums
+from tillhouse.marts.totals import labelled_purchases, sums
 
 # Each age bracket with the greatest age it holds.
 AGE_BRACKETS = {"18-24": 24, "25-34": 34, "35-44": 44, "45-54": 54}
@@ -25,19 +25,23 @@ def age_bracket(age: Column) -> Column:
 
 
 def customer_product_affinity(
-    orders: DataFrame, customers: DataFrame, products: DataFrame
+    orders: DataFrame, customers: DataFrame, products: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
-    """How often and for how much each customer bought each product, month by month."""
-    purchases = orders.groupBy(
-        "customer_id", "product_id", month_start().alias("purchase_month")
-    ).agg(
-        F.count("*").alias("purchase_count"),
-        F.sum("quantity").alias("total_quantity"),
-        revenue_cents(),
-        days_between(F.min("transaction_date"), F.max("transaction_date")).alias("days"),
-    )
+    """How often and for how much each customer bought each product, month by month.
+
+    For ``traffic``, see :func:`labelled_purchases`.
+    """
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "product_id", month_start().alias("purchase_month")).agg(
+            F.count("*").alias("purchase_count"),
+            F.sum("quantity").alias("total_quantity"),
+            revenue_cents(),
+            days_between(F.min("transaction_date"), F.max("transaction_date")).alias("days"),
+        )
+
     spent = to_amount("cents")
-    return label_purchases(purchases, customers, products).select(
+    return labelled_purchases(orders, by_month, customers, products, traffic).select(
         "customer_id",
         "customer_type",
         "product_id",

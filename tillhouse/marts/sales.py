@@ -11,15 +11,23 @@ from tillhouse.functions.money import (
     rounded_percent,
     to_amount,
 )
-from tillhouse.marts.totals import label_purchases, order_totals, sums
+from tillhouse.marts.totals import labelled_purchases, order_totals, sums
 from tillhouse.operators.ordering import grand_total
 
 
-def daily_sales_analysis(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales per day, product and customer, with unrounded averages per unit and per order."""
-    totals = order_totals(orders, "transaction_date", "product_id", "customer_id")
+def daily_sales_analysis(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, traffic: DataFrame | None = None
+) -> DataFrame:
+    """Sales per day, product and customer, with unrounded averages per unit and per order.
+
+    For ``traffic``, see :func:`labelled_purchases`.
+    """
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return order_totals(rows, "transaction_date", "product_id", "customer_id")
+
     sales = to_amount("cents")
-    return label_purchases(totals, customers, products).select(
+    return labelled_purchases(orders, by_day, customers, products, traffic).select(
         "transaction_date",
         "product_id",
         "product_name",

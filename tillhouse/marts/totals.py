@@ -3,12 +3,14 @@
 Summing before the join shrinks the fact to one row per id, so the join has no hot keys.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import revenue_cents
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, summarize_and_look_up
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -45,12 +47,23 @@ def product_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     return order_totals(orders, "product_id").join(attributes, "product_id")
 
 
-def label_purchases(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``customer_type``, ``product_name`` and ``product_category`` to rows with both ids."""
+def labelled_purchases(
+    orders: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    customers: DataFrame,
+    products: DataFrame,
+    traffic: DataFrame | None = None,
+) -> DataFrame:
+    """A summary by both ids, with ``customer_type``, ``product_name`` and ``product_category``.
+
+    The busiest accounts are told from ``traffic``, by default the orders. If those are not stored
+    but derived, pass the bronze rows, which take just a scan of one column.
+    """
     names = products.select(
         "product_id",
         F.col("name").alias("product_name"),
         F.col("category").alias("product_category"),
     )
-    typed = lookup(purchases, customers.select("customer_id", "customer_type"), "customer_id")
+    types = customers.select("customer_id", "customer_type")
+    typed = summarize_and_look_up(orders, summarize, types, "customer_id", traffic)
     return lookup(typed, names, "product_id")

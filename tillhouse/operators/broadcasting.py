@@ -18,17 +18,23 @@ _ROW_BYTES, _FIELD_BYTES = 24, 8
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for broadcast if their measured size is within the session's limit.
+    """Mark the rows for broadcast if their measured size is within the session's limit."""
+    return try_broadcast(rows)[0]
+
+
+def try_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows as :func:`broadcast_if_small` gives them, and whether they will be broadcast.
 
     Spark's estimate only saves the measuring where the answer is plain: when Spark will
     broadcast the rows by itself, and when they are too large even as compressed files.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    if not spark._jconf.autoBroadcastJoinThreshold() < estimated_bytes(rows) < limit:
-        return rows
+    automatic, estimate = spark._jconf.autoBroadcastJoinThreshold(), estimated_bytes(rows)
+    if not automatic < estimate < limit:
+        return rows, estimate <= automatic
     stored, measured = materialize_measured(rows, size=F.zeroifnull(F.sum(_bytes_of_row(rows))))
-    return F.broadcast(stored) if measured["size"] <= limit else stored
+    return (F.broadcast(stored), True) if measured["size"] <= limit else (stored, False)
 
 
 def _bytes_of_row(rows: DataFrame) -> Column:

@@ -7,13 +7,16 @@ that was just grouped by the same key is never split. The joins here compare key
 hashes differently, so they always get shuffles of their own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillhouse.operators.broadcasting import broadcast_if_small
+from tillhouse.operators.broadcasting import broadcast_if_small, try_broadcast
+
+# The most keys that Spark's frequent-items sketch keeps.
+_MAX_HOT_KEYS = 10_000
 
 
 def join_groups(
@@ -27,7 +30,42 @@ def join_groups(
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a dimension, however many share one key. A null key matches nothing."""
-    dimension = broadcast_if_small(dimension.where(F.isnotnull(key)))
+    return _join_splittably(facts, broadcast_if_small(dimension.where(F.isnotnull(key))), key, how)
+
+
+def summarize_and_look_up(
+    facts: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    dimension: DataFrame,
+    key: str,
+    traffic: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup(summarize(facts), dimension, key)`` for a summary that groups by the key and more.
+
+    With a dimension too large to broadcast, the facts are shuffled once, by key, for both the
+    grouping and the join. That would give a hot key to one task, so hot keys are summed on the map
+    side and joined apart. They are told from ``traffic``, which has about the facts' keys but may
+    be cheaper to scan, and is by default the facts. It never changes the result.
+    """
+    dimension, is_broadcast = try_broadcast(dimension.where(F.isnotnull(key)))
+    if is_broadcast:
+        return _join_splittably(summarize(facts), dimension, key)
+    is_hot = F.col(key).isin(_hot_keys(facts if traffic is None else traffic, key))
+    ordinary = summarize(facts.where(F.isnotnull(key) & ~is_hot).repartition(key))
+    hot = lookup(summarize(facts.where(is_hot)), dimension.where(is_hot), key)
+    return hot.unionByName(ordinary.join(dimension, key))
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """At most a key per shuffle partition, among them all with more than such a share of rows."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = 1 / min(partitions, _MAX_HOT_KEYS)
+    return rows.where(F.isnotnull(key)).freqItems([key], share).first()[0]
+
+
+def _join_splittably(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
     if not isinstance(dimension.schema[key].dataType, IntegralType):
         return join_groups(facts, dimension, [key], how)
     # With its bits flipped an id is still one integer, for which Spark has a faster hash table.

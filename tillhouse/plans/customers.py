@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import CUSTOMER
+from tillhouse.entities import CUSTOMER, ORDER
 from tillhouse.marts import customers, profile, retention, rfm
 from tillhouse.marts.retention import ACTIVITY_DAYS, LIFECYCLE_DAYS
 from tillhouse.plans.dataset import Dataset
@@ -11,7 +11,9 @@ from tillhouse.plans.dataset import Dataset
 def customer_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and spend per customer, product and month."""
     data = Dataset(spark, data_dir)
-    return customers.customer_product_affinity(data.orders(), data.customers(), data.products())
+    return customers.customer_product_affinity(
+        data.orders(), data.customers(), data.products(), traffic=data.bronze(ORDER)
+    )
 
 
 def customer_segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
