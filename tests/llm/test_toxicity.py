@@ -40,6 +40,29 @@ def test_a_word_counts_by_the_clause_it_stands_in(table, text, clauses):
     assert Counter(dict(zip(grammar.PATTERNS, counts))) == Counter(clauses)
 
 
+@pytest.mark.parametrize(
+    ("text", "clauses"),
+    [
+        ("Zorba, zorbe. Zorbi!", ["doubtful_insult"] * 3),
+        ("You are not a zorba", ["negated"]),
+        ("They said you are a zorba", ["reported"]),
+    ],
+)
+def test_doubtful_stems_count_without_any_other_offence(table, text, clauses):
+    lexicon = grammar.Lexicon(doubtful_stems=["zorb"])
+    for each in (text, f"{text}\nRoll the die"):
+        counts = grammar.count_clauses(table, lexicon.symbols(each.encode()))
+        assert Counter(dict(zip(grammar.PATTERNS, counts))) == Counter(clauses)
+
+
+def test_enough_doubtful_clauses_make_a_text_toxic(spark):
+    corpus = documents(spark, [(1, "Zorba, zorbe. Zorbi!"), (2, "Zorba.")])
+    model = ToxicityModel(doubtful_stems=("zorb",))
+    scores = dict(score_toxicity(corpus, model).select("doc_id", "score").collect())
+    assert scores == pytest.approx({1: 0.6225, 2: 0.0759}, abs=1e-4)
+    assert_rows(drop_toxic(corpus, model).select("doc_id"), [(2,)])
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark):
     clean = [*ODD_ROWS, (1, "You are not an idiot."), (2, "Take out the trash.")]
     toxic = [(3, prose(1, 170_000) + ". I will hurt you"), (None, "You idiot. " * 500)]
