@@ -48,6 +48,19 @@ def test_a_vector_whose_score_could_overflow_takes_no_part(spark):
     assert quantised(spark, [(1, [1e300]), (2, [-0.001])]).collect() == [(2, [-1])]
 
 
+def test_long_vectors_are_ranked_exactly_as_queries_and_as_candidates(spark):
+    rows = [(0, [0.5, 0.1]), (1, [1e7, 0.0]), (2, [-1e7, 3.0]), (3, [0.2, -0.3]), (4, [2e7])]
+    rows += [(5, [3e16, -3e16, 1.0]), (6, [3e16, 3e16, 1.0]), (7, [3e16, 3e16, 2.0])]
+    rows += [(8, [2.0**23]), (9, [2.0**24]), (10, [-(2.0**24)]), (11, [-3e16] * 40)]
+    rows += [(12, [-3e16] * 40)]
+    vectors = quantised(spark, rows)
+    expected = [
+        (*hit, score if -(2**63) <= score < 2**63 else None)
+        for *hit, score in best_inner_products(rows, every=1, k=11)
+    ]
+    assert_rows(top_k_by_inner_product(vectors, vectors, 11, segment_rows=3), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, []), (1, []), (2, [-1.0])]])
 def test_fewer_candidates_than_places(spark, rows):
     vectors = quantised(spark, rows)

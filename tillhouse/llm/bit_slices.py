@@ -73,9 +73,11 @@ def top_rows(slices: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarr
 
 
 def read(slices: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The numbers at these places."""
+    """The numbers at these places, as Python integers if there are more than 64 slices."""
     bits = (slices[:, columns, rows // 64].view(np.int64) >> rows % 64) & 1
     bits[-1] *= -1
+    if len(slices) > 64:
+        bits = bits.astype(object)
     return (bits << np.arange(len(slices))[:, None]).sum(axis=0)
 
 

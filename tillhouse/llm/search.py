@@ -17,22 +17,22 @@ from tillhouse.llm.batches import arrow_schema
 from tillhouse.operators.frames import materialize_counted
 
 _SEGMENTS = "vec_ids array<bigint>, attributes int, depth int, max_norm double, slices binary"
-_HITS = "query_id bigint, query bigint, vec_id bigint, score bigint"
+_HITS = "query_id bigint, query bigint, vec_id bigint, carry decimal(38,0), low bigint"
 _QUERIES_AT_ONCE = 512
 
-# Two vectors under this squared length have an inner product that fits 64 bits.
-_MAX_SQUARED_NORM = 2.0**61
+# A quantised component is a bigint.
+_COMPONENT_LIMIT = 2.0**63
 
 
 def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id``, and as ``vector`` the ``floor(scale * x)`` of each ``embedding`` component.
 
-    Left out are rows with a null id or vector, with a null or non-finite component, or whose
-    quantised vector is so long (over 1.5 billion) that a score could overflow.
+    Left out are rows with a null id or vector, with a null or non-finite component, or with one
+    whose quantised magnitude is beyond a bigint (from 3.6e16 at the default scale).
     """
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.isnotnull("vec_id") & (squared_norm < _MAX_SQUARED_NORM))
+    representable = F.forall(scaled, lambda x: F.abs(x) < _COMPONENT_LIMIT)
+    usable = vectors.where(F.isnotnull("vec_id") & representable)
     vector = F.transform(scaled, lambda x: F.floor(x))
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
@@ -49,7 +49,7 @@ def top_k_by_inner_product(
 
     Both inputs come from :func:`quantise`. Rows with the query's own id are no candidates, ties go
     to the smaller id, and a query with fewer candidates gets them all. The sizes bound what a task
-    holds and do not change the result.
+    holds and do not change the result. A score beyond 64 bits is ranked exactly and shown as null.
 
     A shorter or empty vector counts as filled up with zeros. A repeated row takes a place each
     time. Repeated queries count once, and different ones with one id are ranked separately. If
@@ -80,12 +80,13 @@ def top_k_by_inner_product(
         hits = (_search(segment, part, k) for segment in segments.to_pylist() for part in parts)
         return pa.Table.from_batches([pa.record_batch(hit, schema=schema) for hit in hits], schema)
 
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query").orderBy(F.desc("carry"), F.desc("low"), "vec_id")
+    score = F.when(F.col("carry") == 0, F.col("low")).alias("score")
     return (
         tiles(index, "segment", "index_block", "query_block")
         .cogroup(tiles(queries, "query", "query_block", "index_block"))
         .applyInArrow(search_tile, _HITS)
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", score)
         .where(F.col("rank") <= k)
     )
 
@@ -114,7 +115,7 @@ def _build_segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             )
 
 
-def _search(segment: dict, queries: pa.RecordBatch, k: int) -> list[np.ndarray]:
+def _search(segment: dict, queries: pa.RecordBatch, k: int) -> list[np.ndarray | pa.Array]:
     """Sum the attributes' slices, each times the queries' weights, and pick the top rows."""
     ids, query_ids = np.array(segment["vec_ids"]), queries["vec_id"].to_numpy()
     weights, eligible = _matrix(queries["vector"]), bit_slices.to_bitmaps(ids != query_ids[:, None])
@@ -127,5 +128,14 @@ def _search(segment: dict, queries: pa.RecordBatch, k: int) -> list[np.ndarray]:
         column = bit_slices.with_depth(index[:, attribute], len(scores))
         bit_slices.add(scores, bit_slices.multiples(column, weights[:, attribute]))
     asked, rows = bit_slices.top_rows(scores, eligible, k)
-    numbers = queries["query"].to_numpy()
-    return [query_ids[asked], numbers[asked], ids[rows], bit_slices.read(scores, asked, rows)]
+    numbers, found = queries["query"].to_numpy(), bit_slices.read(scores, asked, rows)
+    return [query_ids[asked], numbers[asked], ids[rows], *_split(found)]
+
+
+def _split(scores: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Each score as ``carry * 2**64 + low``, with a carry of zero if it fits a bigint."""
+    wide = pa.decimal128(38, 0)
+    if scores.dtype == np.int64:
+        return pa.array(np.zeros_like(scores)).cast(wide), scores
+    carries = (scores + 2**63) >> 64
+    return pa.array(carries.tolist(), wide), (scores - (carries << 64)).astype(np.int64)
