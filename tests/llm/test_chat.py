@@ -96,5 +96,35 @@ def test_a_long_conversation_is_rendered_in_parts(spark):
     assert_rows(formatted.select("conv_id", "part", "parts", "text"), expected)
 
 
+def newest_first(turns) -> str:
+    return with_preamble(turns[::-1])
+
+
+def last_three_turns(turns) -> str:
+    return with_preamble(turns[-3:])
+
+
+@pytest.mark.parametrize(
+    ("template", "count"),
+    [(with_preamble, 3), (forgetting_thoughts, 3), (last_three_turns, 3), (newest_first, 1)],
+)
+def test_parts_add_up_to_the_whole_rendering(spark, template, count):
+    turns = [*TURNS, ("user", "z")]
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    parts = sorted(format_conversations(rows, template, max_turns=2).collect())
+    whole = locate_turns(turns, template, ["assistant"])
+    assert "".join(part.text for part in parts) == template(turns)
+    assert [text for part in parts for text in texts_of(part)] == texts_of(whole)
+    assert {part.rewrites_history for part in parts} == {whole["rewrites_history"]}
+    assert [(part.part, part.parts) for part in parts] == [(n, count) for n in range(count)]
+
+
+def test_a_turn_that_closes_in_the_next_part_is_read_back(spark):
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(TURNS)])
+    options = {"template": lambda turns: render_tagged(turns) + "</s>", "max_turns": 2}
+    (digest,) = conversation_digests(rows, **options).collect()
+    assert (digest.n_turns, digest.formatted_chars) == (4, len(render_tagged(TURNS)) + 4)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(conversations(spark, [])).collect() == []

@@ -7,12 +7,13 @@ with the rendering of those before it, so a loss mask needs no knowledge of the
 import html
 import re
 from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.llm.batches import arrow_schema
 from tillhouse.llm.corpus import text_or_empty
@@ -29,6 +30,8 @@ _RENDERED = (
     "text string, rewrites_history boolean, "
     "turns array<struct<start: int, end: int, text_start: int, text_end: int, loss: boolean>>"
 )
+_PART = f"part bigint, parts bigint, {_RENDERED}"
+_ORDER = ["unnumbered", "turn", "role", "text"]
 _TAGGED_TURN = re.compile(r'<turn role="([^"]*)">([^<]*)</turn>\n')
 _COMPARED_AT_ONCE = 2**10
 
@@ -52,13 +55,19 @@ def format_conversations(
     template: Template = render_tagged,
     loss_roles: Collection[str] = ("assistant",),
     max_turns: int = 256,
+    independent_turns: bool = False,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
     Returns ``conv_id``, ``part`` (from 0) of ``parts``, the rendered ``text``, ``rewrites_history``
     and ``turns``. Each turn has its ``start`` and ``end`` in code points, those of its own text,
     and whether that text is under the ``loss`` mask. A conversation of more than ``max_turns``
-    turns is rendered in several parts, by several tasks, and loses none of them.
+    turns comes in several parts, whose texts add up to the rendering of the whole. Spans count from
+    the start of their part. No cut is made where the template has moved a text across it.
+
+    One task renders all prefixes of a conversation, in time quadratic in its turns. Several tasks
+    share a long one if the template just joins what it makes of each turn by itself. The default
+    template does, and ``independent_turns`` promises it of another.
 
     ``rewrites_history`` says that adding a turn changed what was rendered before it. The spans then
     describe the final rendering, and a text that it leaves out has an empty one.
@@ -67,24 +76,50 @@ def format_conversations(
     and ties by role and text; a repeated row is a further turn. Rows with a null ``conv_id`` form
     one conversation. Other columns are ignored, and no rows give no rows.
     """
-    kind = pa.struct(arrow_schema(_RENDERED))
+    kind, part_kind = pa.struct(arrow_schema(_RENDERED)), pa.struct(arrow_schema(_PART))
 
-    @F.arrow_udf(StructType.fromDDL(_RENDERED))
-    def render(conversations: pa.Array) -> pa.Array:
+    def locate(conversations: pa.Array) -> list[dict]:
         lists = ([(row["role"], row["text"]) for row in each.as_py()] for each in conversations)
-        return pa.array([locate_turns(each, template, loss_roles) for each in lists], kind)
+        return [locate_turns(each, template, loss_roles) for each in lists]
 
-    rendered = _gather(turns, max_turns).withColumn("rendered", render("turns"))
-    return rendered.select("conv_id", "part", "parts", "rendered.*")
+    @F.arrow_udf(StructType.fromDDL(_RENDERED))
+    def render(conversations: pa.Array) -> pa.Array:
+        return pa.array(locate(conversations), kind)
 
+    @F.arrow_udf(ArrayType(StructType.fromDDL(_PART)))
+    def render_and_cut(conversations: pa.Array) -> pa.Array:
+        parts = [_cut(whole, max_turns) for whole in locate(conversations)]
+        return pa.array(parts, pa.list_(part_kind))
 
-def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each part. Only long conversations need their rows numbered."""
     said = [F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *said)
-    order = ["unnumbered", "turn", "role", "text"]
-    listed = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-
+    listed = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
+    if independent_turns or template is render_tagged:
+        rendered = _gather(rows, listed, max_turns).withColumn("rendered", render("turns"))
+        return rendered.select("conv_id", "part", "parts", "rendered.*")
+    return rows.groupBy("conv_id").agg(listed).select("conv_id", F.inline(render_and_cut("turns")))
+
+
+def _cut(whole: dict, max_turns: int) -> list[dict]:
+    """A located conversation in parts, cut where all earlier turns end before any later starts."""
+    text, turns = whole["text"], whole["turns"]
+    ended = list(accumulate((turn["end"] for turn in turns), max))
+    started = list(accumulate((turn["start"] for turn in reversed(turns)), min))[::-1]
+    wanted = range(max_turns, len(turns), max_turns)
+    cuts = [(number, started[number]) for number in wanted if ended[number - 1] <= started[number]]
+    parts = []
+    for (first, start), (last, end) in pairwise([(0, 0), *cuts, (len(turns), len(text))]):
+        shifted = [
+            turn | {name: turn[name] - start for name in turn.keys() - {"loss"}}
+            for turn in turns[first:last]
+        ]
+        place = {"part": len(parts), "parts": len(cuts) + 1}
+        parts.append(whole | place | {"text": text[start:end], "turns": shifted})
+    return parts
+
+
+def _gather(rows: DataFrame, listed: Column, max_turns: int) -> DataFrame:
+    """The ordered ``turns`` of each part. Only long conversations need their rows numbered."""
     sizes = rows.groupBy("conv_id").count()
     long_ids, any_long = materialize_counted(sizes.where(F.col("count") > max_turns).drop("count"))
     long_ids = broadcast_if_small(long_ids)
@@ -94,7 +129,7 @@ def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
     if not any_long:
         return whole
     long_rows = join_groups(rows, long_ids, ["conv_id"], "left_semi")
-    numbered = number_rows(long_rows, order, ["conv_id"])
+    numbered = number_rows(long_rows, _ORDER, ["conv_id"])
     part = F.floor((F.col("position") - 1) / max_turns).alias("part")
     parts = F.ceil(F.col("row_count") / max_turns).alias("parts")
     return whole.unionByName(numbered.groupBy("conv_id", part, parts).agg(listed))

@@ -111,8 +111,11 @@ def _read_back(conv_id: int | None, parts: Iterator[dict]) -> dict:
     """A hash has to see a conversation in order, but holds only one part at a time."""
     all_turns, under_loss = hashlib.sha256(), hashlib.sha256()
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+    unclosed = ""
     for part in parts:
-        rendered, turns = part["text"], parse_tagged(part["text"])
+        # A turn's closing tag may be in the next part.
+        closed, tag, unclosed = (unclosed + part["text"]).rpartition("</turn>\n")
+        rendered, turns = part["text"], parse_tagged(closed + tag)
         masks = [
             slice(turn["text_start"], turn["text_end"]) for turn in part["turns"] if turn["loss"]
         ]
