@@ -20,6 +20,7 @@ from tests.support import frame, land_files, values
 from tillhouse.audits.files import file_accounts
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from tillhouse.plans.ingestion import landing_preview
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.inspection import preview
 from tillhouse.sources.landing import LANDED_FIELDS, LandingFolder, LandingTables, is_loadable
 from tillhouse.sources.records import decode
@@ -185,6 +186,23 @@ def test_order_files_bind_by_name_whatever_their_types(spark, tmp_path):
     assert values(warehouse.bronze(ORDER).rejects(), NUMBER, "bad_field") == [(2, "quantity")]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_tasks_copy_hidden_files_and_read_footers_if_mounted(spark, tmp_path, monkeypatch, mounted):
+    (tmp_path / "Order").mkdir()
+    for name, quantity in {"_a": 1, ".b": "2", "c d%20": 3}.items():
+        pq.write_table(pa.table({"quantity": [quantity]}), tmp_path / f"Order/{name}.parquet")
+    if mounted:
+        monkeypatch.delattr(FileSystem, "copy")
+        monkeypatch.setattr(FileSystem, "parquet_schema", lambda *_: pytest.fail("Not in a task."))
+    else:
+        monkeypatch.setattr(FileSystem, "_mounted", lambda *_: None)
+    assert values(LandingFolder(spark, str(tmp_path)).read(ORDER), "file_name", "quantity") == [
+        ("Order/.b.parquet", "2"),
+        ("Order/_a.parquet", "1"),
+        ("Order/c d%20.parquet", "3"),
+    ]
+
+
 def test_an_overlong_number_costs_only_its_own_record(spark):
     digits = "9" * 1100
     content = (

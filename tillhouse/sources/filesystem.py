@@ -1,14 +1,18 @@
 """The few file system calls that DataFrame readers and writers do not cover."""
 
+import os
 import re
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tillhouse.session import in_parallel
+
 # How the Parquet library says that the bytes, and not the storage, are at fault.
 _BAD_FOOTER = re.compile("is not a Parquet file|corrupted file|can not read class|encrypted footer")
 _BAD_PAGE = re.compile(r"ParquetDecodingException|can not read class \S+PageHeader|_TO_UNCOMPRESS")
@@ -31,7 +35,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the cluster's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        context = spark.sparkContext
+        self._spark, context = spark, spark.sparkContext
         self._java, self._settings = context._gateway, context._jsc.hadoopConfiguration()
         self._hadoop = context._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
@@ -67,6 +71,43 @@ class FileSystem:
             else:
                 yield name, status.getLen()
 
+    def parquet_schemas(self, folder: str, names: Sequence[str]) -> list[str | None]:
+        """A text of each file's columns and types, or None if it has no valid footer.
+
+        Tasks read the footers in a mounted folder. Hadoop's client, which Python tasks lack, reads
+        all that they cannot, and tells a bad footer from a storage fault.
+        """
+
+        def read(path: str) -> str | None:
+            try:
+                import pyarrow as pa
+                import pyarrow.parquet as pq
+            except ImportError:
+                return None
+            try:
+                # The first line holds the object's address.
+                return str(pq.read_metadata(path).schema).partition("\n")[2]
+            except (OSError, ValueError, pa.ArrowException):
+                return None
+
+        schemas = dict.fromkeys(names)
+        if mounted := self._mounted(folder):
+            schemas.update(zip(names, self._in_tasks(read, [f"{mounted}/{n}" for n in names])))
+        unread = [name for name in names if not schemas[name]]
+        found = in_parallel(self._spark, self.parquet_schema, [f"{folder}/{n}" for n in unread])
+        schemas.update(zip(unread, found))
+        return [schemas[name] for name in names]
+
+    def _mounted(self, folder: str) -> str | None:
+        """The operating system's path of a folder, if it has one."""
+        files = FileSystem(self._spark, folder)
+        return files.without_host(folder) if files.qualify(folder).startswith("file:") else None
+
+    def _in_tasks(self, action: Callable, items: Sequence) -> list:
+        context = self._spark.sparkContext
+        tasks = min(len(items), context.defaultParallelism)
+        return context.parallelize(items, tasks).map(action).collect() if items else []
+
     def parquet_schema(self, path: str) -> str | None:
         """The columns and types in a file's footer, or None if it has no valid one."""
         try:
@@ -94,6 +135,26 @@ class FileSystem:
         target_system, move = target.getFileSystem(self._settings), False
         self._hadoop.FileUtil.copy(self._fs, source, target_system, target, move, self._settings)
 
+    def copy_all(self, source: str, target: str, names: dict[str, str]) -> None:
+        """Copy files to their new names in another folder, in tasks if both folders are mounted."""
+        origin, destination, pairs = self._mounted(source), self._mounted(target), [*names.items()]
+
+        def by_task(pair: tuple[str, str]) -> None:
+            path = f"{destination}/{pair[1]}"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            # A second attempt of the task must not truncate a finished copy.
+            draft = f"{os.path.dirname(path)}/.{uuid.uuid4().hex}"
+            shutil.copyfile(f"{origin}/{pair[0]}", draft)
+            os.replace(draft, path)
+
+        def by_client(pair: tuple[str, str]) -> None:
+            self.copy(f"{source}/{pair[0]}", f"{target}/{pair[1]}")
+
+        if origin and destination:
+            self._in_tasks(by_task, pairs)
+        else:
+            in_parallel(self._spark, by_client, pairs)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -159,10 +159,7 @@ class LandingFolder:
 
         layouts, records, unreadable = defaultdict(list), [], []
         if entity.file_format == "parquet":
-            paths = [f"{self.root}/{name}" for name in filled]
-            for name, schema in zip(
-                filled, in_parallel(self.spark, self._files.parquet_schema, paths)
-            ):
+            for name, schema in zip(filled, self._files.parquet_schemas(self.root, filled)):
                 layouts[schema].append(name)
             unreadable = [*empty, *damaged, *layouts.pop(None, [])]
         elif filled:
@@ -189,10 +186,9 @@ class LandingFolder:
         if plain := [f"{self.root}/{name}" for name in names if name not in hidden]:
             yield plain, self._name_below(self.root)
         if hidden:
-            folder, copies = scratch_path(self.spark, "landed"), []
-            for name in hidden:
-                copies.append(f"{folder}/{_copy_of(name)}")
-                self._files.copy(f"{self.root}/{name}", copies[-1])
+            folder = scratch_path(self.spark, "landed")
+            self._files.copy_all(self.root, folder, {name: _copy_of(name) for name in hidden})
+            copies = [f"{folder}/{_copy_of(name)}" for name in hidden]
             yield copies, F.regexp_replace(self._name_below(folder), r"/copy-([^/]*)\z", "/$1")
 
     def _name_below(self, root: str) -> Column:
