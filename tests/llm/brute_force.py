@@ -98,7 +98,7 @@ def base_secrets(text: str | None) -> list[tuple]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

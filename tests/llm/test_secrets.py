@@ -60,6 +60,21 @@ def test_spans_are_those_of_a_plain_scan(spread_spark):
     assert_rows(found.selectExpr("doc_id", listed), expected)
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    cases = {
+        "😀 Password = 'abcdef'": "assign:2:20",
+        "password = 'abcde'": "",
+        f"token={HEX} {ACCESS}": "assign:0:38,hex:6:38,access:39:59",
+    }
+    documents(spark, [*enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    expected = [
+        (n, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for n, spans in enumerate(cases.values())
+    ]
+    assert_rows(found, expected)
+
+
 def test_redaction_hides_every_format_and_changes_nothing_else(spark):
     cases = {
         f'😀 token = "{HEX}" é {ACCESS}.': '😀 token = "<SECRET>" é <SECRET>.',

@@ -8,7 +8,7 @@ import operator
 import re
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +24,15 @@ class Rule:
 
     That group must end the match; without groups the whole match counts. The pattern must mean
     the same to Java and Python, and may not match the empty text.
+
+    With ``whole_match``, the reported span also covers what leads up to the secret, such as the
+    name it is assigned to. The least length and redaction still concern the secret alone.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assignments to a telling name, cloud access key ids and long hexadecimal strings.
@@ -38,6 +42,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -57,7 +62,7 @@ RULES = BASE_RULES + FORMAT_RULES
 
 _SPANS = "array<struct<start: bigint, rule: int, end: bigint, kind: string>>"
 _MATCHES = (
-    "array<struct<rule: int, kind: string, min_length: int, "
+    "array<struct<rule: int, kind: string, min_length: int, whole_match: boolean, "
     "gaps: array<string>, matches: array<string>, secrets: array<string>>>"
 )
 _SCAN_BLOCK = 128
@@ -88,7 +93,8 @@ def redact_secrets(
     """
     row, changed = F.col("row"), F.size("spans") > 0
     redacted = _without(F.col("text"), F.col("spans"), placeholder)
-    scanned = _scan(documents, rules).withColumn("text", F.when(changed, redacted))
+    secrets_only = [replace(rule, whole_match=False) for rule in rules]
+    scanned = _scan(documents, secrets_only).withColumn("text", F.when(changed, redacted))
     columns = {name: row[name] for name in documents.columns}
     columns["text"] = F.coalesce("text", row["text"])
     if "n_chars" in columns:
@@ -121,20 +127,22 @@ def _matches(rule: Rule, number: int) -> Column:
     """A rule with the gaps between its matches in the ``text``, the matches, and their secrets."""
     groups = (0, re.compile(rule.pattern).groups)
     found = [F.regexp_extract_all("text", F.lit(rule.pattern), group) for group in groups]
-    labels = map(F.lit, (number, rule.kind, rule.min_length))
+    labels = map(F.lit, (number, rule.kind, rule.min_length, rule.whole_match))
     return F.struct(*labels, F.split("text", rule.pattern), *found)
 
 
 def _spans(found: Column) -> Column:
     """A match ends after all gaps and matches up to it, so their lengths give its position."""
 
-    def span(end: Column, secret: Column) -> Column:
-        return F.struct(end - F.length(secret), found["rule"], end, found["kind"])
+    def span(end: Column, at: Column) -> Column:
+        secret = F.length(F.get(found["secrets"], at))
+        length = F.when(found["whole_match"], F.length(F.get(found["matches"], at)))
+        located = F.struct(end - length.otherwise(secret), found["rule"], end, found["kind"])
+        return F.when(secret >= found["min_length"], located)
 
     gaps = F.slice(found["gaps"], 1, F.size(found["matches"]))
     steps = F.zip_with(gaps, found["matches"], lambda gap, match: F.length(gap) + F.length(match))
-    spans = F.zip_with(_running(steps, operator.add), found["secrets"], span).cast(_SPANS)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= found["min_length"])
+    return F.array_compact(F.transform(_running(steps, operator.add), span)).cast(_SPANS)
 
 
 def _without(text: Column, spans: Column, placeholder: str) -> Column:
