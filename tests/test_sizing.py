@@ -1,6 +1,8 @@
 """Tasks and broadcasts that stay small as the tables grow."""
 
-from tests.support import values
+import re
+
+from tests.support import plan_of, values
 from tillhouse.marts import dashboards
 from tillhouse.operators.sizing import TASK_BYTES, sized_session
 from tillhouse.plans.catalogue import jobs
@@ -42,3 +44,10 @@ def test_the_export_is_streamed_to_its_years_by_small_tasks(spark, odd_dir, monk
     assert settings.get(SCAN_BYTES) == settings.get(SHUFFLE_BYTES) == str(TASK_BYTES)
     open_files = int(settings.get("spark.sql.maxConcurrentOutputFileWriters"))
     assert open_files > len(set(values(built[0], "year")))
+
+
+def test_the_cube_rolls_up_in_partitions_that_are_never_merged(spark, odd_dir, monkeypatch):
+    built = results_of(monkeypatch, dashboards, "sales_cube")
+    assert jobs()["sales_cube"](spark, odd_dir).sparkSession is spark
+    assert re.search(r"\(customer_id#\w+, \d+\), REPARTITION_BY_NUM", plan_of(built[0]))
+    assert built[0].sparkSession.conf.get(SHUFFLE_BYTES) == str(TASK_BYTES)

@@ -9,6 +9,7 @@ from tillhouse.entities import ORDER
 from tillhouse.functions.dates import PRIOR_YEAR_DAYS, year_of
 from tillhouse.functions.money import revenue_cents, to_amount
 from tillhouse.marts.totals import order_totals, sums
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import lookup
 from tillhouse.warehouse.gold import CALENDAR_END, CALENDAR_START, StarSchema
 
@@ -51,9 +52,10 @@ def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     """
     attributes, totals = ["year", "category", "store_type"], sums("orders", "units", "cents")
     described = lookup(orders, products.select("product_id", "category"), "product_id", "left")
+    summed = order_totals(described.withColumn("year", year_of()), "customer_id", *attributes)
+    # Each cell becomes eight after the shuffle, so its partitions must not be merged by size.
     cells = (
-        order_totals(described.withColumn("year", year_of()), "customer_id", *attributes)
-        .repartition("customer_id")
+        spread(summed, "customer_id")
         .join(customers.select("customer_id", "country"), "customer_id", "left")
         .withColumn("rolled_up", F.lit(0).cast("bigint"))
     )
