@@ -49,7 +49,7 @@ class PieceModel:
         """Normalize log weights, after adding every missing single byte at the lowest of them."""
         lowest = min(scores.values())
         scores = {bytes([value]): lowest for value in range(256)} | scores
-        weights = np.array(list(scores.values()))
+        weights = np.array(list(scores.values()), np.float64)
         weights += np.log1p(-_END_SHARE) - np.logaddexp.reduce(weights)
         return cls(tuple(scores), np.append(weights, np.log(_END_SHARE)))
 
