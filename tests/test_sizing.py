@@ -2,9 +2,17 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import plan_of, values
 from tillhouse.marts import dashboards
-from tillhouse.operators.sizing import TASK_BYTES, sized_session
+from tillhouse.operators.broadcasting import LIMIT_SETTING
+from tillhouse.operators.frames import materialize
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import rank_from_top
+from tillhouse.operators.sizing import TASK_BYTES, partition_by_size, sized_session
+from tillhouse.operators.upsert import matched_rows
 from tillhouse.plans.catalogue import jobs
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -51,3 +59,28 @@ def test_the_cube_rolls_up_in_partitions_that_are_never_merged(spark, odd_dir, m
     assert jobs()["sales_cube"](spark, odd_dir).sparkSession is spark
     assert re.search(r"\(customer_id#\w+, \d+\), REPARTITION_BY_NUM", plan_of(built[0]))
     assert built[0].sparkSession.conf.get(SHUFFLE_BYTES) == str(TASK_BYTES)
+
+
+@pytest.mark.parametrize(("count", "is_broadcast"), [(5_000, True), (20_000, False)])
+def test_keys_that_are_small_only_as_files_are_not_broadcast(spark, count, is_broadcast):
+    session = spark.newSession()
+    session.conf.set(LIMIT_SETTING, 2**20)
+    key = F.format_string("T%012d", "id").alias("key")
+    facts, keys = session.range(10**9).select(key), materialize(session.range(count).select(key))
+    for joined in (lookup(facts, keys, "key"), matched_rows(facts, keys, ["key"])):
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    few = session.range(count - 7, count + 7).select(key)
+    assert lookup(few, keys, "key").count() == matched_rows(few, keys, ["key"]).count() == 7
+
+
+def test_ranked_rows_are_never_the_broadcast_side(spark):
+    ranked = rank_from_top(spark.range(3), "id", "rank")
+    assert "BuildLeft" not in plan_of(ranked)
+    assert values(ranked) == [(0, 3), (1, 2), (2, 1)]
+
+
+def test_partitions_follow_the_sources_beyond_the_number_of_the_session(spread_spark):
+    small, unknown = spread_spark.range(10**5), spread_spark.createDataFrame([(1,)], "id bigint")
+    large = spread_spark.range(2**27)
+    for rows, tasks in ((large, 256), (small.join(small, "id"), 3), (unknown, 3)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(partition_by_size(rows, "id"))

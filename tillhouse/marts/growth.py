@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import year_of
 from tillhouse.functions.money import scale_half_up, to_amount
 from tillhouse.marts.totals import dated, order_totals
+from tillhouse.operators.broadcasting import shuffle_if_large
 from tillhouse.operators.frames import materialize, union_all
 from tillhouse.operators.ordering import top_places
 from tillhouse.operators.periods import compare_periods
@@ -28,9 +29,10 @@ def product_revenue_growth(
         .when(increase < 0, "Declining")
         .otherwise("Flat")
     )
+    names = shuffle_if_large(products.select("product_id", "name"), ["product_id"])
     return (
         compare_periods(orders, "product_id", days)
-        .join(products, "product_id")
+        .join(names, "product_id")
         .select(
             "product_id",
             "name",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, month_start
 from tillhouse.functions.money import basis_points, divide_half_up, rounded_percent, to_amount
+from tillhouse.operators.broadcasting import shuffle_if_large
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.ordering import top_places
 from tillhouse.operators.periods import compare_periods, latest_date
@@ -25,6 +26,7 @@ def inactive_customers(
     """Customers to win back: they have ordered, but not within ``days`` of the latest order."""
     buyers = materialize(orders.groupBy("customer_id").agg(F.max("transaction_date").alias("last")))
     lapsed = buyers.where(is_inactive(F.col("last"), latest_date(buyers, "last", days)))
+    lapsed = shuffle_if_large(lapsed.select("customer_id"), ["customer_id"])
     return customers.join(lapsed, "customer_id", "left_semi").select(
         "customer_id", F.col("name").alias("customer_name")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import integer_divide
+from tillhouse.operators.broadcasting import shuffle_if_large
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import join_groups
 
@@ -51,7 +52,8 @@ def number_pieces(rows: DataFrame, piece: str, partition_by: Sequence[str]) -> D
             F.sum("_rows").over(whole).alias("row_count"),
         )
     )
-    shifted = join_groups(rows, shifts, keys)
+    # Every row has a match, but in an inner join Spark might broadcast the rows themselves.
+    shifted = join_groups(rows, shifts, keys, "left")
     return shifted.withColumn("position", F.col("_id") + F.col("_shift")).drop("_id", "_shift")
 
 
@@ -92,7 +94,7 @@ def _accumulate(
         f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(weight).over(so_far)
         for name, weight in weights.items()
     }
-    return join_groups(ranges, offsets, piece).withColumns(running).drop(_RANGE)
+    return join_groups(ranges, offsets, piece, "left").withColumns(running).drop(_RANGE)
 
 
 def totals_from_top(rows: DataFrame, value: str, weight: Column) -> DataFrame:
@@ -110,7 +112,7 @@ def totals_from_top(rows: DataFrame, value: str, weight: Column) -> DataFrame:
         .withColumn("weight_above", F.col("running_weight") - F.col("weight_tied"))
         .drop("running_weight")
     )
-    return join_groups(ranges.drop(_RANGE), totals, [value])
+    return join_groups(ranges.drop(_RANGE), totals, [value], "left")
 
 
 def rank_from_top(rows: DataFrame, value: str, name: str) -> DataFrame:

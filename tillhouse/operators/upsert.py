@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.broadcasting import shuffle_if_large
 from tillhouse.operators.joins import join_groups
 
 
 def _join_keys(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool, how: str
 ) -> DataFrame:
-    changed = changes.select(*keys)
+    changed = shuffle_if_large(changes.select(*keys), keys)
     if nulls_match:
         return join_groups(target, changed, keys, how)
     return target.join(changed, list(keys), how).select(target.columns)
