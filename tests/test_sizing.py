@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, values
+from tillhouse.audits import columns
 from tillhouse.marts import dashboards
 from tillhouse.operators.broadcasting import LIMIT_SETTING
 from tillhouse.operators.frames import materialize
@@ -84,3 +85,10 @@ def test_partitions_follow_the_sources_beyond_the_number_of_the_session(spread_s
     large = spread_spark.range(2**27)
     for rows, tasks in ((large, 256), (small.join(small, "id"), 3), (unknown, 3)):
         assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(partition_by_size(rows, "id"))
+
+
+def test_the_profile_counts_values_in_small_pieces_of_its_input(spark, odd_dir, monkeypatch):
+    built = results_of(monkeypatch, columns, "column_profile")
+    assert jobs()["bronze_column_profile"](spark, odd_dir).sparkSession is spark
+    for name in (SCAN_BYTES, SHUFFLE_BYTES):
+        assert [int(profile.sparkSession.conf.get(name)) for profile in built] == [TASK_BYTES] * 3

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.audits import columns, history, quality, reconciliation
 from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.sizing import hand_over
 from tillhouse.plans.dataset import Dataset
 from tillhouse.session import scratch_path
 from tillhouse.warehouse.snapshots import SnapshotTable
@@ -102,5 +103,6 @@ def fact_orders_as_of(
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze column's nulls, range and vocabulary, month by month."""
-    data = Dataset(spark, data_dir)
-    return union_all(columns.column_profile(data.bronze(entity), entity) for entity in ENTITIES)
+    data = Dataset(spark, data_dir).in_small_tasks()
+    profiles = (columns.column_profile(data.bronze(entity), entity) for entity in ENTITIES)
+    return hand_over(union_all(profiles), spark)
