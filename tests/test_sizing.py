@@ -82,8 +82,8 @@ def test_ranked_rows_are_never_the_broadcast_side(spark):
 
 def test_partitions_follow_the_sources_beyond_the_number_of_the_session(spread_spark):
     small, unknown = spread_spark.range(10**5), spread_spark.createDataFrame([(1,)], "id bigint")
-    large = spread_spark.range(2**27)
-    for rows, tasks in ((large, 256), (small.join(small, "id"), 3), (unknown, 3)):
+    large, joined = spread_spark.range(2**27), small.crossJoin(small.toDF("other"))
+    for rows, tasks in ((large, 256), (joined, 3), (unknown, 3)):
         assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(partition_by_size(rows, "id"))
 
 
