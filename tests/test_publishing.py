@@ -1,12 +1,16 @@
 """The published marts, which share their inputs, hold the same rows as the stand-alone reports."""
 
+from datetime import date
+from threading import Lock
+
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, connect, write_tables
-from tillhouse.entities import ENTITIES
+from tests.support import assert_matches_sql, bronze_records, connect, plan_of, write_tables
+from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from tillhouse.marts.publishing import MARTS
 from tillhouse.plans import refresh
 from tillhouse.plans.catalogue import expected_sql
@@ -20,6 +24,50 @@ def test_every_published_mart_matches_its_statement_row_by_row(spark, odd_dir):
     in_parallel(spark, lambda n: assert_matches_sql(spark.table(f"mart.{n}"), n, odd_dir), MARTS)
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[str, list[str], str]]:
+    """The path, columns and plan of each Parquet folder written during a test, in that order."""
+    seen, write, one_at_a_time = [], DataFrameWriter.parquet, Lock()
+
+    def record(writer, path, **options):
+        with one_at_a_time:
+            plan = plan_of(writer._df, "formatted")
+        seen.append((path, writer._df.columns, plan))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
+def test_marts_share_their_passes_over_the_orders(spread_spark, odd_dir, writes):
+    assert_matches_sql(refresh.publish_marts(spread_spark, odd_dir), "publish_marts", odd_dir)
+    orders, recent = (path for path, columns, _ in writes if "total_amount" in columns)
+    plans = "".join(plan for *_, plan in writes)
+    assert (plans.count(orders), plans.count(recent)) == (9, 4)
+
+
+@pytest.mark.parametrize("has_dates", [True, False])
+def test_shared_totals_keep_undated_keyless_and_repeated_orders_apart(spark, tmp_path, has_dates):
+    orders = [
+        {"payment_method": "cash", "total_amount": 1.005},
+        {"transaction_date": None, "total_amount": 500.0},
+        {"customer_id": 2, "transaction_date": None, "payment_method": "voucher"},
+        {"customer_id": 3, "transaction_date": date(2024, 3, 1), "quantity": None},
+        {"customer_id": 99, "transaction_date": date(2024, 4, 1)},
+        {"customer_id": None, "product_id": None, "transaction_date": date(2024, 4, 20)},
+    ]
+    if not has_dates:
+        orders = [order | {"transaction_date": None} for order in orders]
+    data_dir = write_tables(
+        tmp_path,
+        raw_order=bronze_records(ORDER, orders) * 2,
+        raw_customer=bronze_records(CUSTOMER, [{}] * 4),
+        raw_product=bronze_records(PRODUCT, [{}, {"product_id": None}]),
+    )
+    assert_matches_sql(refresh.publish_marts(spark, data_dir), "publish_marts", data_dir)
+    in_parallel(spark, lambda n: assert_matches_sql(spark.table(f"mart.{n}"), n, data_dir), MARTS)
+
+
 def controls(connection: duckdb.DuckDBPyConnection, mart: str) -> tuple[int, float]:
     statement = (
         expected_sql(mart)

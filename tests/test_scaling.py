@@ -13,7 +13,7 @@ from tillhouse.models.recommendations import Recommender
 from tillhouse.operators.broadcasting import LIMIT_SETTING
 from tillhouse.operators.frames import spread
 from tillhouse.operators.itemsets import first_items
-from tillhouse.operators.joins import lookup, summarize_and_look_up
+from tillhouse.operators.joins import lookup, summarize_and_look_up, traffic_from_counts
 from tillhouse.operators.periods import last_days
 from tillhouse.plans.catalogue import jobs
 from tillhouse.session import in_parallel
@@ -107,6 +107,19 @@ def test_a_hot_key_is_summarized_by_many_tasks_and_traffic_changes_no_result(spr
     assert len({task for key, task in placed if key == 0}) == 3
 
 
+def test_counts_per_key_single_out_the_hottest_keys(spread_spark):
+    def with_task(rows):
+        return rows.groupBy("key", "day").count().withColumn("task", F.spark_partition_id())
+
+    number = F.col("id")
+    facts = spread_spark.range(3000).select((number % 10).alias("key"), (number % 31).alias("day"))
+    counts = spread_spark.range(10).select(number.alias("key"), (number * 10**6).alias("rows"))
+    traffic = traffic_from_counts(counts, "key", "rows")
+    joined = summarize_and_look_up(facts, with_task, counts, "key", traffic)
+    tasks = joined.groupBy("key").agg(F.count_distinct("task"), F.sum("count"))
+    assert values(tasks) == [(key, 3 if key >= 8 else 1, 300) for key in range(10)]
+
+
 def test_a_large_base_is_shuffled_neither_to_merge_nor_to_read(spread_spark, tmp_path):
     fields, size = {"id": "bigint"}, 800
     table = KeyedTable(spread_spark, str(tmp_path), fields, ["id"], buckets=8)

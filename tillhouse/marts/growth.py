@@ -1,6 +1,6 @@
 """Which products are growing and which are declining."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_of
@@ -15,7 +15,7 @@ GROWTH_DAYS = 30
 
 
 def product_revenue_growth(
-    orders: DataFrame, products: DataFrame, days: int = GROWTH_DAYS
+    orders: DataFrame, products: DataFrame, days: int = GROWTH_DAYS, latest: Column | None = None
 ) -> DataFrame:
     """Each recently sold product's revenue in the last period against the one before.
 
@@ -31,7 +31,7 @@ def product_revenue_growth(
     )
     names = shuffle_if_large(products.select("product_id", "name"), ["product_id"])
     return (
-        compare_periods(orders, "product_id", days)
+        compare_periods(orders, "product_id", days, latest)
         .join(names, "product_id")
         .select(
             "product_id",

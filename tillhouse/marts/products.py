@@ -1,6 +1,6 @@
 """What sells: best products and categories, and how concentrated revenue is."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, year_of
@@ -27,10 +27,10 @@ PARETO_PERCENT = 80
 
 
 def product_value_performance(
-    orders: DataFrame, products: DataFrame, days: int = VALUE_DAYS
+    orders: DataFrame, products: DataFrame, days: int = VALUE_DAYS, latest: Column | None = None
 ) -> DataFrame:
     """Rank every recently sold product by its exact mean transaction value."""
-    sold = totals.product_totals(last_days(orders, days), products).withColumn(
+    sold = totals.product_totals(last_days(orders, days, latest), products).withColumn(
         "mean", fraction_sort_key("cents", "orders")
     )
     return rank_from_top(sold, "mean", "value_rank").select(

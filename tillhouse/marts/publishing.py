@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMER, ENTITIES, PRODUCT, Entity
 from tillhouse.marts import customers, growth, products, retention, rfm, sales, totals
-from tillhouse.operators.frames import literal_frame, materialize
+from tillhouse.operators.frames import literal_frame, materialize, materialize_measured
+from tillhouse.operators.joins import traffic_from_counts
 from tillhouse.operators.periods import last_days
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import Landing
@@ -22,43 +23,62 @@ MART_DATABASE = "mart"
 
 # The function that builds a table, and the names of the tables and settings it takes.
 Recipe = tuple[Callable[..., DataFrame], list[str]]
+# What a function would work out from the orders by itself, unless it is given under this name.
+_BY_KEYWORD = ("buyers", "latest", "traffic")
+
+
+def _buyer_totals(orders: DataFrame, rfm_date: date) -> DataFrame:
+    """What the marts on spend, value and inactivity need per customer id, a null one included."""
+    return orders.groupBy("customer_id").agg(
+        *totals.order_sums(), *rfm.dated_measures(rfm_date), retention.last_order_date()
+    )
+
 
 # Built once and not published. Each spares several marts their own pass over the orders.
 _SHARED: dict[str, Recipe] = {
-    "recent": (partial(last_days, days=2 * retention.LIFECYCLE_DAYS), ["orders"]),
-    "month_totals": (totals.month_totals, ["orders"]),
-    "customer_totals": (totals.customer_totals, ["orders", "customers"]),
+    "recent": (partial(last_days, days=2 * retention.LIFECYCLE_DAYS), ["orders", "latest"]),
+    "buyers": (_buyer_totals, ["orders", "rfm_date"]),
+    "month_totals": (totals.month_totals, ["day_totals"]),
+    "customer_totals": (totals.customer_totals, ["orders", "customers", "buyers"]),
     "product_totals": (totals.product_totals, ["orders", "products"]),
 }
-_ALL_THREE = ["orders", "customers", "products"]
+# Not stored either, since a mart reads it only if the customers are too many to broadcast.
+_ON_DEMAND: dict[str, Recipe] = {
+    "traffic": (lambda buyers: traffic_from_counts(buyers, "customer_id", "orders"), ["buyers"]),
+}
+_ALL_THREE = ["orders", "customers", "products", "traffic"]
+_RECENT_SALES = ["recent", "products", "latest"]
 
 MARTS: dict[str, Recipe] = {
-    "rfm_segmentation": (rfm.rfm_segmentation, ["orders", "rfm_date"]),
+    "rfm_segmentation": (rfm.rfm_segmentation, ["orders", "rfm_date", "buyers"]),
     "rfm_revenue_concentration": (rfm.rfm_revenue_concentration, ["rfm_segmentation"]),
-    "product_value_performance": (products.product_value_performance, ["recent", "products"]),
+    "product_value_performance": (products.product_value_performance, _RECENT_SALES),
     "product_revenue_contribution": (products.product_revenue_contribution, ["product_totals"]),
     "category_pareto_analysis": (products.category_pareto_analysis, ["product_totals"]),
     "monthly_top_revenue_category": (products.monthly_top_revenue_category, ["orders", "products"]),
     "top_products_by_category": (products.top_products_by_category, ["product_totals"]),
     "category_revenue_share": (products.category_revenue_share, ["product_totals"]),
-    "product_revenue_growth": (growth.product_revenue_growth, ["recent", "products"]),
+    "product_revenue_growth": (growth.product_revenue_growth, _RECENT_SALES),
     "top_growing_products": (growth.top_growing_products, ["product_revenue_growth"]),
     "top_declining_products": (growth.top_declining_products, ["product_revenue_growth"]),
     "customer_product_affinity": (customers.customer_product_affinity, _ALL_THREE),
     "customer_segment_performance": (customers.customer_segment_performance, ["customer_totals"]),
     "age_group_spending": (customers.age_group_spending, ["customer_totals"]),
     "demographic_sales_drivers": (customers.demographic_sales_drivers, ["customers"]),
-    "inactive_customers_90_days": (retention.inactive_customers, ["orders", "customers"]),
+    "inactive_customers_90_days": (
+        retention.inactive_customers,
+        ["orders", "customers", "buyers", "latest"],
+    ),
     "customer_retention_cohort": (retention.customer_retention_cohort, ["orders"]),
-    "customer_activity_trend": (retention.customer_activity_trend, ["recent"]),
-    "customer_lifecycle_snapshot": (retention.customer_lifecycle_snapshot, ["recent"]),
+    "customer_activity_trend": (retention.customer_activity_trend, ["recent", "latest"]),
+    "customer_lifecycle_snapshot": (retention.customer_lifecycle_snapshot, ["recent", "latest"]),
     "daily_sales_analysis": (sales.daily_sales_analysis, _ALL_THREE),
     "sales_overview": (sales.sales_overview, ["orders"]),
     "sales_overview_calendar": (sales.sales_overview_calendar, ["sales_overview", "calendar"]),
     "sales_yearly_summary": (sales.sales_yearly_summary, ["month_totals"]),
     "sales_monthly_summary": (sales.sales_monthly_summary, ["month_totals"]),
     "sales_monthly_seasonality": (sales.sales_monthly_seasonality, ["month_totals"]),
-    "payment_method_performance": (sales.payment_method_performance, ["orders"]),
+    "payment_method_performance": (sales.payment_method_performance, ["day_totals"]),
     "country_sales_performance": (sales.country_sales_performance, ["customer_totals"]),
 }
 
@@ -71,16 +91,24 @@ def store_marts(star: StarSchema, marts: Editions, rfm_date: date = CALENDAR_END
 
     The edition appears whole or not at all, so a failed run leaves the earlier one in force.
     """
-    spark, recipes = star.orders.sparkSession, _SHARED | MARTS
+    spark, recipes = star.orders.sparkSession, _SHARED | _ON_DEMAND | MARTS
     # Resolved once here, the star is plain Parquet to the many marts that read it.
     narrowed = [table.drop(*_UNUSED_COLUMNS) for table in vars(star).values()]
     known = dict(zip(vars(star), in_parallel(spark, materialize, narrowed)), rfm_date=rfm_date)
+    known["day_totals"], measured = materialize_measured(
+        totals.order_totals(known["orders"], "transaction_date", "payment_method"),
+        latest=F.max(F.unix_date("transaction_date")),
+    )
+    known["latest"] = F.date_from_unix_date(F.lit(measured["latest"]).cast("int"))
     with marts.writing(**origin) as store:
 
         def build(name: str) -> DataFrame:
             recipe, inputs = recipes[name]
-            rows = recipe(*(known[each] for each in inputs))
-            return store(name, rows) if name in MARTS else materialize(rows)
+            given = {each: known[each] for each in inputs if each in _BY_KEYWORD}
+            rows = recipe(*(known[each] for each in inputs if each not in given), **given)
+            if name in MARTS:
+                return store(name, rows)
+            return materialize(rows) if name in _SHARED else rows
 
         while missing := [name for name in recipes if name not in known]:
             ready = [name for name in missing if not set(recipes[name][1]) & set(missing)]

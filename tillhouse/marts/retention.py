@@ -20,12 +20,25 @@ def is_inactive(last_order: Column, active_since: Column) -> Column:
     return last_order.isNull() | (last_order < active_since)
 
 
+def last_order_date() -> Column:
+    """Aggregate orders into their greatest date, in a column named ``last``."""
+    return F.max("transaction_date").alias("last")
+
+
 def inactive_customers(
-    orders: DataFrame, customers: DataFrame, days: int = INACTIVE_DAYS
+    orders: DataFrame,
+    customers: DataFrame,
+    days: int = INACTIVE_DAYS,
+    buyers: DataFrame | None = None,
+    latest: Column | None = None,
 ) -> DataFrame:
-    """Customers to win back: they have ordered, but not within ``days`` of the latest order."""
-    buyers = materialize(orders.groupBy("customer_id").agg(F.max("transaction_date").alias("last")))
-    lapsed = buyers.where(is_inactive(F.col("last"), latest_date(buyers, "last", days)))
+    """Customers to win back: they have ordered, but not within ``days`` of the latest order.
+
+    A caller that has stored the :func:`last_order_date` per customer id passes it as ``buyers``.
+    """
+    if buyers is None:
+        buyers = materialize(orders.groupBy("customer_id").agg(last_order_date()))
+    lapsed = buyers.where(is_inactive(F.col("last"), latest_date(buyers, "last", days, latest)))
     lapsed = shuffle_if_large(lapsed.select("customer_id"), ["customer_id"])
     return customers.join(lapsed, "customer_id", "left_semi").select(
         "customer_id", F.col("name").alias("customer_name")
@@ -68,13 +81,15 @@ def customer_retention_cohort(orders: DataFrame, horizon: int = 12) -> DataFrame
     )
 
 
-def customer_activity_trend(orders: DataFrame, days: int = ACTIVITY_DAYS) -> DataFrame:
+def customer_activity_trend(
+    orders: DataFrame, days: int = ACTIVITY_DAYS, latest: Column | None = None
+) -> DataFrame:
     """Each recent buyer's orders in the last period against the one before.
 
     Column names keep the default period, so dashboards survive a change of ``days``.
     """
     last, previous = F.col("orders_last"), F.col("orders_prev")
-    return compare_periods(orders, "customer_id", days).select(
+    return compare_periods(orders, "customer_id", days, latest).select(
         "customer_id",
         last.alias("num_orders_last_30"),
         previous.alias("num_orders_prev_30"),
@@ -83,18 +98,21 @@ def customer_activity_trend(orders: DataFrame, days: int = ACTIVITY_DAYS) -> Dat
     )
 
 
-def _lifecycle(orders: DataFrame, days: int) -> DataFrame:
+def _lifecycle(orders: DataFrame, days: int, latest: Column | None = None) -> DataFrame:
     status = (
         F.when(F.col("orders_last") == 0, "Churned")
         .when(F.col("orders_prev") == 0, "New")
         .otherwise("Active")
     )
-    return compare_periods(orders, "customer_id", days).withColumn("customer_status", status)
+    compared = compare_periods(orders, "customer_id", days, latest)
+    return compared.withColumn("customer_status", status)
 
 
-def customer_lifecycle_snapshot(orders: DataFrame, days: int = LIFECYCLE_DAYS) -> DataFrame:
+def customer_lifecycle_snapshot(
+    orders: DataFrame, days: int = LIFECYCLE_DAYS, latest: Column | None = None
+) -> DataFrame:
     """Each recent buyer's spend in the last two periods, labelled Active, Churned or New."""
-    return _lifecycle(orders, days).select(
+    return _lifecycle(orders, days, latest).select(
         "customer_id",
         to_amount("cents_last").alias("spend_last_60"),
         to_amount("cents_prev").alias("spend_prev_60"),

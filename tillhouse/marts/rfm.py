@@ -47,9 +47,24 @@ def _measures(as_of: date, counted: Column) -> list[Column]:
     ]
 
 
-def rfm_measures(orders: DataFrame, as_of: date = CALENDAR_END) -> DataFrame:
-    """``recency``, ``frequency`` and ``cents`` of the dated orders per customer id."""
-    return dated(orders).groupBy("customer_id").agg(*_measures(as_of, F.lit(True)))
+def dated_measures(as_of: date) -> list[Column]:
+    """Aggregate the dated ones among orders into ``recency``, ``frequency`` and ``dated_cents``."""
+    recency, frequency, cents = _measures(as_of, F.isnotnull("transaction_date"))
+    return [recency, frequency, cents.alias("dated_cents")]
+
+
+def rfm_measures(
+    orders: DataFrame, as_of: date = CALENDAR_END, buyers: DataFrame | None = None
+) -> DataFrame:
+    """``recency``, ``frequency`` and ``cents`` of the dated orders per customer id.
+
+    A caller that has stored the :func:`dated_measures` per customer id passes them as ``buyers``.
+    """
+    if buyers is None:
+        return dated(orders).groupBy("customer_id").agg(*_measures(as_of, F.lit(True)))
+    return buyers.where(F.col("frequency") > 0).select(
+        "customer_id", "recency", "frequency", F.col("dated_cents").alias("cents")
+    )
 
 
 def _score(measures: DataFrame, populations: Sequence[str] = ()) -> DataFrame:
@@ -79,12 +94,15 @@ def _score(measures: DataFrame, populations: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def rfm_segmentation(orders: DataFrame, as_of: date = CALENDAR_END) -> DataFrame:
+def rfm_segmentation(
+    orders: DataFrame, as_of: date = CALENDAR_END, buyers: DataFrame | None = None
+) -> DataFrame:
     """Score every buyer, known or not, and name their segment.
 
     Recency counts back from ``as_of`` and is negative for customers who ordered after it.
+    For ``buyers``, see :func:`rfm_measures`.
     """
-    return _score(rfm_measures(orders, as_of)).select(
+    return _score(rfm_measures(orders, as_of, buyers)).select(
         "customer_id",
         "recency",
         "frequency",

@@ -1,4 +1,7 @@
-"""Recent periods, counted back from the latest order and never from the clock."""
+"""Recent periods, counted back from the latest order and never from the clock.
+
+Finding that order's date takes a scan. A caller that knows it already passes it as ``latest``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +9,27 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_cents
 
 
-def latest_date(rows: DataFrame, column: str = "transaction_date", minus_days: int = 0) -> Column:
-    """The day ``minus_days`` before the greatest date, as a scalar subquery."""
+def latest_date(
+    rows: DataFrame,
+    column: str = "transaction_date",
+    minus_days: int = 0,
+    latest: Column | None = None,
+) -> Column:
+    """The day ``minus_days`` before the greatest date, as a scalar subquery unless it is given."""
+    if latest is not None:
+        return F.date_sub(latest, minus_days)
     return rows.agg(F.date_sub(F.max(column), minus_days)).scalar()
 
 
-def last_days(orders: DataFrame, days: int) -> DataFrame:
+def last_days(orders: DataFrame, days: int, latest: Column | None = None) -> DataFrame:
     """Orders dated at most ``days`` before the latest one. The limit reaches the Parquet scan."""
-    return orders.where(F.col("transaction_date") >= latest_date(orders, minus_days=days))
+    since = latest_date(orders, minus_days=days, latest=latest)
+    return orders.where(F.col("transaction_date") >= since)
 
 
-def compare_periods(orders: DataFrame, key: str, days: int) -> DataFrame:
+def compare_periods(
+    orders: DataFrame, key: str, days: int, latest: Column | None = None
+) -> DataFrame:
     """Orders and cents per key in the last period and the one before, in one aggregation.
 
     With L the latest order date, the last period is L - days to L and the previous one is the
@@ -24,8 +37,8 @@ def compare_periods(orders: DataFrame, key: str, days: int) -> DataFrame:
     and ``cents_prev``. Orders without a key are not known to belong together, so they give a
     separate row for each period.
     """
-    is_last = F.col("transaction_date") >= latest_date(orders, minus_days=days)
-    recent = last_days(orders, 2 * days).select(
+    is_last = F.col("transaction_date") >= latest_date(orders, minus_days=days, latest=latest)
+    recent = last_days(orders, 2 * days, latest).select(
         key, is_last.alias("is_last"), to_cents().alias("cents")
     )
     last, cents = F.col("is_last"), F.col("cents")
