@@ -1,6 +1,6 @@
 """The published marts, which share their inputs, hold the same rows as the stand-alone reports."""
 
-from datetime import date
+from datetime import date, datetime
 from threading import Lock
 
 import duckdb
@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, bronze_records, connect, plan_of, write_tables
-from tillhouse.entities import CUSTOMER, ENTITIES, ORDER, PRODUCT
-from tillhouse.marts.publishing import MARTS
+from tests.support import assert_matches_sql, bronze, bronze_records, connect, plan_of, write_tables
+from tillhouse.entities import CUSTOMER, ENTITIES, LAST_UPDATED, ORDER, PRODUCT
+from tillhouse.marts.publishing import MARTS, update_marts
 from tillhouse.plans import refresh
 from tillhouse.plans.catalogue import expected_sql
 from tillhouse.session import in_parallel
+from tillhouse.warehouse.store import Warehouse
 
 LOADS = ["load_customers_csv", "load_products_json", "load_orders_parquet"]
 
@@ -80,6 +81,28 @@ def controls(connection: duckdb.DuckDBPyConnection, mart: str) -> tuple[int, flo
     return len(rows), sum(abs(value) for column in figures for value in column)
 
 
+def test_only_tables_with_changes_laid_over_them_are_copied_for_the_marts(spark, tmp_path, writes):
+    tables = {
+        CUSTOMER: bronze_records(CUSTOMER, [{}, {"country": None}]) * 2,
+        PRODUCT: bronze_records(PRODUCT, [{}, {}, {}, {"product_id": None}]),
+        ORDER: bronze_records(ORDER, [{}, {"customer_id": None}, {"transaction_date": None}]) * 2,
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    change = {"product_id": 1, "category": "Games", "ingestion_timestamp": datetime(2024, 1, 2)}
+    for entity, records in [*tables.items(), (PRODUCT, [change])]:
+        warehouse.bronze(entity).append(bronze(spark, entity, records))
+        warehouse.merge(entity)
+    writes.clear()
+
+    update_marts(warehouse)
+    *copies, recent = (plan for _, columns, plan in writes if LAST_UPDATED in columns)
+    assert ["/silver/product/" in plan for plan in copies] == [True]
+    assert "/silver/order/" in recent and "GreaterThanOrEqual(transaction_date," in recent
+    tables[PRODUCT] += bronze_records(PRODUCT, [change])
+    data_dir = write_tables(tmp_path, **{f"raw_{each.name}": tables[each] for each in tables})
+    in_parallel(spark, lambda n: assert_matches_sql(spark.table(f"mart.{n}"), n, data_dir), MARTS)
+
+
 def test_a_refresh_moves_every_mart_to_the_new_state(spark, odd_dir, tmp_path):
     before, tables = connect(odd_dir), dict(odd_tables())
     for entity, load in zip(ENTITIES, LOADS):

landing_to_marts_refresh: read single-layer silver tables in place

Symptom: A refresh through to the marts read 118.6M rows for 3.0M order rows of history.
Evidence: Every edition of the marts began by copying the whole star schema to scratch space, even the tables that already were one folder of Parquet. Before the new files are loaded that is all four, and the calendar always is.
Fix: The warehouse says which tables have no changes laid over them, and the marts scan those where they are. A table with several layers is still resolved once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2863 -> 2061 s, shuffle 9.80 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 11.72 -> 9.92 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 12346 -> 6676 s, shuffle 81.82 -> 80.93 GB, spill 12.13 -> 12.13 GB, read 72.26 -> 60.83 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3072 -> 1582 s, shuffle 9.31 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 9.63 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,6 +1,6 @@
 """Storing the standard marts and naming them for reporting tools."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
@@ -86,15 +86,24 @@ MARTS: dict[str, Recipe] = {
 _UNUSED_COLUMNS = ("transaction_id", "store_type", "email")
 
 
-def store_marts(star: StarSchema, marts: Editions, rfm_date: date = CALENDAR_END, **origin) -> None:
+def store_marts(
+    star: StarSchema,
+    marts: Editions,
+    rfm_date: date = CALENDAR_END,
+    plain: Collection[str] = (),
+    **origin,
+) -> None:
     """Write every mart from one state of the star schema, as a new edition.
 
     The edition appears whole or not at all, so a failed run leaves the earlier one in force.
+    ``plain`` names the star's tables that take no more than a scan to read.
     """
     spark, recipes = star.orders.sparkSession, _SHARED | _ON_DEMAND | MARTS
-    # Resolved once here, the star is plain Parquet to the many marts that read it.
-    narrowed = [table.drop(*_UNUSED_COLUMNS) for table in vars(star).values()]
-    known = dict(zip(vars(star), in_parallel(spark, materialize, narrowed)), rfm_date=rfm_date)
+    known = {name: table.drop(*_UNUSED_COLUMNS) for name, table in vars(star).items()}
+    # Resolved once here, the other tables too are plain Parquet to the many marts that read them.
+    derived = [name for name in known if name not in plain]
+    resolved = in_parallel(spark, materialize, [known[name] for name in derived])
+    known.update(zip(derived, resolved), rfm_date=rfm_date)
     known["day_totals"], measured = materialize_measured(
         totals.order_totals(known["orders"], "transaction_date", "payment_method"),
         latest=F.max(F.unix_date("transaction_date")),
@@ -134,8 +143,8 @@ def update_marts(warehouse: Warehouse, database: str = MART_DATABASE) -> None:
     marts, settings = Editions(warehouse.spark, warehouse.marts_location), warehouse.settings()
     origin = {"silver": warehouse.state(), "settings": asdict(settings)}
     if marts.origin() != origin:
-        star = warehouse.star(origin["silver"])
-        store_marts(star, marts, date.fromisoformat(settings.rfm_date), **origin)
+        star, plain = warehouse.star(origin["silver"]), warehouse.plain_tables(origin["silver"])
+        store_marts(star, marts, date.fromisoformat(settings.rfm_date), plain, **origin)
     marts.publish(database)
 
 

@@ -127,6 +127,12 @@ class Warehouse:
         tables = (self.gold(entity, state[entity.name]) for entity in (ORDER, CUSTOMER, PRODUCT))
         return StarSchema(*tables, self._calendar().read())
 
+    def plain_tables(self, state: dict[str, int]) -> list[str]:
+        """The tables of :meth:`star` that are one folder of Parquet, with no changes laid over."""
+        tables = {"orders": ORDER, "customers": CUSTOMER, "products": PRODUCT}
+        versions = {name: self.silver(e).version(state[e.name]) for name, e in tables.items()}
+        return [name for name in tables if len(versions[name].layers) == 1] + ["calendar"]
+
     def adopt(self, history: str, entity: Entity, run_time: datetime | None = None) -> None:
         """Start from the bronze table at ``history``, which is read in place, and merge it."""
         self.bronze(entity).adopt(history)
