@@ -118,10 +118,12 @@ def version_history(bronze: DataFrame, entity: Entity) -> DataFrame:
     keyed = clean(bronze, entity).where(F.col(entity.key).isNotNull())
     in_time = Window.partitionBy(entity.key).orderBy("ingestion_timestamp")
     attributes = _VERSIONED[entity]
-    state = F.struct(*attributes)
+    # Lagging one struct of all attributes would send them through the shuffle twice.
+    earlier = F.struct(*(F.lag(name).over(in_time).alias(name) for name in attributes))
+    unchanged = (F.row_number().over(in_time) > 1) & F.struct(*attributes).eqNullSafe(earlier)
     return (
         latest_rows(keyed, entity.key, "ingestion_timestamp")
-        .withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_time)))
+        .withColumn("unchanged", unchanged)
         .where(~F.col("unchanged"))
         .select(
             entity.key,

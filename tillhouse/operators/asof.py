@@ -1,46 +1,64 @@
 """Joining each fact to the version of a record that was in force on the fact's date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize_measured
 
+# The most keys with a long history that are fetched and named in the plan.
+_MAX_LONG_KEYS = 1000
+
 
 def join_as_of(
     facts: DataFrame,
     versions: DataFrame,
     key: str,
-    fact_date: str,
+    fact_date: Column | str,
     valid_from: str,
     bucket_days: int = 128,
     how: str = "inner",
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Attach the latest version dated on or before each dated fact, by an inner or left join.
 
     ``versions`` has at most one row per key and day. Each is listed under every stretch of
     ``bucket_days`` it was valid in. The join is then an equi-join on key and stretch, which
     spreads a hot key over time and compares a fact with ``bucket_days`` versions at most.
+
+    That multiplies the versions, and most keys do not need it. Given the facts' ``hot_keys``, only
+    those, the null key and keys with more than ``bucket_days`` versions are cut into stretches.
+    The list never changes the result.
     """
-    starts = F.unix_date(valid_from)
-    ends = F.lead(starts).over(Window.partitionBy(key).orderBy(valid_from)) - 1
+    in_time = Window.partitionBy(key).orderBy(valid_from)
+    numbered = versions.withColumns(
+        {"_next": F.lead(valid_from).over(in_time), "_number": F.row_number().over(in_time)}
+    )
+    validity = {"_from": F.unix_date(valid_from), "_to": F.unix_date("_next") - 1}
+    one_too_many = F.col("_number") == bucket_days + 1
     periods, measured = materialize_measured(
-        versions.withColumns({"_from": starts, "_to": ends}).drop(valid_from),
+        numbered.withColumns(validity).drop(valid_from, "_next"),
         last_change=F.max("_from"),
+        long_keys=F.count_if(one_too_many),
     )
+    is_cut = F.lit(True)
+    if hot_keys is not None and measured["long_keys"] <= _MAX_LONG_KEYS:
+        long_keys = periods.where(one_too_many).select(key).take(measured["long_keys"])
+        is_cut = F.isnull(key) | F.col(key).isin([*hot_keys, *(row[0] for row in long_keys)])
     # Nothing changes after the newest version, so later facts are looked up on its day.
     last_change = F.lit(measured["last_change"]).cast("int")
 
     def bucket(day: Column) -> Column:
-        return F.floor(day / bucket_days)
+        return F.when(is_cut, F.floor(day / bucket_days)).otherwise(0)
 
-    first, last, day = F.col("_from"), F.coalesce("_to", last_change), F.col("_day")
-    listed = periods.withColumnRenamed(key, "_key").withColumn(
+    first, last = F.col("_from"), F.coalesce("_to", last_change)
+    day = F.least(F.unix_date(fact_date), last_change)
+    listed = periods.withColumn(
         "_bucket", F.explode(F.sequence(bucket(first), bucket(last)))
-    )
-    dated = facts.where(F.col(fact_date).isNotNull()).withColumn(
-        "_day", F.least(F.unix_date(fact_date), last_change)
-    )
-    same_stretch = (F.col(key) == F.col("_key")) & (bucket(day) == F.col("_bucket"))
+    ).withColumnRenamed(key, "_key")
+    dated = facts.where(F.isnotnull(fact_date)).withColumn("_fact_bucket", bucket(day))
+    same_stretch = (F.col(key) == F.col("_key")) & (F.col("_fact_bucket") == F.col("_bucket"))
     # Spark would size ``listed`` as it was before the explode, and might broadcast it.
     joined = dated.join(listed.hint("merge"), same_stretch & day.between(first, last), how)
-    return joined.drop("_key", "_bucket", "_day", "_from", "_to")
+    return joined.drop("_key", "_bucket", "_fact_bucket", "_number", "_from", "_to")

@@ -63,6 +63,6 @@ def versioned_star_schema(
     data = Dataset(spark, data_dir)
     editions = Editions(spark, f"{location or scratch_path(spark, 'warehouse')}/versioned")
     histories = {each: version_history(data.bronze(each), each) for each in (CUSTOMER, PRODUCT)}
-    store_versioned(data.orders(), histories, editions)
+    store_versioned(data.orders(), histories, editions, traffic=data.bronze(ORDER))
     editions.publish("versioned")
     return spark.table(f"versioned.{ORDER.gold_name}")

@@ -1,55 +1,76 @@
 """A star schema with history, in which an order points at the versions in force on its date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMER, ORDER, PRODUCT, Entity
 from tillhouse.operators.asof import join_as_of
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import frequent_keys
 from tillhouse.warehouse.snapshots import Editions
 
 _CARRIED = {CUSTOMER: ["country", "customer_type"], PRODUCT: ["category", "price"]}
 
 
 def store_versioned(
-    orders: DataFrame, histories: dict[Entity, DataFrame], editions: Editions
+    orders: DataFrame,
+    histories: dict[Entity, DataFrame],
+    editions: Editions,
+    traffic: DataFrame | None = None,
 ) -> None:
-    """Store the type 2 dimensions, and every order with its versions, as one edition."""
+    """Store the type 2 dimensions, and every order with its versions, as one edition.
+
+    The busiest customers and products are told from ``traffic``, by default the orders. If those
+    are not stored but derived, pass the bronze rows, which take just a scan of two columns.
+    """
     facts = orders.select(*ORDER.gold_columns)
+    hot = frequent_keys(orders if traffic is None else traffic, [each.key for each in histories])
     with editions.writing() as store:
         for entity, history in histories.items():
-            facts = with_version(facts, store(entity.gold_name, history), entity)
+            facts = with_version(facts, store(entity.gold_name, history), entity, hot[entity.key])
         store(ORDER.gold_name, facts)
 
 
-def with_version(orders: DataFrame, history: DataFrame, entity: Entity) -> DataFrame:
+def with_version(
+    orders: DataFrame, history: DataFrame, entity: Entity, hot_keys: Sequence | None = None
+) -> DataFrame:
     """Give each order one version of its customer or product, and say how it was matched.
 
     ``in_force`` is the last version that began on or before the order's day. An order from before
     the first (``arrived_late``) gets that one, an ``undated`` one the last, and ``unknown`` none.
-    The two exceptions are listed on the days around the whole history, so one join serves all.
+    One join serves all: first versions are listed from before the whole history, and undated
+    orders are looked up at its end. For ``hot_keys``, see :func:`join_as_of`.
     """
     begins, ends = (F.col(name).cast("date") for name in ("valid_from", "valid_to"))
     span = history.agg(F.min(F.unix_date(begins)), F.max(F.unix_date(begins))).first()
     first, last = (F.date_from_unix_date(F.lit(day or 0)) for day in span)
+    version, ordered_on = f"{entity.name}_version", F.col("transaction_date")
 
-    def listed(match: str, chosen: Column, day: Column) -> DataFrame:
+    def listed(chosen: Column, day: Column) -> DataFrame:
         return history.where(chosen).select(
             entity.key,
             day.alias("listed_on"),
-            F.lit(match).alias(f"{entity.name}_match"),
-            F.col("version_number").alias(f"{entity.name}_version"),
+            begins.alias("began_on"),
+            F.col("version_number").alias(version),
             *_CARRIED[entity],
         )
 
-    timeline = [
-        listed("arrived_late", F.col("version_number") == 1, first - 1),
-        listed("in_force", ~ends.eqNullSafe(begins), begins),
-        listed("undated", ends.isNull(), last + 1),
-    ]
-    within = F.least(F.greatest("transaction_date", first - 1), last)
-    placed = orders.withColumn(
-        "day", F.when(F.isnull("transaction_date"), last + 1).otherwise(within)
+    is_first = F.col("version_number") == 1
+    # The join spreads a hot key up to the newest listing, so the last day always gets one.
+    from_own_day = (~is_first | (begins == last)) & ~ends.eqNullSafe(begins)
+    timeline = [listed(is_first, first - 1), listed(from_own_day, begins)]
+    day = F.greatest(F.coalesce(ordered_on, last), first - 1)
+    matched = join_as_of(
+        orders, union_all(timeline), entity.key, day, "listed_on", how="left", hot_keys=hot_keys
+    )
+    match = (
+        F.when(F.isnull(version), "unknown")
+        .when(ordered_on.isNull(), "undated")
+        .when(F.col("began_on") <= ordered_on, "in_force")
+        .otherwise("arrived_late")
+    )
+    return matched.select(
+        *orders.columns, match.alias(f"{entity.name}_match"), version, *_CARRIED[entity]
     )
-    matched = join_as_of(placed, union_all(timeline), entity.key, "day", "listed_on", how="left")
-    return matched.drop("day").fillna({f"{entity.name}_match": "unknown"})
